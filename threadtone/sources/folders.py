@@ -1,0 +1,84 @@
+"""Small file operations on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+@dataclass(frozen=True)
+class Location:
+    """A path on a local disk, HDFS or an object store."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        files, path = self._resolve()
+        return files.exists(path)
+
+    def is_file(self) -> bool:
+        """Whether there is a single file here."""
+        files, path = self._resolve()
+        return files.isFile(path)
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        files, path = self._resolve()
+        if not files.exists(path):
+            return []
+        return sorted(status.getPath().getName() for status in files.listStatus(path))
+
+    def has_match(self, pattern: str) -> bool:
+        """Whether a name in this folder matches the glob ``pattern``."""
+        files, path = (self / pattern)._resolve()
+        return bool(files.globStatus(path))
+
+    def make_folder(self) -> None:
+        """Create this folder and its parents unless they exist."""
+        files, path = self._resolve()
+        files.mkdirs(path)
+
+    def rename(self, name: str) -> None:
+        """Give this file or folder a name that its parent folder does not hold yet."""
+        files, path = self._resolve()
+        target = path.getParent().suffix(f"/{name}")
+        if files.exists(target) or not files.rename(path, target):
+            raise OSError(f"cannot rename {self.path} to {name}")
+
+    def write_text(self, text: str) -> None:
+        """Create a small file. Fails if it exists."""
+        files, path = self._resolve()
+        stream = files.create(path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        files, path = self._resolve()
+        stream = files.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def read_parquet(self, schema: StructType | str) -> DataFrame:
+        """The Parquet rows here. Declaring the schema saves a job, and allows an empty folder."""
+        return self.spark.read.schema(schema).parquet(self.path)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` to this new folder as Parquet, and read them back."""
+        rows.write.parquet(self.path)
+        return self.read_parquet(rows.schema)
+
+    def _resolve(self):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

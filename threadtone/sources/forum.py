@@ -1,0 +1,66 @@
+"""The tables of one forum, kept side by side in a data folder as ``<name>.parquet``."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from threadtone import schemas
+from threadtone.model import SentimentModel
+from threadtone.operators.scoring import ScoredCorpus, score_corpus
+from threadtone.sources.models import catalog_model, catalog_models
+from threadtone.sources.tables import StoredTable
+
+TABLES = {
+    "forum_comments": schemas.COMMENTS,
+    "submissions": schemas.STORIES,
+    "labeled_data": schemas.LABELS,
+    "comment_lines": schemas.LINES,
+    "submission_lines": schemas.LINES,
+    "label_lines": schemas.LINES,
+    "saved_models": schemas.CATALOG_MODELS,
+    "saved_weights": schemas.CATALOG_WEIGHTS,
+    "map_regions": schemas.REGIONS,
+}
+
+
+@dataclass(frozen=True)
+class Forum:
+    """A data folder. Only the tables that a job asks for have to exist."""
+
+    spark: SparkSession
+    data_dir: str
+
+    def table(self, name: str) -> StoredTable:
+        """One of :data:`TABLES`, for reading or writing."""
+        return StoredTable(self.spark, f"{self.data_dir}/{name}.parquet", TABLES[name])
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of one of :data:`TABLES`."""
+        return self.table(name).read()
+
+    @property
+    def comments(self) -> DataFrame:
+        """One row per fetch of a comment."""
+        return self.read("forum_comments")
+
+    @property
+    def stories(self) -> DataFrame:
+        """One row per fetch of a story."""
+        return self.read("submissions")
+
+    @property
+    def labels(self) -> DataFrame:
+        """One row per hand rating of a comment."""
+        return self.read("labeled_data")
+
+    def model(self, name: str = "current") -> SentimentModel:
+        """A model from the folder's catalog."""
+        return catalog_model(self.read("saved_models"), self.read("saved_weights"), name)
+
+    def models(self) -> list[SentimentModel]:
+        """Every model in the folder's catalog."""
+        return catalog_models(self.read("saved_models"), self.read("saved_weights"))
+
+    def scored(self, model: SentimentModel | None = None) -> ScoredCorpus:
+        """The comments scored by ``model``, or by the catalog's current model."""
+        return score_corpus(self.comments, self.stories, model or self.model())

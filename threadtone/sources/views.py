@@ -1,0 +1,22 @@
+"""Open a forum's data to SQL."""
+
+from threadtone.functions.sql import register_functions
+from threadtone.model import SentimentModel
+from threadtone.operators.scoring import score_corpus
+from threadtone.plans.sizing import fill_cores
+from threadtone.sources.forum import Forum
+
+
+def register_views(forum: Forum, model: SentimentModel | None = None) -> None:
+    """Define the SQL functions and the temporary views ``comments`` and ``submissions``.
+
+    ``labeled_data`` is added if the forum has labels, and ``scored_comments`` if a model is given.
+    """
+    register_functions(forum.spark)
+    comments, stories = forum.comments, forum.stories
+    fill_cores(comments).createOrReplaceTempView("comments")
+    stories.createOrReplaceTempView("submissions")
+    if forum.table("labeled_data").exists():
+        forum.labels.createOrReplaceTempView("labeled_data")
+    if model is not None:
+        score_corpus(comments, stories, model).rows().createOrReplaceTempView("scored_comments")
