@@ -1,6 +1,6 @@
 """The depth of every comment in its reply chain."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.functions.fields import COMMENT_PREFIX, STORY_PREFIX, strip_prefix
@@ -59,9 +59,6 @@ def _store(links: DataFrame) -> tuple[DataFrame, bool]:
 
     Depths have no gaps, so once a pass settles nothing, all that is still open has no depth.
     """
-    progress = Observation()
-    counted = links.observe(
-        progress, F.count("ancestor").alias("open"), F.count_if(F.isnull("ancestor")).alias("done")
-    )
-    stored = materialize(counted, "reply-links")
-    return stored, progress.get["open"] > 0 and progress.get["done"] > 0
+    stored = materialize(links, "reply-links")
+    n_open, n_links = stored.agg(F.count("ancestor"), F.count("*")).first()
+    return stored, 0 < n_open < n_links

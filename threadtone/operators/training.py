@@ -256,6 +256,8 @@ class TrainingSet:
         ).fit(self.rows.where(fold.isin(learnt)))
         if not measurable:
             return Fit(trial, regression, *sizes, auc=None)
+        # The training summary holds the session, which cannot always be sent along with a task.
+        regression._java_obj.setSummary(getattr(self.spark._jvm, "scala.Option").empty())
         exact_area = BinaryClassificationEvaluator(labelCol=task.label_column, numBins=0)
         predictions = regression.transform(self.rows.where(fold.isin(held_out)))
         return Fit(trial, regression, *sizes, auc=exact_area.evaluate(predictions))
