@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from threadtone.sources.forum import TABLES
+from threadtone.forum import TABLES
 
 SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
 

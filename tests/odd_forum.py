@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from threadtone.sources.forum import TABLES
+from threadtone.forum import TABLES
 
 NEW_YEARS_EVE = 1_546_214_400
 SPRING_FORWARD = 1_552_201_200

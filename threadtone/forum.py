@@ -5,8 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtone import schemas
+from threadtone.functions.sql import register_functions
 from threadtone.model import SentimentModel
 from threadtone.operators.scoring import ScoredCorpus, score_corpus
+from threadtone.plans.sizing import fill_cores
 from threadtone.sources.models import catalog_model, catalog_models
 from threadtone.sources.tables import StoredTable
 
@@ -64,3 +66,16 @@ class Forum:
     def scored(self, model: SentimentModel | None = None) -> ScoredCorpus:
         """The comments scored by ``model``, or by the catalog's current model."""
         return score_corpus(self.comments, self.stories, model or self.model())
+
+    def register_views(self, model: SentimentModel | None = None) -> None:
+        """Define the SQL functions and the temporary views ``comments`` and ``submissions``.
+
+        ``labeled_data`` is added if there are labels, and ``scored_comments`` if a model is given.
+        """
+        register_functions(self.spark)
+        fill_cores(self.comments).createOrReplaceTempView("comments")
+        self.stories.createOrReplaceTempView("submissions")
+        if self.table("labeled_data").exists():
+            self.labels.createOrReplaceTempView("labeled_data")
+        if model is not None:
+            self.scored(model).rows().createOrReplaceTempView("scored_comments")

@@ -11,6 +11,7 @@ from threadtone.model import SentimentModel
 from threadtone.operators.merge import latest_fetches, merge_fetches
 from threadtone.operators.scoring import COUNTS, COUNTS_SCHEMA, score_texts, sum_counts
 from threadtone.plans.concurrency import run_concurrently
+from threadtone.plans.literals import small_table
 from threadtone.schemas import COMMENTS, STORIES
 from threadtone.sources.commits import CommitLog
 from threadtone.sources.json_dumps import ingest_dump
@@ -60,7 +61,7 @@ class StoryReportStore:
                 lambda: (folder / "stories").store(latest_fetches(stories)),
             )
             counted = self._count(latest_comments.withColumn("sign", F.lit(1)))
-            nothing = self.spark.createDataFrame([], self.REPORT).limit(0)
+            nothing = small_table(self.spark, [], self.REPORT)
             (folder / "report").store(_apply(counted, latest_stories, nothing))
 
     def refresh(self, comment_dump: str, story_dump: str) -> DataFrame:
@@ -146,7 +147,7 @@ def _apply(differences: DataFrame, new_stories: DataFrame, old_report: DataFrame
         .groupBy("submission_id")
         .agg(*sum_counts(), F.max("has_story").alias("has_story"), F.max("before").alias("before"))
         .withColumn("change", _change(F.col("before"), listed_counts))
-        .where((F.col("n_comments") > 0) | F.isnotnull("change"))
+        .where(F.col("has_story") | (F.col("n_comments") > 0))
         .drop("before")
     )
 

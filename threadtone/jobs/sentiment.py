@@ -13,6 +13,8 @@ they are read anew for every training.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadtone.folders import Location
+from threadtone.forum import Forum
 from threadtone.model import SentimentModel
 from threadtone.operators.pairing import MAIN_TARGET
 from threadtone.operators.reports import standard_reports
@@ -22,8 +24,6 @@ from threadtone.operators.training import TrainingSettings, stored_examples, tra
 from threadtone.plans.concurrency import map_concurrently
 from threadtone.schemas import LABELS
 from threadtone.sources.csv_files import read_csv
-from threadtone.sources.folders import Location
-from threadtone.sources.forum import Forum
 from threadtone.sources.json_dumps import parse_dump
 from threadtone.sources.label_files import ingest_label_files
 from threadtone.sources.models import check_replaceable, has_model, load_model, save_model

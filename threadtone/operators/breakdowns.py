@@ -1,11 +1,13 @@
 """Sentiment seen through stories, titles, authors and scores."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtone.functions.fields import is_quote, is_sarcasm, verdict
 from threadtone.functions.text import words
-from threadtone.model import SentimentModel, per_classifier
+from threadtone.model import CLASSIFIERS, SentimentModel, per_classifier
 from threadtone.operators.pairing import comment_facts, story_facts
 from threadtone.operators.reports import has_state
 from threadtone.operators.scoring import (
@@ -16,6 +18,7 @@ from threadtone.operators.scoring import (
     shares_by,
     sum_counts,
 )
+from threadtone.plans.literals import small_table
 from threadtone.plans.running_totals import with_running_totals
 
 # Author names that stand for no one in particular.
@@ -126,10 +129,8 @@ def score_correlation(corpus: ScoredCorpus) -> DataFrame:
         per_classifier(n_flagged=("n_positive", "n_negative")),
     )
     # These rows count nothing, but give every pair a result even without comments.
-    every_pair = (
-        corpus.comments.sparkSession.range(0, 1, numPartitions=1)
-        .select(F.explode(F.lit(list(kinds))).alias("score_kind"))
-        .select("score_kind", per_classifier())
+    every_pair = small_table(
+        ranked.sparkSession, product(kinds, CLASSIFIERS), "score_kind string, classifier string"
     )
     return (
         centred.unionByName(every_pair, allowMissingColumns=True)

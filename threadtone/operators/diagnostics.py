@@ -102,6 +102,7 @@ def top_terms_by_week(
 def probability_quantiles(corpus: ScoredCorpus, percents: tuple[int, ...] = PERCENTS) -> DataFrame:
     """Approximate percentiles of both probabilities per month, from mergeable summaries."""
     fractions = [percent / 100 for percent in percents]
+    each_percent = F.inline(F.arrays_zip("percent", "probability"))
     return (
         corpus.rows()
         .groupBy(utc_month(F.col("created_time")).alias("month"))
@@ -116,6 +117,6 @@ def probability_quantiles(corpus: ScoredCorpus, percents: tuple[int, ...] = PERC
             F.lit(list(percents)).alias("percent"),
             per_classifier(probability=("p_pos", "p_neg")),
         )
-        .select("month", "classifier", "n_comments", F.inline(F.arrays_zip("percent", "probability")))
+        .select("month", "classifier", "n_comments", each_percent)
         .select("month", "classifier", "percent", "n_comments", "probability")
     )

@@ -5,13 +5,15 @@ first counts the examples per margin or bin, so none needs all of them in one pl
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtone.functions.fields import is_eligible
 from threadtone.model import CLASSIFIERS, SentimentModel, per_classifier
-from threadtone.operators.scoring import score_texts, score_with_each
+from threadtone.operators.scoring import each_score, score_texts, score_with_each
+from threadtone.plans.literals import small_table
 from threadtone.plans.running_totals import with_running_totals
 
 CURVE_STEPS = 250
@@ -20,16 +22,16 @@ CURVE_STEPS = 250
 def roc_auc(examples: DataFrame, models: Sequence[SentimentModel]) -> DataFrame:
     """The exact area under the ROC curve of each model's classifiers, ties counting half."""
     groups = ["model_name", "classifier"]
-    scored = score_with_each(examples, models).select(*CLASSIFIERS, F.inline("scores"))
+    scored = score_with_each(examples, models).select(*CLASSIFIERS, each_score())
     zeros_beaten = F.col("zeros_total") - F.col("zeros_before") - F.col("zeros") / 2
     steps = _roc_steps(_outcomes(scored, "model_name"), groups).select(
         *groups, "ones", "zeros", (F.col("ones") * zeros_beaten).alias("wins")
     )
     # These rows count nothing, but give every classifier a result even without examples.
-    every_classifier = (
-        examples.sparkSession.range(0, 1, numPartitions=1)
-        .select(F.explode(F.lit([model.name for model in models])).alias("model_name"))
-        .select("model_name", per_classifier())
+    every_classifier = small_table(
+        examples.sparkSession,
+        product([model.name for model in models], CLASSIFIERS),
+        "model_name string, classifier string",
     )
     n_ones, n_zeros = F.zeroifnull(F.sum("ones")), F.zeroifnull(F.sum("zeros"))
     return (

@@ -20,7 +20,12 @@ from threadtone.model import CLASSIFIERS, SentimentModel, per_classifier
 from threadtone.operators.pairing import class_label, story_facts
 from threadtone.operators.reports import stack_reports
 from threadtone.operators.sampling import FOLDS, fold_of, half_of
-from threadtone.operators.scoring import ScoredCorpus, eligible_comments, score_with_each
+from threadtone.operators.scoring import (
+    ScoredCorpus,
+    each_score,
+    eligible_comments,
+    score_with_each,
+)
 from threadtone.operators.training import (
     TEST_HALF,
     Selection,
@@ -30,8 +35,9 @@ from threadtone.operators.training import (
     both_tasks,
     choose_terms,
 )
-from threadtone.operators.vocabulary import vectorize
+from threadtone.operators.vocabulary import vectorize, with_vector_size
 from threadtone.plans.concurrency import map_concurrently
+from threadtone.plans.literals import small_table
 from threadtone.plans.sizing import fill_cores, solver_partitions
 from threadtone.plans.skew import balanced_join
 
@@ -92,7 +98,8 @@ def cross_validation_report(
             for task, (fold_fits, refit) in training.cross_validate().items()
             for fit in [*fold_fits[refit.trial.penalty], refit]
         ]
-    return examples.sparkSession.createDataFrame(
+    return small_table(
+        examples.sparkSession,
         rows,
         "classifier string, held_out string, n_examples bigint, n_fitted bigint, "
         "n_evaluated bigint, auc double",
@@ -116,7 +123,8 @@ def penalty_report(model: SentimentModel) -> DataFrame:
                     measured["test_auc"] if is_best else None,
                 )
             )
-    return model.weights.sparkSession.createDataFrame(
+    return small_table(
+        model.weights.sparkSession,
         rows,
         "classifier string, penalty double, n_examples bigint, mean_auc double, "
         "is_best boolean, test_auc double",
@@ -134,7 +142,8 @@ def compare_term_sets(
             fits = training.run([Trial(task, settings.penalties[0]) for task in tasks])
         return [(f.trial.task.classifier, name, len(training.vocabulary), f.auc) for f in fits]
 
-    return spark.createDataFrame(
+    return small_table(
+        spark,
         [row for rows in map_concurrently(spark, measure, TERM_SETS) for row in rows],
         "classifier string, feature_set string, n_features int, test_auc double",
     )
@@ -154,10 +163,11 @@ def compare_score_sets(
         "submission_id",
     )
     vectors = vectorize(pairs, feature_terms(F.col("body")), vocabulary)
-    vectors = vectors.withColumnRenamed("features", "terms").withMetadata("terms", {})
+    vectors = vectors.withColumnRenamed("features", "terms")
     for name, score in SCORE_SETS.items():
         assembler = VectorAssembler(inputCols=["terms", score], outputCol=name)
         vectors = assembler.transform(vectors.withColumn(score, _signed_log(F.col(score))))
+        vectors = with_vector_size(vectors, name, max(len(vocabulary), 1) + 1)
 
     names = ["terms", *SCORE_SETS]
     trials = [Trial(task, settings.penalties[0], features=name) for task in tasks for name in names]
@@ -173,7 +183,8 @@ def compare_score_sets(
             )
             for trial, fit in zip(trials, training.run(trials))
         ]
-    return examples.sparkSession.createDataFrame(
+    return small_table(
+        examples.sparkSession,
         rows,
         "classifier string, feature_set string, n_examples bigint, n_features int, test_auc double",
     )
@@ -209,7 +220,8 @@ def loss_history(examples: DataFrame, settings: TrainingSettings = TrainingSetti
         fitted = _fit_all_examples(training, settings.max_iterations, CONVERGED_TOLERANCE)
     n_examples = training.count(training.tasks[0])
     histories = {name: fit.summary.objectiveHistory for name, fit in fitted.items()}
-    return examples.sparkSession.createDataFrame(
+    return small_table(
+        examples.sparkSession,
         [
             (name, iteration, n_examples, history[min(iteration, len(history) - 1)])
             for name, history in histories.items()
@@ -239,7 +251,7 @@ def report_stability(
             for seed, split in enumerate(splits)
         ]
     scored = score_with_each(eligible_comments(comments), models).select(
-        "submission_id", "state", utc_day(F.col("created_time")).alias("date"), F.inline("scores")
+        "submission_id", "state", utc_day(F.col("created_time")).alias("date"), each_score()
     )
     counted = ScoredCorpus(scored, story_facts(stories)).tally("model_name", "date", "state")
     return (

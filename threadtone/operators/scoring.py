@@ -60,6 +60,12 @@ def score_with_each(
     return summed.select(*rows.columns, F.array(*scores).alias("scores"))
 
 
+def each_score() -> Column:
+    """One row per model from a result of :func:`score_with_each`; for use in ``select``."""
+    # From a plain inline Spark infers a not-empty filter, and scores again to evaluate it.
+    return F.inline_outer("scores")
+
+
 def _scores(model: SentimentModel, pos_sum: Column, neg_sum: Column) -> list[Column]:
     pos_margin, neg_margin = pos_sum + model.pos_intercept, neg_sum + model.neg_intercept
     p_pos, p_neg = sigmoid(pos_margin), sigmoid(neg_margin)

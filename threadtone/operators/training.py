@@ -29,7 +29,7 @@ from threadtone.operators.vocabulary import (
     vectorize,
 )
 from threadtone.plans.concurrency import map_concurrently
-from threadtone.plans.scratch import materialize
+from threadtone.plans.scratch import cut_lineage, materialize
 from threadtone.plans.sizing import fill_cores, solver_partitions
 from threadtone.schemas import WEIGHTS
 
@@ -111,7 +111,8 @@ def mean_auc(fits: Sequence[Fit]) -> float | None:
 
 def stored_examples(comments: DataFrame, labels: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The labelled examples as a scratch table, so that no later step scans the corpus again."""
-    return materialize(labeled_examples(comments, labels, keep), "examples")
+    # Without rebalancing, every split of the corpus would write a tiny file of its own.
+    return materialize(labeled_examples(comments, labels, keep).hint("rebalance"), "examples")
 
 
 def choose_terms(
@@ -172,7 +173,9 @@ class TrainingSet:
             )
             for number, task in enumerate(self.tasks)
         )
-        census = self.rows.persist().select(F.inline(F.array(*cells)))
+        # Every solver iteration sends the rows' whole lineage to its tasks, so it is cut first.
+        self.rows = cut_lineage(self.rows).persist()
+        census = self.rows.select(F.inline(F.array(*cells)))
         self._census = {
             (self.tasks[number], fold, label): count
             for number, fold, label, count in census.groupBy(*census.columns).count().collect()

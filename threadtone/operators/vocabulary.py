@@ -73,7 +73,16 @@ def vectorize(rows: DataFrame, terms: Column, vocabulary: Sequence[str]) -> Data
     counter = CountVectorizerModel.from_vocabulary(
         list(vocabulary) or [IMPOSSIBLE_TERM], inputCol="_terms", outputCol="features"
     )
-    return counter.transform(rows.withColumn("_terms", terms)).drop("_terms")
+    vectors = counter.transform(rows.withColumn("_terms", terms)).drop("_terms")
+    return with_vector_size(vectors, "features", max(len(vocabulary), 1))
+
+
+def with_vector_size(rows: DataFrame, column: str, size: int) -> DataFrame:
+    """Describe a vector column by its size alone.
+
+    MLlib's own description has an entry per dimension, and travels with every plan and task.
+    """
+    return rows.withMetadata(column, {"ml_attr": {"num_attrs": size}})
 
 
 def count_vectors(rows: DataFrame, vocabulary: DataFrame, text: str = "body") -> DataFrame:
@@ -97,9 +106,8 @@ def term_label_association(examples: DataFrame, min_examples: int = MIN_EXAMPLES
 
     ``examples`` is read twice, so it should be a stored table.
     """
-    totals = examples.agg(
-        F.count("*").alias("all"), *(F.count_if(F.col(name) == 1).alias(name) for name in CLASSIFIERS)
-    ).first()
+    class_sizes = (F.count_if(F.col(name) == 1).alias(name) for name in CLASSIFIERS)
+    totals = examples.agg(F.count("*").alias("all"), *class_sizes).first()
     cells = fit_vocabulary(examples, min_examples=min_examples, count_labels=CLASSIFIERS).select(
         "term",
         "n_examples",

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtone.sources.folders import Location
+from threadtone.folders import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -34,3 +34,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     return Location(spark, scratch_dir(spark, purpose)).store(rows)
+
+
+def cut_lineage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` into a checkpoint. Unlike a scratch table, it keeps their partitions."""
+    spark = rows.sparkSession
+    root = shared_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return rows.checkpoint()

@@ -1,4 +1,4 @@
-"""An equi-join that stays balanced when one key holds a large share of either side."""
+"""Shuffles that stay balanced when one key holds a large share of the rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ ROWS_PER_SLICE = 1_000_000
 MAX_HOT_KEYS = 10_000
 # A stream cannot be measured in advance, so each of its keys gets this many slices.
 STREAM_SLICES = 16
+SPLITS_PER_FILE = 8
 
 
 def balanced_join(
@@ -46,6 +47,17 @@ def balanced_join(
     return left.join(right, [key, *salts], how).drop(*salts)
 
 
+def gather_by(rows: DataFrame, column: str) -> DataFrame:
+    """Bring equal values together before ``partitionBy``, so that it writes few files.
+
+    Only the rows of a few neighbouring input splits are gathered, which bounds the size of a task
+    and of a file however common a value is.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    neighbourhood = F.floor(F.spark_partition_id() / SPLITS_PER_FILE)
+    return rows.withColumn("_near", neighbourhood).repartition(tasks, column, "_near").drop("_near")
+
+
 def _hot_keys(rows: DataFrame, key: str, rows_per_slice: int) -> DataFrame | None:
     """The keys that need several slices, and how many; ``None`` for a stream."""
     if rows.isStreaming:

@@ -1,6 +1,6 @@
 """Ready-made analyses. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-``data_dir`` holds the tables listed in :mod:`threadtone.sources.forum` and is only read. Whatever a
+``data_dir`` holds the tables listed in :mod:`threadtone.forum` and is only read. Whatever a
 query writes goes to a new folder under ``spark.checkpoint.dir``.
 
 Beside each module, ``<module>_sql.py`` states the same results in plain DuckDB SQL wherever SQL

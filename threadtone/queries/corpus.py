@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadtone.forum import Forum
 from threadtone.functions.fields import state_of
 from threadtone.operators import audits, pairing, sampling
-from threadtone.sources.forum import Forum
 
 
 def labeled_comments(spark: SparkSession, data_dir: str) -> DataFrame:

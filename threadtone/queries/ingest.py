@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadtone.forum import Forum
 from threadtone.jobs.cleaning import clean_corpus
 from threadtone.jobs.crawls import merge_dump
 from threadtone.operators import audits
 from threadtone.plans.scratch import scratch_dir
 from threadtone.schemas import COMMENTS, LABELS, STORIES
 from threadtone.sources import label_files
-from threadtone.sources.forum import Forum
 from threadtone.sources.json_dumps import ingest_dump
 from threadtone.sources.line_archives import restore_csv_files, restore_json_dump
 from threadtone.sources.tables import StoredTable

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadtone.forum import Forum
 from threadtone.jobs.charts import prepare_charts
 from threadtone.jobs.crawls import StoryReportStore
 from threadtone.jobs.sentiment import RAW_FOLDERS, run_sentiment_job, score_and_report
@@ -9,7 +10,6 @@ from threadtone.operators.sampling import PREVIEW_FRACTION
 from threadtone.plans.concurrency import run_concurrently
 from threadtone.plans.scratch import scratch_dir
 from threadtone.sources.csv_files import write_csv
-from threadtone.sources.forum import Forum
 from threadtone.sources.line_archives import restore_csv_files, restore_json_dump
 from threadtone.sources.models import save_model
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadtone.forum import Forum
 from threadtone.operators import breakdowns, evaluation, reports, threads, trends
 from threadtone.operators.pairing import labeled_examples
-from threadtone.sources.forum import Forum
 
 
 def sentiment_by_submission(spark: SparkSession, data_dir: str) -> DataFrame:

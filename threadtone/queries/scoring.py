@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadtone.forum import Forum
 from threadtone.operators import diagnostics, evaluation, ngrams
 from threadtone.operators.pairing import labeled_examples, story_facts
 from threadtone.operators.scoring import SCORES, score_texts
 from threadtone.plans.scratch import materialize
-from threadtone.sources.forum import Forum
 
 
 def _examples(forum: Forum) -> DataFrame:

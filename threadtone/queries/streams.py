@@ -9,8 +9,8 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadtone.forum import Forum
 from threadtone.plans.scratch import scratch_dir
-from threadtone.sources.forum import Forum
 from threadtone.streaming.appenders import CommentIngest, CommentScorer, EarlyReaction
 from threadtone.streaming.replay import Feed, replay
 from threadtone.streaming.reports import (

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadtone.forum import Forum
 from threadtone.functions import text
 from threadtone.operators import ngrams
 from threadtone.plans.sizing import fill_cores
-from threadtone.sources.forum import Forum
-from threadtone.sources.views import register_views
 
 TERMS_PER_STORY = """
 WITH bags AS (
@@ -38,7 +37,7 @@ def _comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_strip_markup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every body without line breaks, markdown and URLs."""
     cleaned = text.strip_markup(F.col("body"))
-    return Forum(spark, data_dir).comments.select("id", cleaned.alias("cleaned"))
+    return _comments(spark, data_dir).select("id", cleaned.alias("cleaned"))
 
 
 def text_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,10 +77,9 @@ def text_sanitize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_feature_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every body's bag of feature terms, joined by tabs, and its size."""
-    return (
-        _comments(spark, data_dir)
-        .withColumn("bag", text.feature_terms(F.col("body")))
-        .select("id", F.array_join("bag", "\t").alias("terms"), F.array_size("bag").alias("n_terms"))
+    bags = _comments(spark, data_dir).withColumn("bag", text.feature_terms(F.col("body")))
+    return bags.select(
+        "id", F.array_join("bag", "\t").alias("terms"), F.array_size("bag").alias("n_terms")
     )
 
 
@@ -112,5 +110,5 @@ def approx_distinct_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_views_and_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and variety of each story's feature terms, answered from SQL text."""
-    register_views(Forum(spark, data_dir))
+    Forum(spark, data_dir).register_views()
     return spark.sql(TERMS_PER_STORY)

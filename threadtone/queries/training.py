@@ -4,13 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadtone.forum import Forum
 from threadtone.model import SentimentModel
 from threadtone.operators import experiments, vocabulary
 from threadtone.operators.pairing import MAIN_TARGET
 from threadtone.operators.training import TrainingSettings, stored_examples, train_models
 from threadtone.plans.scratch import scratch_dir
 from threadtone.plans.sizing import fill_cores
-from threadtone.sources.forum import Forum
 from threadtone.sources.models import load_model, save_model
 
 PENALTY_GRID = (0.01, 0.1, 1.0, 10.0)

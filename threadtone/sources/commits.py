@@ -21,7 +21,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from threadtone.sources.folders import Location
+from threadtone.folders import Location
+from threadtone.plans.literals import small_table
 
 
 class Commit(NamedTuple):
@@ -86,7 +87,6 @@ class CommitLog:
         spark = self.root.spark
         folders = [folder.path for _, folder in (self.commits() if commits is None else commits)]
         if not folders:
-            # The limit lets the optimiser see that the table is empty.
-            return spark.createDataFrame([], schema).limit(0)
+            return small_table(spark, [], schema)
         reader = spark.read.schema(schema).option("basePath", self.root.path)
         return reader.parquet(*folders).drop("commit")

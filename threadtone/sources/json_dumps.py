@@ -29,7 +29,7 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     """
     return (
         reader.text(path, recursiveFileLookup=True)
-        .select(F.col("value").alias("line_text"), F.col("_metadata.file_path").alias("source_file"))
+        .selectExpr("value AS line_text", "_metadata.file_path AS source_file")
         .where(~is_blank(F.col("line_text")))
     )
 

@@ -6,10 +6,10 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from threadtone.folders import Location
 from threadtone.model import SentimentModel
 from threadtone.schemas import WEIGHTS
 from threadtone.sources.commits import CommitLog
-from threadtone.sources.folders import Location
 
 WEIGHTS_FOLDER = "weights"
 SUMMARY_FILE = "model.json"

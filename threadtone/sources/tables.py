@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadtone.folders import Location
 from threadtone.schemas import STRING, schema_of
 from threadtone.sources.commits import CommitLog
-from threadtone.sources.folders import Location
 
 QUARANTINE = schema_of(source_file=STRING, line_text=STRING, reason=STRING)
 

@@ -8,11 +8,11 @@ from pyspark.sql.types import DateType, StructType
 from threadtone.functions.dates import DAY, has_day, utc_day
 from threadtone.model import SentimentModel
 from threadtone.operators.scoring import SCORED_SCHEMA, count_flags, score_corpus, shares
-from threadtone.plans.skew import balanced_join
+from threadtone.plans.skew import balanced_join, gather_by
 from threadtone.schemas import COMMENTS, STRING
 from threadtone.sources.json_dumps import parse_lines, read_lines
 from threadtone.sources.tables import PART, QUARANTINE, route
-from threadtone.streaming.runner import MAX_BYTES_PER_BATCH, start
+from threadtone.streaming.runner import MAX_BYTES_PER_BATCH, start, start_with_large_state
 
 
 class _Appender:
@@ -41,8 +41,7 @@ class CommentIngest(_Appender):
         """Follow the JSON-lines files in ``inbox``."""
         reader = self.spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
         routed = route(parse_lines(read_lines(reader, inbox), COMMENTS))
-        # Rebalancing gives a quiet day one file per batch, and splits a busy day across tasks.
-        dated = routed.withColumn("date", utc_day(F.col("created_utc"))).hint("rebalance", "date")
+        dated = gather_by(routed.withColumn("date", utc_day(F.col("created_utc"))), "date")
         return start(self._writer(dated).partitionBy(PART, "date"), self.job_dir, every)
 
     def read(self) -> DataFrame:
@@ -105,7 +104,7 @@ class EarlyReaction(_Appender):
         )
         age = F.col("created_time") - F.col("story_time")
         early = pairs.where((age >= 0) & (age < within_seconds))
-        return start(self._writer(early), self.job_dir, every)
+        return start_with_large_state(self.spark, self._writer(early), self.job_dir, every)
 
     def read(self) -> DataFrame:
         """Each story's shares among the pairs matched so far."""

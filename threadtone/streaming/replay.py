@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from threadtone.folders import Location
 from threadtone.plans.sizing import fill_cores
-from threadtone.sources.folders import Location
-from threadtone.streaming.runner import read_arrivals
+from threadtone.streaming.runner import await_all, read_arrivals
 
 
 class Feed:
@@ -54,6 +54,4 @@ def replay(
     for lot in range(max(feed.lots for feed in feeds)):
         for feed in feeds:
             feed.deliver(lot)
-        started = start_job()
-        for query in started if isinstance(started, list) else [started]:
-            query.awaitTermination()
+        await_all(start_job())

@@ -24,7 +24,7 @@ from threadtone.operators.scoring import (
 )
 from threadtone.schemas import COMMENTS
 from threadtone.streaming.live_tables import LiveTable
-from threadtone.streaming.runner import start
+from threadtone.streaming.runner import start, start_with_large_state
 
 
 class _LiveReport:
@@ -145,6 +145,7 @@ class StoryBursts(_LiveReport):
     ) -> StreamingQuery:
         """Follow the stream ``comments``."""
         time = F.col("created_time")
+        extent = F.min(time).alias("first_time"), F.max(time).alias("last_time")
 
         def update(batch: DataFrame, batch_id: int) -> None:
             corpus = score_corpus(batch, stories, model).where(has_day(time))
@@ -152,7 +153,7 @@ class StoryBursts(_LiveReport):
             # story, however busy, at most one row per slot.
             spans = (
                 corpus.comments.groupBy("submission_id", F.floor(time / self.gap))
-                .agg(F.min(time).alias("first_time"), F.max(time).alias("last_time"), *count_flags())
+                .agg(*extent, *count_flags())
                 .join(story_copies(corpus.stories), "submission_id")
                 .withColumns({name: F.col(name) * F.col("copies") for name in COUNTS})
                 .select("submission_id", "first_time", "last_time", *COUNTS)
@@ -225,13 +226,14 @@ class LatestStorySentiment(_LiveReport):
             withdrawn = self.ledger.read(before=batch_id, keys=added).withColumns(
                 {name: -F.col(name) for name in COUNTS}
             )
-            differences = added.union(withdrawn).groupBy("submission_id").agg(*sum_counts())
+            linked = added.union(withdrawn).where(F.isnotnull("submission_id"))
+            differences = linked.groupBy("submission_id").agg(*sum_counts())
             stored = self.report.read(before=batch_id, keys=differences).drop("has_story")
             totals = differences.union(stored).groupBy("submission_id").agg(*sum_counts())
             self.report.upsert(totals.join(known, "submission_id", "left"), batch_id)
 
         writer = entries.writeStream.outputMode("update").foreachBatch(update)
-        return start(writer, self.job_dir, every)
+        return start_with_large_state(self.spark, writer, self.job_dir, every)
 
     def read(self) -> DataFrame:
         """The known stories that have a counted comment, as of the last finished batch."""

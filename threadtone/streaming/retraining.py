@@ -14,6 +14,7 @@ from threadtone.model import SentimentModel
 from threadtone.operators.pairing import MAIN_TARGET
 from threadtone.operators.scoring import SCORED_SCHEMA, count_flags, score_corpus, shares
 from threadtone.operators.training import TrainingSettings, stored_examples, train_models
+from threadtone.plans.literals import small_table
 from threadtone.schemas import LABELS
 from threadtone.sources.commits import CommitLog
 from threadtone.sources.models import has_model, load_model, model_history, save_model
@@ -85,7 +86,8 @@ class SwitchingScorer:
 
     def summary(self) -> DataFrame:
         """For every published model: what it learnt from, how good it is, and what it flagged."""
-        published = self.spark.createDataFrame(
+        published = small_table(
+            self.spark,
             [
                 (model.name, model.metrics.get("n_examples"), *model.test_aucs)
                 for model in model_history(self.spark, self.model_dir)

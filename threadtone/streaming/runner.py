@@ -1,4 +1,4 @@
-"""Start streaming queries."""
+"""Start streaming queries and wait for them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -7,6 +7,14 @@ from pyspark.sql.types import StructType
 # Bounds one micro-batch, so that a long backlog is worked off in steps.
 MAX_BYTES_PER_BATCH = 64 << 30
 
+# Spark keeps state on the executors' heaps unless it is told to use RocksDB.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """The Parquet files that arrive anywhere under ``inbox``, as a stream."""
@@ -22,3 +30,32 @@ def start(writer: DataStreamWriter, job_dir: str, every: str | None) -> Streamin
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", f"{job_dir}/progress").trigger(**trigger).start()
+
+
+def start_with_large_state(
+    spark: SparkSession, writer: DataStreamWriter, job_dir: str, every: str | None
+) -> StreamingQuery:
+    """:func:`start` a query whose state grows with the data, keeping that state on disk.
+
+    A query copies the session's settings when it starts, so they are changed only for that
+    moment. Settings that the session already has are respected.
+    """
+    unset = [key for key in LARGE_STATE_SETTINGS if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, LARGE_STATE_SETTINGS[key])
+        return start(writer, job_dir, every)
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def await_all(started: StreamingQuery | list[StreamingQuery]) -> None:
+    """Wait until a job's queries have ended. If one fails, stop the others and raise."""
+    queries = started if isinstance(started, list) else [started]
+    try:
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
