@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
 from threadtone.folders import Location
+from threadtone.plans.key_filter import split_by_keys
 from threadtone.plans.literals import small_table
 from threadtone.plans.running_totals import with_running_totals
 from threadtone.plans.scratch import materialize, shared_root
@@ -53,6 +54,14 @@ def test_a_side_is_broadcast_only_under_the_threshold(spark, configure):
     assert "SortMergeJoin" in plan_of(balanced_join(left, right, "key"))
 
 
+@pytest.mark.parametrize(("words", "most_passed"), [(1, 20_000), (256, 1300), (1 << 21, 1000)])
+def test_a_key_filter_loses_no_row_and_no_partner(spark, words, most_passed):
+    rows, keys = (spark.range(n).select(F.hex("id").alias("key")) for n in (20_000, 1000))
+    passed, others = (part.collect() for part in split_by_keys(rows, keys, "key", words))
+    assert_rows(rows, passed + others)
+    assert set(keys.collect()) <= set(passed) and len(passed) <= most_passed
+
+
 def test_running_totals_span_ranges(spark, no_broadcast):
     amounts = {"big": [value % 5 for value in range(500)], "small": [3]}
     rows = [(group, -place, n) for group, ns in amounts.items() for place, n in enumerate(ns)]

@@ -21,7 +21,7 @@ from threadtone.functions.text import feature_terms
 from threadtone.operators import breakdowns, reports, threads
 from threadtone.operators.lookup import TermLookup
 from threadtone.operators.scoring import each_score, score_corpus, score_texts, score_with_each
-from threadtone.operators.vocabulary import count_vectors, vectorize
+from threadtone.operators.vocabulary import Vectorizer, count_vectors
 from threadtone.plans.literals import small_table
 
 
@@ -63,12 +63,13 @@ def test_thresholds_belong_to_the_model(spark):
 
 
 def test_corpus_vectors_equal_the_vectors_that_training_sees(spark):
-    terms = ["good", "", "a_b", "a b", "bad_bad"]
-    vocabulary = small_table(spark, enumerate(terms), "term_index int, term string")
+    terms = small_table(spark, zip(["good", "", "a_b", "a b", "bad_bad"]), "term string")
+    vectorizer = Vectorizer(terms)
+    vocabulary = small_table(spark, enumerate(vectorizer.terms), "term_index int, term string")
     rows = texts_of(spark, [body for body in ODD_TEXTS if body is not None])
     expected = [
         (body, " ".join(f"{i}:{count:.0f}" for i, count in zip(vector.indices, vector.values)))
-        for body, vector in vectorize(rows, feature_terms(F.col("body")), terms).collect()
+        for body, vector in vectorizer.with_features(rows, feature_terms(F.col("body"))).collect()
     ]
     assert_rows(count_vectors(rows, vocabulary).select("body", "vector"), expected)
 

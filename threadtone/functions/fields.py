@@ -70,7 +70,7 @@ def sigmoid(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
-def flag(probability: Column, threshold: float) -> Column:
+def flag(probability: Column, threshold: Column | float) -> Column:
     """1 if the probability is strictly above the threshold, otherwise 0."""
     return (probability > threshold).cast("int")
 

@@ -20,7 +20,7 @@ DEFINITIONS = {
             ) COLLATE UTF8_BINARY,
             r'{ODD_SPACE}', ' '), r'{EDGE_MARK}', ' $0 '), ' '), '')""",
     "word_slots(found ARRAY<STRING>) RETURNS ARRAY<STRING>": f"""
-        transform(found, token -> if(token IN {tuple(MARKS)}, NULL, token))""",
+        transform(found, token -> if(contains('{MARKS}', token), NULL, token))""",
     "ngram_strings(slots ARRAY<STRING>) RETURNS ARRAY<STRING>": f"""
         array(
             array_join(slots, ' '),

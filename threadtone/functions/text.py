@@ -50,7 +50,8 @@ def tokens(text: Column, url: str = GREEDY_URL) -> Column:
 
 def is_mark(token: Column) -> Column:
     """Whether a token is punctuation rather than a word."""
-    return token.isin(*MARKS)
+    # No word consists of marks only, and inside a lambda this is far cheaper than isin.
+    return F.lit(MARKS).contains(token)
 
 
 def words(text: Column, url: str = GREEDY_URL) -> Column:

@@ -8,7 +8,9 @@ from pyspark.sql.types import StructType
 
 from threadtone.functions.dates import utc_day
 from threadtone.functions.fields import is_quote, is_sarcasm, label_class, row_hash, strip_prefix
+from threadtone.plans.scratch import materialize
 from threadtone.plans.sizing import fill_cores
+from threadtone.plans.skew import balanced_join
 from threadtone.sources.json_dumps import is_blank, parse_lines, with_record
 
 # The JSON type behind each start of a variant's SQL type name. All the others are numbers.
@@ -36,28 +38,32 @@ def validate_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def profile_fields(lines: DataFrame) -> DataFrame:
-    """How often each top-level field occurs with each JSON type, among the object lines."""
-    kind = F.schema_of_variant("value")
+    """Per ``source``, how often each top-level field of its objects has each JSON type."""
+    kind = F.col("kind")
     json_type = F.coalesce(
         *(F.when(kind.startswith(start), name) for start, name in JSON_TYPES.items()),
         F.lit("number"),
     )
     fields = F.col("record").cast("map<string,variant>")
-    counted = (
+    counted = materialize(
         with_record(fill_cores(lines))
         .select(
+            "source",
             F.isnotnull("record").alias("is_object"),
             F.posexplode_outer(fields).alias("place", "field", "value"),
         )
-        .groupBy("field", json_type.alias("json_type"))
+        .withColumn("kind", F.schema_of_variant("value"))
+        .groupBy("source", "field", json_type.alias("json_type"))
         .agg(
             F.count("field").alias("n_lines"),
             F.count_if(F.col("is_object") & (F.zeroifnull("place") == 0)).alias("n_objects"),
-        )
+        ),
+        "field-counts",
     )
-    n_objects = counted.agg(F.sum("n_objects")).scalar()
-    return counted.where(F.col("n_lines") > 0).select(
-        "field", "json_type", "n_lines", (F.col("n_lines") / n_objects).alias("share")
+    totals = counted.groupBy("source").agg(F.sum("n_objects").alias("total"))
+    share = (F.col("n_lines") / F.col("total")).alias("share")
+    return balanced_join(counted.where(F.isnotnull("field")), totals, "source").select(
+        "source", "field", "json_type", "n_lines", share
     )
 
 

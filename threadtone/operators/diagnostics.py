@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from threadtone.functions.dates import has_day, utc_month, utc_week
 from threadtone.functions.fields import flag, sigmoid, verdict
 from threadtone.model import SentimentModel, per_classifier
-from threadtone.operators.lookup import sum_of_matches
 from threadtone.operators.pairing import story_copies, story_facts
 from threadtone.operators.scoring import ScoredCorpus, eligible_comments, score_with_each
 from threadtone.plans.sizing import fill_cores
@@ -39,37 +38,29 @@ def compare_models(
 
 def explain_flags(comments: DataFrame, stories: DataFrame, model: SentimentModel) -> DataFrame:
     """For each scored row and flag that it carries, the term that contributed most to it."""
+    eligible, own = eligible_comments(comments), ["comment_id", "classifier"]
 
-    def is_flagged(weight: str, intercept: float, threshold: float) -> Column:
-        return flag(sigmoid(sum_of_matches("matches", weight) + intercept), threshold)
+    def contributions(weight: str) -> Column:
+        return F.transform("matches", lambda match: match["n_occurrences"] * match[weight])
 
-    def strongest(weight: str) -> Column:
-        # Matches are ordered by term, so the first greatest contribution has the smallest term.
-        parts = F.transform("matches", lambda match: match["n_occurrences"] * match[weight])
-        best = F.get("matches", (F.array_position(parts, F.array_max(parts)) - 1).cast("int"))
-        return F.struct(
-            best["term"].alias("term"),
-            best["n_occurrences"].alias("n_occurrences"),
-            (best["n_occurrences"] * best[weight]).alias("contribution"),
-        )
-
-    findings = per_classifier(
-        flagged=(
-            is_flagged("pos_weight", model.pos_intercept, model.pos_threshold),
-            is_flagged("neg_weight", model.neg_intercept, model.neg_threshold),
-        ),
-        cause=(strongest("pos_weight"), strongest("neg_weight")),
+    sides = per_classifier(
+        parts=(contributions("pos_weight"), contributions("neg_weight")),
+        intercept=(F.lit(model.pos_intercept), F.lit(model.neg_intercept)),
+        threshold=(F.lit(model.pos_threshold), F.lit(model.neg_threshold)),
     )
+    margin = F.aggregate("parts", F.lit(0.0), lambda total, part: total + part) + F.col("intercept")
+    # Matches are ordered by term, so the first greatest contribution has the smallest term.
+    place = (F.array_position("parts", F.array_max("parts")) - 1).cast("int")
     explained = (
-        model.lookup.with_matches(eligible_comments(comments), "body", "matches")
-        .select("submission_id", "comment_id", findings)
-        .where(F.col("flagged") == 1)
-        .select("submission_id", "comment_id", "classifier", "cause.*")
+        model.lookup.with_matches(eligible, "body", "matches")
+        .select("submission_id", "comment_id", "matches", sides)
+        .where(flag(sigmoid(margin), F.col("threshold")) == 1)
+        .withColumns({"cause": F.get("matches", place), "contribution": F.array_max("parts")})
+        .select("submission_id", *own, "cause.term", "cause.n_occurrences", "contribution")
     )
     story_keys = story_facts(stories).select("submission_id")
-    return balanced_join(
-        explained, story_keys, "submission_id", left_keys=eligible_comments(comments)
-    ).drop("submission_id")
+    paired = balanced_join(explained, story_keys, "submission_id", left_keys=eligible)
+    return paired.drop("submission_id")
 
 
 def top_terms_by_week(

@@ -33,9 +33,9 @@ from threadtone.operators.training import (
     TrainingSettings,
     Trial,
     both_tasks,
-    choose_terms,
+    fit_vectorizer,
 )
-from threadtone.operators.vocabulary import vectorize, with_vector_size
+from threadtone.operators.vocabulary import with_vector_size
 from threadtone.plans.concurrency import map_concurrently
 from threadtone.plans.literals import small_table
 from threadtone.plans.sizing import fill_cores, solver_partitions
@@ -156,29 +156,29 @@ def compare_score_sets(
 
     ``examples`` must keep ``link_id`` and ``score``. Those without a story drop out.
     """
-    vocabulary, tasks = choose_terms(examples, settings), both_tasks()
+    vectorizer, tasks = fit_vectorizer(examples, settings), both_tasks()
     pairs = balanced_join(
         fill_cores(examples).withColumn("submission_id", strip_prefix(F.col("link_id"))),
         story_facts(stories).select("submission_id", "s_score"),
         "submission_id",
     )
-    vectors = vectorize(pairs, feature_terms(F.col("body")), vocabulary)
+    vectors = vectorizer.with_features(pairs, feature_terms(F.col("body")))
     vectors = vectors.withColumnRenamed("features", "terms")
     for name, score in SCORE_SETS.items():
         assembler = VectorAssembler(inputCols=["terms", score], outputCol=name)
         vectors = assembler.transform(vectors.withColumn(score, _signed_log(F.col(score))))
-        vectors = with_vector_size(vectors, name, max(len(vocabulary), 1) + 1)
+        vectors = with_vector_size(vectors, name, vectorizer.size + 1)
 
     names = ["terms", *SCORE_SETS]
     trials = [Trial(task, settings.penalties[0], features=name) for task in tasks for name in names]
     partitions = solver_partitions(examples)
-    with TrainingSet(vectors, vocabulary, tasks, settings, partitions, names) as training:
+    with TrainingSet(vectors, vectorizer.terms, tasks, settings, partitions, names) as training:
         rows = [
             (
                 trial.task.classifier,
                 trial.features,
                 training.count(trial.task),
-                len(vocabulary) + (trial.features in SCORE_SETS),
+                len(vectorizer.terms) + (trial.features in SCORE_SETS),
                 fit.auc,
             )
             for trial, fit in zip(trials, training.run(trials))

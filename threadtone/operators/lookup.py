@@ -46,7 +46,7 @@ class TermLookup:
         names = [name for name in self._vocabulary.columns if name != "term"]
         shared = self._shared
         if shared is None:
-            sums = F.struct(*(sum_of_matches(output, name).alias(name) for name in names))
+            sums = F.struct(*(_sum_of_matches(output, name).alias(name) for name in names))
             matched = self._join_matches(rows, text, output)
             return matched.withColumn(output, F.when(F.isnotnull(text), sums))
 
@@ -115,8 +115,7 @@ class TermLookup:
         )
 
 
-def sum_of_matches(matches: str, name: str) -> Column:
-    """Sum a vocabulary column over the occurrences in a result of ``with_matches``."""
+def _sum_of_matches(matches: str, name: str) -> Column:
     return F.aggregate(
         matches, F.lit(0.0), lambda total, match: total + match[name] * match["n_occurrences"]
     )

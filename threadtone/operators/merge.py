@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadtone.plans.key_filter import split_by_keys
+from threadtone.plans.sizing import fits_broadcast
+
 KEY = "id"
 FETCH_TIME = "retrieved_on"
 
@@ -36,7 +39,21 @@ def merge_fetches(stored: DataFrame, crawl: DataFrame, remember: Sequence[str] =
 
     A stored row beats a crawled row of the same time, so merging a crawl twice changes nothing.
     For each name in ``remember``, ``old_<name>`` holds the best stored row's value.
+
+    Of a large table, only the rows whose id is crawled or repeated are shuffled. The others have
+    no rival, and pass straight from the scan to the output.
     """
+    stored = stored.where(F.isnotnull(KEY))
+    if fits_broadcast(stored):
+        return _pick_winners(stored, crawl, remember)
+    repeated = stored.groupBy(KEY).count().where(F.col("count") > 1)
+    contested, alone = split_by_keys(stored, crawl.select(KEY).union(repeated.select(KEY)), KEY)
+    olds = {f"old_{name}": F.col(name) for name in remember}
+    kept = alone.withColumns({"change": F.lit("kept"), **olds})
+    return _pick_winners(contested, crawl, remember).unionByName(kept)
+
+
+def _pick_winners(stored: DataFrame, crawl: DataFrame, remember: Sequence[str]) -> DataFrame:
     columns, is_stored = stored.columns, F.col("is_stored")
     candidates = stored.withColumn("is_stored", F.lit(True)).unionByName(
         crawl.select(*columns, F.lit(False).alias("is_stored"))

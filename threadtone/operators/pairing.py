@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.fields import label_class, state_of, strip_prefix
 from threadtone.model import CLASSIFIERS
+from threadtone.plans.key_filter import split_by_keys
+from threadtone.plans.sizing import fits_broadcast
 from threadtone.plans.skew import balanced_join
 
 # The stances that raters record, and the one that the reports are about.
@@ -75,9 +77,11 @@ def attach_labels(
 
     ``keep`` names comment columns to carry along besides ``id`` and ``body``.
     """
-    paired = balanced_join(
-        comments.select("id", "body", *keep), labels.withColumnRenamed("input_id", "id"), "id"
-    )
+    labels = labels.withColumnRenamed("input_id", "id")
+    if not fits_broadcast(labels):
+        # Few comments are labelled; the text of the others should not go through a shuffle.
+        comments, _ = split_by_keys(comments, labels, "id")
+    paired = balanced_join(comments.select("id", "body", *keep), labels, "id")
     return paired.withColumns({name: class_label(name, target) for name in CLASSIFIERS})
 
 

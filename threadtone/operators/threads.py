@@ -1,5 +1,7 @@
 """The depth of every comment in its reply chain."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,28 @@ def reply_depths(comments: DataFrame) -> DataFrame:
     A comment's parent is the smallest ``parent_id`` among its fetches. Comments in a cycle or
     below a missing parent get no row.
 
-    Each open comment points at an ancestor a known number of hops away, and takes over that
-    ancestor's pointer in every pass. The reach doubles, so a chain of depth ``d`` needs about
-    ``log2(d)`` passes, and each pass writes only the comments that were still open.
+    An open comment points at an ``ancestor`` some ``hops`` away, and takes over that ancestor's
+    pointer in every pass. Once it has none, it is settled and ``hops`` is its depth. The reach
+    doubles, so depth ``d`` needs about ``log2(d)`` passes, each over fewer rows than the last.
     """
-    parent, is_open = F.col("parent"), F.isnotnull("ancestor")
+    passes = [materialize(_first_links(comments), "reply-links")]
+    while _can_progress(passes[-1]):
+        passes.append(materialize(_jump(passes[-1]), "reply-links"))
+    settled = reduce(DataFrame.union, passes).where(F.isnull("ancestor"))
+    return settled.select("comment_id", F.col("hops").cast("int").alias("depth"))
+
+
+def by_reply_depth(corpus: ScoredCorpus, depths: DataFrame) -> DataFrame:
+    """Shares per depth of :func:`reply_depths`; comments without one form the null group."""
+    counted = corpus.weighted("comment_id")
+    placed = balanced_join(counted, depths, "comment_id", "left", left_keys=corpus.comments)
+    return shares_by(placed, "depth")
+
+
+def _first_links(comments: DataFrame) -> DataFrame:
+    parent = F.col("parent")
     is_reply = parent.startswith(COMMENT_PREFIX)
-    links, unfinished = _store(
+    return (
         comments.where(F.isnotnull("id"))
         .groupBy(F.col("id").alias("comment_id"))
         .agg(F.min("parent_id").alias("parent"))
@@ -30,35 +47,32 @@ def reply_depths(comments: DataFrame) -> DataFrame:
             "comment_id",
             F.when(is_reply, strip_prefix(parent)).alias("ancestor"),
             is_reply.cast("bigint").alias("hops"),
+            F.lit(None).cast("string").alias("via"),
+            F.lit(None).cast("bigint").alias("via_hops"),
         )
     )
-    settled = links.where(~is_open)
-    while unfinished:
-        still_open = links.where(is_open)
-        onward = settled.union(still_open).toDF("ancestor", "next_ancestor", "more_hops")
-        links, unfinished = _store(
-            balanced_join(still_open, onward, "ancestor").select(
-                "comment_id",
-                F.col("next_ancestor").alias("ancestor"),
-                (F.col("hops") + F.col("more_hops")).alias("hops"),
-            )
-        )
-        settled = settled.union(links.where(~is_open))
-    return settled.select("comment_id", F.col("hops").cast("int").alias("depth"))
 
 
-def by_reply_depth(corpus: ScoredCorpus, depths: DataFrame) -> DataFrame:
-    """Shares per depth of :func:`reply_depths`; comments without one form the null group."""
-    return shares_by(
-        balanced_join(corpus.weighted("comment_id"), depths, "comment_id", "left"), "depth"
-    )
+def _jump(links: DataFrame) -> DataFrame:
+    """Move the pointer of every open comment on to where its ancestor points.
 
+    Of the comments settled in earlier passes, only those ``via`` which another was just settled
+    can still be pointed at. So the last pass holds all that this one needs.
+    """
+    anchors = links.where(F.isnull("ancestor") & F.isnotnull("via"))
+    onward = (
+        links.select("comment_id", "ancestor", "hops")
+        .union(anchors.select("via", "ancestor", "via_hops").distinct())
+        .toDF("via", "ancestor", "via_hops")
+    )
+    still_open = links.where(F.isnotnull("ancestor")).select(
+        "comment_id", F.col("ancestor").alias("via"), "hops"
+    )
+    moved = balanced_join(still_open, onward, "via")
+    return moved.withColumn("hops", F.col("hops") + F.col("via_hops")).select(*links.columns)
 
-def _store(links: DataFrame) -> tuple[DataFrame, bool]:
-    """Write one pass, and tell whether another could settle more comments.
 
-    Depths have no gaps, so once a pass settles nothing, all that is still open has no depth.
-    """
-    stored = materialize(links, "reply-links")
-    n_open, n_links = stored.agg(F.count("ancestor"), F.count("*")).first()
-    return stored, 0 < n_open < n_links
+def _can_progress(links: DataFrame) -> bool:
+    """Depths have no gaps, so once a pass settles nothing, whatever is still open has no depth."""
+    n_open, n_links = links.agg(F.count("ancestor"), F.count("*")).first()
+    return 0 < n_open < n_links

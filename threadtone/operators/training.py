@@ -21,13 +21,7 @@ from threadtone.functions.text import feature_terms
 from threadtone.model import CLASSIFIERS, NEGATIVE_THRESHOLD, POSITIVE_THRESHOLD, SentimentModel
 from threadtone.operators.pairing import MAIN_TARGET, class_label, labeled_examples
 from threadtone.operators.sampling import FOLDS, fold_of
-from threadtone.operators.vocabulary import (
-    MAX_TERMS,
-    MIN_EXAMPLES,
-    fit_vocabulary,
-    term_list,
-    vectorize,
-)
+from threadtone.operators.vocabulary import MAX_TERMS, MIN_EXAMPLES, Vectorizer, fit_vocabulary
 from threadtone.plans.concurrency import map_concurrently
 from threadtone.plans.scratch import cut_lineage, materialize
 from threadtone.plans.sizing import fill_cores, solver_partitions
@@ -115,16 +109,16 @@ def stored_examples(comments: DataFrame, labels: DataFrame, keep: Sequence[str]
     return materialize(labeled_examples(comments, labels, keep).hint("rebalance"), "examples")
 
 
-def choose_terms(
+def fit_vectorizer(
     examples: DataFrame,
     settings: TrainingSettings,
     terms: Callable[[Column], Column] = feature_terms,
-) -> list[str]:
+) -> Vectorizer:
     """The vocabulary of all examples. It ignores labels, and is chosen before any split."""
     vocabulary = fit_vocabulary(
         fill_cores(examples), terms(F.col("body")), settings.min_examples, settings.max_terms
     )
-    return term_list(vocabulary)
+    return Vectorizer(vocabulary, settings.max_terms)
 
 
 class TrainingSet:
@@ -160,9 +154,9 @@ class TrainingSet:
         terms: Callable[[Column], Column] = feature_terms,
     ) -> "TrainingSet":
         """Choose a vocabulary for the :func:`stored_examples` and count its terms in each."""
-        vocabulary = choose_terms(examples, settings, terms)
-        vectors = vectorize(fill_cores(examples), terms(F.col("body")), vocabulary)
-        return cls(vectors, vocabulary, tasks, settings, solver_partitions(examples))
+        vectorizer = fit_vectorizer(examples, settings, terms)
+        vectors = vectorizer.with_features(fill_cores(examples), terms(F.col("body")))
+        return cls(vectors, vectorizer.terms, tasks, settings, solver_partitions(examples))
 
     def __enter__(self) -> "TrainingSet":
         cells = (

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,18 +63,26 @@ def fit_vocabulary(
     )
 
 
-def term_list(vocabulary: DataFrame) -> list[str]:
-    """The terms of a fitted vocabulary, whose size is capped, in index order."""
-    return vocabulary.select("term_index", "term").toArrow().sort_by("term_index")[1].to_pylist()
+class Vectorizer:
+    """Counts the terms of a fitted vocabulary, whose size is capped, into MLlib vectors.
 
+    ``terms`` gives the order of the dimensions, which is MLlib's own.
+    """
 
-def vectorize(rows: DataFrame, terms: Column, vocabulary: Sequence[str]) -> DataFrame:
-    """Add ``features``, the MLlib vector of raw counts of ``vocabulary`` in the array ``terms``."""
-    counter = CountVectorizerModel.from_vocabulary(
-        list(vocabulary) or [IMPOSSIBLE_TERM], inputCol="_terms", outputCol="features"
-    )
-    vectors = counter.transform(rows.withColumn("_terms", terms)).drop("_terms")
-    return with_vector_size(vectors, "features", max(len(vocabulary), 1))
+    def __init__(self, vocabulary: DataFrame, max_terms: int = MAX_TERMS):
+        # Fitting on the chosen terms hands them over at once; a list would go term by term.
+        columns = {"inputCol": "_terms", "outputCol": "features"}
+        chosen = vocabulary.select(F.array("term").alias("_terms"))
+        self._counter = CountVectorizer(vocabSize=max_terms, **columns).fit(chosen)
+        self.terms: list[str] = list(self._counter.vocabulary)
+        self.size = max(len(self.terms), 1)
+        if not self.terms:
+            self._counter = CountVectorizerModel.from_vocabulary([IMPOSSIBLE_TERM], **columns)
+
+    def with_features(self, rows: DataFrame, terms: Column) -> DataFrame:
+        """Add ``features``, the raw counts of the vocabulary's terms in the array ``terms``."""
+        vectors = self._counter.transform(rows.withColumn("_terms", terms)).drop("_terms")
+        return with_vector_size(vectors, "features", self.size)
 
 
 def with_vector_size(rows: DataFrame, column: str, size: int) -> DataFrame:

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from threadtone.plans.sizing import fits_broadcast
 
-ROWS_PER_SLICE = 1_000_000
+ROWS_PER_SLICE = 20_000
+# Slices are hashed to tasks, and a few per task even out the collisions.
+MAX_SLICES_PER_TASK = 4
 # Bounds the broadcast list of hot keys. A key beyond it has under 0.01% of the rows and simply
 # joins unsalted.
 MAX_HOT_KEYS = 10_000
@@ -53,21 +55,27 @@ def gather_by(rows: DataFrame, column: str) -> DataFrame:
     Only the rows of a few neighbouring input splits are gathered, which bounds the size of a task
     and of a file however common a value is.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    neighbourhood = F.floor(F.spark_partition_id() / SPLITS_PER_FILE)
-    return rows.withColumn("_near", neighbourhood).repartition(tasks, column, "_near").drop("_near")
+    near = rows.withColumn("_near", F.floor(F.spark_partition_id() / SPLITS_PER_FILE))
+    return near.repartition(_shuffle_tasks(rows), column, "_near").drop("_near")
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _hot_keys(rows: DataFrame, key: str, rows_per_slice: int) -> DataFrame | None:
     """The keys that need several slices, and how many; ``None`` for a stream."""
     if rows.isStreaming:
         return None
+    most = MAX_SLICES_PER_TASK * _shuffle_tasks(rows)
+    slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(most)).cast("int")
     return (
         rows.groupBy(F.col(key).alias("_hot_key"))
-        .agg(F.ceil(F.count("*") / rows_per_slice).cast("int").alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"), "_hot_key")
+        .count()
+        .where(F.col("count") > rows_per_slice)
+        .orderBy(F.desc("count"), "_hot_key")
         .limit(MAX_HOT_KEYS)
+        .select("_hot_key", slices.alias("_slices"))
     )
 
 

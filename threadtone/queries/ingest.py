@@ -1,6 +1,6 @@
 """Check, convert and merge the crawl that a data folder archives as tables of raw lines."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,12 +44,18 @@ def clean_corpus_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dump_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each dump file are usable, and why the others are not."""
-    return _for_both_dumps(Forum(spark, data_dir), audits.validate_lines)
+    forum = Forum(spark, data_dir)
+    return _by_source(
+        audits.validate_lines(forum.read("comment_lines"), COMMENTS),
+        audits.validate_lines(forum.read("submission_lines"), STORIES),
+    )
 
 
 def dump_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields the dumps hold, with which JSON types and how often."""
-    return _for_both_dumps(Forum(spark, data_dir), lambda lines, _: audits.profile_fields(lines))
+    forum = Forum(spark, data_dir)
+    lines = _by_source(forum.read("comment_lines"), forum.read("submission_lines"))
+    return audits.profile_fields(lines)
 
 
 def merge_comment_dump(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +82,7 @@ def _merge(forum: Forum, name: str, archive: str, remember: Sequence[str] = ())
     return merge_dump(copy, dump, f"{work}/crawl", remember)
 
 
-def _for_both_dumps(forum: Forum, audit: Callable[[DataFrame, StructType], DataFrame]) -> DataFrame:
-    def labeled(source: str, archive: str, schema: StructType) -> DataFrame:
-        return audit(forum.read(archive), schema).select(F.lit(source).alias("source"), "*")
-
-    comments = labeled("comments", "comment_lines", COMMENTS)
-    return comments.union(labeled("submissions", "submission_lines", STORIES))
+def _by_source(comments: DataFrame, stories: DataFrame) -> DataFrame:
+    return comments.select(F.lit("comments").alias("source"), "*").union(
+        stories.select(F.lit("submissions").alias("source"), "*")
+    )

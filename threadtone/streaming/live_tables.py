@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from threadtone.plans.key_filter import split_by_keys
+from threadtone.plans.sizing import fits_broadcast
 from threadtone.sources.commits import CommitLog
 
 SNAPSHOT_EVERY = 16
@@ -30,6 +32,8 @@ class LiveTable:
                 needed = [commit] if _is_snapshot(commit.number) else [*needed, commit]
         rows = self.log.read_all(self.schema, needed)
         if keys is not None:
+            if not fits_broadcast(rows):
+                rows, _ = split_by_keys(rows, keys, self.key)
             rows = rows.join(keys.select(self.key), self.key, "semi").select(*rows.columns)
         return (self._newest(rows) if len(needed) > 1 else rows).drop("batch_id")
 
