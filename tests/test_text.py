@@ -73,6 +73,8 @@ def test_white_space_is_exactly_what_python_splits_on(spark):
     body = "a".join(assigned)
     found = texts_of(spark, [body]).select(text.tokens(F.col("body")))
     assert_rows(found, [(brute_force.tokens(body),)])
+    ((_, words),) = ngrams_by_order(pa.array([brute_force.strip_markup(body).lower()]), [1])
+    assert words.to_pylist() == brute_force.ngrams(body, 1)
 
 
 def test_very_long_and_repetitive_texts_are_processed_in_full(spark):
@@ -94,7 +96,7 @@ def test_every_form_of_the_rules_agrees_with_brute_force(spark, bodies):
         text.ngram_terms(body, 2).alias("short_ngrams"),
         text.feature_terms(body).alias("terms"),
         F.expr("feature_terms(body)").alias("sql_terms"),
-        text.token_text(body).alias("token_text"),
+        text.plain_text(body).alias("plain_text"),
     )
     rows = found.collect()
     for row in rows:
@@ -106,7 +108,7 @@ def test_every_form_of_the_rules_agrees_with_brute_force(spark, bodies):
 
     expected = Counter((number, term) for number, row in enumerate(rows) for term in row.terms)
     terms = sorted({term for _, term in expected})
-    numbers, places = find_feature_terms(pa.array([r.token_text for r in rows]), pa.array(terms))
+    numbers, places = find_feature_terms(pa.array([r.plain_text for r in rows]), pa.array(terms))
     assert Counter(zip(numbers, (terms[place] for place in places))) == expected
 
 

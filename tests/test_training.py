@@ -18,6 +18,7 @@ from threadtone.operators import experiments
 from threadtone.operators.sampling import split_assignments
 from threadtone.operators.scoring import score_texts
 from threadtone.operators.training import TrainingSettings, stored_examples, train_models
+from threadtone.operators.vocabulary import fit_vocabulary
 from threadtone.plans.literals import small_table
 from threadtone.queries import jobs_sql, training, training_sql
 from threadtone.schemas import LABELS
@@ -60,6 +61,14 @@ def examples_of(spark, *rated: tuple[str, str]):
     return stored_examples(comments, small_table(spark, labels, LABELS))
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_vocabulary_cap_breaks_ties_by_term(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    examples = texts_of(spark, ["z z c b a rare", "z c b a rare once once once", "c b a z"])
+    vocabulary = fit_vocabulary(examples, F.split("body", " "), min_examples=2, max_terms=3)
+    assert_rows(vocabulary, [("z", 0, 3, 4), ("a", 1, 3, 3), ("b", 2, 3, 3)])
+
+
 def test_the_converged_fit_is_the_true_optimum(spark, odd_forum, optimum):
     found = {r[:2]: r[2] for r in training.fit_classifiers_converged(spark, odd_forum).collect()}
     expected = {(c, term): math.exp(w) for c in CLASSIFIERS for term, w in optimum[c][0].items()}

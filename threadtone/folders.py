@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -28,17 +29,13 @@ class Location:
         files, path = self._resolve()
         return files.isFile(path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names in this folder that match a glob; none if the folder does not exist."""
         files, path = self._resolve()
-        if not files.exists(path):
+        if not files.isDirectory(path):
             return []
-        return sorted(status.getPath().getName() for status in files.listStatus(path))
-
-    def has_match(self, pattern: str) -> bool:
-        """Whether a name in this folder matches the glob ``pattern``."""
-        files, path = (self / pattern)._resolve()
-        return bool(files.globStatus(path))
+        found = files.listStatus(path, self._hadoop("GlobFilter")(pattern))
+        return sorted(status.getPath().getName() for status in found)
 
     def make_folder(self) -> None:
         """Create this folder and its parents unless they exist."""
@@ -79,6 +76,9 @@ class Location:
         rows.write.parquet(self.path)
         return self.read_parquet(rows.schema)
 
-    def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+    def _hadoop(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+    def _resolve(self) -> tuple[JavaObject, JavaObject]:
+        path = self._hadoop("Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

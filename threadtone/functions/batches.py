@@ -1,8 +1,8 @@
 """N-grams of a whole Arrow batch at once, for steps that only look them up or count them.
 
 Spark interprets array lambdas element by element and has no constant-time map lookup, so pairing
-up words and probing a vocabulary is several times faster with Arrow's vectorised kernels. All
-cleaning rules stay in :mod:`threadtone.functions.text`: the input here is its ``token_text``.
+up words and probing a vocabulary is several times faster with Arrow's vectorised kernels. The
+texts here have been cleaned by :func:`threadtone.functions.text.plain_text`.
 """
 
 import sys
@@ -23,16 +23,10 @@ TEXT = pa.large_string()
 
 
 def ngrams_by_order(
-    token_texts: pa.Array, orders: Sequence[int] = NGRAM_ORDERS
+    texts: pa.Array, orders: Sequence[int] = NGRAM_ORDERS
 ) -> Iterator[tuple[np.ndarray, pa.Array]]:
     """For each order, yield the row number of every n-gram and the n-grams, in text order."""
-    pieces = pc.split_pattern(token_texts.cast(TEXT), " ")
-    tokens, rows = pc.list_flatten(pieces), pc.list_parent_indices(pieces).to_numpy()
-    is_mark = pc.is_in(tokens, pa.array(list(MARKS), TEXT)).to_numpy(zero_copy_only=False)
-    is_word = ~is_mark & (pc.binary_length(tokens).to_numpy() > 0)
-    # The phrase number rises at every mark and at every new row.
-    phrase = (np.cumsum(is_mark) + rows)[is_word]
-    words, rows = tokens.filter(is_word), rows[is_word]
+    rows, phrase, words = _words(texts)
     for order in orders:
         starts = max(len(words) - order + 1, 0)
         shifted = (words[shift : shift + starts] for shift in range(order))
@@ -41,12 +35,12 @@ def ngrams_by_order(
         yield rows[:starts][in_one_phrase], ngrams.filter(in_one_phrase)
 
 
-def find_feature_terms(token_texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def find_feature_terms(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Row number and position in ``terms`` of each occurrence of a known feature term."""
-    every_row = np.arange(len(token_texts))
+    every_row = np.arange(len(texts))
     rows, found = [], []
-    for ngram_rows, ngrams in ngrams_by_order(token_texts):
-        sizes = np.bincount(ngram_rows, minlength=len(token_texts))
+    for ngram_rows, ngrams in ngrams_by_order(texts):
+        sizes = np.bincount(ngram_rows, minlength=len(texts))
         per_row = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(sizes)), ngrams)
         whole = pc.binary_join(per_row, pa.scalar(" ", TEXT))
         # An empty whole string also splits into one empty piece.
@@ -55,3 +49,16 @@ def find_feature_terms(token_texts: pa.Array, terms: pa.Array) -> tuple[np.ndarr
     positions = pc.index_in(pa.chunked_array(found), terms.cast(TEXT)).fill_null(-1).to_numpy()
     known = positions >= 0
     return np.concatenate(rows)[known], positions[known]
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The row number and phrase number of every word, and the words."""
+    split = pc.utf8_split_whitespace(texts.cast(TEXT))
+    pieces, rows = pc.list_flatten(split), pc.list_parent_indices(split).to_numpy()
+    opened = pc.ascii_ltrim(pieces, MARKS)
+    words = pc.ascii_rtrim(opened, MARKS)
+    whole, rest, core = (pc.binary_length(part).to_numpy() for part in (pieces, opened, words))
+    marks_before, marks_after, is_word = rest < whole, core < rest, core > 0
+    # The phrase number rises at every run of marks and at every new row.
+    phrase = rows + np.cumsum(marks_before) + np.cumsum(marks_after) - marks_after
+    return rows[is_word], phrase[is_word], words.filter(is_word)

@@ -33,6 +33,9 @@ DEFINITIONS = {
         concat(strings, flatten(transform(strings, whole -> split(whole, ' '))))""",
     "feature_terms(text STRING) RETURNS ARRAY<STRING>": """
         with_pieces(ngram_strings(word_slots(tokens(text))))""",
+    # Other names for two of them, so that existing statements keep working.
+    "parser(text STRING) RETURNS ARRAY<STRING>": "feature_terms(text)",
+    "strip_t3(link STRING) RETURNS STRING": "strip_prefix(link)",
 }
 
 

@@ -36,16 +36,15 @@ def strip_markup(text: Column, url: str = GREEDY_URL) -> Column:
     return _without_markup(F.regexp_replace(text, r"[\n\t]", " "), url)
 
 
-def token_text(text: Column, url: str = GREEDY_URL) -> Column:
-    """The lower-case tokens as one string, with one or more spaces between them."""
+def plain_text(text: Column, url: str = GREEDY_URL) -> Column:
+    """The text in lower case without markdown and URLs, ready to be split."""
     # The root collation makes lower-casing independent of the JVM's locale.
-    lowered = F.collate(F.lower(F.collate(_without_markup(text, url), "UNICODE")), "UTF8_BINARY")
-    return F.regexp_replace(F.regexp_replace(lowered, ODD_SPACE, " "), EDGE_MARK, " $0 ")
+    return F.collate(F.lower(F.collate(_without_markup(text, url), "UNICODE")), "UTF8_BINARY")
 
 
 def tokens(text: Column, url: str = GREEDY_URL) -> Column:
     """Words and marks in text order. Marks inside a word, as in ``1,000``, stay in it."""
-    return F.array_remove(F.split(token_text(text, url), " "), "")
+    return F.array_remove(F.split(_spaced_tokens(text, url), " "), "")
 
 
 def is_mark(token: Column) -> Column:
@@ -61,7 +60,7 @@ def words(text: Column, url: str = GREEDY_URL) -> Column:
 
 def phrases(text: Column, url: str = GREEDY_URL) -> Column:
     """The runs of words between marks, as ``array<array<string>>``."""
-    stretches = F.split(token_text(text, url), f" [{MARKS}] ")
+    stretches = F.split(_spaced_tokens(text, url), f" [{MARKS}] ")
     runs = F.transform(stretches, lambda stretch: F.array_remove(F.split(stretch, " "), ""))
     return F.filter(runs, lambda run: F.size(run) > 0)
 
@@ -115,6 +114,12 @@ def _without_markup(text: Column, url: str) -> Column:
     return F.regexp_replace(F.regexp_replace(text, MARKUP, ""), url, "")
 
 
+def _spaced_tokens(text: Column, url: str) -> Column:
+    """The tokens as one string, with a space of its own on both sides of every mark."""
+    spaced = F.regexp_replace(plain_text(text, url), ODD_SPACE, " ")
+    return F.regexp_replace(spaced, EDGE_MARK, " $0 ")
+
+
 def _ngram_slots(found: Column) -> Column:
     def extend(ngrams: Column, unigrams: Column, order: int) -> Column:
         following = F.slice(unigrams, order, F.size(unigrams))

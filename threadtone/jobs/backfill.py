@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.dates import DAY, has_day, utc_month
 from threadtone.model import SentimentModel
-from threadtone.operators.scoring import SCORED_SCHEMA, score_corpus
+from threadtone.operators.pairing import named_stories, story_copies, story_facts
+from threadtone.operators.scoring import SCORED_SCHEMA, eligible_comments, score_corpus
 from threadtone.sources.commits import CommitLog
 
 ROWS_PER_STEP = 1_000_000_000
@@ -41,9 +42,17 @@ class MonthlyScores:
                 finished[month and date.fromisoformat(month)] = record["run"]
         return finished
 
-    def pending_months(self, comments: DataFrame) -> dict[Month, int]:
-        """The number of comments in each unfinished month, earliest first and ``None`` last."""
-        sizes = dict(comments.groupBy(utc_month(F.col("created_utc"))).count().collect())
+    def pending_months(self, comments: DataFrame, stories: DataFrame) -> dict[Month, int]:
+        """How many comments each unfinished month has to score, earliest first, ``None`` last."""
+        sizes = dict(
+            eligible_comments(comments)
+            .groupBy("submission_id", utc_month(F.col("created_time")).alias("month"))
+            .count()
+            .join(story_copies(story_facts(stories)), "submission_id")
+            .groupBy("month")
+            .sum("count")
+            .collect()
+        )
         pending = sizes.keys() - self.finished_months().keys()
         return {month: sizes[month] for month in sorted(pending, key=lambda m: m or date.max)}
 
@@ -65,10 +74,11 @@ class MonthlyScores:
         a stop can lose. ``max_months`` ends the run early, to fit a maintenance window.
         """
         run = max(self.finished_months().values(), default=0) + 1
-        sizes = self.pending_months(comments)
+        sizes = self.pending_months(comments, stories)
         pending = list(sizes)[:max_months]
         for months in _steps(pending, sizes, rows_per_step):
-            rows = score_corpus(comments.where(_in_months(months)), stories, model).rows()
+            step = comments.where(_in_months(months))
+            rows = score_corpus(step, named_stories(step, stories), model).rows()
             rows = rows.withColumns(
                 {"written_by_run": F.lit(run), "month": utc_month(F.col("created_time"))}
             )

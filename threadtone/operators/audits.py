@@ -1,5 +1,6 @@
 """Check inputs before a run: what the dumps hold, and what the joins and filters will drop."""
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from threadtone.functions.dates import utc_day
 from threadtone.functions.fields import is_quote, is_sarcasm, label_class, row_hash, strip_prefix
+from threadtone.operators.pairing import TARGETS
 from threadtone.plans.scratch import materialize
 from threadtone.plans.sizing import fill_cores
 from threadtone.plans.skew import balanced_join
@@ -118,6 +120,40 @@ def class_balance(examples: DataFrame) -> DataFrame:
     )
 
 
+def rater_agreement(labels: DataFrame) -> DataFrame:
+    """Per stance, how often two ratings of one comment give the same class.
+
+    ``alpha`` is Krippendorff's: 1 for full agreement and 0 for no more than chance. Both follow
+    from each comment's count per class, so no pairs of ratings are formed.
+    """
+    classes = {"n_for": 1, "n_against": -1, "n_other": 0}
+    rated, ratings = label_class(F.col("label")), F.col("ratings")
+    total = F.sum(ratings)
+
+    def alike(counts: Iterable[Column]) -> Column:
+        return sum(count.cast("double") * (count - 1) for count in counts)
+
+    observed = F.sum(alike(map(F.col, classes)) / (ratings - 1)) / total
+    by_chance = alike(map(F.sum, classes)) / alike([total])
+    return (
+        labels.where(F.isnotnull("input_id"))
+        .unpivot("input_id", TARGETS, "target", "label")
+        .groupBy("target", "input_id")
+        .agg(
+            F.count("*").alias("ratings"),
+            *(F.count_if(rated == value).alias(name) for name, value in classes.items()),
+        )
+        .where(ratings > 1)
+        .groupBy("target")
+        .agg(
+            F.count("*").alias("n_comments"),
+            total.alias("n_ratings"),
+            observed.alias("agreement"),
+            F.try_divide(observed - by_chance, 1 - by_chance).alias("alpha"),
+        )
+    )
+
+
 def _share(count: str, *within: str) -> Column:
     return F.col(count) / F.sum(count).over(Window.partitionBy(*within))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from threadtone.functions.batches import find_feature_terms
-from threadtone.functions.text import feature_terms, token_text
+from threadtone.functions.text import feature_terms, plain_text
 from threadtone.plans.sizing import fill_cores
 from threadtone.plans.skew import balanced_join
 from threadtone.schemas import DOUBLE, schema_of
@@ -61,7 +61,7 @@ class TermLookup:
             columns = [pa.array(total, pa.float64()) for total in totals]
             return pa.StructArray.from_arrays(columns, names, mask=texts.is_null())
 
-        return fill_cores(rows).withColumn(output, sum_weights(token_text(F.col(text))))
+        return fill_cores(rows).withColumn(output, sum_weights(plain_text(F.col(text))))
 
     def with_matches(self, rows: DataFrame, text: str, output: str) -> DataFrame:
         """Add an array of the vocabulary rows found in the text, each with ``n_occurrences``.
@@ -87,7 +87,7 @@ class TermLookup:
                 mask=texts.is_null(),
             )
 
-        return fill_cores(rows).withColumn(output, match_terms(token_text(F.col(text))))
+        return fill_cores(rows).withColumn(output, match_terms(plain_text(F.col(text))))
 
     def _join_matches(self, rows: DataFrame, text: str, output: str) -> DataFrame:
         """Match each distinct text once. A group is one text's terms, so its size is bounded."""

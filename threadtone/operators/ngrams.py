@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.batches import ngrams_by_order
 from threadtone.functions.dates import has_day, utc_month
-from threadtone.functions.text import ngram_slots, token_text
+from threadtone.functions.text import ngram_slots, plain_text
 from threadtone.model import CLASSIFIERS
 from threadtone.operators.scoring import ScoredCorpus
 from threadtone.operators.vocabulary import term_occurrences
@@ -108,7 +108,7 @@ def frequent_phrases(
     # flags below the scoring step, and so score twice.
     is_flagged = F.col("is_positive") + F.col("is_negative") > 0
     counted = (
-        corpus.weighted(token_text(F.when(is_flagged, F.col("body"))).alias("tokens"))
+        corpus.weighted(plain_text(F.when(is_flagged, F.col("body"))).alias("tokens"))
         .select("tokens", "n_positive", "n_negative")
         .mapInArrow(count_batches, "classifier string, n int, ngram string, count bigint")
         .groupBy("classifier", "n", "ngram")

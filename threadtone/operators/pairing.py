@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.fields import label_class, state_of, strip_prefix
 from threadtone.model import CLASSIFIERS
-from threadtone.plans.key_filter import split_by_keys
+from threadtone.plans.key_filter import narrow_to_keys, split_by_keys
 from threadtone.plans.sizing import fits_broadcast
 from threadtone.plans.skew import balanced_join
 
@@ -54,6 +54,12 @@ def story_copies(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return facts.groupBy("submission_id", *by).agg(F.count("*").alias("copies"))
 
 
+def named_stories(comments: DataFrame, stories: DataFrame) -> DataFrame:
+    """Every story that a small part of the corpus can be paired with, and few others."""
+    links = comments.select(strip_prefix(F.col("link_id")).alias("id"))
+    return narrow_to_keys(stories, links, "id")
+
+
 def attach_stories(comments: DataFrame, stories: DataFrame) -> DataFrame:
     """One row per comment row and row of its story, with the story's title and score."""
     own = ["comment_id", "submission_id", "body", "created_time", "com_state", "c_score"]

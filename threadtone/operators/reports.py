@@ -12,6 +12,7 @@ from pyspark.sql.types import DateType, StructField
 
 from threadtone.functions.dates import local_day, utc_day
 from threadtone.functions.fields import NOT_STATE
+from threadtone.model import per_classifier
 from threadtone.operators.scoring import ScoredCorpus, shares, shares_by, sum_counts
 from threadtone.schemas import BIGINT, STRING
 
@@ -86,6 +87,21 @@ def stack_reports(
     )
 
 
+def share_intervals(report: DataFrame, key: str, z: float = 1.96) -> DataFrame:
+    """Wilson intervals for a report's shares, which show how little a small group proves."""
+    total, share = F.col("n_comments"), F.col("share")
+    centre = (total * share + z**2 / 2) / (total + z**2)
+    reach = z * F.sqrt(total * share * (1 - share) + z**2 / 4) / (total + z**2)
+    return report.select(key, total, per_classifier(share=("pos_prob", "neg_prob"))).select(
+        key,
+        "classifier",
+        total,
+        share,
+        F.greatest(centre - reach, F.lit(0.0)).alias("low"),
+        F.least(centre + reach, F.lit(1.0)).alias("high"),
+    )
+
+
 def compare_states(
     state_report: DataFrame,
     regions: DataFrame,

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from threadtone.functions.text import feature_terms
 from threadtone.model import CLASSIFIERS, per_classifier
 from threadtone.operators.lookup import TermLookup
+from threadtone.plans.scratch import materialize
+from threadtone.plans.sizing import fits_broadcast
 
 MIN_EXAMPLES = 10
 MAX_TERMS = 262_144
@@ -44,7 +46,7 @@ def fit_vocabulary(
     terms = feature_terms(F.col("body")) if terms is None else terms
     is_first = F.col("is_first")
     order = [F.desc("n_occurrences"), F.asc("term")]
-    chosen = (
+    counted = (
         term_occurrences(examples, terms, count_labels)
         .groupBy("term")
         .agg(
@@ -53,9 +55,10 @@ def fit_vocabulary(
             *(F.count_if(is_first & (F.col(name) == 1)).alias(name) for name in count_labels),
         )
         .where(F.col("n_examples") >= min_examples)
-        .orderBy(*order)
-        .limit(max_terms)
     )
+    if not fits_broadcast(examples):
+        counted = _contenders(materialize(counted, "term-counts"), max_terms)
+    chosen = counted.orderBy(*order).limit(max_terms)
     # This window sees no more than max_terms rows.
     index = F.row_number().over(Window.orderBy(*order)) - 1
     return chosen.select(
@@ -138,3 +141,17 @@ def term_label_association(examples: DataFrame, min_examples: int = MIN_EXAMPLES
         F.try_divide(n * F.pow(determinant, 2), margins).alias("chi_square"),
         F.signum(determinant).cast("int").alias("direction"),
     )
+
+
+def _contenders(counted: DataFrame, max_terms: int) -> DataFrame:
+    """Drop the terms too rare to be chosen, which would otherwise all meet in the final sort."""
+    more_frequent = Window.orderBy(F.desc("n_occurrences"))
+    (least,) = (
+        counted.groupBy("n_occurrences")
+        .count()
+        .withColumn("ahead", F.sum("count").over(more_frequent) - F.col("count"))
+        .where(F.col("ahead") < max_terms)
+        .agg(F.min("n_occurrences"))
+        .first()
+    )
+    return counted.where(F.col("n_occurrences") >= F.lit(least))

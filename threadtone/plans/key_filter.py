@@ -5,6 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadtone.plans.sizing import fits_broadcast
+
 # The filter never has more rows than this, however many keys go in. With ten million keys it lets
 # through about 1% of the other rows; with far more it lets through more, and is still right.
 FILTER_WORDS = 1 << 21
@@ -26,6 +28,11 @@ def split_by_keys(
     return rows.join(bloom, may_match, "semi"), rows.join(bloom, may_match, "anti")
 
 
+def narrow_to_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Before joining a large table with far fewer ``keys``, drop most rows that cannot match."""
+    return rows if fits_broadcast(rows) else split_by_keys(rows, keys, key)[0]
+
+
 def _mask(digest: Column) -> Column:
     places = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(BITS_PER_KEY))
     bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)

@@ -56,3 +56,8 @@ def label_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class balance of the examples, and how the three stances go together."""
     forum = Forum(spark, data_dir)
     return audits.class_balance(pairing.labeled_examples(forum.comments, forum.labels))
+
+
+def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well raters agree on comments rated more than once, which limits any classifier."""
+    return audits.rater_agreement(Forum(spark, data_dir).labels)

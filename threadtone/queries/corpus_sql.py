@@ -54,3 +54,24 @@ LABEL_CLASS_BALANCE = f"""
               {label_class("labeldjt")} AS target_class
           FROM {EXAMPLES})
     GROUP BY dem_class, gop_class, target_class"""
+
+RATER_AGREEMENT = f"""
+    WITH ratings AS MATERIALIZED (
+        SELECT target, input_id, {label_class("label")} AS class, row_number() OVER () AS rating_no,
+            count(*) OVER (PARTITION BY target, input_id) AS siblings
+        FROM (SELECT input_id, unnest(['labeldem', 'labelgop', 'labeldjt']) AS target,
+                  unnest([labeldem, labelgop, labeldjt]) AS label
+              FROM labeled_data WHERE input_id IS NOT NULL)
+        QUALIFY siblings > 1
+    ), observed AS (
+        SELECT target, count(DISTINCT input_id) AS n_comments,
+            count(DISTINCT a.rating_no) AS n_ratings,
+            sum(CAST(a.class = b.class AS INT) / (a.siblings - 1)) / n_ratings AS agreement
+        FROM ratings a JOIN ratings b USING (target, input_id)
+        WHERE a.rating_no <> b.rating_no GROUP BY target
+    ), expected AS (
+        SELECT target, sum(n * (n - 1)) / (sum(n) * (sum(n) - 1)) AS by_chance
+        FROM (SELECT target, class, count(*) AS n FROM ratings GROUP BY ALL) GROUP BY target
+    )
+    SELECT observed.*, (agreement - by_chance) / nullif(1 - by_chance, 0) AS alpha
+    FROM observed JOIN expected USING (target)"""

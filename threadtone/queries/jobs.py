@@ -1,17 +1,19 @@
 """Whole jobs run on a data folder, with their models and reports kept in a working folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadtone.forum import Forum
 from threadtone.jobs.charts import prepare_charts
 from threadtone.jobs.crawls import StoryReportStore
 from threadtone.jobs.sentiment import RAW_FOLDERS, run_sentiment_job, score_and_report
 from threadtone.operators.sampling import PREVIEW_FRACTION
+from threadtone.operators.scoring import sum_counts
 from threadtone.plans.concurrency import run_concurrently
 from threadtone.plans.scratch import scratch_dir
 from threadtone.sources.csv_files import write_csv
 from threadtone.sources.line_archives import restore_csv_files, restore_json_dump
-from threadtone.sources.models import save_model
+from threadtone.sources.models import load_model, save_model
 
 
 def sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +72,36 @@ def refresh_story_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.refresh(comment_dump, story_dump)
 
 
+def model_save_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rehearse a model change: save, be refused, then replace on request.
+
+    After each stage the corpus is scored with nothing but what the model folder holds.
+    """
+    forum, path = Forum(spark, sf_dir), scratch_dir(spark, "model")
+
+    def score_from_folder(stage: str) -> DataFrame:
+        model = load_model(spark, path)
+        totals = forum.scored(model).tally().agg(*sum_counts()).fillna(0)
+        return totals.select(
+            F.lit(stage).alias("stage"),
+            F.lit(model.name).alias("model_name"),
+            model.weights.agg(F.count("*")).scalar().alias("n_terms"),
+            "*",
+        )
+
+    current = forum.model("current")
+    save_model(forum.model("previous"), path)
+    saved = score_from_folder("saved")
+    try:
+        save_model(current, path)
+    except FileExistsError:
+        refused = score_from_folder("refused")
+    else:
+        raise RuntimeError("a saved model was replaced without overwrite=True")
+    save_model(current, path, overwrite=True)
+    return saved.union(refused).union(score_from_folder("replaced"))
+
+
 def _workspace_with_model(spark: SparkSession, data_dir: str) -> str:
     """A new working folder whose ``model`` subfolder holds the catalog's current model."""
     work = scratch_dir(spark, "reports")

@@ -5,12 +5,15 @@ from threadtone.queries.reports_sql import STATE_COMPARISON
 from threadtone.queries.shared_sql import (
     CLASSIFIERS,
     COMMENT_FIELDS,
+    ELIGIBLE,
     SCORED,
     SHARES,
     STORY_FIELDS,
     best_fetches,
+    pairs,
     pick,
     scored,
+    text_scores,
 )
 
 SCORE_AND_REPORT_JOB = f"""
@@ -49,3 +52,16 @@ REFRESH_STORY_REPORT_JOB = f"""
         CASE WHEN old_counts IS NULL THEN 'inserted' WHEN new_counts IS NULL THEN 'deleted'
              WHEN old_counts = new_counts THEN 'unchanged' ELSE 'updated' END AS change
     FROM earlier FULL JOIN fresh USING (submission_id)"""
+
+FLAG_COUNTS = """count(is_positive) AS n_comments, count(*) FILTER (is_positive = 1) AS n_positive,
+    count(*) FILTER (is_negative = 1) AS n_negative"""
+
+MODEL_SAVE_LOAD = f"""
+    SELECT stage, model_name,
+        (SELECT count(*) FROM saved_weights w WHERE w.model_name = stages.model_name) AS n_terms,
+        {FLAG_COUNTS}
+    FROM (VALUES ('saved', 'previous'), ('refused', 'previous'), ('replaced', 'current'))
+        AS stages(stage, model_name)
+    LEFT JOIN (SELECT * FROM {pairs()} JOIN {text_scores("forum_comments")} USING (body)
+               WHERE {ELIGIBLE}) USING (model_name)
+    GROUP BY stage, model_name"""

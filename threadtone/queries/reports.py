@@ -45,6 +45,11 @@ def state_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.compare_states(reports.by_state(forum.scored()), forum.read("map_regions"))
 
 
+def state_share_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's shares with 95% intervals, to tell real differences on the map from noise."""
+    return reports.share_intervals(sentiment_by_state(spark, data_dir), "state")
+
+
 def corrected_sentiment_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's shares, corrected for the error rates measured on the hand labels."""
     forum = Forum(spark, data_dir)

@@ -36,6 +36,13 @@ STATE_COMPARISON = f"""
     LEFT JOIN ({SENTIMENT_BY_STATE}) USING (state)
     WHERE state NOT IN ('District of Columbia', 'Puerto Rico')"""
 
+STATE_SHARE_INTERVALS = f"""
+    SELECT state, classifier, n_comments, share,
+        (2 * share + k - sqrt(k * (k + 4 * share * (1 - share)))) / (2 + 2 * k) AS low,
+        (2 * share + k + sqrt(k * (k + 4 * share * (1 - share)))) / (2 + 2 * k) AS high
+    FROM (SELECT *, {pick("pos_prob", "neg_prob")} AS share, pow(1.96, 2) / n_comments AS k
+          FROM ({SENTIMENT_BY_STATE}), {CLASSIFIERS})"""
+
 CORRECTED_SENTIMENT_BY_STATE = f"""
     WITH rates AS (
         SELECT classifier, avg(flagged) FILTER (label = 1) AS tpr,

@@ -28,9 +28,9 @@ def stream_ingest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawl's comments, validated as their files arrive and stored by day."""
     work = scratch_dir(spark, "stream")
     lines = Forum(spark, data_dir).read("comment_lines")
-    feed = Feed(lines, f"{work}/inbox", order="line_id", file_format="text")
+    feed = Feed(lines, f"{work}/inbox", order=F.col("line_id"), file_format="text")
     job = CommentIngest(spark, f"{work}/job")
-    replay([feed], lambda: job.start(feed.inbox))
+    replay([feed], lambda: job.start(feed.inbox.path))
     return job.read()
 
 
@@ -75,8 +75,7 @@ def stream_retrain_and_switch(spark: SparkSession, data_dir: str) -> DataFrame:
     Here neither job stops. Labels carry no time, so they arrive in the order of a hash.
     """
     forum, work = Forum(spark, data_dir), scratch_dir(spark, "stream")
-    shuffled = forum.labels.withColumn("arrival", F.xxhash64("input_id"))
-    labels = Feed(shuffled, f"{work}/labels", order="arrival")
+    labels = Feed(forum.labels, f"{work}/labels", order=F.xxhash64("input_id"))
     comments = Feed(forum.comments, f"{work}/comments")
     trainer = Retrainer(spark, f"{work}/trainer", f"{work}/model")
     scorer = SwitchingScorer(spark, f"{work}/scorer", f"{work}/model")
@@ -85,7 +84,7 @@ def stream_retrain_and_switch(spark: SparkSession, data_dir: str) -> DataFrame:
         running.callback(training.stop)
         scoring = scorer.start(comments.stream(), forum.stories, every=POLL_INTERVAL)
         running.callback(scoring.stop)
-        for lot in range(labels.lots):
+        for lot in range(max(labels.lots, comments.lots)):
             labels.deliver(lot)
             training.processAllAvailable()
             comments.deliver(lot)

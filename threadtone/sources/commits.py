@@ -14,7 +14,7 @@ time. Removing old subfolders is left to the owner's retention policy.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -39,11 +39,12 @@ class CommitLog:
         self.root = Location(spark, path)
         self._markers = self.root / "_commits"
 
-    def commits(self) -> list[Commit]:
-        """Every finished write, oldest first."""
+    def commits(self, numbers: Iterable[int] | None = None) -> list[Commit]:
+        """The finished writes, oldest first: all of them, or those with one of ``numbers``."""
+        pattern = "*" if numbers is None else "{" + ",".join(map(_padded, numbers)) + "}-*"
         return [
             Commit(int(name.partition("-")[0]), self.root / f"commit={name}")
-            for name in self._markers.names()
+            for name in self._markers.names(pattern)
         ]
 
     def latest(self) -> Commit | None:
@@ -60,11 +61,11 @@ class CommitLog:
 
     def has(self, number: int) -> bool:
         """Whether the write with this number finished."""
-        return any(commit.number == number for commit in self.commits())
+        return bool(self.commits([number]))
 
     def has_attempts(self) -> bool:
         """Whether any write was begun here, finished or not."""
-        return self.root.has_match("commit=*")
+        return bool(self.root.names("commit=*"))
 
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[Location]:
@@ -72,7 +73,7 @@ class CommitLog:
         if number is None:
             latest = self.latest()
             number = latest.number + 1 if latest else 1
-        name = f"{number:09d}-{uuid.uuid4().hex[:8]}"
+        name = f"{_padded(number)}-{uuid.uuid4().hex[:8]}"
         yield self.root / f"commit={name}"
         (self._markers / name).write_text("")
 
@@ -90,3 +91,7 @@ class CommitLog:
             return small_table(spark, [], schema)
         reader = spark.read.schema(schema).option("basePath", self.root.path)
         return reader.parquet(*folders).drop("commit")
+
+
+def _padded(number: int) -> str:
+    return f"{number:09d}"

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadtone.plans.key_filter import split_by_keys
-from threadtone.plans.sizing import fits_broadcast
+from threadtone.plans.key_filter import narrow_to_keys
 from threadtone.sources.commits import CommitLog
 
 SNAPSHOT_EVERY = 16
@@ -19,27 +18,26 @@ class LiveTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
-        self.spark = spark
         self.schema = f"{schema}, batch_id bigint"
         self.key = key
         self.log = CommitLog(spark, path)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before a batch. ``keys`` selects some non-null keys."""
-        needed = []
-        for commit in self.log.commits():
-            if before is None or commit.number < before:
-                needed = [commit] if _is_snapshot(commit.number) else [*needed, commit]
+        end = self._next_batch() if before is None else before
+        snapshot = max(end - 1, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+        needed = self.log.commits(range(snapshot, end))
+        if len(needed) != end - snapshot:
+            raise FileNotFoundError(f"{self.log.root.path} lacks some of the batches before {end}")
         rows = self.log.read_all(self.schema, needed)
         if keys is not None:
-            if not fits_broadcast(rows):
-                rows, _ = split_by_keys(rows, keys, self.key)
+            rows = narrow_to_keys(rows, keys, self.key)
             rows = rows.join(keys.select(self.key), self.key, "semi").select(*rows.columns)
         return (self._newest(rows) if len(needed) > 1 else rows).drop("batch_id")
 
     def written_by(self, batch_id: int) -> DataFrame:
         """The rows that a finished batch changed."""
-        rows = self.spark.read.schema(self.schema).parquet(dict(self.log.commits())[batch_id].path)
+        rows = self.log.read_all(self.schema, self.log.commits([batch_id]))
         return rows.where(F.col("batch_id") == batch_id).drop("batch_id")
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
@@ -49,7 +47,7 @@ class LiveTable:
             changes.write.format("noop").mode("append").save()
             return
         rows = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if _is_snapshot(batch_id) and self.log.latest():
+        if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
             earlier = self.read(before=batch_id).withColumn("batch_id", F.lit(batch_id - 1))
             rows = self._newest(rows.unionByName(earlier))
         with self.log.commit(batch_id) as folder:
@@ -59,6 +57,6 @@ class LiveTable:
         recency = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("batch_id")))
         return rows.withColumn("_recency", recency).where(F.col("_recency") == 1).drop("_recency")
 
-
-def _is_snapshot(batch_id: int) -> bool:
-    return batch_id % SNAPSHOT_EVERY == 0
+    def _next_batch(self) -> int:
+        latest = self.log.latest()
+        return latest.number + 1 if latest else 0

@@ -1,50 +1,61 @@
 """Feed a stored table to a streaming job, to build up its history or to rehearse it."""
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadtone.folders import Location
-from threadtone.plans.sizing import fill_cores
-from threadtone.streaming.runner import await_all, read_arrivals
+from threadtone.plans.sizing import estimated_bytes, fill_cores
+from threadtone.streaming.runner import MAX_BYTES_PER_BATCH, await_all, read_arrivals
 
 
 class Feed:
-    """All the rows of a table, delivered to ``inbox`` in several lots in the order of a column.
+    """All the rows of a table, delivered to ``inbox`` in lots of about one micro-batch each.
 
-    Rows with a null there come first. A ``text`` feed delivers the column ``line_text``.
+    Lots follow the integer ``order``, by default the fetch time, with nulls first. A ``text``
+    feed delivers the column ``line_text``.
     """
 
     def __init__(
         self,
         rows: DataFrame,
         inbox: str,
-        order: str = "retrieved_on",
-        lots: int = 2,
+        order: Column | None = None,
         file_format: str = "parquet",
+        min_lots: int = 2,
     ):
         self.rows = rows
-        self.inbox = inbox
-        self.lots = lots
+        self.inbox = Location(rows.sparkSession, inbox)
+        self.order = F.col("retrieved_on") if order is None else order
         self.file_format = file_format
-        cuts = rows.approxQuantile(order, [lot / lots for lot in range(1, lots)], 0.01)
-        self._lot = sum((F.when(F.col(order) > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-        Location(rows.sparkSession, inbox).make_folder()
+        lots = max(min_lots, math.ceil(estimated_bytes(rows) / MAX_BYTES_PER_BATCH))
+        cuts = rows.select(self.order.alias("order")).approxQuantile(
+            "order", [lot / lots for lot in range(1, lots)], 0.05 / lots
+        )
+        self._cuts = [F.lit(min(int(cut), 2**63 - 1)) for cut in cuts]
+        self.lots = len(cuts) + 1
+        self.inbox.make_folder()
 
     def deliver(self, lot: int) -> None:
         """Add one lot's files to the inbox, hidden from the stream until all are written."""
-        rows = fill_cores(self.rows.where(self._lot == lot))
-        if self.file_format == "text":
-            rows = rows.select("line_text")
-        hidden = Location(rows.sparkSession, self.inbox) / f"_lot-{lot}"
-        rows.write.format(self.file_format).save(hidden.path)
+        if lot >= self.lots:
+            return
+        rows = self.rows
+        if lot > 0:
+            rows = rows.where(self.order > self._cuts[lot - 1])
+        if lot < len(self._cuts):
+            rows = rows.where(self.order.isNull() | (self.order <= self._cuts[lot]))
+        columns = ["line_text"] if self.file_format == "text" else rows.columns
+        hidden = self.inbox / f"_lot-{lot}"
+        fill_cores(rows).select(*columns).write.format(self.file_format).save(hidden.path)
         hidden.rename(f"lot-{lot}")
 
     def stream(self) -> DataFrame:
-        """The delivered rows of a Parquet feed, as a stream."""
-        return read_arrivals(self.rows.sparkSession, self.inbox, self.rows.schema)
+        """The rows of a Parquet feed as a stream. A lot is one batch, which keeps their order."""
+        return read_arrivals(self.inbox.spark, self.inbox.path, self.rows.schema, max_bytes=None)
 
 
 def replay(

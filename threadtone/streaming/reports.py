@@ -12,7 +12,7 @@ from threadtone.functions.dates import DAY, HOUR, LAST_SECOND, has_day, utc_day
 from threadtone.functions.fields import is_eligible, strip_prefix
 from threadtone.model import SentimentModel
 from threadtone.operators.merge import latest_fetches
-from threadtone.operators.pairing import story_copies
+from threadtone.operators.pairing import named_stories, story_copies
 from threadtone.operators.scoring import (
     COUNTS,
     COUNTS_SCHEMA,
@@ -22,6 +22,8 @@ from threadtone.operators.scoring import (
     shares,
     sum_counts,
 )
+from threadtone.plans.key_filter import narrow_to_keys
+from threadtone.plans.scratch import cached
 from threadtone.schemas import COMMENTS
 from threadtone.streaming.live_tables import LiveTable
 from threadtone.streaming.runner import start, start_with_large_state
@@ -44,13 +46,9 @@ class _LiveReport:
         counted = self.report.read()
         return counted.select(*(name for name in counted.columns if name not in COUNTS), *shares())
 
-    def _upsert_changes(self, counted: DataFrame, every: str | None) -> StreamingQuery:
-        writer = counted.writeStream.outputMode("update").foreachBatch(self.report.upsert)
-        return start(writer, self.job_dir, every)
-
 
 class DailySentiment(_LiveReport):
-    """Shares per UTC day. The state is one row per day, so no comment is ever too late."""
+    """Shares per UTC day. Each batch adds its counts to the stored days, however old they are."""
 
     key, key_schema = "date", "date date"
 
@@ -63,8 +61,20 @@ class DailySentiment(_LiveReport):
     ) -> StreamingQuery:
         """Follow the stream ``comments``."""
         day = utc_day(F.col("created_time")).alias("date")
-        scored = score_corpus(comments, stories, model).weighted(day)
-        return self._upsert_changes(scored.groupBy("date").agg(*sum_counts()), every)
+
+        def update(batch: DataFrame, batch_id: int) -> None:
+            counted = score_corpus(batch, named_stories(batch, stories), model).tally(day)
+            changed_days = (
+                counted.select("date", *COUNTS, F.lit(True).alias("is_new"))
+                .unionByName(self.report.read(before=batch_id), allowMissingColumns=True)
+                .groupBy("date")
+                .agg(*sum_counts(), F.max("is_new").alias("is_changed"))
+                .where("is_changed")
+                .drop("is_changed")
+            )
+            self.report.upsert(changed_days, batch_id)
+
+        return start(comments.writeStream.foreachBatch(update), self.job_dir, every)
 
 
 class SlidingSentiment(_LiveReport):
@@ -111,9 +121,10 @@ class SlidingSentiment(_LiveReport):
             .agg(*sum_counts())
             .select(F.unix_seconds("window.start").alias("window_start"), *COUNTS)
         )
+        windows = counted.writeStream.outputMode("update").foreachBatch(self.report.upsert)
         others = comments.where(~on_time.eqNullSafe(True)).writeStream.format("parquet")
         return [
-            self._upsert_changes(counted, every),
+            start(windows, self.job_dir, every),
             start(others.option("path", f"{self._side_dir}/table"), self._side_dir, every),
         ]
 
@@ -148,7 +159,7 @@ class StoryBursts(_LiveReport):
         extent = F.min(time).alias("first_time"), F.max(time).alias("last_time")
 
         def update(batch: DataFrame, batch_id: int) -> None:
-            corpus = score_corpus(batch, stories, model).where(has_day(time))
+            corpus = score_corpus(batch, named_stories(batch, stories), model).where(has_day(time))
             # Comments in one gap-long slot always share a burst. Counting them first leaves a
             # story, however busy, at most one row per slot.
             spans = (
@@ -157,13 +168,10 @@ class StoryBursts(_LiveReport):
                 .join(story_copies(corpus.stories), "submission_id")
                 .withColumns({name: F.col(name) * F.col("copies") for name in COUNTS})
                 .select("submission_id", "first_time", "last_time", *COUNTS)
-                .persist()
             )
-            try:
+            with cached(spans):
                 stored = self.report.read(before=batch_id, keys=spans)
                 self.report.upsert(merge_spans(spans.union(stored), self.gap), batch_id)
-            finally:
-                spans.unpersist()
 
         return start(comments.writeStream.foreachBatch(update), self.job_dir, every)
 
@@ -216,9 +224,7 @@ class LatestStorySentiment(_LiveReport):
             F.zeroifnull("is_positive").cast("bigint").alias("n_positive"),
             F.zeroifnull("is_negative").cast("bigint").alias("n_negative"),
         )
-        known = stories.select(
-            F.col("id").alias("submission_id"), F.lit(True).alias("has_story")
-        ).distinct()
+        known = stories.select(F.col("id").alias("submission_id"), F.lit(True).alias("has_story"))
 
         def update(batch: DataFrame, batch_id: int) -> None:
             self.ledger.upsert(batch, batch_id)
@@ -228,9 +234,11 @@ class LatestStorySentiment(_LiveReport):
             )
             linked = added.union(withdrawn).where(F.isnotnull("submission_id"))
             differences = linked.groupBy("submission_id").agg(*sum_counts())
-            stored = self.report.read(before=batch_id, keys=differences).drop("has_story")
-            totals = differences.union(stored).groupBy("submission_id").agg(*sum_counts())
-            self.report.upsert(totals.join(known, "submission_id", "left"), batch_id)
+            with cached(differences):
+                stored = self.report.read(before=batch_id, keys=differences).drop("has_story")
+                totals = differences.union(stored).groupBy("submission_id").agg(*sum_counts())
+                touched = narrow_to_keys(known, differences, "submission_id").distinct()
+                self.report.upsert(totals.join(touched, "submission_id", "left"), batch_id)
 
         writer = entries.writeStream.outputMode("update").foreachBatch(update)
         return start_with_large_state(self.spark, writer, self.job_dir, every)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadtone.model import SentimentModel
-from threadtone.operators.pairing import MAIN_TARGET
+from threadtone.operators.pairing import MAIN_TARGET, named_stories
 from threadtone.operators.scoring import SCORED_SCHEMA, count_flags, score_corpus, shares
 from threadtone.operators.training import TrainingSettings, stored_examples, train_models
 from threadtone.plans.literals import small_table
@@ -75,7 +75,7 @@ class SwitchingScorer:
 
         def score(batch: DataFrame, batch_id: int) -> None:
             model = self._newest_model()
-            rows = score_corpus(batch, stories, model).rows()
+            rows = score_corpus(batch, named_stories(batch, stories), model).rows()
             self._scored.append_once(rows.withColumn("model_name", F.lit(model.name)), batch_id)
 
         return start(comments.writeStream.foreachBatch(score), self.job_dir, every)

@@ -16,9 +16,13 @@ LARGE_STATE_SETTINGS = {
 }
 
 
-def read_arrivals(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    """The Parquet files that arrive anywhere under ``inbox``, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+def read_arrivals(
+    spark: SparkSession, inbox: str, schema: StructType, max_bytes: int | None = MAX_BYTES_PER_BATCH
+) -> DataFrame:
+    """The Parquet files that arrive anywhere under ``inbox``, up to ``max_bytes`` per batch."""
+    reader = spark.readStream.schema(schema)
+    if max_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     return reader.parquet(inbox, recursiveFileLookup=True)
 
 
