@@ -147,10 +147,11 @@ def test_refreshes_keep_the_story_report_equal_to_a_recomputation(spark, tmp_pat
         return comment(f"in_{key}", body, **{"link_id": f"t3_{key}", **fields})
 
     model = good_or_bad_model(spark)
-    store = StoryReportStore(spark, str(tmp_path / "store"), model)
+    store = StoryReportStore(spark, str(tmp_path / "store"))
     store.create(
         comments_of(spark, *map(under, ["same", "edited", "mocked", "left", "late"])),
         stories_of(spark, *map(story, ["same", "edited", "mocked", "left", "quiet"])),
+        model,
     )
     later = {"retrieved_on": NEW_YEAR + 1}
     comment_dump = write_dump(

@@ -40,7 +40,8 @@ def test_a_sample_can_be_everything_or_nothing(spark, odd_forum):
 
 def test_halves_and_folds_are_even_and_independent_between_classifiers(spark):
     size = 20_000
-    rows = split_assignments(spark.range(size).select(F.conv("id", 10, 36).alias("id"))).collect()
+    examples = spark.range(size).selectExpr("conv(id, 10, 36) AS id", "1 AS copies")
+    rows = split_assignments(examples).collect()
     slack = 2.5 * math.sqrt(size)
     for (_, half, _), count in Counter((r.classifier, r.half, r.fold) for r in rows).items():
         assert abs(count - size / (2 if half == "test" else 10)) < slack

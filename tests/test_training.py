@@ -10,7 +10,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.builders import comment, comments_of, texts_of
+from tests.builders import comment, comments_of, good_or_bad_model, texts_of
 from tests.comparison import assert_rows, sql_rows
 from threadtone.forum import Forum
 from threadtone.model import CLASSIFIERS
@@ -21,6 +21,7 @@ from threadtone.operators.training import TrainingSettings, stored_examples, tra
 from threadtone.operators.vocabulary import fit_vocabulary
 from threadtone.plans.literals import small_table
 from threadtone.queries import jobs_sql, training, training_sql
+from threadtone.queries.shared_sql import EXAMPLES
 from threadtone.schemas import LABELS
 
 QUICK = TrainingSettings(folds=2)
@@ -33,16 +34,22 @@ def odd_examples(spark, odd_forum):
 
 
 @pytest.fixture(scope="module")
-def optimum(odd_forum, odd_examples) -> dict[str, tuple[dict, float, float]]:
+def every_example(odd_forum) -> list[dict]:
+    """One entry per rating and comment row, repeats written out."""
+    rows = sql_rows(odd_forum, f"SELECT body, positive, negative FROM {EXAMPLES}")
+    return [dict(zip(["body", *CLASSIFIERS], row)) for row in rows]
+
+
+@pytest.fixture(scope="module")
+def optimum(odd_forum, every_example) -> dict[str, tuple[dict, float, float]]:
     """Per classifier: the best log-odds by term, the least objective, and the mean label."""
     terms = [row[0] for row in sql_rows(odd_forum, training_sql.FIT_VOCABULARY)]
-    examples = odd_examples.collect()
-    bags = [brute_force.feature_terms(example.body) for example in examples]
+    bags = [brute_force.feature_terms(example["body"]) for example in every_example]
     counts = np.array([[*map(bag.count, terms), 1] for bag in bags], float)
     penalty = counts.var(axis=0, ddof=1)
     solved = {}
     for classifier in CLASSIFIERS:
-        labels = np.array([example[classifier] for example in examples])
+        labels = np.array([example[classifier] for example in every_example])
         weights = np.zeros(len(penalty))
         for _ in range(30):
             p = 1 / (1 + np.exp(-counts @ weights))
@@ -65,6 +72,7 @@ def examples_of(spark, *rated: tuple[str, str]):
 def test_the_vocabulary_cap_breaks_ties_by_term(spark, configure, broadcast_limit):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     examples = texts_of(spark, ["z z c b a rare", "z c b a rare once once once", "c b a z"])
+    examples = examples.withColumn("copies", F.lit(1))
     vocabulary = fit_vocabulary(examples, F.split("body", " "), min_examples=2, max_terms=3)
     assert_rows(vocabulary, [("z", 0, 3, 4), ("a", 1, 3, 3), ("b", 2, 3, 3)])
 
@@ -141,6 +149,15 @@ def test_folds_divide_the_training_half(spark, odd_forum, odd_examples):
         assert 0 <= row.auc <= 1
 
 
+def test_a_comment_rated_very_often_is_counted_without_being_repeated(spark):
+    ratings = spark.range(25_000).selectExpr("'c1' input_id", "'x' labeldem", "'' labelgop")
+    labels = ratings.withColumn("labeldjt", F.lit("1"))
+    examples = stored_examples(comments_of(spark, *[comment("c1")] * 3), labels)
+    assert_rows(examples.select("copies"), [(25_000,)] * 3)
+    predictions = experiments.example_predictions(examples, [good_or_bad_model(spark, "labeldjt")])
+    assert predictions.count() == 2 * 3 * 25_000
+
+
 def test_a_one_class_training_half_predicts_that_class(spark):
     examples = examples_of(spark, *[("good", "1")] * 30)
     (model,) = train_models(examples, settings=TrainingSettings(penalties=(0.1, 1.0), folds=2))
@@ -164,9 +181,9 @@ def test_a_model_without_examples_flags_nothing(spark):
     assert_rows(flags, [(0, 0)])
 
 
-def test_each_term_set_has_its_own_vocabulary(spark, odd_forum, odd_examples):
+def test_each_term_set_has_its_own_vocabulary(spark, odd_forum, every_example):
     def size(terms_of) -> int:
-        bags = [set(terms_of(example.body)) for example in odd_examples.collect()]
+        bags = [set(terms_of(example["body"])) for example in every_example]
         return sum(sum(term in bag for bag in bags) >= 10 for term in set().union(*bags))
 
     def up_to(order: int):

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadtone.folders import Location
 from threadtone.functions.fields import is_eligible, strip_prefix
 from threadtone.model import SentimentModel
 from threadtone.operators.merge import latest_fetches, merge_fetches
@@ -15,8 +16,12 @@ from threadtone.plans.literals import small_table
 from threadtone.schemas import COMMENTS, STORIES
 from threadtone.sources.commits import CommitLog
 from threadtone.sources.json_dumps import ingest_dump
+from threadtone.sources.models import load_model, save_model
 from threadtone.sources.tables import StoredTable
 
+# The fields of a comment that decide what it adds to the per-story report.
+SCORED_FIELDS = ("link_id", "body")
+
 
 def merge_dump(
     table: StoredTable, dump_path: str, crawl_dir: str, remember: Sequence[str] = ()
@@ -35,7 +40,7 @@ def merge_dump(
 
 
 class StoryReportStore:
-    """Comments, stories and the per-story report, always replaced together.
+    """Comments, stories, a model and its per-story report, always replaced together.
 
     The store counts flags for every story key that comments name, whether or not that story is
     known yet. A refresh therefore scores only the comments that a crawl changed: when a missing
@@ -44,54 +49,37 @@ class StoryReportStore:
 
     REPORT = f"submission_id string, {COUNTS_SCHEMA}, has_story boolean, change string"
 
-    def __init__(self, spark: SparkSession, path: str, model: SentimentModel):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.model = model
         self.log = CommitLog(spark, path)
 
-    def create(self, comments: DataFrame, stories: DataFrame) -> None:
-        """Store the latest fetch of each comment and story, and report on them from scratch.
-
-        Call it again after changing the model, since refreshes build on the stored counts.
-        """
+    def create(self, comments: DataFrame, stories: DataFrame, model: SentimentModel) -> None:
+        """Store the latest fetch of each comment and story, and report on them from scratch."""
         with self.log.commit() as folder:
-            latest_comments, latest_stories = run_concurrently(
+            latest_comments, latest_stories, _ = run_concurrently(
                 self.spark,
                 lambda: (folder / "comments").store(latest_fetches(comments)),
                 lambda: (folder / "stories").store(latest_fetches(stories)),
+                lambda: save_model(model, (folder / "model").path),
             )
-            counted = self._count(latest_comments.withColumn("sign", F.lit(1)))
+            counted = _count(latest_comments.withColumn("sign", F.lit(1)), model)
             nothing = small_table(self.spark, [], self.REPORT)
             (folder / "report").store(_apply(counted, latest_stories, nothing))
 
     def refresh(self, comment_dump: str, story_dump: str) -> DataFrame:
         """Merge both dumps, update the report, and return :meth:`changes`."""
         old_report = self._read("report", self.REPORT)
+        model = load_model(self.spark, (self.log.current() / "model").path)
         with self.log.commit() as folder:
-
-            def merge(name: str, stored: DataFrame, dump: str, remember: list[str]) -> DataFrame:
-                crawl = StoredTable(self.spark, (folder / f"crawled_{name}").path, stored.schema)
-                merged = merge_fetches(stored, ingest_dump(dump, crawl), remember)
-                replaced = F.col("change") == "updated"
-                olds = {f"old_{c}": F.when(replaced, F.col(f"old_{c}")) for c in remember}
-                return (folder / name).store(merged.withColumns(olds))
-
-            comments, stories = run_concurrently(
+            comments, stories, _ = run_concurrently(
                 self.spark,
-                lambda: merge("comments", self.comments(), comment_dump, ["link_id", "body"]),
-                lambda: merge("stories", self.stories(), story_dump, []),
-            )
-            added = F.struct("link_id", "body", F.lit(1).alias("sign"))
-            withdrawn = F.struct(
-                F.col("old_link_id").alias("link_id"),
-                F.col("old_body").alias("body"),
-                F.lit(-1).alias("sign"),
-            )
-            versions = comments.where(F.col("change") != "kept").select(
-                F.inline(F.array(added, withdrawn))
+                lambda: _merge(folder, "comments", self.comments(), comment_dump, SCORED_FIELDS),
+                lambda: _merge(folder, "stories", self.stories(), story_dump),
+                lambda: save_model(model, (folder / "model").path),
             )
+            differences = _count(_changed_versions(comments), model)
             new_stories = stories.where(F.col("change") == "inserted")
-            (folder / "report").store(_apply(self._count(versions), new_stories, old_report))
+            (folder / "report").store(_apply(differences, new_stories, old_report))
         return self.changes()
 
     def comments(self) -> DataFrame:
@@ -124,15 +112,38 @@ class StoryReportStore:
     def _read(self, name: str, schema: StructType | str) -> DataFrame:
         return (self.log.current() / name).read_parquet(schema)
 
-    def _count(self, versions: DataFrame) -> DataFrame:
-        """What each comment version adds to (``sign`` 1) or takes from (-1) its story's counts."""
-        sign = F.col("sign")
-        return score_texts(versions.where(is_eligible(F.col("body"))), self.model).select(
-            strip_prefix(F.col("link_id")).alias("submission_id"),
-            sign.alias("n_comments"),
-            (sign * F.col("is_positive")).alias("n_positive"),
-            (sign * F.col("is_negative")).alias("n_negative"),
-        )
+
+def _merge(
+    folder: Location, name: str, stored: DataFrame, dump: str, remember: Sequence[str] = ()
+) -> DataFrame:
+    """Store a merged table in ``folder``. Only replaced rows keep their earlier values."""
+    crawl = StoredTable(folder.spark, (folder / f"crawled_{name}").path, stored.schema)
+    merged = merge_fetches(stored, ingest_dump(dump, crawl), remember)
+    replaced = F.col("change") == "updated"
+    olds = {f"old_{field}": F.when(replaced, F.col(f"old_{field}")) for field in remember}
+    return (folder / name).store(merged.withColumns(olds))
+
+
+def _changed_versions(merged: DataFrame) -> DataFrame:
+    """Each changed comment's new version, with ``sign`` 1, and its earlier one, with -1."""
+
+    def version(prefix: str, sign: int) -> Column:
+        fields = (F.col(prefix + field).alias(field) for field in SCORED_FIELDS)
+        return F.struct(*fields, F.lit(sign).alias("sign"))
+
+    both = F.array(version("", 1), version("old_", -1))
+    return merged.where(F.col("change") != "kept").select(F.inline(both))
+
+
+def _count(versions: DataFrame, model: SentimentModel) -> DataFrame:
+    """What each comment version adds to its story's counts, or takes from them."""
+    sign = F.col("sign")
+    return score_texts(versions.where(is_eligible(F.col("body"))), model).select(
+        strip_prefix(F.col("link_id")).alias("submission_id"),
+        sign.alias("n_comments"),
+        (sign * F.col("is_positive")).alias("n_positive"),
+        (sign * F.col("is_negative")).alias("n_negative"),
+    )
 
 
 def _apply(differences: DataFrame, new_stories: DataFrame, old_report: DataFrame) -> DataFrame:

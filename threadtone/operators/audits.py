@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from threadtone.functions.dates import utc_day
 from threadtone.functions.fields import is_quote, is_sarcasm, label_class, row_hash, strip_prefix
-from threadtone.operators.pairing import TARGETS
+from threadtone.operators.pairing import TARGETS, count_examples
 from threadtone.plans.scratch import materialize
 from threadtone.plans.sizing import fill_cores
 from threadtone.plans.skew import balanced_join
@@ -114,7 +114,7 @@ def class_balance(examples: DataFrame) -> DataFrame:
     classes = {"dem_class": "labeldem", "gop_class": "labelgop", "target_class": "labeldjt"}
     return (
         examples.groupBy(*(label_class(F.col(c)).alias(name) for name, c in classes.items()))
-        .agg(F.count("*").alias("n_examples"))
+        .agg(count_examples().alias("n_examples"))
         .withColumn("share", _share("n_examples"))
         .withColumn("share_of_target", _share("n_examples", "target_class"))
     )

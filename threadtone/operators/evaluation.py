@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.fields import is_eligible
 from threadtone.model import CLASSIFIERS, SentimentModel, per_classifier
+from threadtone.operators.pairing import count_examples
 from threadtone.operators.scoring import each_score, score_texts, score_with_each
 from threadtone.plans.literals import small_table
 from threadtone.plans.running_totals import with_running_totals
@@ -22,7 +23,7 @@ CURVE_STEPS = 250
 def roc_auc(examples: DataFrame, models: Sequence[SentimentModel]) -> DataFrame:
     """The exact area under the ROC curve of each model's classifiers, ties counting half."""
     groups = ["model_name", "classifier"]
-    scored = score_with_each(examples, models).select(*CLASSIFIERS, each_score())
+    scored = score_with_each(examples, models).select(*CLASSIFIERS, "copies", each_score())
     zeros_beaten = F.col("zeros_total") - F.col("zeros_before") - F.col("zeros") / 2
     steps = _roc_steps(_outcomes(scored, "model_name"), groups).select(
         *groups, "ones", "zeros", (F.col("ones") * zeros_beaten).alias("wins")
@@ -82,7 +83,7 @@ def threshold_sweep(examples: DataFrame, model: SentimentModel) -> DataFrame:
     nearest = F.floor(probability * 100 + 0.5).cast("int")
     highest_passed = F.when(probability > nearest / 100, nearest).otherwise(nearest - 1)
     outcomes = _outcomes(score_texts(examples, model)).select(
-        "classifier", highest_passed.alias("threshold_pct"), "label"
+        "classifier", highest_passed.alias("threshold_pct"), "label", "copies"
     )
     every_threshold = examples.sparkSession.range(1, 100, numPartitions=1).select(
         per_classifier(), F.col("id").cast("int").alias("threshold_pct")
@@ -118,9 +119,9 @@ def calibration(examples: DataFrame, model: SentimentModel, bins: int = 10) -> D
         _outcomes(score_texts(examples, model))
         .groupBy("classifier", which.alias("bin"))
         .agg(
-            F.count("*").alias("n_examples"),
-            F.avg("probability").alias("mean_probability"),
-            F.avg("label").alias("label_rate"),
+            count_examples().alias("n_examples"),
+            _mean(F.col("probability")).alias("mean_probability"),
+            _mean(F.col("label")).alias("label_rate"),
         )
     )
 
@@ -132,8 +133,8 @@ def error_rates(examples: DataFrame, model: SentimentModel) -> DataFrame:
         _outcomes(score_texts(examples.where(is_eligible(F.col("body"))), model))
         .groupBy("classifier")
         .agg(
-            F.avg(F.when(label == 1, flagged)).alias("tpr"),
-            F.avg(F.when(label == 0, flagged)).alias("fpr"),
+            _mean(F.when(label == 1, flagged)).alias("tpr"),
+            _mean(F.when(label == 0, flagged)).alias("fpr"),
         )
     )
 
@@ -157,6 +158,7 @@ def corrected_shares(report: DataFrame, key: str, rates: DataFrame) -> DataFrame
 def _outcomes(scored: DataFrame, *keep: str) -> DataFrame:
     return scored.select(
         *keep,
+        "copies",
         per_classifier(
             label=CLASSIFIERS,
             margin=("pos_margin", "neg_margin"),
@@ -166,10 +168,15 @@ def _outcomes(scored: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def _mean(value: Column) -> Column:
+    """The mean over the examples where ``value`` is not null."""
+    return F.try_divide(F.sum(value * F.col("copies")), count_examples(value.isNotNull()))
+
+
 def _count_labels(outcomes: DataFrame, keys: Sequence[str]) -> DataFrame:
     label = F.col("label")
     return outcomes.groupBy(*keys).agg(
-        F.count_if(label == 1).alias("ones"), F.count_if(label == 0).alias("zeros")
+        count_examples(label == 1).alias("ones"), count_examples(label == 0).alias("zeros")
     )
 
 

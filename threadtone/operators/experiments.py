@@ -8,7 +8,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ from threadtone.operators.scoring import (
 from threadtone.operators.training import (
     TEST_HALF,
     Selection,
+    Task,
     TrainingSet,
     TrainingSettings,
     Trial,
@@ -75,8 +76,9 @@ def example_predictions(
     )
     return (
         score_with_each(examples, models)
-        .select("id", F.inline(F.array(*per_target)))
-        .select("target", "id", outcome)
+        .select("id", "copies", F.inline(F.array(*per_target)))
+        .select("target", "id", "copies", outcome)
+        .transform(_repeat_copies)
         .select("target", "classifier", "id", "label", "half", "probability")
     )
 
@@ -198,7 +200,7 @@ def converged_odds_ratios(
     The row with a null term holds the base odds.
     """
     with TrainingSet.from_examples(examples, both_tasks(), settings) as training:
-        fitted = _fit_all_examples(training, UNLIMITED_ITERATIONS, CONVERGED_TOLERANCE)
+        fitted = _fit_all_examples(training, UNLIMITED_ITERATIONS)
     terms = [*training.vocabulary, None]
     log_odds = [
         np.append(fit.coefficients.toArray()[: len(training.vocabulary)], fit.intercept)
@@ -217,7 +219,7 @@ def converged_odds_ratios(
 def loss_history(examples: DataFrame, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
     """The objective on all examples at the start and after each allowed iteration."""
     with TrainingSet.from_examples(examples, both_tasks(), settings) as training:
-        fitted = _fit_all_examples(training, settings.max_iterations, CONVERGED_TOLERANCE)
+        fitted = _fit_all_examples(training, settings.max_iterations)
     n_examples = training.count(training.tasks[0])
     histories = {name: fit.summary.objectiveHistory for name, fit in fitted.items()}
     return small_table(
@@ -269,21 +271,25 @@ def report_stability(
 
 
 def _fit_all_examples(
-    training: TrainingSet, max_iterations: int, tolerance: float
+    training: TrainingSet, max_iterations: int
 ) -> dict[str, LogisticRegressionModel]:
     """Fit both halves together, for each classifier that has examples of both classes."""
     tasks = [task for task in training.tasks if training.has_both_classes(task)]
-    estimators = [
-        LogisticRegression(
-            labelCol=task.label_column,
-            regParam=training.settings.penalties[0],
-            maxIter=max_iterations,
-            tol=tolerance,
-        )
-        for task in tasks
-    ]
-    fitted = map_concurrently(training.spark, lambda e: e.fit(training.rows), estimators)
-    return {task.classifier: fit for task, fit in zip(tasks, fitted)}
+
+    def fit(task: Task) -> LogisticRegressionModel:
+        penalty = training.settings.penalties[0]
+        return training.fit(task, None, penalty, maxIter=max_iterations, tol=CONVERGED_TOLERANCE)
+
+    fitted = map_concurrently(training.spark, fit, tasks)
+    return {task.classifier: regression for task, regression in zip(tasks, fitted)}
+
+
+def _repeat_copies(rows: DataFrame, block: int = 10_000) -> DataFrame:
+    """Each row ``copies`` times, in blocks so that no array grows with the count."""
+    left = F.col("copies") - F.col("_done")
+    return rows.withColumn(
+        "_done", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(block)))
+    ).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(left, F.lit(block)))))
 
 
 def _signed_log(score: Column) -> Column:

@@ -86,7 +86,7 @@ def frequent_phrases(
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = ngrams_by_order(batch["tokens"], PHRASE_ORDERS)
+            found = ngrams_by_order(batch["text"], PHRASE_ORDERS)
             for order, (rows, ngrams) in zip(PHRASE_ORDERS, found):
                 coded = ngrams.dictionary_encode()
                 for classifier in CLASSIFIERS:
@@ -108,8 +108,8 @@ def frequent_phrases(
     # flags below the scoring step, and so score twice.
     is_flagged = F.col("is_positive") + F.col("is_negative") > 0
     counted = (
-        corpus.weighted(plain_text(F.when(is_flagged, F.col("body"))).alias("tokens"))
-        .select("tokens", "n_positive", "n_negative")
+        corpus.weighted(plain_text(F.when(is_flagged, F.col("body"))).alias("text"))
+        .select("text", "n_positive", "n_negative")
         .mapInArrow(count_batches, "classifier string, n int, ngram string, count bigint")
         .groupBy("classifier", "n", "ngram")
         .agg(F.sum("count").alias("estimated_count"))

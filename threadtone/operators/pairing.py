@@ -92,5 +92,17 @@ def attach_labels(
 
 
 def labeled_examples(comments: DataFrame, labels: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The labelled comments that have a body. Quotes and sarcasm stay in."""
-    return attach_labels(comments.where(F.isnotnull("body")), labels, keep=keep)
+    """The labelled comments that have a body; each row stands for ``copies`` equal examples.
+
+    Ratings are counted by their classes before the join, so a comment row gives at most 27 rows
+    however often it was rated. Quotes and sarcasm stay in.
+    """
+    classes = (label_class(F.col(target)).cast("string").alias(target) for target in TARGETS)
+    ratings = labels.groupBy("input_id", *classes).agg(F.count("*").alias("copies"))
+    return attach_labels(comments.where(F.isnotnull("body")), ratings, keep=keep)
+
+
+def count_examples(condition: Column | None = None) -> Column:
+    """The aggregate that counts :func:`labeled_examples`: all, or those meeting ``condition``."""
+    copies = F.col("copies")
+    return F.coalesce(F.sum(copies if condition is None else F.when(condition, copies)), F.lit(0))

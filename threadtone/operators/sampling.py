@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.fields import row_hash
 from threadtone.model import CLASSIFIERS, per_classifier
+from threadtone.operators.pairing import count_examples
 
 PREVIEW_FRACTION = 0.002
 FOLDS = 5
@@ -42,7 +43,7 @@ def split_assignments(examples: DataFrame, folds: int = FOLDS, seed: int = 0) ->
     fold = tuple(fold_of(F.col("id"), classifier, folds, seed) for classifier in CLASSIFIERS)
     return (
         examples.groupBy("id")
-        .agg(F.count("*").alias("n_examples"))
+        .agg(count_examples().alias("n_examples"))
         .select("id", "n_examples", per_classifier(fold=fold))
         .select("classifier", "id", "n_examples", half_of(F.col("fold")).alias("half"), "fold")
     )

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from threadtone.functions.text import feature_terms
@@ -142,8 +142,9 @@ class TrainingSet:
             fold = fold_of(F.col("id"), task.classifier, settings.folds, task.seed)
             columns[task.fold_column] = F.coalesce(fold, F.lit(TEST_HALF))
             columns[task.label_column] = class_label(task.classifier, task.target)
-        self.rows = vectors.withColumns(columns).select(*columns, *features).repartition(partitions)
-        self._census: dict[tuple[Task, int, int], int] = {}
+        rows = vectors.withColumns(columns).select("copies", *columns, *features)
+        self.rows = rows.repartition(partitions)
+        self._census: list[Row] = []
 
     @classmethod
     def from_examples(
@@ -169,11 +170,12 @@ class TrainingSet:
         )
         # Every solver iteration sends the rows' whole lineage to its tasks, so it is cut first.
         self.rows = cut_lineage(self.rows).persist()
-        census = self.rows.select(F.inline(F.array(*cells)))
-        self._census = {
-            (self.tasks[number], fold, label): count
-            for number, fold, label, count in census.groupBy(*census.columns).count().collect()
-        }
+        self._census = (
+            self.rows.select("copies", F.inline(F.array(*cells)))
+            .groupBy("task", "fold", "label")
+            .agg(F.sum("copies").alias("copies"), F.sum(F.pow("copies", 2)).alias("squares"))
+            .collect()
+        )
         return self
 
     def __exit__(self, *error) -> None:
@@ -183,13 +185,29 @@ class TrainingSet:
         self, task: Task, folds: Sequence[int] | None = None, labels: Sequence[int] = (0, 1)
     ) -> int:
         """The number of examples with one of ``labels`` in ``folds``; in both halves by default."""
-        folds = range(TEST_HALF, self.settings.folds) if folds is None else folds
-        return sum(self._census.get((task, fold, label), 0) for fold in folds for label in labels)
+        return sum(cell.copies for cell in self._cells(task, folds) if cell.label in labels)
 
     def has_both_classes(self, task: Task, folds: Sequence[int] | None = None) -> bool:
         """Whether ``folds`` hold an example of each label."""
         return all(self.count(task, folds, [label]) for label in (0, 1))
 
+    def fit(
+        self, task: Task, folds: Sequence[int] | None, penalty: float, **params
+    ) -> LogisticRegressionModel:
+        """Fit the examples in ``folds``, or all of them. ``params`` go to MLlib's estimator."""
+        # MLlib's weighted variance has another divisor than the variance of repeated rows. The
+        # penalty is proportional to the variances, so rescaling it gives the same objective.
+        size, squares = self.count(task, folds), sum(c.squares for c in self._cells(task, folds))
+        rescaled = penalty * (size - squares / size) / max(size - 1, 1)
+        rows = self.rows if folds is None else self.rows.where(F.col(task.fold_column).isin(folds))
+        return LogisticRegression(
+            labelCol=task.label_column,
+            weightCol="copies",
+            family="binomial",
+            regParam=max(rescaled, 0.0),
+            **params,
+        ).fit(rows)
+
     def run(self, trials: Sequence[Trial]) -> list[Fit]:
         """Fit and measure all trials side by side."""
         return map_concurrently(self.spark, self._run, trials)
@@ -235,6 +253,10 @@ class TrainingSet:
             },
         )
 
+    def _cells(self, task: Task, folds: Sequence[int] | None) -> list[Row]:
+        own = (cell for cell in self._census if self.tasks[cell.task] == task)
+        return [cell for cell in own if folds is None or cell.fold in folds]
+
     def _run(self, trial: Trial) -> Fit:
         task, held_out = trial.task, [trial.held_out]
         learnt = [fold for fold in range(self.settings.folds) if fold != trial.held_out]
@@ -243,20 +265,16 @@ class TrainingSet:
         if sizes[0] == 0:
             return Fit(trial, None, *sizes, auc=0.5 if measurable else None)
 
-        fold = F.col(task.fold_column)
-        regression = LogisticRegression(
-            featuresCol=trial.features,
-            labelCol=task.label_column,
-            family="binomial",
-            regParam=trial.penalty,
-            maxIter=self.settings.max_iterations,
-        ).fit(self.rows.where(fold.isin(learnt)))
+        params = {"featuresCol": trial.features, "maxIter": self.settings.max_iterations}
+        regression = self.fit(task, learnt, trial.penalty, **params)
         if not measurable:
             return Fit(trial, regression, *sizes, auc=None)
         # The training summary holds the session, which cannot always be sent along with a task.
         regression._java_obj.setSummary(getattr(self.spark._jvm, "scala.Option").empty())
-        exact_area = BinaryClassificationEvaluator(labelCol=task.label_column, numBins=0)
-        predictions = regression.transform(self.rows.where(fold.isin(held_out)))
+        exact_area = BinaryClassificationEvaluator(
+            labelCol=task.label_column, weightCol="copies", numBins=0
+        )
+        predictions = regression.transform(self.rows.where(F.col(task.fold_column).isin(held_out)))
         return Fit(trial, regression, *sizes, auc=exact_area.evaluate(predictions))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from threadtone.functions.text import feature_terms
 from threadtone.model import CLASSIFIERS, per_classifier
 from threadtone.operators.lookup import TermLookup
+from threadtone.operators.pairing import count_examples
 from threadtone.plans.scratch import materialize
 from threadtone.plans.sizing import fits_broadcast
 
@@ -47,12 +48,12 @@ def fit_vocabulary(
     is_first = F.col("is_first")
     order = [F.desc("n_occurrences"), F.asc("term")]
     counted = (
-        term_occurrences(examples, terms, count_labels)
+        term_occurrences(examples, terms, ["copies", *count_labels])
         .groupBy("term")
         .agg(
-            F.count_if(is_first).alias("n_examples"),
-            F.count("*").alias("n_occurrences"),
-            *(F.count_if(is_first & (F.col(name) == 1)).alias(name) for name in count_labels),
+            count_examples(is_first).alias("n_examples"),
+            count_examples().alias("n_occurrences"),
+            *(count_examples(is_first & (F.col(name) == 1)).alias(name) for name in count_labels),
         )
         .where(F.col("n_examples") >= min_examples)
     )
@@ -117,8 +118,8 @@ def term_label_association(examples: DataFrame, min_examples: int = MIN_EXAMPLES
 
     ``examples`` is read twice, so it should be a stored table.
     """
-    class_sizes = (F.count_if(F.col(name) == 1).alias(name) for name in CLASSIFIERS)
-    totals = examples.agg(F.count("*").alias("all"), *class_sizes).first()
+    class_sizes = (count_examples(F.col(name) == 1).alias(name) for name in CLASSIFIERS)
+    totals = examples.agg(count_examples().alias("all"), *class_sizes).first()
     cells = fit_vocabulary(examples, min_examples=min_examples, count_labels=CLASSIFIERS).select(
         "term",
         "n_examples",

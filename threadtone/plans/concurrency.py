@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_ACTIONS = 8
+MAX_CONCURRENT_ACTIONS = 12
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -62,12 +62,12 @@ def chart_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_story_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the per-story report, take in the archived crawl, and list what it changed."""
     forum, work = Forum(spark, data_dir), scratch_dir(spark, "refresh")
-    store = StoryReportStore(spark, f"{work}/store", forum.model())
+    store = StoryReportStore(spark, f"{work}/store")
     comment_dump, story_dump, _ = run_concurrently(
         spark,
         lambda: restore_json_dump(forum.read("comment_lines"), f"{work}/comments", "none"),
         lambda: restore_json_dump(forum.read("submission_lines"), f"{work}/stories", "none"),
-        lambda: store.create(forum.comments, forum.stories),
+        lambda: store.create(forum.comments, forum.stories, forum.model()),
     )
     return store.refresh(comment_dump, story_dump)
 

@@ -12,7 +12,7 @@ from threadtone.plans.skew import balanced_join, gather_by
 from threadtone.schemas import COMMENTS, STRING
 from threadtone.sources.json_dumps import parse_lines, read_lines
 from threadtone.sources.tables import PART, QUARANTINE, route
-from threadtone.streaming.runner import MAX_BYTES_PER_BATCH, start, start_with_large_state
+from threadtone.streaming.runner import MAX_BYTES_PER_BATCH, start, start_stateful
 
 
 class _Appender:
@@ -103,8 +103,8 @@ class EarlyReaction(_Appender):
             "submission_id",
         )
         age = F.col("created_time") - F.col("story_time")
-        early = pairs.where((age >= 0) & (age < within_seconds))
-        return start_with_large_state(self.spark, self._writer(early), self.job_dir, every)
+        writer = self._writer(pairs.where((age >= 0) & (age < within_seconds)))
+        return start_stateful(self.spark, writer, self.job_dir, every, large_state=True)
 
     def read(self) -> DataFrame:
         """Each story's shares among the pairs matched so far."""

@@ -26,7 +26,7 @@ from threadtone.plans.key_filter import narrow_to_keys
 from threadtone.plans.scratch import cached
 from threadtone.schemas import COMMENTS
 from threadtone.streaming.live_tables import LiveTable
-from threadtone.streaming.runner import start, start_with_large_state
+from threadtone.streaming.runner import start, start_stateful
 
 
 class _LiveReport:
@@ -124,7 +124,7 @@ class SlidingSentiment(_LiveReport):
         windows = counted.writeStream.outputMode("update").foreachBatch(self.report.upsert)
         others = comments.where(~on_time.eqNullSafe(True)).writeStream.format("parquet")
         return [
-            start(windows, self.job_dir, every),
+            start_stateful(self.spark, windows, self.job_dir, every),
             start(others.option("path", f"{self._side_dir}/table"), self._side_dir, every),
         ]
 
@@ -241,7 +241,7 @@ class LatestStorySentiment(_LiveReport):
                 self.report.upsert(totals.join(touched, "submission_id", "left"), batch_id)
 
         writer = entries.writeStream.outputMode("update").foreachBatch(update)
-        return start_with_large_state(self.spark, writer, self.job_dir, every)
+        return start_stateful(self.spark, writer, self.job_dir, every, large_state=True)
 
     def read(self) -> DataFrame:
         """The known stories that have a counted comment, as of the last finished batch."""

@@ -6,6 +6,8 @@ from pyspark.sql.types import StructType
 
 # Bounds one micro-batch, so that a long backlog is worked off in steps.
 MAX_BYTES_PER_BATCH = 64 << 30
+# A cluster that allocates executors on demand may have hardly any cores when a query starts.
+MIN_CLUSTER_PARTITIONS = 200
 
 # Spark keeps state on the executors' heaps unless it is told to use RocksDB.
 LARGE_STATE_SETTINGS = {
@@ -13,6 +15,8 @@ LARGE_STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One store per partition of a stream-stream join, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -36,18 +40,28 @@ def start(writer: DataStreamWriter, job_dir: str, every: str | None) -> Streamin
     return writer.option("checkpointLocation", f"{job_dir}/progress").trigger(**trigger).start()
 
 
-def start_with_large_state(
-    spark: SparkSession, writer: DataStreamWriter, job_dir: str, every: str | None
+def start_stateful(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    job_dir: str,
+    every: str | None,
+    large_state: bool = False,
 ) -> StreamingQuery:
-    """:func:`start` a query whose state grows with the data, keeping that state on disk.
+    """:func:`start` a query that keeps state; on disk if ``large_state`` says that it will grow.
 
-    A query copies the session's settings when it starts, so they are changed only for that
-    moment. Settings that the session already has are respected.
+    State keeps the partitions of its first run, so it gets one for every core of the cluster. A
+    query copies the session's settings when it starts, and they are changed only for that moment.
+    Whatever the session sets itself is respected.
     """
-    unset = [key for key in LARGE_STATE_SETTINGS if spark.conf.get(key, None) is None]
+    context = spark.sparkContext
+    fewest = 1 if context.master.startswith("local") else MIN_CLUSTER_PARTITIONS
+    settings = {"spark.sql.shuffle.partitions": str(max(context.defaultParallelism, fewest))}
+    if large_state:
+        settings |= LARGE_STATE_SETTINGS
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     try:
         for key in unset:
-            spark.conf.set(key, LARGE_STATE_SETTINGS[key])
+            spark.conf.set(key, settings[key])
         return start(writer, job_dir, every)
     finally:
         for key in unset:
