@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows
+from tests.odd_forum import saved_catalog, write_tables
 from threadtone.folders import Location
 from threadtone.plans.key_filter import split_by_keys
 from threadtone.plans.literals import small_table
@@ -16,7 +17,7 @@ from threadtone.plans.running_totals import with_running_totals
 from threadtone.plans.scratch import materialize, shared_root
 from threadtone.plans.sizing import fill_cores
 from threadtone.plans.skew import balanced_join
-from threadtone.queries import jobs, reports, scoring, text
+from threadtone.queries import jobs, reports, scoring, text, training
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -146,5 +147,27 @@ def test_reports_score_in_the_scan_and_count_before_any_shuffle(plans_of):
     assert "ReadSchema: struct<id:string>" in plan
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        jobs.score_and_report_job,
+        scoring.approx_probability_quantiles,
+        scoring.roc_auc,
+        training.compare_score_features,
+    ],
+)
+def test_copies_on_both_sides_of_a_join_are_counted_rather_than_paired(spark, tmp_path, query):
+    copies = 30_000
+    data_dir = write_tables(
+        tmp_path,
+        forum_comments=[("c1", "good", "t3_s1", 0, "Ohio", 1, "ann", "t3_s1", 0)] * copies,
+        submissions=[("s1", "A story", 1, 0, 0)] * copies,
+        labeled_data=[("c1", "0", "0", "1")] * copies,
+        **saved_catalog(),
+    )
+    for row in query(spark, data_dir).collect():
+        assert {copies**2, copies**3} & set(row)
+
+
 def test_top_lists_are_cut_in_every_task(plans_of):
     assert re.search(r"WindowGroupLimit.*Partial", plans_of(reports.top_stories_by_sentiment))

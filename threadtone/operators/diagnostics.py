@@ -1,5 +1,7 @@
 """Explain what a saved model does to the corpus, and watch it age."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from threadtone.plans.sizing import fill_cores
 from threadtone.plans.skew import balanced_join
 
 PERCENTS = (10, 25, 50, 75, 90, 99)
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2_000
+# Each of these lets a percentile's rank be off by at most one part in that many.
+SUMMARY_ACCURACY = 2_000
+SUMMARY_POINTS = 1_000
 
 
 def compare_models(
@@ -90,24 +93,32 @@ def top_terms_by_week(
     )
 
 
-def probability_quantiles(corpus: ScoredCorpus, percents: tuple[int, ...] = PERCENTS) -> DataFrame:
-    """Approximate percentiles of both probabilities per month, from mergeable summaries."""
-    fractions = [percent / 100 for percent in percents]
-    each_percent = F.inline(F.arrays_zip("percent", "probability"))
-    return (
-        corpus.rows()
-        .groupBy(utc_month(F.col("created_time")).alias("month"))
+def probability_quantiles(corpus: ScoredCorpus, percents: Sequence[int] = PERCENTS) -> DataFrame:
+    """Percentiles of both probabilities per month, each within 0.2% of the right rank.
+
+    Spark's mergeable summaries take no weights. So the comments that count equally often are
+    summarised together, and the evenly spaced points of those summaries are pooled by weight.
+    """
+    midpoints = ", ".join(f"{(n + 0.5) / SUMMARY_POINTS}D" for n in range(SUMMARY_POINTS))
+    fractions = F.expr(f"array({midpoints})")
+    summaries = (
+        corpus.weighted(utc_month(F.col("created_time")).alias("month"), "p_pos", "p_neg")
+        .groupBy("month", "copies")
         .agg(
-            F.count("*").alias("n_comments"),
-            F.percentile_approx("p_pos", fractions, QUANTILE_ACCURACY).alias("p_pos"),
-            F.percentile_approx("p_neg", fractions, QUANTILE_ACCURACY).alias("p_neg"),
+            F.sum("n_comments").alias("weight"),
+            F.percentile_approx("p_pos", fractions, SUMMARY_ACCURACY).alias("p_pos"),
+            F.percentile_approx("p_neg", fractions, SUMMARY_ACCURACY).alias("p_neg"),
         )
-        .select(
-            "month",
-            "n_comments",
-            F.lit(list(percents)).alias("percent"),
-            per_classifier(probability=("p_pos", "p_neg")),
-        )
-        .select("month", "classifier", "n_comments", each_percent)
-        .select("month", "classifier", "percent", "n_comments", "probability")
+    )
+    month = Window.partitionBy("month", "classifier")
+    total = F.sum("weight").over(month)
+    reached = F.sum("weight").over(month.orderBy("probability")) / total
+    return (
+        summaries.select("month", "weight", per_classifier(points=("p_pos", "p_neg")))
+        .select("month", "classifier", "weight", F.explode("points").alias("probability"))
+        .withColumns({"reached": reached, "n_comments": (total / SUMMARY_POINTS).cast("bigint")})
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .where(F.col("reached") >= F.col("percent") / 100)
+        .groupBy("month", "classifier", "percent", "n_comments")
+        .agg(F.min("probability").alias("probability"))
     )

@@ -17,7 +17,7 @@ from threadtone.functions.dates import utc_day
 from threadtone.functions.fields import strip_prefix
 from threadtone.functions.text import feature_terms, ngram_terms
 from threadtone.model import CLASSIFIERS, SentimentModel, per_classifier
-from threadtone.operators.pairing import class_label, story_facts
+from threadtone.operators.pairing import class_label, story_copies, story_facts
 from threadtone.operators.reports import stack_reports
 from threadtone.operators.sampling import FOLDS, fold_of, half_of
 from threadtone.operators.scoring import (
@@ -159,11 +159,12 @@ def compare_score_sets(
     ``examples`` must keep ``link_id`` and ``score``. Those without a story drop out.
     """
     vectorizer, tasks = fit_vectorizer(examples, settings), both_tasks()
+    scores = story_copies(story_facts(stories), ["s_score"]).withColumnRenamed("copies", "fetches")
     pairs = balanced_join(
         fill_cores(examples).withColumn("submission_id", strip_prefix(F.col("link_id"))),
-        story_facts(stories).select("submission_id", "s_score"),
+        scores,
         "submission_id",
-    )
+    ).withColumn("copies", F.col("copies") * F.col("fetches"))
     vectors = vectorizer.with_features(pairs, feature_terms(F.col("body")))
     vectors = vectors.withColumnRenamed("features", "terms")
     for name, score in SCORE_SETS.items():
