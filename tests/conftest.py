@@ -7,19 +7,22 @@ from pyspark.sql import SparkSession
 
 from tests.odd_forum import write_odd_forum
 
+# JVM options that suit thousands of tiny jobs.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# No result may depend on the machine's character set, language or time zone.
+AWKWARD_LOCALE = "-Dfile.encoding=US-ASCII -Duser.language=tr"
+AWKWARD_TIME_ZONE = "Pacific/Auckland"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    # The time zone is far from UTC, so that any dependence on it shows. The JVM options and
-    # the debugging switch only make thousands of tiny jobs start faster.
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC")
-        .config("spark.driver.defaultJavaOptions", "-XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", f"{QUICK_START} {AWKWARD_LOCALE}")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "Pacific/Auckland")
+        .config("spark.sql.session.timeZone", AWKWARD_TIME_ZONE)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

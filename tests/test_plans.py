@@ -18,6 +18,9 @@ from threadtone.plans.scratch import materialize, shared_root
 from threadtone.plans.sizing import fill_cores
 from threadtone.plans.skew import balanced_join
 from threadtone.queries import jobs, reports, scoring, text, training
+from threadtone.schemas import COMMENTS
+from threadtone.sources.json_dumps import parse_dump
+from threadtone.sources.tables import route
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -138,6 +141,13 @@ def test_each_text_is_tokenised_once(plans_of, query):
     assert not re.search("BatchEvalPython|CartesianProduct|NestedLoopJoin", plans)
 
 
+def test_a_dump_line_is_not_parsed_again_for_each_field(spark, tmp_path, configure):
+    configure("spark.sql.debug.maxToStringFields", "1000")
+    plan = plan_of(route(parse_dump(spark, str(tmp_path), COMMENTS)))
+    assert (plan.count("parseJson("), plan.count("from_json(")) == (1, 1)
+    assert "Exchange" not in plan
+
+
 def test_reports_score_in_the_scan_and_count_before_any_shuffle(plans_of):
     plan = plans_of(reports.sentiment_by_day)
     from_counting_to_scan = plan[plan.index("partial_sum(is_positive") : plan.index("FileScan")]

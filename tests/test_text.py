@@ -39,10 +39,11 @@ CASES = [
     ("a\xa0b\x1fc\N{EM SPACE}d", "a b c d", "a b c d", "a_b b_c c_d", "a_b_c b_c_d"),
     ("x www.a.example\r\ny. z", "x z", "x z", "x_z", ""),
     ("dont &amp; ÉTÉ", "dont &amp ; été", "dont &amp été", "dont_&amp", ""),
+    ("IN İ ΟΔΟΣ.", "in i̇ οδος .", "in i̇ οδος", "in_i̇ i̇_οδος", "in_i̇_οδος"),
     ("nice :) ok", "nice : ) ok", "nice ) ok", ")_ok", ""),
 ]
 FRAGMENTS = [
-    *"?.,!:; _*#[]()aBwΣİ😀$\\", " ", " ", "\n", "\r", "\t", "\x1c", "\x85", "\xa0", "\x00",
+    *"?.,!:; _*#[]()aIwΣİ😀$\\", " ", " ", "\n", "\r", "\t", "\x1c", "\x85", "\xa0", "\x00",
     "\N{LINE SEPARATOR}", "\N{ZERO WIDTH SPACE}", "__", "www.", "http://", "https:", "(http:",
     "(www.", "word",
 ]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.text import GREEDY_URL, sanitize
 from threadtone.schemas import STRING, schema_of
-from threadtone.sources.json_dumps import read_lines, string_field, with_record
+from threadtone.sources.json_dumps import parse_dump
 from threadtone.sources.tables import StoredTable
 
 CLEANED = schema_of(id=STRING, parsed_text=STRING, unigrams=STRING, bigrams=STRING, trigrams=STRING)
@@ -23,17 +23,10 @@ def clean_corpus(
     Only the body decides whether a line is usable; the others are quarantined as ``malformed``
     or ``no_body``. The job is one pass with no shuffle.
     """
-    reason = F.when(F.isnull("record"), "malformed").when(F.isnull("body"), "no_body")
+    reason = F.when(F.col("reason") == "malformed", "malformed").when(F.isnull("body"), "no_body")
     parsed = (
-        with_record(read_lines(spark.read, input_dir))
-        .withColumn("body", string_field("body"))
+        parse_dump(spark, input_dir, schema_of(id=STRING, body=STRING))
         .withColumn("cleaned", sanitize(F.col("body"), url))
-        .select(
-            string_field("id").alias("id"),
-            "cleaned.*",
-            "source_file",
-            "line_text",
-            reason.alias("reason"),
-        )
+        .select("id", "cleaned.*", "source_file", "line_text", reason.alias("reason"))
     )
     return StoredTable(spark, output_dir, CLEANED).ingest(parsed, overwrite)

@@ -46,7 +46,7 @@ def profile_fields(lines: DataFrame) -> DataFrame:
         *(F.when(kind.startswith(start), name) for start, name in JSON_TYPES.items()),
         F.lit("number"),
     )
-    fields = F.col("record").cast("map<string,variant>")
+    fields = F.when(F.isnotnull("record"), F.from_json("line_text", "map<string,variant>"))
     counted = materialize(
         with_record(fill_cores(lines))
         .select(

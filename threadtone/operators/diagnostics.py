@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadtone.functions.dates import has_day, utc_month, utc_week
 from threadtone.functions.fields import flag, sigmoid, verdict
 from threadtone.model import SentimentModel, per_classifier
-from threadtone.operators.pairing import story_copies, story_facts
+from threadtone.operators.pairing import story_copies, story_facts, story_links
 from threadtone.operators.scoring import ScoredCorpus, eligible_comments, score_with_each
 from threadtone.plans.sizing import fill_cores
 from threadtone.plans.skew import balanced_join
@@ -41,7 +41,7 @@ def compare_models(
 
 def explain_flags(comments: DataFrame, stories: DataFrame, model: SentimentModel) -> DataFrame:
     """For each scored row and flag that it carries, the term that contributed most to it."""
-    eligible, own = eligible_comments(comments), ["comment_id", "classifier"]
+    own = ["comment_id", "classifier"]
 
     def contributions(weight: str) -> Column:
         return F.transform("matches", lambda match: match["n_occurrences"] * match[weight])
@@ -55,14 +55,14 @@ def explain_flags(comments: DataFrame, stories: DataFrame, model: SentimentModel
     # Matches are ordered by term, so the first greatest contribution has the smallest term.
     place = (F.array_position("parts", F.array_max("parts")) - 1).cast("int")
     explained = (
-        model.lookup.with_matches(eligible, "body", "matches")
+        model.lookup.with_matches(eligible_comments(comments), "body", "matches")
         .select("submission_id", "comment_id", "matches", sides)
         .where(flag(sigmoid(margin), F.col("threshold")) == 1)
         .withColumns({"cause": F.get("matches", place), "contribution": F.array_max("parts")})
         .select("submission_id", *own, "cause.term", "cause.n_occurrences", "contribution")
     )
     story_keys = story_facts(stories).select("submission_id")
-    paired = balanced_join(explained, story_keys, "submission_id", left_keys=eligible)
+    paired = balanced_join(explained, story_keys, "submission_id", left_keys=story_links(comments))
     return paired.drop("submission_id")
 
 

@@ -54,10 +54,14 @@ def story_copies(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return facts.groupBy("submission_id", *by).agg(F.count("*").alias("copies"))
 
 
+def story_links(comments: DataFrame) -> DataFrame:
+    """The ``submission_id`` that each comment row names."""
+    return comments.select(strip_prefix(F.col("link_id")).alias("submission_id"))
+
+
 def named_stories(comments: DataFrame, stories: DataFrame) -> DataFrame:
     """Every story that a small part of the corpus can be paired with, and few others."""
-    links = comments.select(strip_prefix(F.col("link_id")).alias("id"))
-    return narrow_to_keys(stories, links, "id")
+    return narrow_to_keys(stories, story_links(comments).toDF("id"), "id")
 
 
 def attach_stories(comments: DataFrame, stories: DataFrame) -> DataFrame:
@@ -99,7 +103,7 @@ def labeled_examples(comments: DataFrame, labels: DataFrame, keep: Sequence[str]
     """
     classes = (label_class(F.col(target)).cast("string").alias(target) for target in TARGETS)
     ratings = labels.groupBy("input_id", *classes).agg(F.count("*").alias("copies"))
-    return attach_labels(comments.where(F.isnotnull("body")), ratings, keep=keep)
+    return attach_labels(comments, ratings, keep=keep).where(F.isnotnull("body"))
 
 
 def count_examples(condition: Column | None = None) -> Column:

@@ -1,7 +1,7 @@
 """Apply models to texts, and count the resulting flags."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from threadtone.functions.fields import flag, is_eligible, sigmoid
 from threadtone.model import SentimentModel
 from threadtone.operators.lookup import TermLookup
-from threadtone.operators.pairing import comment_facts, story_copies, story_facts
+from threadtone.operators.pairing import comment_facts, story_copies, story_facts, story_links
 from threadtone.plans.skew import balanced_join
 
 # Every report is derived from these three additive counts.
@@ -118,17 +118,19 @@ class ScoredCorpus:
     """Scored comments and their stories, not yet joined.
 
     Comments are scored where they are read, so their text never enters a shuffle. Leaving the
-    join open lets each report count the comments first and join far fewer rows.
+    join open lets each report count the comments first and join far fewer rows. ``links`` holds
+    the comments' story keys alone, so that hot stories can be found without reading any text.
     """
 
     comments: DataFrame
     stories: DataFrame
+    links: DataFrame | None = None
 
     def rows(self) -> DataFrame:
         """One row of :data:`SCORED_COLUMNS` per comment row and row of its story."""
         comments = self.comments.select(*(name for name in SCORED_COLUMNS if name != "s_score"))
         stories = self.stories.select("submission_id", "s_score")
-        return balanced_join(comments, stories, "submission_id").select(*SCORED_COLUMNS)
+        return self._join(comments, stories).select(*SCORED_COLUMNS)
 
     def tally(self, *by: Column | str, by_story: Sequence[str] = ()) -> DataFrame:
         """The :data:`COUNTS` of :meth:`rows` per story, comment keys and story columns.
@@ -145,7 +147,7 @@ class ScoredCorpus:
         """Each comment that has a story, with ``columns`` and its part of the :data:`COUNTS`."""
         comments = self.comments.select("submission_id", "is_positive", "is_negative", *columns)
         copies = F.col("copies")
-        return balanced_join(comments, story_copies(self.stories), "submission_id").withColumns(
+        return self._join(comments, story_copies(self.stories)).withColumns(
             {
                 "n_comments": copies,
                 "n_positive": copies * F.col("is_positive"),
@@ -155,9 +157,13 @@ class ScoredCorpus:
 
     def where(self, condition: Column) -> "ScoredCorpus":
         """The corpus with only the comments that meet ``condition``."""
-        return ScoredCorpus(self.comments.where(condition), self.stories)
+        return replace(self, comments=self.comments.where(condition))
+
+    def _join(self, comments: DataFrame, stories: DataFrame) -> DataFrame:
+        return balanced_join(comments, stories, "submission_id", left_keys=self.links)
 
 
 def score_corpus(comments: DataFrame, stories: DataFrame, model: SentimentModel) -> ScoredCorpus:
     """Score the eligible comments of a table or a stream."""
-    return ScoredCorpus(score_texts(eligible_comments(comments), model), story_facts(stories))
+    scored = score_texts(eligible_comments(comments), model)
+    return ScoredCorpus(scored, story_facts(stories), story_links(comments))

@@ -1,8 +1,11 @@
 """Strict, typed reading of JSON-lines dumps, compressed or not.
 
 Spark's JSON reader turns objects into strings, accepts arrays and trailing text, and rejects
-quoted integers. So dumps are read as text, parsed once into a variant, and checked field by field
-against the declared schema, all with built-in expressions.
+quoted integers. So dumps are read as text and checked field by field against the declared schema,
+all with built-in expressions.
+
+A variant tells whether a line is well formed and which type each field has. No text is taken from
+it, because Spark decodes a variant's strings with the JVM's default character set.
 """
 
 from functools import reduce
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
-from threadtone.schemas import BIGINT, STRING
+from threadtone.schemas import BIGINT, STRING, schema_of
 from threadtone.sources.tables import StoredTable
 
 
@@ -51,21 +54,18 @@ def with_record(lines: DataFrame) -> DataFrame:
     )
 
 
-def string_field(name: str) -> Column:
-    """The top-level field of ``record`` if it is a JSON string, otherwise null."""
-    return F.when(_kind(name) == "STRING", _text(name))
-
-
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the columns of ``schema`` and ``reason``, which is null on usable lines.
 
     The first reason that applies is given: ``malformed`` (not exactly one JSON object), ``no_id``
     (``id`` is not a non-empty string) or ``bad_type`` (a field is present with the wrong type).
+    Fields of the right type have their values on rejected lines too.
     """
     kinds = {f"_kind_{name}": _kind(name) for name in schema.names}
+    texts = F.from_json("line_text", schema_of(**dict.fromkeys(schema.names, STRING)))
     typed = (
         with_record(lines)
-        .withColumns(kinds)
+        .withColumns({**kinds, "_texts": texts})
         .withColumns({field.name: _value(field, F.col(f"_kind_{field.name}")) for field in schema})
     )
     lost_a_value = reduce(
@@ -94,17 +94,11 @@ def _kind(name: str) -> Column:
     return F.schema_of_variant(F.variant_get("record", f"$.{name}", "variant"))
 
 
-def _text(name: str) -> Column:
-    return F.try_variant_get("record", f"$.{name}", "string")
-
-
 def _value(field: StructField, kind: Column) -> Column:
-    text = _text(field.name)
+    text = F.col("_texts")[field.name]
     if field.dataType == STRING:
         return F.when(kind == "STRING", text)
     if field.dataType == BIGINT:
-        quoted_integer = (kind == "STRING") & text.rlike(r"^-?[0-9]+\z")
-        return F.when(
-            kind == "BIGINT", F.try_variant_get("record", f"$.{field.name}", "bigint")
-        ).when(quoted_integer, text.try_cast("bigint"))
+        is_integer = kind.isin("BIGINT", "STRING") & text.rlike(r"^-?[0-9]+\z")
+        return F.when(is_integer, text.try_cast("bigint"))
     raise TypeError(f"{field.name}: dumps hold only string and bigint columns")

@@ -23,7 +23,7 @@ def has_model(spark: SparkSession, path: str) -> bool:
 def check_replaceable(spark: SparkSession, path: str, overwrite: bool) -> None:
     """Fail if saving to ``path`` would replace a model that the caller wants kept."""
     if not overwrite and has_model(spark, path):
-        raise FileExistsError(f"{path} already holds a model; pass overwrite=True")
+        raise FileExistsError(f"{path} already holds a model; ask to overwrite it")
 
 
 def save_model(model: SentimentModel, path: str, overwrite: bool = False) -> None:

@@ -85,7 +85,7 @@ class StoredTable:
 
     def _check_replaceable(self, overwrite: bool) -> None:
         if not overwrite and self.is_complete():
-            raise FileExistsError(f"{self.path} already holds a table; pass overwrite=True")
+            raise FileExistsError(f"{self.path} already holds a table; ask to overwrite it")
 
 
 def _ensure_parts(folder: Location) -> None:
