@@ -101,7 +101,9 @@ def test_a_late_comment_joins_two_bursts(follow):
     assert_rows(job.read(), [("s1", NEW_YEAR + a, NEW_YEAR + z, *rest) for a, z, *rest in spans])
 
 
-def test_a_newer_fetch_withdraws_the_older_and_a_stale_one_does_not(follow):
+@pytest.mark.parametrize("snapshot_every", [1, live_tables.SNAPSHOT_EVERY])
+def test_only_a_newer_fetch_withdraws_an_earlier_one(follow, monkeypatch, snapshot_every):
+    monkeypatch.setattr(live_tables, "SNAPSHOT_EVERY", snapshot_every)
     newer, stale = {"retrieved_on": NEW_YEAR + 1}, {"retrieved_on": NEW_YEAR - 1}
     first = [comment("moved"), comment("mocked"), comment("kept", link_id="t3_s2"), comment(None)]
     second = [

@@ -41,7 +41,6 @@ def compare_models(
 
 def explain_flags(comments: DataFrame, stories: DataFrame, model: SentimentModel) -> DataFrame:
     """For each scored row and flag that it carries, the term that contributed most to it."""
-    own = ["comment_id", "classifier"]
 
     def contributions(weight: str) -> Column:
         return F.transform("matches", lambda match: match["n_occurrences"] * match[weight])
@@ -58,8 +57,15 @@ def explain_flags(comments: DataFrame, stories: DataFrame, model: SentimentModel
         model.lookup.with_matches(eligible_comments(comments), "body", "matches")
         .select("submission_id", "comment_id", "matches", sides)
         .where(flag(sigmoid(margin), F.col("threshold")) == 1)
-        .withColumns({"cause": F.get("matches", place), "contribution": F.array_max("parts")})
-        .select("submission_id", *own, "cause.term", "cause.n_occurrences", "contribution")
+        .withColumn("cause", F.get("matches", place))
+        .select(
+            "submission_id",
+            "comment_id",
+            "classifier",
+            "cause.term",
+            "cause.n_occurrences",
+            F.array_max("parts").alias("contribution"),
+        )
     )
     story_keys = story_facts(stories).select("submission_id")
     paired = balanced_join(explained, story_keys, "submission_id", left_keys=story_links(comments))
@@ -76,6 +82,7 @@ def top_terms_by_week(
         fill_cores(dated).select("submission_id", "body", utc_week(time).alias("week")),
         story_copies(story_facts(stories)),
         "submission_id",
+        left_keys=story_links(comments),
     )
     occurrences = F.col("n_occurrences")
     contributions = (occurrences * F.col("pos_weight"), occurrences * F.col("neg_weight"))

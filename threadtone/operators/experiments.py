@@ -40,7 +40,7 @@ from threadtone.operators.vocabulary import with_vector_size
 from threadtone.plans.concurrency import map_concurrently
 from threadtone.plans.literals import small_table
 from threadtone.plans.sizing import fill_cores, solver_partitions
-from threadtone.plans.skew import balanced_join
+from threadtone.plans.skew import balanced_join, repeat_rows
 
 TERM_SETS = {
     "unigrams": partial(ngram_terms, max_order=1),
@@ -78,7 +78,7 @@ def example_predictions(
         score_with_each(examples, models)
         .select("id", "copies", F.inline(F.array(*per_target)))
         .select("target", "id", "copies", outcome)
-        .transform(_repeat_copies)
+        .transform(repeat_rows, "copies")
         .select("target", "classifier", "id", "label", "half", "probability")
     )
 
@@ -285,14 +285,6 @@ def _fit_all_examples(
     return {task.classifier: regression for task, regression in zip(tasks, fitted)}
 
 
-def _repeat_copies(rows: DataFrame, block: int = 10_000) -> DataFrame:
-    """Each row ``copies`` times, in blocks so that no array grows with the count."""
-    left = F.col("copies") - F.col("_done")
-    return rows.withColumn(
-        "_done", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(block)))
-    ).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(left, F.lit(block)))))
-
-
 def _signed_log(score: Column) -> Column:
     """Tame a heavy-tailed score without changing its order. A missing score counts as 0."""
     value = F.zeroifnull(score).cast("double")

@@ -1,4 +1,7 @@
-"""Choose the classifiers' terms, count them in texts, and relate them to the labels."""
+"""Choose the classifiers' terms, count them in texts, and relate them to the labels.
+
+``examples`` is a result of :func:`~threadtone.operators.pairing.labeled_examples`.
+"""
 
 from collections.abc import Sequence
 

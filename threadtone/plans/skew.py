@@ -59,6 +59,17 @@ def gather_by(rows: DataFrame, column: str) -> DataFrame:
     return near.repartition(_shuffle_tasks(rows), column, "_near").drop("_near")
 
 
+def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
+    """Each row as often as its positive column ``count`` says, a slice at a time across tasks."""
+    total, step = F.col(count), F.lit(ROWS_PER_SLICE)
+    return (
+        rows.withColumn("_done", F.explode(F.sequence(F.lit(0), total - 1, step)))
+        .repartition(_shuffle_tasks(rows))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(total - F.col("_done"), step))))
+        .drop("_done", "_copy")
+    )
+
+
 def _shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
