@@ -16,7 +16,7 @@ from threadtone.plans.literals import small_table
 from threadtone.plans.running_totals import with_running_totals
 from threadtone.plans.scratch import materialize, shared_root
 from threadtone.plans.sizing import fill_cores
-from threadtone.plans.skew import balanced_join
+from threadtone.plans.skew import balanced_join, gather_by, repeat_rows
 from threadtone.queries import jobs, reports, scoring, text, training
 from threadtone.schemas import COMMENTS
 from threadtone.sources.json_dumps import parse_dump
@@ -66,6 +66,19 @@ def test_a_key_filter_loses_no_row_and_no_partner(spark, words, most_passed):
     assert set(keys.collect()) <= set(passed) and len(passed) <= most_passed
 
 
+def test_gathering_for_a_write_does_not_put_a_hot_value_in_one_task(spark):
+    rows = spark.range(0, 6400, numPartitions=64).select(F.lit("busy day").alias("date"))
+    tasks = gather_by(rows, "date").groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 6400 and max(sizes) <= 3200
+
+
+def test_a_much_repeated_row_is_written_out_by_many_tasks(spark):
+    rows = repeat_rows(small_table(spark, [(1,), (20_000,), (400_001,)], "copies bigint"), "copies")
+    assert_rows(rows.groupBy("copies").count(), [(1, 1), (20_000, 20_000), (400_001, 400_001)])
+    assert max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()) < 140_000
+
+
 def test_running_totals_span_ranges(spark, no_broadcast):
     amounts = {"big": [value % 5 for value in range(500)], "small": [3]}
     rows = [(group, -place, n) for group, ns in amounts.items() for place, n in enumerate(ns)]
