@@ -49,6 +49,30 @@ def balanced_join(
     return left.join(right, [key, *salts], how).drop(*salts)
 
 
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    keys: DataFrame | None = None,
+    rows_per_slice: int = ROWS_PER_SLICE,
+) -> DataFrame:
+    """The rows of ``rows.join(table, key, how)``, for a ``table`` with a few rows per key at most.
+
+    ``table`` is broadcast if it is under the session's threshold. Otherwise the rows of each hot
+    key are dealt into slices, and only that key's partners are copied to every slice. Finding
+    the hot keys reads no more than the key and filter columns of ``rows``. Where even that is
+    costly, ``keys`` names a cheaper table to find them in.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type {how!r}")
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    hot = _hot_keys(rows if keys is None else keys, key, rows_per_slice)
+    dealt, copied = _deal(rows, key, hot, "_salt"), _copy(table, key, hot, "_salt")
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+
+
 def gather_by(rows: DataFrame, column: str) -> DataFrame:
     """Bring equal values together before ``partitionBy``, so that it writes few files.
 
