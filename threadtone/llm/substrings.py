@@ -135,9 +135,10 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     anchored = repeated_positions(
         work.select("order_id", "text"), anchoring.anchors, ANCHOR, n_anchors, include_first=True
     )
-    # Both joins are left joins on the same key, so that Spark shuffles the texts only once.
-    suspects = work.join(anchored, "order_id", "left").select(
-        *KEY, "positions", F.when(F.isnotnull("positions"), F.col("text")).alias("text")
+    # Both joins are left joins of the same columns on the same key, so that Spark shuffles the
+    # texts only once.
+    suspects = work.join(anchored, "order_id", "left").withColumn(
+        "text", F.when(F.isnotnull("positions"), F.col("text"))
     )
     repeated = repeated_positions(
         suspects, anchoring.extensions, WINDOW, n_words, include_first=False
