@@ -104,8 +104,8 @@ class LatentSpace:
     rows: np.ndarray
     vectors: np.ndarray
 
-    def embed(self, passages: Passages) -> np.ndarray:
-        """A unit vector for each passage, or zero if it has no known term."""
+    def embed(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+        """The direction and the length of each passage's vector."""
         known = self.rows[passages.strides]
         strides = np.empty((len(known), self.vectors.shape[1]), np.float32)
         # Small steps keep the gathered vectors in the processor's cache.
@@ -114,8 +114,9 @@ class LatentSpace:
             self.vectors.take(known[some].T, axis=0).sum(axis=0, out=strides[some])
         sums = strides[passages.first]
         sums += strides[passages.first + 1]
-        sums /= np.maximum(np.sqrt(np.einsum("ij,ij->i", sums, sums)), 1e-12)[:, None]
-        return sums
+        lengths = np.maximum(np.sqrt(np.einsum("ij,ij->i", sums, sums)), 1e-12)
+        sums /= lengths[:, None]
+        return sums, lengths
 
 
 def fit_latent_space(
