@@ -9,7 +9,13 @@ MARKS = "?.,!:;"
 
 def strip_markup(text: str) -> str:
     text = re.sub(r"[\n\t]", " ", text)
-    text = re.sub(r"__|[*#\[\]]|\((https?:|www\.)[^)]*\)", "", text)
+    kept, done = [], 0
+    for found in re.finditer(r"__|[*#\[\]]|\((https?:|www\.)", text):
+        end = text.find(")", found.end()) + 1 if found[1] else found.end()
+        if end and found.start() >= done:
+            kept.append(text[done : found.start()])
+            done = end
+    text = "".join(kept) + text[done:]
     last_dot = text.rfind(".")
     for url in re.finditer(r"https?://|www\.", text):
         if url.end() <= last_dot:

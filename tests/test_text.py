@@ -1,9 +1,11 @@
 """The text rules, in their column, SQL and Arrow forms. All texts are made up for the tests."""
 
+import time
 import unicodedata
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -84,6 +86,21 @@ def test_very_long_and_repetitive_texts_are_processed_in_full(spark):
     assert_rows(found, [(len(brute_force.feature_terms(body)),) for body in bodies])
 
 
+@pytest.mark.parametrize("unfinished", ["http://a", "(http:a ", "(www.a *", "(http://a [b"])
+def test_a_megabyte_of_unfinished_links_is_cleaned_in_linear_time(spark, unfinished):
+    def body(repeats: int) -> str:
+        return "[a](http://b.example) c. " + unfinished * repeats
+
+    register_functions(spark)
+    rows = texts_of(spark, [body(50), body(1_000_000 // len(unfinished))])
+    started = time.perf_counter()
+    found = rows.select("body", text.tokens(F.col("body")), F.expr("tokens(body)")).collect()
+    # Searching to the end from every link would take a quarter of an hour.
+    assert time.perf_counter() - started < 30
+    for original, by_column, by_sql in found:
+        assert by_column == by_sql == brute_force.tokens(original)
+
+
 @settings(max_examples=6, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(MANY_TEXTS)
 def test_every_form_of_the_rules_agrees_with_brute_force(spark, bodies):

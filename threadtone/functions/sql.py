@@ -6,18 +6,29 @@ They are SQL-defined functions, so Spark inlines them and they never leave the J
 from pyspark.sql import SparkSession
 
 from threadtone.functions.fields import NOT_STATE, PREFIX_LENGTH, STATES
-from threadtone.functions.text import EDGE_MARK, GREEDY_URL, MARKS, MARKUP, NGRAM_JOINER, ODD_SPACE
+from threadtone.functions.text import (
+    EDGE_MARK,
+    EMPHASIS,
+    GREEDY_URL,
+    MARKS,
+    MARKUP,
+    NGRAM_JOINER,
+    ODD_SPACE,
+)
 
 # Signature and body of each function. Later ones build on earlier ones.
 DEFINITIONS = {
     "strip_prefix(link STRING) RETURNS STRING": f"substr(link, {PREFIX_LENGTH + 1})",
     "state_of(flair STRING) RETURNS STRING": f"if(flair IN {STATES}, flair, '{NOT_STATE}')",
+    "without_markup(text STRING) RETURNS STRING": f"""
+        regexp_replace(concat(
+            regexp_replace(
+                left(text, length(text) - length(substring_index(text, ')', -1))), r'{MARKUP}', ''),
+            regexp_replace(substring_index(text, ')', -1), r'{EMPHASIS}', '')
+        ), r'{GREEDY_URL}', '$1')""",
     "tokens(text STRING) RETURNS ARRAY<STRING>": f"""
         array_remove(split(regexp_replace(regexp_replace(
-            lower(
-                regexp_replace(regexp_replace(text, r'{MARKUP}', ''), r'{GREEDY_URL}', '')
-                COLLATE UNICODE
-            ) COLLATE UTF8_BINARY,
+            lower(without_markup(text) COLLATE UNICODE) COLLATE UTF8_BINARY,
             r'{ODD_SPACE}', ' '), r'{EDGE_MARK}', ' $0 '), ' '), '')""",
     "word_slots(found ARRAY<STRING>) RETURNS ARRAY<STRING>": f"""
         transform(found, token -> if(contains('{MARKS}', token), NULL, token))""",

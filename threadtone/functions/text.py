@@ -1,7 +1,8 @@
 """Clean comment text and cut it into tokens, phrases, n-grams and feature terms.
 
-Every function maps a string column to a column with built-in expressions, handles texts of any
-length, and gives null for null. ``url`` selects the rule for removing bare URLs.
+Every function maps a string column to a column with built-in expressions, takes time in
+proportion to a text's length, and gives null for null. ``url`` is the pattern of the bare URLs to
+remove; whatever it captures in a group named ``kept`` stays.
 """
 
 from collections.abc import Callable
@@ -18,10 +19,13 @@ NGRAM_JOINER = "_"
 
 # Each pattern opens with a one-character test, which lets the matcher skip ordinary text fast.
 
-# Markdown emphasis, headings and brackets, and the target of a link. The link's text stays.
+# Markdown emphasis, headings and brackets.
+EMPHASIS = r"(?=[_*#\[\]])(?:__|[*#\[\]])"
+# The same, and the target of a link. The link's text stays.
 MARKUP = r"(?=[_*#\[\](])(?:__|[*#\[\]]|\((?:https?:|www\.)[^)]*+\))"
 # From the first URL through the text's last dot, prose included. Saved models expect this rule.
-GREEDY_URL = r"(?s)(?=[hw])(?:https?://|www\.).*\.[a-z]*"
+# Where no dot follows a URL, the rest of the text is kept in one match, not searched URL by URL.
+GREEDY_URL = r"(?s)(?=[hw])(?:(?:https?://|www\.).*\.[a-z]*|(?<kept>https?://.*))"
 # Each URL up to the next white space.
 NARROW_URL = rf"(?=[hw])(?:https?://|www\.)[^{WHITE_SPACE}]*"
 # White space other than the plain space.
@@ -33,7 +37,7 @@ EDGE_MARK = rf"(?=[{MARKS}])(?:\G|(?<= )|(?<![{MARKS}])(?=[{MARKS}]++(?![^ ]))).
 
 def strip_markup(text: Column, url: str = GREEDY_URL) -> Column:
     """The text on one line, without markdown and URLs."""
-    return _without_markup(F.regexp_replace(text, r"[\n\t]", " "), url)
+    return F.regexp_replace(_without_markup(text, url), r"[\n\t]", " ")
 
 
 def plain_text(text: Column, url: str = GREEDY_URL) -> Column:
@@ -111,7 +115,11 @@ def ngram_terms(text: Column, max_order: int, url: str = GREEDY_URL) -> Column:
 
 
 def _without_markup(text: Column, url: str) -> Column:
-    return F.regexp_replace(F.regexp_replace(text, MARKUP, ""), url, "")
+    # No link closes after the last parenthesis, and each that opens there would search to the end.
+    tail = F.substring_index(text, ")", -1)
+    head = F.left(text, F.length(text) - F.length(tail))
+    unmarked = F.concat(F.regexp_replace(head, MARKUP, ""), F.regexp_replace(tail, EMPHASIS, ""))
+    return F.regexp_replace(unmarked, url, "${kept}" if "(?<kept>" in url else "")
 
 
 def _spaced_tokens(text: Column, url: str) -> Column:
