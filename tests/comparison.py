@@ -1,6 +1,7 @@
 """Compare Spark results with expected rows, ignoring order and last-digit differences."""
 
 import math
+import re
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -40,6 +41,33 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None
     assert_rows(actual, rows)
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_columns(rows: DataFrame) -> list[tuple[int, set[str]]]:
+    """Compute ``rows``, and give the number of rows and the columns of each shuffle by key."""
+    rows.collect()
+    shuffles, pending = [], [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            pending.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            pending.append(node.plan())
+        else:
+            pending += (node.children().apply(n) for n in range(node.children().size()))
+        if kind == "ShuffleExchangeExec" and "hashpartitioning" in node.simpleString(1):
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            shuffles.append((written, set(re.findall(r"\w+", node.schema().catalogString()))))
+    return shuffles
+
+
+def shuffled_texts(rows: DataFrame) -> int:
+    return sum(count for count, columns in shuffled_columns(rows) if columns & {"body", "text"})
+
+
 def files_under(folder: Path) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 

@@ -1,7 +1,10 @@
+import shutil
+from pathlib import Path
+
 import pytest
 
-from tests.builders import comment, write_dump
-from tests.comparison import assert_matches_sql
+from tests.builders import comment, story, write_dump
+from tests.comparison import assert_matches_sql, files_under
 from threadtone.cli import COMMANDS, main
 from threadtone.forum import Forum
 from threadtone.queries import corpus_sql, reports_sql
@@ -42,3 +45,15 @@ def test_a_job_names_the_folder_that_it_wrote(spark, tmp_path, capsys):
     main(["clean", dump, str(tmp_path / "out"), "--narrow-urls"])
     folder = capsys.readouterr().out.removeprefix("Written to ").strip()
     assert spark.read.parquet(folder).first().unigrams == "see now"
+
+
+def test_crawls_are_merged_onto_a_single_file_table_without_touching_it(spark, odd_forum, tmp_path):
+    data_dir = Path(shutil.copytree(odd_forum, tmp_path / "data"))
+    before, output = files_under(data_dir), str(tmp_path / "merged")
+    for key in ("first", "second"):
+        dump = write_dump(tmp_path / f"{key}.json", story(key))
+        main(["merge", str(data_dir), "submissions", dump, str(tmp_path / "crawl"), output])
+    stored = {row.id for row in Forum(spark, odd_forum).stories.collect()} - {None}
+    merged = [row.id for row in spark.read.parquet(output).collect()]
+    assert sorted(merged) == sorted(stored | {"first", "second"})
+    assert files_under(data_dir) == before

@@ -1,7 +1,9 @@
 """Jobs give the same tables whether they run once, again, or after a stop."""
 
 import csv
+import json
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -24,13 +26,16 @@ from threadtone.jobs import sentiment
 from threadtone.jobs.backfill import MonthlyScores
 from threadtone.jobs.cleaning import CLEANED, clean_corpus
 from threadtone.jobs.crawls import StoryReportStore, merge_dump
+from threadtone.jobs.promotion import promote_if_better
+from threadtone.operators.merge import with_changes
 from threadtone.operators.reports import REPORT_KEYS, by_submission, standard_reports
 from threadtone.operators.scoring import SCORED_COLUMNS, score_corpus
-from threadtone.operators.training import TrainingSettings
+from threadtone.operators.training import TrainingSettings, stored_examples
+from threadtone.plans.literals import small_table
 from threadtone.queries import corpus, jobs, jobs_sql
 from threadtone.queries.shared_sql import COMMENT_FIELDS, STORY_FIELDS, accepted
-from threadtone.schemas import COMMENTS
-from threadtone.sources.commits import CommitLog
+from threadtone.schemas import COMMENTS, LABELS, WEIGHTS
+from threadtone.sources.latest_tables import LatestTable
 from threadtone.sources.models import load_model, save_model
 from threadtone.sources.report_files import read_report
 from threadtone.sources.tables import StoredTable
@@ -100,9 +105,13 @@ def test_a_rerun_replaces_the_report_files(spark, odd_forum, tmp_path):
             [(None if row[0] is None else str(row[0]), *row[1:]) for row in stored],
             [(r.group_key, r.pos_prob, r.neg_prob) for r in preview if r.report == report],
         )
-        for path in Path(CommitLog(spark, report_dir).current().path, report).glob("*.csv"):
-            header = next(csv.reader(path.read_text().splitlines()))
+        n_rows = 0
+        for path in Path(report_dir, report).rglob("*.csv"):
+            with path.open(newline="") as file:
+                header, *rows = csv.reader(file)
             assert header == [key.name, "pos_prob", "neg_prob"]
+            n_rows += len(rows)
+        assert n_rows == len(stored)
 
 
 def test_a_preview_reports_exactly_on_the_sample(spark, odd_forum):
@@ -123,8 +132,8 @@ def test_cleaning_quarantines_lines_without_a_body(spark, tmp_path):
 
 
 def test_merging_a_dump_again_changes_nothing(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path / "table"), COMMENTS)
-    comments_of(spark, *map(comment, ["edited", "tied", "stale", None])).write.parquet(table.path)
+    table = LatestTable(spark, str(tmp_path / "table"), COMMENTS)
+    table.create(comments_of(spark, *map(comment, ["edited", "tied", "tied", "stale", None])))
     dump = write_dump(
         tmp_path / "dump.json",
         comment("edited", None, retrieved_on=NEW_YEAR + 1),
@@ -133,13 +142,57 @@ def test_merging_a_dump_again_changes_nothing(spark, tmp_path):
         comment("new", "a"),
         comment("new", "b"),
     )
-    first = merge_dump(table, dump, str(tmp_path / "crawl"))
+    changes = merge_dump(table, dump, str(tmp_path / "crawl"))
     kept = [("tied", "good", "kept"), ("stale", "good", "kept")]
     changed = [("edited", None, "updated"), ("new", "b", "inserted")]
-    assert_rows(first.select("id", "body", "change"), kept + changed)
-    second = merge_dump(table, dump, str(tmp_path / "crawl"))
-    assert_rows(second.select("change").distinct(), [("kept",)])
-    assert_rows(table.read(), first.drop("change"))
+    assert_rows(with_changes(table.read(), changes).select("id", "body", "change"), kept + changed)
+    merged = files_under(tmp_path / "table")
+    assert_rows(merge_dump(table, dump, str(tmp_path / "crawl")), [])
+    assert files_under(tmp_path / "table") == merged
+
+
+def test_a_merge_rewrites_only_the_months_that_change(spark, tmp_path, monkeypatch):
+    def written(key: str, day: int, **fields) -> dict:
+        return comment(key, created_utc=NEW_YEAR + day * DAY, **fields)
+
+    table = LatestTable(spark, str(tmp_path / "table"), COMMENTS)
+    table.create(comments_of(spark, written("quiet", 0), written("moved", 31), written("old", 60)))
+    moved = written("moved", 60, retrieved_on=NEW_YEAR + 1)
+    before = files_under(tmp_path / "table")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Location, "write_text", stop)
+        table.merge(comments_of(spark, moved))
+    assert files_under(tmp_path / "table") == before
+
+    table.merge(comments_of(spark, moved))
+    touched = {path.parent.name for path in files_under(tmp_path / "table").keys() ^ before.keys()}
+    assert touched == {"month=2019-02-01", "month=2019-03-01"}
+    expected = comments_of(spark, written("quiet", 0), moved, written("old", 60))
+    assert_rows(spark.read.parquet(table.folder.path).drop("month"), expected)
+
+
+def test_a_model_enters_service_only_if_both_its_classifiers_are_better(spark, tmp_path):
+    rated = [("good", "1"), ("bad", "-1"), ("so", "0")] * 12
+    comments = comments_of(spark, *(comment(f"c{n}", body) for n, (body, _) in enumerate(rated)))
+    labels = [(f"c{n}", None, None, label) for n, (_, label) in enumerate(rated)]
+    examples = stored_examples(comments, small_table(spark, labels, LABELS))
+    better = good_or_bad_model(spark, "better")
+    half = small_table(spark, [("good", 5.0, 0.0)], WEIGHTS)
+    one_sided = replace(better, name="one_sided", weights=half)
+    service = str(tmp_path)
+    save_model(replace(better, name="blind", weights=small_table(spark, [], WEIGHTS)), service)
+
+    assert not promote_if_better(one_sided, examples, service)
+    assert not promote_if_better(better, examples.where("negative = 0"), service)
+    assert load_model(spark, service).name == "blind"
+    assert promote_if_better(better, examples, service)
+    assert load_model(spark, service).name == "better"
+    first, *_ = (json.loads(path.read_text()) for path in sorted(tmp_path.rglob("decision.json")))
+    assert first == {
+        "incumbent": {"name": "blind", "test_auc": {"positive": 0.5, "negative": 0.5}},
+        "candidate": {"name": "one_sided", "test_auc": {"positive": 1.0, "negative": 0.5}},
+        "promoted": False,
+    }
 
 
 def test_refreshes_keep_the_story_report_equal_to_a_recomputation(spark, tmp_path):
@@ -182,22 +235,22 @@ def test_a_stopped_backfill_resumes_where_its_record_ends(spark, tmp_path, monke
     times = [FIRST_SECOND, NEW_YEAR - 1, NEW_YEAR, NEW_YEAR + 30 * DAY, LAST_SECOND, None, 2**62]
     comments = comments_of(spark, *(comment("c1", created_utc=time) for time in times))
     inputs = comments, stories_of(spark, story("s1")), good_or_bad_model(spark)
-    table = MonthlyScores(spark, str(tmp_path))
+    table = MonthlyScores(spark, str(tmp_path / "scores"))
     assert_rows(table.read(), [])
 
     write_text = Location.write_text
 
-    def stop_before_second_marker(location: Location, text: str) -> None:
-        (stop if "_commits/000000002" in location.path else write_text)(location, text)
+    def stop_in_second_month(location: Location, text: str) -> None:
+        (stop if "2018-12-01" in text else write_text)(location, text)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Location, "write_text", stop_before_second_marker)
-        table.backfill(*inputs, rows_per_step=1)
-    assert list(tmp_path.glob("*/month=2018-12-01/*.parquet"))
+        patch.setattr(Location, "write_text", stop_in_second_month)
+        table.backfill(*inputs)
+    assert list(tmp_path.glob("_history/scores/unfinished-*/*.parquet"))
     assert_rows(table.read().select("month"), [(date.min,)])
 
     rest = [date(2018, 12, 1), date(2019, 1, 1), date(9999, 12, 1), None]
-    assert table.backfill(*inputs, rows_per_step=3) == rest
+    assert table.backfill(*inputs) == rest
     assert_rows(table.read().select(*SCORED_COLUMNS), score_corpus(*inputs).rows())
     runs = table.read().select("month", "written_by_run").distinct()
     assert_rows(runs, [(date.min, 1), *((month, 2) for month in rest)])

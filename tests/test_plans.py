@@ -8,23 +8,20 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_rows
+from tests.builders import good_or_bad_model
+from tests.comparison import assert_rows, plan_of, shuffled_texts
 from tests.odd_forum import saved_catalog, write_tables
 from threadtone.folders import Location
-from threadtone.plans.key_filter import split_by_keys
+from threadtone.operators import diagnostics, merge, ngrams
+from threadtone.plans.key_filter import split_by_keys, without_keys
 from threadtone.plans.literals import small_table
 from threadtone.plans.running_totals import with_running_totals
 from threadtone.plans.scratch import materialize, shared_root
 from threadtone.plans.sizing import fill_cores
-from threadtone.plans.skew import balanced_join, gather_by, repeat_rows
+from threadtone.plans.skew import balanced_join, gather_by, lookup_join, repeat_rows
 from threadtone.queries import jobs, reports, scoring, text, training
 from threadtone.schemas import COMMENTS
 from threadtone.sources.json_dumps import parse_dump
-from threadtone.sources.tables import route
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def skewed(spark, name: str, size: int = 6000) -> DataFrame:
@@ -34,20 +31,49 @@ def skewed(spark, name: str, size: int = 6000) -> DataFrame:
     return spark.range(0, size, numPartitions=16).select(key.alias("key"), (key % 7).alias(name))
 
 
+def task_sizes(rows: DataFrame) -> list[int]:
+    return [size for _, size in sorted(rows.groupBy(F.spark_partition_id()).count().collect())]
+
+
+@pytest.mark.parametrize("join", [balanced_join, lookup_join])
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_gives_the_rows_of_a_plain_join(spark, no_broadcast, how):
+def test_a_salted_join_gives_the_rows_of_a_plain_join(spark, no_broadcast, join, how):
     left, right = skewed(spark, "a", 600), skewed(spark, "b", 90)
-    salted = balanced_join(left, right, "key", how, rows_per_slice=10)
+    salted = join(left, right, "key", how, rows_per_slice=10)
     assert salted.columns == ["key", "a", "b"]
     assert_rows(salted, left.join(right, "key", how))
 
 
+@pytest.mark.parametrize("value", ["0", "id"], ids=["exact copies", "different rows"])
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_hot_key_in_a_single_file_is_spread_over_tasks(
+    spark, tmp_path, configure, broadcast_limit, value
+):
+    configure("spark.sql.shuffle.partitions", "32")
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    rows = spark.range(0, 1_000_000, numPartitions=1).selectExpr("'hot' key", f"{value} a")
+    left = Location(spark, str(tmp_path / "left")).store(rows)
+    sizes = task_sizes(balanced_join(left, small_table(spark, [("hot",)] * 5, "key string"), "key"))
+    assert sum(sizes) == 5_000_000 and max(sizes) <= 5_000_000 / 8
+
+
+@pytest.mark.parametrize("join", [balanced_join, lookup_join])
+def test_salts_do_not_depend_on_the_order_of_a_tasks_rows(spark, no_broadcast, join):
+    def placement(*numbers: int) -> DataFrame:
+        left = spark.range(*numbers, numPartitions=1).withColumn("key", F.col("id") % 2)
+        joined = join(left, spark.range(2).toDF("key"), "key", rows_per_slice=10)
+        return joined.select("id", F.spark_partition_id())
+
+    assert_rows(placement(0, 500), placement(499, -1, -1))
+    assert len({task for _, task in placement(0, 500).collect()}) > 4
+
+
 @pytest.mark.parametrize("hot_side", ["left", "right"])
 def test_a_hot_key_is_spread_over_tasks(spark, configure, no_broadcast, hot_side):
     configure("spark.sql.shuffle.partitions", "32")
     sides = [skewed(spark, "a"), spark.range(6000).toDF("key")]
     joined = balanced_join(*sides[:: 1 if hot_side == "left" else -1], "key", rows_per_slice=100)
-    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    sizes = task_sizes(joined)
     assert max(sizes) < sum(sizes) / 8
 
 
@@ -137,7 +163,6 @@ def plans_of(spark, odd_forum, no_broadcast, configure, monkeypatch):
         scoring.roc_auc,
         scoring.score_comments,
         scoring.threshold_sweep,
-        scoring.top_contributing_terms_by_week,
         scoring.vocabulary_coverage_by_month,
         text.approx_distinct_ngrams,
         text.ngram_counts,
@@ -154,10 +179,60 @@ def test_each_text_is_tokenised_once(plans_of, query):
     assert not re.search("BatchEvalPython|CartesianProduct|NestedLoopJoin", plans)
 
 
-def test_a_dump_line_is_not_parsed_again_for_each_field(spark, tmp_path, configure):
+def test_weekly_terms_tokenise_once_in_each_of_their_two_disjoint_scans(plans_of):
+    plans = plans_of(scoring.top_driver_terms_by_week)
+    assert plans.count("lower(") == 2
+    assert "LeftSemi" in plans and "LeftAnti" in plans
+
+
+@pytest.fixture
+def mostly_regular(spark, no_broadcast) -> tuple[DataFrame, DataFrame]:
+    """A thousand comments, of which ten name a missing story and ten a story with two rows."""
+    comments = spark.range(1000).selectExpr(
+        "string(id) id",
+        "concat('good plan ', id) body",
+        "concat('t3_', id % 100) link_id",
+        "id created_utc",
+        "'Ohio' author_flair_text",
+        "id retrieved_on",
+    )
+    stories = small_table(spark, [(str(n),) for n in [1, *range(1, 100)]], "id string")
+    return materialize(comments, "test"), stories
+
+
+def test_weekly_terms_shuffle_only_the_text_under_irregular_stories(spark, mostly_regular):
+    top = diagnostics.top_terms_by_week(*mostly_regular, good_or_bad_model(spark))
+    assert shuffled_texts(top) == 20
+    assert_rows(top.select("term", "n_occurrences"), [("good", 1000)])
+
+
+def test_frequent_phrases_shuffle_only_the_text_under_irregular_stories(
+    spark, mostly_regular, monkeypatch
+):
+    shuffled = []
+
+    def measure(rows: DataFrame, purpose: str) -> DataFrame:
+        shuffled.append(shuffled_texts(rows))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(ngrams, "materialize", measure)
+    phrases = ngrams.frequent_phrases(*mostly_regular, good_or_bad_model(spark), min_share=0.1)
+    assert shuffled == [20]
+    assert_rows(phrases, [("positive", 2, "good_plan", 1000, 2000)])
+
+
+def test_a_merge_shuffles_no_uncontested_text(mostly_regular):
+    stored, _ = mostly_regular
+    crawl = materialize(stored.where("created_utc < 5").withColumn("retrieved_on", F.lit(9)), "test")
+    assert shuffled_texts(merge.find_changes(stored, crawl)) == 5
+    assert shuffled_texts(without_keys(stored, crawl, "id")) == 5
+    assert shuffled_texts(merge.latest_fetches(stored.union(crawl))) == 10
+
+
+def test_a_dump_line_is_parsed_once(spark, tmp_path, configure):
     configure("spark.sql.debug.maxToStringFields", "1000")
-    plan = plan_of(route(parse_dump(spark, str(tmp_path), COMMENTS)))
-    assert (plan.count("parseJson("), plan.count("from_json(")) == (1, 1)
+    plan = plan_of(parse_dump(spark, str(tmp_path), COMMENTS))
+    assert plan.count("decode_json(") == 1
     assert "Exchange" not in plan
 
 

@@ -15,14 +15,17 @@ from tests.builders import (
     texts_of,
 )
 from tests.comparison import assert_rows
-from tests.odd_forum import ODD_TEXTS
+from tests.odd_forum import ODD_TEXTS, saved_catalog, write_tables
 from threadtone.forum import Forum
 from threadtone.functions.text import feature_terms
-from threadtone.operators import breakdowns, reports, threads
+from threadtone.model import SentimentModel
+from threadtone.operators import audits, breakdowns, evaluation, lookup, reports, threads
 from threadtone.operators.lookup import TermLookup
 from threadtone.operators.scoring import each_score, score_corpus, score_texts, score_with_each
 from threadtone.operators.vocabulary import Vectorizer, count_vectors
 from threadtone.plans.literals import small_table
+from threadtone.queries.reports import state_share_intervals
+from threadtone.schemas import COMMENTS, LABELS, STORIES, WEIGHTS
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +51,45 @@ def test_a_vocabulary_too_large_to_broadcast_is_joined_instead(spark, model, no_
     assert_rows(joined, method(model.lookup, rows, "body", "found"))
 
 
+def test_a_vocabulary_with_too_many_bytes_is_never_fetched(spark, model, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 10)
+    monkeypatch.setattr(type(model.weights), "toArrow", pytest.fail)
+    assert lookup.collect_vocabulary(model.weights) is None
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, lookup.MAX_BROADCAST_BYTES])
+def test_texts_with_the_same_terms_tie(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    weights = small_table(spark, [("a", 0.1, 0.1), ("b", 0.2, 0.2), ("c", 0.3, 0.3)], WEIGHTS)
+    schema = "id string, body string, positive int, negative int, copies bigint"
+    examples = small_table(spark, [("c1", "a b c", 1, 0, 1), ("c2", "c b a", 0, 1, 1)], schema)
+    areas = evaluation.roc_auc(examples, [SentimentModel("tenths", weights, 0.0, 0.0)])
+    assert_rows(areas.select("auc"), [(0.5,), (0.5,)])
+
+
+def test_missing_ratings_do_not_count_as_agreement(spark):
+    # Of six ratings, four agree with their partner; by chance it would be (3 * 2 + 2 * 1) / 30.
+    rated = [("a", "1"), ("a", "+1"), ("b", "1"), ("b", "-1"), ("c", "0"), ("c", "0.0")]
+    blank = [(key, label) for key in "acd" for label in (None, "", "x", "-99")]
+    labels = small_table(spark, [(key, None, "", label) for key, label in rated + blank], LABELS)
+    assert_rows(audits.rater_agreement(labels), [("labeldjt", 3, 6, 4 / 6, 6 / 11)])
+
+
+def test_fetching_again_does_not_narrow_an_interval(spark, tmp_path):
+    fetches = [("c1", "bad", 0), ("c1", "good", 1), ("c1", "good", 1), ("c2", "bad", 0)]
+    comments = [comment(*f[:2], retrieved_on=f[2], author_flair_text="Ohio") for f in fetches]
+    data_dir = write_tables(
+        tmp_path,
+        forum_comments=[tuple(map(row.get, COMMENTS.names)) for row in comments],
+        submissions=[tuple(map(story("s1").get, STORIES.names))] * 4,
+        **saved_catalog(),
+    )
+    # Wilson's interval for one of two.
+    reach = 1.96 * (0.5 + 1.96**2 / 4) ** 0.5 / (2 + 1.96**2)
+    expected = [("Ohio", c, 2, 0.5, 0.5 - reach, 0.5 + reach) for c in ("positive", "negative")]
+    assert_rows(state_share_intervals(spark, data_dir), expected)
+
+
 def test_several_models_in_one_pass_score_as_each_does_alone(spark, odd_forum):
     rows, models = texts_of(spark, ODD_TEXTS), Forum(spark, odd_forum).models()
     together = score_with_each(rows, models).select("body", each_score()).collect()
@@ -63,9 +105,10 @@ def test_thresholds_belong_to_the_model(spark):
 
 
 def test_corpus_vectors_equal_the_vectors_that_training_sees(spark):
-    terms = small_table(spark, zip(["good", "", "a_b", "a b", "bad_bad"]), "term string")
-    vectorizer = Vectorizer(terms)
-    vocabulary = small_table(spark, enumerate(vectorizer.terms), "term_index int, term string")
+    terms = ["good", "", "a_b", "a b", "bad_bad", "οδος"]
+    vocabulary = small_table(spark, [*enumerate(terms)][::-1], "term_index int, term string")
+    vectorizer = Vectorizer(vocabulary)
+    assert vectorizer.terms == terms
     rows = texts_of(spark, [body for body in ODD_TEXTS if body is not None])
     expected = [
         (body, " ".join(f"{i}:{count:.0f}" for i, count in zip(vector.indices, vector.values)))

@@ -5,6 +5,7 @@ import json
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,12 +13,15 @@ from pyspark.sql import functions as F
 
 from tests.builders import good_or_bad_model, stories_of, story, write_dump
 from tests.comparison import assert_rows, files_under
+from threadtone.folders import Location
 from threadtone.forum import Forum
+from threadtone.operators.audits import profile_fields
 from threadtone.plans.literals import small_table
-from threadtone.schemas import DOUBLE, LABELS, STORIES, STRING, schema_of
+from threadtone.schemas import DOUBLE, LABELS, LINES, STORIES, STRING, schema_of
 from threadtone.sources.csv_files import read_csv, write_csv
 from threadtone.sources.json_dumps import ingest_dump, parse_dump
 from threadtone.sources.label_files import ingest_label_files
+from threadtone.sources.line_archives import restore_csv_parts
 from threadtone.sources.models import load_model, model_history, save_model
 from threadtone.sources.report_files import read_daily_series
 from threadtone.sources.tables import StoredTable, load_or_convert
@@ -40,6 +44,72 @@ def test_rejected_lines_are_kept_with_their_file_and_reason(table, tmp_path):
     assert all(row.source_file.endswith(dump.name) for row in quarantine)
 
 
+def test_no_size_or_depth_makes_a_line_malformed(spark, tmp_path):
+    def nested(depth: int, inside: str = "") -> str:
+        return '[{"a":' * depth + f'["]"{inside}]' + "}]" * depth
+
+    reasons = {
+        f'"extra": {"9" * 5000}': None,
+        f'"extra": {nested(501)}': None,
+        f'"extra": {nested(50_000)}': None,
+        f'"extra": "{"x" * 21_000_000}"': None,
+        '"extra": {"x": 1, "x": 2}': None,
+        f'"score": "{"0" * 5000}7"': None,
+        f'"score": {"9" * 5000}': "bad_type",
+        f'"title": {nested(50_000)}': "bad_type",
+        f'"extra": {nested(50_000, ",")}': "malformed",
+        f'"extra": {nested(50_000)[:-1]}': "malformed",
+        f'"extra": {"9" * 5000}, "x": NaN': "malformed",
+    }
+    lines = [f'{{"id": "{number}", {rest}}}' for number, rest in enumerate(reasons)]
+    parsed = parse_dump(spark, write_dump(tmp_path / "dump.json", *lines), STORIES)
+    found = parsed.select(F.regexp_extract("line_text", "[0-9]+", 0).cast("int"), "reason")
+    assert_rows(found, enumerate(reasons.values()))
+
+
+def test_the_profile_counts_objects_that_repeat_a_name(spark):
+    lines = ['{"a": 1, "a": 2.5, "a": "x", "m": {"x": 1, "x": 2}}', "{}", "[]"]
+    rows = small_table(spark, [("s", line) for line in lines], "source string, line_text string")
+    found = [("a", "number"), ("a", "string"), ("m", "object")]
+    assert_rows(profile_fields(rows), [("s", *field, 1, 0.5) for field in found])
+
+
+@pytest.mark.parametrize("keys", [["s2", "s3"], []])
+def test_any_reader_finds_exactly_the_current_rows(spark, table, tmp_path, keys):
+    stories_of(spark, story("leftover")).write.parquet(table.path)
+    ingest_dump(write_dump(tmp_path / "first.json", story("s1"), "{"), table, overwrite=True)
+    ingest_dump(write_dump(tmp_path / "next.json", "{", *map(story, keys)), table, overwrite=True)
+    assert_rows(spark.read.parquet(table.path), stories_of(spark, *map(story, keys)))
+    assert pq.read_table(table.path).to_pylist() == [story(key) for key in keys]
+
+
+@pytest.mark.parametrize("renames", [1, 2])
+def test_a_stop_between_renames_loses_nothing(spark, table, monkeypatch, renames):
+    table.write(stories_of(spark, story("old")))
+    allowed, move_to = iter(range(renames)), Location.move_to
+
+    def move_or_stop(source: Location, target: Location) -> None:
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move_to(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", move_or_stop)
+        table.write(stories_of(spark, story("new")), overwrite=True)
+    assert_rows(table.read().select("id"), [("old" if renames == 1 else "new",)])
+    table.write(stories_of(spark, story("newest")), overwrite=True)
+    assert_rows(table.read().select("id"), [("newest",)])
+
+
+def test_a_large_label_file_is_restored_in_parts_with_their_header(spark, tmp_path):
+    lines = ["", 'bad"header', " ", " ", "labeldjt,input_id", *(f"1,c{n}" for n in range(10))]
+    archive = small_table(spark, [(n, "a.csv", line) for n, line in enumerate(lines)], LINES)
+    folder = restore_csv_parts(archive, str(tmp_path / "parts"), lines_per_part=3)
+    assert len(list(tmp_path.glob("parts/**/*.txt"))) == 5
+    labels = ingest_label_files(folder, StoredTable(spark, str(tmp_path / "table"), LABELS))
+    assert_rows(labels, [(f"c{n}", None, None, "1") for n in range(10)])
+
+
 def test_a_table_is_replaced_only_on_request(table, tmp_path):
     ingest_dump(write_dump(tmp_path / "first.json", story("s1")), table)
     second = write_dump(tmp_path / "second.json", story("s2"))

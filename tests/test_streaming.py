@@ -1,10 +1,12 @@
 """Streams take late and repeated rows in their stride, and a replayed batch counts once."""
 
+import os
 from collections.abc import Callable
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import (
     NEW_YEAR,
@@ -15,8 +17,9 @@ from tests.builders import (
     story,
     write_dump,
 )
-from tests.comparison import assert_rows, sql_rows
+from tests.comparison import assert_rows, plan_of, sql_rows
 from threadtone.functions.dates import DAY, HOUR
+from threadtone.operators import lookup
 from threadtone.plans.literals import small_table
 from threadtone.queries import streams
 from threadtone.queries.shared_sql import EXAMPLES, SCORED
@@ -24,6 +27,7 @@ from threadtone.schemas import COMMENTS, STORIES
 from threadtone.sources.models import save_model
 from threadtone.streaming import live_tables
 from threadtone.streaming.appenders import CommentIngest, CommentScorer, EarlyReaction
+from threadtone.streaming.replay import Feed
 from threadtone.streaming.reports import (
     DailySentiment,
     LatestStorySentiment,
@@ -31,7 +35,7 @@ from threadtone.streaming.reports import (
     StoryBursts,
 )
 from threadtone.streaming.retraining import SwitchingScorer
-from threadtone.streaming.runner import await_all, read_arrivals
+from threadtone.streaming.runner import await_end, read_arrivals
 
 
 @pytest.fixture(autouse=True)
@@ -39,6 +43,13 @@ def little_state(configure):
     configure("spark.sql.shuffle.partitions", "2")
 
 
+@pytest.fixture(params=["broadcast", "joined"])
+def either_vocabulary(request, monkeypatch) -> None:
+    """Run a test a second time as for a vocabulary that is too large to broadcast."""
+    if request.param == "joined":
+        monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+
+
 def forget_last_batch(job_dir: str) -> None:
     """Leave the checkpoint as a crash does between writing a batch and recording it."""
     for commits in Path(job_dir).rglob("progress/commits"):
@@ -60,7 +71,7 @@ def follow(spark, tmp_path) -> Callable:
                 forget_last_batch(job.job_dir)
             else:
                 comments_of(spark, *lot).write.mode("append").parquet(inbox)
-            await_all(job.start(read_arrivals(spark, inbox, COMMENTS), stories, model))
+            await_end(job.start(read_arrivals(spark, inbox, COMMENTS), stories, model))
         return job
 
     return run
@@ -71,7 +82,7 @@ def at(seconds: int, body: str = "good", delay: int = 0) -> dict:
     return comment("c", body, created_utc=time, retrieved_on=time + delay)
 
 
-def test_the_scorer_keeps_repeats_but_adds_none(follow):
+def test_the_scorer_keeps_repeats_but_adds_none(follow, either_vocabulary):
     job = follow(CommentScorer, [comment("c1")], [comment("c1"), comment("c2", link_id="t3_s2")])
     assert_rows(job.read().select("comment_id"), [("c1",), ("c1",), ("c2",), ("c2",)])
 
@@ -83,7 +94,7 @@ def test_a_late_comment_revises_its_own_day(follow):
     assert_rows(job.read(), days)
 
 
-def test_a_comment_exactly_a_day_late_still_reaches_all_its_windows(follow):
+def test_a_comment_exactly_a_day_late_still_reaches_all_its_windows(follow, either_vocabulary):
     just_in_time, too_late = at(HOUR - 1, "bad", delay=DAY), at(HOUR - 1, delay=DAY + 1)
     unfetched, early = comment("c", retrieved_on=None), at(900 * DAY, delay=-899 * DAY)
     first = [unfetched, early, at(DAY + HOUR - 1)]
@@ -94,6 +105,58 @@ def test_a_comment_exactly_a_day_late_still_reaches_all_its_windows(follow):
     assert_rows(job.read_set_aside(), comments_of(job.spark, unfetched, early, too_late))
 
 
+@pytest.mark.parametrize("max_bytes", [1, None])
+def test_sliding_counts_depend_on_neither_file_order_nor_batch_size(spark, tmp_path, max_bytes):
+    inbox = tmp_path / "inbox"
+    for arrival, day in enumerate([30, 20, 0, 10]):
+        comments_of(spark, at(day * DAY)).write.parquet(str(inbox / str(day)))
+        for path in (inbox / str(day)).iterdir():
+            os.utime(path, (NEW_YEAR + arrival,) * 2)
+    job, stories = SlidingSentiment(spark, str(tmp_path / "job")), stories_of(spark, story("s1"))
+    arrivals = read_arrivals(spark, str(inbox), COMMENTS, max_bytes)
+    await_end(job.start(arrivals, stories, good_or_bad_model(spark)))
+    assert_rows(job.read().select("n_comments"), [(1,)] * 24)
+    assert len(job.report.log.commits()) == (4 if max_bytes else 1)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_score_comments,
+        streams.stream_sliding_sentiment,
+        streams.stream_first_day_reaction,
+    ],
+)
+def test_no_batch_copies_a_story_that_is_not_hot(spark, odd_forum, no_broadcast, monkeypatch, query):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    query(spark, odd_forum)
+    joins = [plan for plan in plans if "SortMergeJoin" in plan]
+    assert joins and all("LeftSemi" in plan and "explode" not in plan for plan in joins)
+
+
+@pytest.mark.parametrize("times", [[None] * 12, [7] * 12, [None, *range(11)]])
+def test_a_feed_fills_every_lot_in_order_whatever_the_times(spark, tmp_path, monkeypatch, times):
+    rows = comments_of(spark, *(comment("c", retrieved_on=time) for time in times)).coalesce(1)
+    feed = Feed(rows, str(tmp_path / "inbox"), lots=3)
+    monkeypatch.setattr(DataFrameWriter, "save", pytest.fail)
+    for lot in range(3):
+        feed.deliver(lot)
+        delivered = spark.read.parquet(f"{feed.inbox.path}/lot-{lot}").select("retrieved_on")
+        assert_rows(delivered, zip(times[4 * lot : 4 * lot + 4]))
+
+
+def test_a_burst_runs_over_midnight(follow):
+    job = follow(StoryBursts, [at(-1800), at(DAY + 1799), at(DAY - 1)], [at(0), at(DAY + 3600)])
+    spans = [(-1800, 0, 2), (DAY - 1, DAY + 1799, 2), (DAY + 3600, DAY + 3600, 1)]
+    assert_rows(job.read(), [("s1", NEW_YEAR + a, NEW_YEAR + z, n, 1.0, 0.0) for a, z, n in spans])
+
+
 def test_a_late_comment_joins_two_bursts(follow):
     first = [at(0), at(0), at(3600), at(5401), at(20_000), at(21_000), at(22_500)]
     job = follow(StoryBursts, first, [at(1800, "bad"), at(20_001, "bad")])
@@ -101,9 +164,15 @@ def test_a_late_comment_joins_two_bursts(follow):
     assert_rows(job.read(), [("s1", NEW_YEAR + a, NEW_YEAR + z, *rest) for a, z, *rest in spans])
 
 
-@pytest.mark.parametrize("snapshot_every", [1, live_tables.SNAPSHOT_EVERY])
-def test_only_a_newer_fetch_withdraws_an_earlier_one(follow, monkeypatch, snapshot_every):
+@pytest.mark.parametrize(
+    ("snapshot_every", "broadcast_bytes"),
+    [(1, lookup.MAX_BROADCAST_BYTES), (live_tables.SNAPSHOT_EVERY, 0)],
+)
+def test_only_a_newer_fetch_withdraws_an_earlier_one(
+    follow, monkeypatch, snapshot_every, broadcast_bytes
+):
     monkeypatch.setattr(live_tables, "SNAPSHOT_EVERY", snapshot_every)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", broadcast_bytes)
     newer, stale = {"retrieved_on": NEW_YEAR + 1}, {"retrieved_on": NEW_YEAR - 1}
     first = [comment("moved"), comment("mocked"), comment("kept", link_id="t3_s2"), comment(None)]
     second = [
@@ -115,14 +184,23 @@ def test_only_a_newer_fetch_withdraws_an_earlier_one(follow, monkeypatch, snapsh
     assert_rows(follow(LatestStorySentiment, first, second).read(), [("s2", 2, 0.5, 0.5)])
 
 
-def test_a_comment_waits_for_its_story(spark, tmp_path):
+def test_a_tie_in_time_goes_to_the_greater_body_in_whichever_batch(follow):
+    far = {"retrieved_on": 2**63 - 1}
+    first = [comment("c1", "bad"), comment("c2"), comment("c3", "bad", retrieved_on=2**63 - 2)]
+    second = [comment("c1"), comment("c2", "bad"), comment("c3", "a good", **far)]
+    job = follow(LatestStorySentiment, first, [*second, comment("c3", "zz", retrieved_on=None)])
+    assert_rows(job.read(), [("s1", 3, 1.0, 0.0)])
+    assert job.spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_comment_waits_for_its_story(spark, tmp_path, either_vocabulary):
     job, model = EarlyReaction(spark, str(tmp_path / "job")), good_or_bad_model(spark)
     inboxes = {str(tmp_path / "comments"): COMMENTS, str(tmp_path / "stories"): STORIES}
 
     def catch_up(*deliveries) -> None:
         for inbox, rows in zip(inboxes, deliveries):
             rows.write.mode("append").parquet(inbox)
-        await_all(job.start(*(read_arrivals(spark, *inbox) for inbox in inboxes.items()), model))
+        await_end(job.start(*(read_arrivals(spark, *inbox) for inbox in inboxes.items()), model))
 
     much_later = story("s9", created_utc=NEW_YEAR + 900 * DAY)
     catch_up(comments_of(spark, at(-1), at(0), at(DAY)), stories_of(spark, much_later))
@@ -130,7 +208,6 @@ def test_a_comment_waits_for_its_story(spark, tmp_path):
     forget_last_batch(job.job_dir)
     catch_up()
     assert_rows(job.read(), [("s1", 4, 0.5, 0.5)])
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_arriving_files_go_to_their_days_and_to_the_quarantine(spark, tmp_path):
@@ -138,9 +215,9 @@ def test_arriving_files_go_to_their_days_and_to_the_quarantine(spark, tmp_path):
     # The broken line is made up for the test.
     for name, lines in {"a.json": [at(0), "{"], "b.json": [at(0), at(-DAY)]}.items():
         write_dump(inbox / name, *lines)
-        await_all(job.start(str(inbox)))
+        await_end(job.start(str(inbox)))
     forget_last_batch(job.job_dir)
-    await_all(job.start(str(inbox)))
+    await_end(job.start(str(inbox)))
     assert_rows(job.read().select("date"), [(date(2019, 1, 1),)] * 2 + [(date(2018, 12, 31),)])
     assert_rows(job.read_quarantine().drop("source_file"), [("{", "malformed")])
     assert Path(job.table_dir, "part=rows", "date=2018-12-31").is_dir()
@@ -155,7 +232,6 @@ def test_a_live_table_reads_the_same_across_snapshots(spark, tmp_path, monkeypat
         table.upsert(small_table(spark, changes.items(), schema), batch_id)
         table.upsert(small_table(spark, [("replayed", -1)], schema), batch_id)
         assert_rows(table.read(before=batch_id), expected.items())
-        assert_rows(table.written_by(batch_id), changes.items())
         expected |= changes
     assert_rows(table.read(), expected.items())
     assert not any("commit=000000000" in path for path in table.read().inputFiles())
@@ -167,16 +243,17 @@ def test_the_scorer_switches_models_without_rescoring_a_finished_batch(spark, tm
     for name in ("first", "second"):
         save_model(good_or_bad_model(spark, name), model_dir, overwrite=True)
         comments_of(spark, comment(name)).write.mode("append").parquet(inbox)
-        await_all(job.start(read_arrivals(spark, inbox, COMMENTS), stories_of(spark, story("s1"))))
+        await_end(job.start(read_arrivals(spark, inbox, COMMENTS), stories_of(spark, story("s1"))))
         forget_last_batch(job.job_dir)
     assert_rows(job.read().select("comment_id", "model_name"), [("first",) * 2, ("second",) * 2])
 
 
 def test_retraining_uses_all_labels_so_far_and_every_comment_is_scored_once(spark, sample_forum):
-    first, second = sorted(streams.stream_retrain_and_switch(spark, sample_forum).collect())
+    models = sorted(streams.stream_retrain_and_switch(spark, sample_forum, n_models=3).collect())
+    first, second, last = models
     totals = f"SELECT (SELECT count(*) FROM {EXAMPLES}), (SELECT count(*) FROM {SCORED})"
-    found = (second.n_examples, first.n_comments + second.n_comments)
+    found = (last.n_examples, sum(model.n_comments for model in models))
     assert [found] == sql_rows(sample_forum, totals)
-    assert 0 < first.n_examples < second.n_examples
-    assert first.n_comments > 0 and second.n_comments > 0
-    assert second.pos_auc > 0.65 and second.neg_auc > 0.65
+    assert 0 < first.n_examples < second.n_examples < last.n_examples
+    assert all(model.n_comments > 0 for model in models)
+    assert last.pos_auc > 0.65 and last.neg_auc > 0.65

@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from statistics import fmean
+from statistics import fmean, stdev
 
 import numpy as np
 import pytest
@@ -15,12 +15,13 @@ from tests.comparison import assert_rows, sql_rows
 from threadtone.forum import Forum
 from threadtone.model import CLASSIFIERS
 from threadtone.operators import experiments
+from threadtone.operators.reports import standard_reports
 from threadtone.operators.sampling import split_assignments
-from threadtone.operators.scoring import score_texts
+from threadtone.operators.scoring import score_texts, score_with_each
 from threadtone.operators.training import TrainingSettings, stored_examples, train_models
 from threadtone.operators.vocabulary import fit_vocabulary
 from threadtone.plans.literals import small_table
-from threadtone.queries import jobs_sql, training, training_sql
+from threadtone.queries import jobs, jobs_sql, training, training_sql
 from threadtone.queries.shared_sql import EXAMPLES
 from threadtone.schemas import LABELS
 
@@ -118,6 +119,36 @@ def test_each_party_model_learns_its_own_label(spark, sample_forum):
     assert all(brute_force.auc(pairs) > 0.6 for pairs in tested.values())
 
 
+def test_every_study_finds_areas_that_are_good_but_not_too_good(spark, sample_forum):
+    def rows_of(query) -> list:
+        return query(spark, sample_forum).collect()
+
+    folds = defaultdict(list)
+    for row in rows_of(training.cross_validate_classifiers):
+        folds[row.classifier, row.held_out == "test"].append(row.auc)
+    best = [row for row in rows_of(training.tune_regularization) if row.is_best]
+    compared = rows_of(training.compare_ngram_orders) + rows_of(training.compare_score_features)
+    areas = [*map(fmean, folds.values()), *(row.mean_auc for row in best)]
+    areas += [row.test_auc for row in best + compared]
+    assert len(areas) == 4 + 4 + 8 + 6
+    assert 0.65 < min(areas) and max(areas) < 0.95
+
+
+def test_a_promotion_follows_from_the_margins_on_the_test_halves(spark, sample_forum):
+    rows = jobs.promote_model_job(spark, sample_forum).collect()
+    assert [(len(rows),)] == sql_rows(sample_forum, f"SELECT 4 * count(*) FROM {EXAMPLES}")
+    for incumbent in ("previous", "current"):
+        own, wins = [row for row in rows if row.incumbent == incumbent], []
+        for classifier in CLASSIFIERS:
+            tested = [row for row in own if (row.classifier, row.half) == (classifier, "test")]
+            old = brute_force.auc([(row.label, row.old_margin) for row in tested])
+            new = brute_force.auc([(row.label, row.new_margin) for row in tested])
+            assert new > 0.65
+            wins.append(new > old)
+        served = "new_margin" if all(wins) else "old_margin"
+        assert all((row.promoted, row.served_margin) == (all(wins), row[served]) for row in own)
+
+
 def test_the_grid_keeps_the_best_penalty_and_measures_the_model_it_saves(spark, odd_examples):
     spark.range(1).observe(Observation(), F.count("*")).collect()
     settings = TrainingSettings(penalties=(0.01, 10.0), folds=2)
@@ -205,12 +236,26 @@ def test_a_score_that_decides_the_label_shows_up_as_a_useful_feature(spark):
     assert_rows(experiments.compare_score_sets(examples, stories), expected)
 
 
-def test_stability_covers_every_day_and_state_with_every_split(spark, sample_forum):
-    stability = training.report_stability_across_splits(spark, sample_forum)
+def test_stability_summarises_five_models_scored_one_at_a_time(spark, sample_forum, monkeypatch):
+    trained = []
+
+    def record(rows, models):
+        trained.extend(models)
+        return score_with_each(rows, models)
+
+    monkeypatch.setattr(experiments, "score_with_each", record)
+    rows = training.report_stability_across_splits(spark, sample_forum).collect()
     reports = sql_rows(sample_forum, jobs_sql.SCORE_AND_REPORT_JOB)
     groups = [row[:3] for row in reports if row[0] in ("day", "state")]
-    rows = stability.collect()
     assert_rows([(r.report, r.group_key, r.n_comments) for r in rows], groups * 2)
-    assert all(r.n_splits == 5 and r.min_share - 1e-9 <= r.mean_share for r in rows)
-    assert all(r.mean_share <= r.max_share + 1e-9 for r in rows)
+
+    shares = defaultdict(list)
+    for model in trained:
+        for row in standard_reports(Forum(spark, sample_forum).scored(model)).collect():
+            shares[row.report, row.group_key, "positive"].append(row.pos_prob)
+            shares[row.report, row.group_key, "negative"].append(row.neg_prob)
+    for row in rows:
+        found = shares[row[:3]]
+        expected = (5, fmean(found), stdev(found), min(found), max(found))
+        assert row[4:] == pytest.approx(expected, abs=1e-9)
     assert any(row.stddev_share > 0 for row in rows)

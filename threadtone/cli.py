@@ -12,13 +12,16 @@ from threadtone.jobs.backfill import MonthlyScores
 from threadtone.jobs.charts import prepare_charts
 from threadtone.jobs.cleaning import clean_corpus
 from threadtone.jobs.crawls import merge_dump
+from threadtone.jobs.exports import export_examples, export_pipeline_model
+from threadtone.jobs.promotion import promote_if_better
+from threadtone.jobs.publishing import publish_outputs
 from threadtone.jobs.sentiment import run_sentiment_job, score_and_report, train_and_save
 from threadtone.operators.pairing import MAIN_TARGET, TARGETS
-from threadtone.operators.training import TrainingSettings
+from threadtone.operators.training import TrainingSettings, stored_examples
 from threadtone.queries import corpus, ingest, jobs, reports, scoring, streams, text, training
 from threadtone.schemas import COMMENTS
 from threadtone.session import get_session
-from threadtone.sources.commits import CommitLog
+from threadtone.sources.latest_tables import LatestTable
 from threadtone.sources.models import load_model
 from threadtone.streaming.appenders import CommentScorer
 from threadtone.streaming.reports import (
@@ -27,7 +30,7 @@ from threadtone.streaming.reports import (
     SlidingSentiment,
     StoryBursts,
 )
-from threadtone.streaming.runner import await_all, read_arrivals
+from threadtone.streaming.runner import await_end, read_arrivals
 
 QUERIES = {
     name: function
@@ -50,7 +53,8 @@ ARGUMENTS = {
     "report_dir": {"help": "folder of the CSV reports"},
     "output_dir": {"help": "folder for the result"},
     "dump": {"help": "file or folder of JSON lines, compressed or not"},
-    "crawl_dir": {"help": "folder for the dump's usable rows and its quarantine"},
+    "crawl_dir": {"help": "folder for the dump's usable rows; its quarantine goes beside it"},
+    "service_dir": {"help": "folder of the model in service"},
     "inbox": {"help": "folder in which Parquet files of comments arrive"},
     "table": {"choices": ["forum_comments", "submissions"]},
     "stream": {"choices": list(STREAMS)},
@@ -64,6 +68,7 @@ ARGUMENTS = {
     "--fraction": {"type": float, "help": "score only this share of the comments"},
     "--seed": {"type": int, "default": 0, "help": "seed of the sample"},
     "--narrow-urls": {"action": "store_true", "help": "remove URLs but not the prose after them"},
+    "--dumps": {"help": "folder with a comment_dump and a submission_dump to merge in"},
     "--max-months": {"type": int, "help": "stop after this many months"},
     "--every": {"help": "keep running with this interval, such as '1 minute'"},
     "--model-dir": {"help": "saved model behind the view scored_comments"},
@@ -76,7 +81,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
     settings = TrainingSettings(penalties=args.penalties)
     folders = args.data_dir, args.model_dir, args.report_dir
     run_sentiment_job(spark, *folders, args.labels_csv, args.target, settings, args.retrain)
-    _announce(spark, args.report_dir)
+    _announce(args.report_dir)
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
@@ -86,34 +91,63 @@ def train(spark: SparkSession, args: Namespace) -> None:
         spark, args.data_dir, args.model_dir, args.labels_csv, args.target, settings, args.overwrite
     )
     print("Test AUC: positive {}, negative {}".format(*model.test_aucs))
-    _announce(spark, args.model_dir)
+    _announce(args.model_dir)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Score the corpus with a saved model and export the reports."""
     folders = args.data_dir, args.model_dir, args.report_dir
     score_and_report(spark, *folders, args.fraction, args.seed)
-    _announce(spark, args.report_dir)
+    _announce(args.report_dir)
 
 
 def charts(spark: SparkSession, args: Namespace) -> None:
     """Turn exported reports into the points of the time series, maps and score plots."""
     regions = Forum(spark, args.data_dir).read("map_regions")
     prepare_charts(spark, args.report_dir, regions, args.output_dir)
-    _announce(spark, args.output_dir)
+    _announce(args.output_dir)
 
 
 def clean(spark: SparkSession, args: Namespace) -> None:
     """Store the parsed text and n-grams of every comment in a dump."""
     url = NARROW_URL if args.narrow_urls else GREEDY_URL
     clean_corpus(spark, args.dump, args.output_dir, url, args.overwrite)
-    _announce(spark, args.output_dir)
+    _announce(args.output_dir)
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
-    """Merge a new crawl into a stored table, keeping the latest fetch of each id."""
-    table = Forum(spark, args.data_dir).table(args.table)
+    """Merge a crawl into a table of each id's latest fetch, begun from the data folder's."""
+    source = Forum(spark, args.data_dir).table(args.table)
+    table = LatestTable(spark, args.output_dir, source.schema)
+    if not table.exists():
+        table.create(source.read())
     merge_dump(table, args.dump, args.crawl_dir).groupBy("change").count().show()
+    _announce(args.output_dir)
+
+
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Replace both tables and the five reports at fixed paths, with a crawl merged in if given."""
+    publish_outputs(spark, args.data_dir, args.model_dir, args.output_dir, args.dumps)
+    _announce(args.output_dir)
+
+
+def promote(spark: SparkSession, args: Namespace) -> None:
+    """Put a saved model into service if it beats the one there on the held-out labels."""
+    candidate = load_model(spark, args.model_dir)
+    promoted = promote_if_better(candidate, _examples(spark, args), args.service_dir)
+    print("The model is now in service" if promoted else "The model in service stays")
+
+
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Save a model as an MLlib pipeline that loads without this library."""
+    export_pipeline_model(load_model(spark, args.model_dir), args.output_dir, args.overwrite)
+    _announce(args.output_dir)
+
+
+def vectors(spark: SparkSession, args: Namespace) -> None:
+    """Store the labelled examples as MLlib vectors, with their vocabulary."""
+    export_examples(_examples(spark, args), args.output_dir)
+    _announce(args.output_dir)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -129,7 +163,7 @@ def follow(spark: SparkSession, args: Namespace) -> None:
     job = STREAMS[args.stream](spark, args.output_dir)
     comments = read_arrivals(spark, args.inbox, COMMENTS)
     stories, model = Forum(spark, args.data_dir).stories, load_model(spark, args.model_dir)
-    await_all(job.start(comments, stories, model, args.every))
+    await_end(job.start(comments, stories, model, args.every))
     _deliver(job.read(), args.output)
 
 
@@ -151,7 +185,11 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     report: "data_dir model_dir report_dir --fraction --seed",
     charts: "data_dir report_dir output_dir",
     clean: "dump output_dir --narrow-urls --overwrite",
-    merge: "data_dir table dump crawl_dir",
+    merge: "data_dir table dump crawl_dir output_dir",
+    publish: "data_dir model_dir output_dir --dumps",
+    promote: "data_dir model_dir service_dir",
+    export: "model_dir output_dir --overwrite",
+    vectors: "data_dir output_dir",
     backfill: "data_dir model_dir output_dir --max-months",
     follow: "stream inbox data_dir model_dir output_dir --every --output",
     query: "name data_dir --output",
@@ -173,8 +211,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.action(get_session(), args)
 
 
-def _announce(spark: SparkSession, path: str) -> None:
-    print(f"Written to {CommitLog(spark, path).current().path}")
+def _examples(spark: SparkSession, args: Namespace) -> DataFrame:
+    forum = Forum(spark, args.data_dir)
+    return stored_examples(forum.comments, forum.labels)
+
+
+def _announce(path: str) -> None:
+    print(f"Written to {path}")
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:

@@ -19,6 +19,16 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
+    @property
+    def parent(self) -> Location:
+        """The folder that holds this path."""
+        return Location(self.spark, self.path.rstrip("/").removesuffix(self.name) or ".")
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         files, path = self._resolve()
@@ -42,12 +52,12 @@ class Location:
         files, path = self._resolve()
         files.mkdirs(path)
 
-    def rename(self, name: str) -> None:
-        """Give this file or folder a name that its parent folder does not hold yet."""
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder a path that is not taken, on the same file system."""
         files, path = self._resolve()
-        target = path.getParent().suffix(f"/{name}")
-        if files.exists(target) or not files.rename(path, target):
-            raise OSError(f"cannot rename {self.path} to {name}")
+        target.parent.make_folder()
+        if target.exists() or not files.rename(path, target._resolve()[1]):
+            raise OSError(f"cannot move {self.path} to {target.path}")
 
     def write_text(self, text: str) -> None:
         """Create a small file. Fails if it exists."""

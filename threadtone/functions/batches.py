@@ -51,6 +51,13 @@ def find_feature_terms(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np
     return np.concatenate(rows)[known], positions[known]
 
 
+def count_feature_terms(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, ...]:
+    """Row number, position in ``terms`` and count of each known term of each text, in that order."""
+    rows, positions = find_feature_terms(texts, terms)
+    cells, counts = np.unique(rows << 32 | positions, return_counts=True)
+    return cells >> 32, cells & 0xFFFFFFFF, counts
+
+
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """The row number and phrase number of every word, and the words."""
     split = pc.utf8_split_whitespace(texts.cast(TEXT))

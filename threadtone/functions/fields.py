@@ -50,6 +50,11 @@ def label_class(label: Column) -> Column:
     )
 
 
+def is_rating(label: Column) -> Column:
+    """Whether a hand label spells 1, -1 or 0, rather than being missing or a mistake."""
+    return (label_class(label) != 0) | label.rlike(r"^\s*[+-]?0+(?:\.0*)?\s*\z")
+
+
 def is_quote(body: Column) -> Column:
     """Whether a raw body opens by quoting someone else."""
     return body.startswith(QUOTE_MARKER)

@@ -1,64 +1,65 @@
-"""Fill the scored-comments table month by month, in steps that survive a stop."""
+"""Fill the scored-comments table month by month, so that a stop loses one month's work at most."""
 
 import calendar
 import json
-from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadtone.folders import Location
 from threadtone.functions.dates import DAY, has_day, utc_month
 from threadtone.model import SentimentModel
 from threadtone.operators.pairing import named_stories, story_copies, story_facts
 from threadtone.operators.scoring import SCORED_SCHEMA, eligible_comments, score_corpus
-from threadtone.sources.commits import CommitLog
+from threadtone.plans.literals import small_table
+from threadtone.sources.outputs import Outputs, history_of
 
-ROWS_PER_STEP = 1_000_000_000
-RECORD_FILE = "_months.json"
+RECORD_FILE = "_month.json"
+# The partition name that Parquet readers take for null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Month = date | None
 
 
 class MonthlyScores:
-    """Scored comments in one ``month=`` folder per month, and the record of finished months.
+    """Scored comments as plain Parquet, in one ``month=`` folder per finished month.
 
-    The months of a step and their record are committed together, so files left by a stopped step
-    are neither read nor taken for finished.
+    A month enters the table together with its record, and only once it is written completely.
     """
 
     SCHEMA = f"{SCORED_SCHEMA}, written_by_run int, month date"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.log = CommitLog(spark, path)
+        self.folder = Location(spark, path)
+        self.outputs = Outputs(self.folder, history_of(self.folder))
 
     def finished_months(self) -> dict[Month, int]:
         """The run that finished each month. ``None`` stands for the comments without a day."""
-        finished = {}
-        for commit in self.log.commits():
-            record = json.loads((commit.folder / RECORD_FILE).read_text())
-            for month in record["months"]:
-                finished[month and date.fromisoformat(month)] = record["run"]
-        return finished
-
-    def pending_months(self, comments: DataFrame, stories: DataFrame) -> dict[Month, int]:
-        """How many comments each unfinished month has to score, earliest first, ``None`` last."""
-        sizes = dict(
+        files = (self.folder / name / RECORD_FILE for name in self.folder.names("month=*"))
+        records = (json.loads(file.read_text()) for file in files)
+        return {r["month"] and date.fromisoformat(r["month"]): r["run"] for r in records}
+
+    def pending_months(self, comments: DataFrame, stories: DataFrame) -> list[Month]:
+        """The unfinished months that have comments to score, earliest first, ``None`` last."""
+        months = (
             eligible_comments(comments)
-            .groupBy("submission_id", utc_month(F.col("created_time")).alias("month"))
-            .count()
+            .select("submission_id", utc_month(F.col("created_time")).alias("month"))
+            .distinct()
             .join(story_copies(story_facts(stories)), "submission_id")
-            .groupBy("month")
-            .sum("count")
+            .select("month")
+            .distinct()
             .collect()
         )
-        pending = sizes.keys() - self.finished_months().keys()
-        return {month: sizes[month] for month in sorted(pending, key=lambda m: m or date.max)}
+        pending = {month for (month,) in months} - self.finished_months().keys()
+        return sorted(pending, key=lambda month: month or date.max)
 
     def read(self) -> DataFrame:
         """The rows of all finished months."""
-        return self.log.read_all(self.SCHEMA)
+        if not self.folder.exists():
+            return small_table(self.spark, [], self.SCHEMA)
+        return self.folder.read_parquet(self.SCHEMA)
 
     def backfill(
         self,
@@ -66,48 +67,28 @@ class MonthlyScores:
         stories: DataFrame,
         model: SentimentModel,
         max_months: int | None = None,
-        rows_per_step: int = ROWS_PER_STEP,
     ) -> list[Month]:
         """Score the unfinished months, earliest first, and return those that this run wrote.
 
-        Small months share a step of up to ``rows_per_step`` comments, which bounds the work that
-        a stop can lose. ``max_months`` ends the run early, to fit a maintenance window.
+        ``max_months`` ends the run early, to fit a maintenance window.
         """
         run = max(self.finished_months().values(), default=0) + 1
-        sizes = self.pending_months(comments, stories)
-        pending = list(sizes)[:max_months]
-        for months in _steps(pending, sizes, rows_per_step):
-            step = comments.where(_in_months(months))
-            rows = score_corpus(step, named_stories(step, stories), model).rows()
-            rows = rows.withColumns(
-                {"written_by_run": F.lit(run), "month": utc_month(F.col("created_time"))}
-            )
-            record = {"run": run, "months": [month and month.isoformat() for month in months]}
-            with self.log.commit() as folder:
-                rows.write.partitionBy("month").parquet(folder.path)
-                (folder / RECORD_FILE).write_text(json.dumps(record))
+        pending = self.pending_months(comments, stories)[:max_months]
+        for month in pending:
+            own = comments.where(_in_month(month))
+            rows = score_corpus(own, named_stories(own, stories), model).rows()
+            name = month and month.isoformat()
+            with self.outputs.adding(f"month={name or NULL_PARTITION}") as staged:
+                rows.withColumn("written_by_run", F.lit(run)).write.parquet(staged.path)
+                (staged / RECORD_FILE).write_text(json.dumps({"month": name, "run": run}))
         return pending
 
 
-def _steps(months: Sequence[Month], sizes: dict[Month, int], limit: int) -> Iterator[list[Month]]:
-    step, rows = [], 0
-    for month in months:
-        if step and rows + sizes[month] > limit:
-            yield step
-            step, rows = [], 0
-        step.append(month)
-        rows += sizes[month]
-    if step:
-        yield step
-
-
-def _in_months(months: Sequence[Month]) -> Column:
-    """Select comments by month, with a plain range that lets Parquet skip other row groups."""
+def _in_month(month: Month) -> Column:
+    """Select a month's comments by a plain range, which lets Parquet skip other row groups."""
     time = F.col("created_utc")
-    wanted = ~has_day(time) if None in months else F.lit(False)
-    dated = [month for month in months if month]
-    if dated:
-        first, last = (calendar.timegm(month.timetuple()) for month in (min(dated), max(dated)))
-        named = utc_month(time).isin(*(F.lit(month.isoformat()).cast("date") for month in dated))
-        wanted |= time.between(first, last + 31 * DAY) & named
-    return wanted
+    if month is None:
+        return ~has_day(time)
+    _, days = calendar.monthrange(month.year, month.month)
+    first = calendar.timegm(month.timetuple())
+    return time.between(first, first + days * DAY - 1)

@@ -1,16 +1,16 @@
 """Prepare the points of the time series, the state maps and the score plots."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadtone.folders import Location
 from threadtone.operators.reports import REPORT_KEYS, compare_states
 from threadtone.plans.concurrency import map_concurrently
-from threadtone.sources.commits import CommitLog
+from threadtone.sources.outputs import Outputs
 from threadtone.sources.report_files import read_report, without_days
 
 CHARTS = ("day", "state", "comment_score", "submission_score")
+POINTS = "chart string, x string, series string, y double"
 # The column that each series of a plot, and of the maps, shows.
 PLOT_SERIES = {"positive": "pos_prob", "negative": "neg_prob"}
 MAP_SERIES = {"positive": "pos_scaled", "negative": "neg_scaled", "gap": "gap_scaled"}
@@ -34,12 +34,13 @@ def chart_points(chart: str, report: DataFrame, regions: DataFrame) -> DataFrame
 def prepare_charts(
     spark: SparkSession, report_dir: str, regions: DataFrame, chart_dir: str
 ) -> DataFrame:
-    """Write one table of points per chart from the exported reports, and return all points."""
-    with CommitLog(spark, chart_dir).commit() as folder:
+    """Replace the table ``chart_dir/<chart>`` of each chart's points, and return all points."""
+    folder = Location(spark, chart_dir)
+    with Outputs(folder).replacing(*CHARTS) as staged:
 
-        def prepare(chart: str) -> DataFrame:
+        def prepare(chart: str) -> None:
             points = chart_points(chart, read_report(spark, report_dir, chart), regions)
-            return (folder / chart).store(points)
+            points.write.parquet((staged / chart).path)
 
-        tables = map_concurrently(spark, prepare, CHARTS)
-    return reduce(DataFrame.union, tables)
+        map_concurrently(spark, prepare, CHARTS)
+    return spark.read.schema(POINTS).parquet(*((folder / chart).path for chart in CHARTS))

@@ -4,97 +4,98 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from threadtone.folders import Location
-from threadtone.functions.fields import is_eligible, strip_prefix
 from threadtone.model import SentimentModel
-from threadtone.operators.merge import latest_fetches, merge_fetches
-from threadtone.operators.scoring import COUNTS, COUNTS_SCHEMA, score_texts, sum_counts
+from threadtone.operators.scoring import COUNTS, COUNTS_SCHEMA, count_versions, sum_counts
 from threadtone.plans.concurrency import run_concurrently
 from threadtone.plans.literals import small_table
 from threadtone.schemas import COMMENTS, STORIES
-from threadtone.sources.commits import CommitLog
 from threadtone.sources.json_dumps import ingest_dump
+from threadtone.sources.latest_tables import MONTH_FOLDERS, LatestTable
 from threadtone.sources.models import load_model, save_model
+from threadtone.sources.outputs import Outputs
 from threadtone.sources.tables import StoredTable
 
 # The fields of a comment that decide what it adds to the per-story report.
 SCORED_FIELDS = ("link_id", "body")
+STORE_TABLES = {"comments": COMMENTS, "stories": STORIES}
 
 
 def merge_dump(
-    table: StoredTable, dump_path: str, crawl_dir: str, remember: Sequence[str] = ()
+    table: LatestTable, dump_path: str, crawl_dir: str, remember: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace ``table`` with the best fetch of each id among its rows and the dump's.
+    """Merge a dump into ``table``, and return the rows that it inserted or updated.
 
-    The dump's usable rows and its quarantine are kept in ``crawl_dir``. Readers see the earlier
-    table until the new one is complete. Returns the new rows with the audit columns of
-    :func:`~threadtone.operators.merge.merge_fetches`.
+    The dump's usable rows are kept at ``crawl_dir``, with its quarantine beside them.
     """
-    spark = table.spark
-    crawl = ingest_dump(dump_path, StoredTable(spark, crawl_dir, table.schema), overwrite=True)
-    merged = merge_fetches(table.read(), crawl, remember)
-    table.write(merged, overwrite=True)
-    return StoredTable(spark, table.path, merged.schema).read()
+    crawl = StoredTable(table.spark, crawl_dir, table.schema)
+    return table.merge(ingest_dump(dump_path, crawl, overwrite=True), remember)
 
 
 class StoryReportStore:
-    """Comments, stories, a model and its per-story report, always replaced together.
+    """Comments, stories, a model and its per-story report, which always change together.
 
     The store counts flags for every story key that comments name, whether or not that story is
     known yet. A refresh therefore scores only the comments that a crawl changed: when a missing
-    story turns up, its earlier comments are already counted.
+    story turns up, its earlier comments are already counted. Of the two tables, it rewrites only
+    the months that changed.
     """
 
     REPORT = f"submission_id string, {COUNTS_SCHEMA}, has_story boolean, change string"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.log = CommitLog(spark, path)
+        self.folder = Location(spark, path)
+        self._outputs = Outputs(self.folder)
 
     def create(self, comments: DataFrame, stories: DataFrame, model: SentimentModel) -> None:
         """Store the latest fetch of each comment and story, and report on them from scratch."""
-        with self.log.commit() as folder:
-            latest_comments, latest_stories, _ = run_concurrently(
+        with self._outputs.replacing(*STORE_TABLES, "model", "report") as staged:
+            run_concurrently(
                 self.spark,
-                lambda: (folder / "comments").store(latest_fetches(comments)),
-                lambda: (folder / "stories").store(latest_fetches(stories)),
-                lambda: save_model(model, (folder / "model").path),
+                lambda: _table(staged, "comments").create(comments),
+                lambda: _table(staged, "stories").create(stories),
+                lambda: save_model(model, (staged / "model").path),
             )
-            counted = _count(latest_comments.withColumn("sign", F.lit(1)), model)
+            versions = _table(staged, "comments").read().withColumn("sign", F.lit(1))
+            counted, known = count_versions(versions, model), _table(staged, "stories").read()
             nothing = small_table(self.spark, [], self.REPORT)
-            (folder / "report").store(_apply(counted, latest_stories, nothing))
+            (staged / "report").store(_apply(counted, known, nothing))
 
     def refresh(self, comment_dump: str, story_dump: str) -> DataFrame:
         """Merge both dumps, update the report, and return :meth:`changes`."""
-        old_report = self._read("report", self.REPORT)
-        model = load_model(self.spark, (self.log.current() / "model").path)
-        with self.log.commit() as folder:
-            comments, stories, _ = run_concurrently(
+        months = (f"{name}/{MONTH_FOLDERS}" for name in STORE_TABLES)
+        with self._outputs.replacing(*months, "crawl", "report") as staged:
+
+            def merge(name: str, dump: str, remember: Sequence[str] = ()) -> DataFrame:
+                table = _table(self.folder, name)
+                crawl = StoredTable(self.spark, (staged / "crawl" / name).path, table.schema)
+                return table.write_changed_months(ingest_dump(dump, crawl), staged / name, remember)
+
+            comments, stories = run_concurrently(
                 self.spark,
-                lambda: _merge(folder, "comments", self.comments(), comment_dump, SCORED_FIELDS),
-                lambda: _merge(folder, "stories", self.stories(), story_dump),
-                lambda: save_model(model, (folder / "model").path),
+                lambda: merge("comments", comment_dump, SCORED_FIELDS),
+                lambda: merge("stories", story_dump),
             )
-            differences = _count(_changed_versions(comments), model)
-            new_stories = stories.where(F.col("change") == "inserted")
-            (folder / "report").store(_apply(differences, new_stories, old_report))
+            model = load_model(self.spark, (self.folder / "model").path)
+            differences = count_versions(_changed_versions(comments), model)
+            (staged / "report").store(_apply(differences, stories, self._stored_report()))
         return self.changes()
 
     def comments(self) -> DataFrame:
         """The latest fetch of each comment."""
-        return self._read("comments", COMMENTS)
+        return _table(self._current(), "comments").read()
 
     def stories(self) -> DataFrame:
         """The latest fetch of each story."""
-        return self._read("stories", STORIES)
+        return _table(self._current(), "stories").read()
 
     def changes(self) -> DataFrame:
         """The report, with what the last refresh did to each story and the stories it removed."""
         total = F.col("n_comments")
         return (
-            self._read("report", self.REPORT)
+            self._stored_report()
             .where(F.isnotnull("change"))
             .select(
                 "submission_id",
@@ -109,22 +110,19 @@ class StoryReportStore:
         """The shares of every known story that has a scored comment."""
         return self.changes().where(F.col("change") != "deleted").drop("change")
 
-    def _read(self, name: str, schema: StructType | str) -> DataFrame:
-        return (self.log.current() / name).read_parquet(schema)
+    def _stored_report(self) -> DataFrame:
+        return (self._current() / "report").read_parquet(self.REPORT)
 
+    def _current(self) -> Location:
+        self._outputs.finish_replacing()
+        return self.folder
 
-def _merge(
-    folder: Location, name: str, stored: DataFrame, dump: str, remember: Sequence[str] = ()
-) -> DataFrame:
-    """Store a merged table in ``folder``. Only replaced rows keep their earlier values."""
-    crawl = StoredTable(folder.spark, (folder / f"crawled_{name}").path, stored.schema)
-    merged = merge_fetches(stored, ingest_dump(dump, crawl), remember)
-    replaced = F.col("change") == "updated"
-    olds = {f"old_{field}": F.when(replaced, F.col(f"old_{field}")) for field in remember}
-    return (folder / name).store(merged.withColumns(olds))
+
+def _table(store: Location, name: str) -> LatestTable:
+    return LatestTable(store.spark, (store / name).path, STORE_TABLES[name])
 
 
-def _changed_versions(merged: DataFrame) -> DataFrame:
+def _changed_versions(changes: DataFrame) -> DataFrame:
     """Each changed comment's new version, with ``sign`` 1, and its earlier one, with -1."""
 
     def version(prefix: str, sign: int) -> Column:
@@ -132,18 +130,7 @@ def _changed_versions(merged: DataFrame) -> DataFrame:
         return F.struct(*fields, F.lit(sign).alias("sign"))
 
     both = F.array(version("", 1), version("old_", -1))
-    return merged.where(F.col("change") != "kept").select(F.inline(both))
-
-
-def _count(versions: DataFrame, model: SentimentModel) -> DataFrame:
-    """What each comment version adds to its story's counts, or takes from them."""
-    sign = F.col("sign")
-    return score_texts(versions.where(is_eligible(F.col("body"))), model).select(
-        strip_prefix(F.col("link_id")).alias("submission_id"),
-        sign.alias("n_comments"),
-        (sign * F.col("is_positive")).alias("n_positive"),
-        (sign * F.col("is_negative")).alias("n_negative"),
-    )
+    return changes.select(F.inline(both))
 
 
 def _apply(differences: DataFrame, new_stories: DataFrame, old_report: DataFrame) -> DataFrame:

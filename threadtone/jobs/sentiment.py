@@ -6,8 +6,8 @@ An input folder holds each table as Parquet, as raw files, or as both::
     submissions.parquet      submission_dump/   JSON lines, compressed or not
     labeled_data.parquet     label_files/       CSV files with headers
 
-A dump is converted on first use and its copy is kept. Label files are small and keep growing, so
-they are read anew for every training.
+A dump is converted on first use and its copy is kept. Label files keep growing, so they are read
+anew for every training; that copy and its quarantine lie in the model folder, under ``labels``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,7 @@ from threadtone.sources.json_dumps import parse_dump
 from threadtone.sources.label_files import ingest_label_files
 from threadtone.sources.models import check_replaceable, has_model, load_model, save_model
 from threadtone.sources.report_files import write_reports
-from threadtone.sources.tables import load_or_convert
+from threadtone.sources.tables import StoredTable, load_or_convert
 
 RAW_FOLDERS = {
     "forum_comments": "comment_dump",
@@ -74,7 +74,7 @@ def train_and_save(
     """
     check_replaceable(spark, model_dir, overwrite)
     forum = Forum(spark, input_dir)
-    labels = read_csv(spark, labels_csv, LABELS) if labels_csv else _load_labels(forum)
+    labels = read_csv(spark, labels_csv, LABELS) if labels_csv else _load_labels(forum, model_dir)
     examples = stored_examples(_load_table(forum, "forum_comments"), labels)
     (model,) = train_models(examples, [target], settings)
     save_model(model, model_dir, overwrite)
@@ -114,8 +114,9 @@ def _load_table(forum: Forum, name: str) -> DataFrame:
     return load_or_convert(table, lambda: parse_dump(forum.spark, dump.path, table.schema)).rows
 
 
-def _load_labels(forum: Forum) -> DataFrame:
+def _load_labels(forum: Forum, model_dir: str) -> DataFrame:
     files = _raw_folder(forum, "labeled_data")
     if not files.exists():
         return forum.labels
-    return ingest_label_files(files.path, forum.table("labeled_data"), overwrite=True)
+    copy = StoredTable(forum.spark, f"{model_dir}/labels", LABELS)
+    return ingest_label_files(files.path, copy, overwrite=True)

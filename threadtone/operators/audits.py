@@ -8,21 +8,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadtone.functions.dates import utc_day
-from threadtone.functions.fields import is_quote, is_sarcasm, label_class, row_hash, strip_prefix
+from threadtone.functions.fields import (
+    is_quote,
+    is_rating,
+    is_sarcasm,
+    label_class,
+    row_hash,
+    strip_prefix,
+)
 from threadtone.operators.pairing import TARGETS, count_examples
 from threadtone.plans.scratch import materialize
 from threadtone.plans.sizing import fill_cores
-from threadtone.plans.skew import balanced_join
-from threadtone.sources.json_dumps import is_blank, parse_lines, with_record
-
-# The JSON type behind each start of a variant's SQL type name. All the others are numbers.
-JSON_TYPES = {
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "OBJECT": "object",
-    "ARRAY": "array",
-    "VOID": "null",
-}
+from threadtone.plans.skew import lookup_join
+from threadtone.sources.json_dumps import is_blank, parse_lines, top_level_fields
 
 
 def validate_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -41,21 +39,16 @@ def validate_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def profile_fields(lines: DataFrame) -> DataFrame:
     """Per ``source``, how often each top-level field of its objects has each JSON type."""
-    kind = F.col("kind")
-    json_type = F.coalesce(
-        *(F.when(kind.startswith(start), name) for start, name in JSON_TYPES.items()),
-        F.lit("number"),
-    )
-    fields = F.when(F.isnotnull("record"), F.from_json("line_text", "map<string,variant>"))
     counted = materialize(
-        with_record(fill_cores(lines))
+        fill_cores(lines)
+        .withColumn("fields", top_level_fields(F.col("line_text")))
         .select(
             "source",
-            F.isnotnull("record").alias("is_object"),
-            F.posexplode_outer(fields).alias("place", "field", "value"),
+            F.isnotnull("fields").alias("is_object"),
+            F.posexplode_outer("fields").alias("place", "entry"),
         )
-        .withColumn("kind", F.schema_of_variant("value"))
-        .groupBy("source", "field", json_type.alias("json_type"))
+        .select("source", "is_object", "place", "entry.*")
+        .groupBy("source", "field", "json_type")
         .agg(
             F.count("field").alias("n_lines"),
             F.count_if(F.col("is_object") & (F.zeroifnull("place") == 0)).alias("n_objects"),
@@ -64,7 +57,7 @@ def profile_fields(lines: DataFrame) -> DataFrame:
     )
     totals = counted.groupBy("source").agg(F.sum("n_objects").alias("total"))
     share = (F.col("n_lines") / F.col("total")).alias("share")
-    return balanced_join(counted.where(F.isnotnull("field")), totals, "source").select(
+    return lookup_join(counted.where(F.isnotnull("field")), totals, "source").select(
         "source", "field", "json_type", "n_lines", share
     )
 
@@ -124,7 +117,8 @@ def rater_agreement(labels: DataFrame) -> DataFrame:
     """Per stance, how often two ratings of one comment give the same class.
 
     ``alpha`` is Krippendorff's: 1 for full agreement and 0 for no more than chance. Both follow
-    from each comment's count per class, so no pairs of ratings are formed.
+    from each comment's count per class, so no pairs of ratings are formed. Labels that are missing
+    or spell no class are not ratings, and are left out.
     """
     classes = {"n_for": 1, "n_against": -1, "n_other": 0}
     rated, ratings = label_class(F.col("label")), F.col("ratings")
@@ -138,6 +132,7 @@ def rater_agreement(labels: DataFrame) -> DataFrame:
     return (
         labels.where(F.isnotnull("input_id"))
         .unpivot("input_id", TARGETS, "target", "label")
+        .where(is_rating(F.col("label")))
         .groupBy("target", "input_id")
         .agg(
             F.count("*").alias("ratings"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadtone.functions.dates import has_day, utc_month, utc_week
 from threadtone.functions.fields import flag, sigmoid, verdict
 from threadtone.model import SentimentModel, per_classifier
-from threadtone.operators.pairing import story_copies, story_facts, story_links
+from threadtone.operators.pairing import story_copies, story_facts, story_links, with_story_copies
 from threadtone.operators.scoring import ScoredCorpus, eligible_comments, score_with_each
 from threadtone.plans.sizing import fill_cores
 from threadtone.plans.skew import balanced_join
@@ -78,12 +78,8 @@ def top_terms_by_week(
     """Per week and classifier, the terms whose occurrences added the most log-odds."""
     time = F.col("created_time")
     dated = eligible_comments(comments).where(has_day(time))
-    paired = balanced_join(
-        fill_cores(dated).select("submission_id", "body", utc_week(time).alias("week")),
-        story_copies(story_facts(stories)),
-        "submission_id",
-        left_keys=story_links(comments),
-    )
+    texts = fill_cores(dated.select("submission_id", "body", utc_week(time).alias("week")))
+    paired = with_story_copies(texts, stories, story_links(comments))
     occurrences = F.col("n_occurrences")
     contributions = (occurrences * F.col("pos_weight"), occurrences * F.col("neg_weight"))
     ranking = Window.partitionBy("week", "classifier").orderBy(F.desc("contribution"), "term")

@@ -4,7 +4,7 @@
 first counts the examples per margin or bin, so none needs all of them in one place.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,19 +13,30 @@ from pyspark.sql import functions as F
 from threadtone.functions.fields import is_eligible
 from threadtone.model import CLASSIFIERS, SentimentModel, per_classifier
 from threadtone.operators.pairing import count_examples
+from threadtone.operators.sampling import fold_of, half_of
 from threadtone.operators.scoring import each_score, score_texts, score_with_each
 from threadtone.plans.literals import small_table
 from threadtone.plans.running_totals import with_running_totals
+from threadtone.plans.skew import repeat_rows
 
 CURVE_STEPS = 250
 
 
-def roc_auc(examples: DataFrame, models: Sequence[SentimentModel]) -> DataFrame:
-    """The exact area under the ROC curve of each model's classifiers, ties counting half."""
+def roc_auc(
+    examples: DataFrame, models: Sequence[SentimentModel], test_half_only: bool = False
+) -> DataFrame:
+    """The exact area under the ROC curve of each model's classifiers, ties counting half.
+
+    With ``test_half_only``, each classifier is measured on the half that training leaves out.
+    """
     groups = ["model_name", "classifier"]
-    scored = score_with_each(examples, models).select(*CLASSIFIERS, "copies", each_score())
+    scored = score_with_each(examples, models).select("id", *CLASSIFIERS, "copies", each_score())
+    outcomes = _outcomes(scored, "id", "model_name")
+    if test_half_only:
+        folds = (F.when(F.col("classifier") == c, fold_of(F.col("id"), c)) for c in CLASSIFIERS)
+        outcomes = outcomes.where(F.coalesce(*folds).isNull())
     zeros_beaten = F.col("zeros_total") - F.col("zeros_before") - F.col("zeros") / 2
-    steps = _roc_steps(_outcomes(scored, "model_name"), groups).select(
+    steps = _roc_steps(outcomes, groups).select(
         *groups, "ones", "zeros", (F.col("ones") * zeros_beaten).alias("wins")
     )
     # These rows count nothing, but give every classifier a result even without examples.
@@ -46,6 +57,21 @@ def roc_auc(examples: DataFrame, models: Sequence[SentimentModel]) -> DataFrame:
     )
 
 
+def example_margins(examples: DataFrame, models: Mapping[str, SentimentModel]) -> DataFrame:
+    """Label and half of each example per classifier, and a column of margins for each model."""
+    margins = {
+        column: (F.col("scores")[number]["pos_margin"], F.col("scores")[number]["neg_margin"])
+        for number, column in enumerate(models)
+    }
+    halves = tuple(half_of(fold_of(F.col("id"), name)) for name in CLASSIFIERS)
+    return (
+        score_with_each(examples, list(models.values()))
+        .select("id", "copies", per_classifier(label=CLASSIFIERS, half=halves, **margins))
+        .transform(repeat_rows, "copies")
+        .select("classifier", "id", "label", "half", *models)
+    )
+
+
 def roc_curve(examples: DataFrame, model: SentimentModel, steps: int = CURVE_STEPS) -> DataFrame:
     """At most ``4 * steps + 2`` points of each classifier's exact ROC curve.
 

@@ -6,22 +6,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from threadtone.functions.batches import find_feature_terms
+from threadtone.functions.batches import count_feature_terms
 from threadtone.functions.text import feature_terms, plain_text
 from threadtone.plans.sizing import fill_cores
-from threadtone.plans.skew import balanced_join
+from threadtone.plans.skew import lookup_join
 from threadtone.schemas import DOUBLE, schema_of
 
 MAX_BROADCAST_TERMS = 1 << 20
 MAX_BROADCAST_BYTES = 128 << 20
 
 
+def collect_vocabulary(
+    vocabulary: DataFrame, max_terms: int = MAX_BROADCAST_TERMS
+) -> pa.Table | None:
+    """A vocabulary ordered by its first column, or ``None`` if it is too large to broadcast.
+
+    A term can be a whole text, so both rows and bytes are measured before any row is fetched.
+    """
+    n_terms, n_bytes = vocabulary.agg(F.count("*"), F.sum(F.octet_length("term"))).collect()[0]
+    if n_terms > max_terms or (n_bytes or 0) > MAX_BROADCAST_BYTES:
+        return None
+    return vocabulary.toArrow().sort_by(vocabulary.columns[0])
+
+
 class TermLookup:
     """A vocabulary table, with one row per ``term``, made ready for matching.
 
     A vocabulary within the broadcast bounds, as every trained one is by default, is sent to the
-    executors once. Matching then happens row by row inside the scan, with no shuffle, and works
-    on streams. A larger one is joined instead, with the same results.
+    executors once. Matching then happens row by row inside the scan, with no shuffle. A larger one
+    is joined instead, with the same results to the last bit. Streams are matched batch by batch.
     """
 
     def __init__(self, vocabulary: DataFrame, max_broadcast_terms: int = MAX_BROADCAST_TERMS):
@@ -32,16 +45,15 @@ class TermLookup:
                 n_occurrences=IntegerType(),
             )
         )
-        self._shared = None
-        head = vocabulary.limit(max_broadcast_terms + 1).toArrow()
-        if head.num_rows <= max_broadcast_terms and head.nbytes <= MAX_BROADCAST_BYTES:
-            context = vocabulary.sparkSession.sparkContext
-            self._shared = context.broadcast(head.sort_by(vocabulary.columns[0]))
+        table = collect_vocabulary(vocabulary, max_broadcast_terms)
+        context = vocabulary.sparkSession.sparkContext
+        self._shared = None if table is None else context.broadcast(table)
 
     def with_sums(self, rows: DataFrame, text: str, output: str) -> DataFrame:
         """Add a struct that sums each numeric column over all occurrences of known terms.
 
-        It is null for a null text, and equal texts get bit-identical sums.
+        It is null for a null text. Terms are added in vocabulary order, so texts with the same
+        terms get bit-identical sums.
         """
         names = [name for name in self._vocabulary.columns if name != "term"]
         shared = self._shared
@@ -53,9 +65,9 @@ class TermLookup:
         @F.arrow_udf(schema_of(**dict.fromkeys(names, DOUBLE)))
         def sum_weights(texts: pa.Array) -> pa.Array:
             vocabulary = shared.value
-            row, position = find_feature_terms(texts, vocabulary["term"])
+            row, position, count = count_feature_terms(texts, vocabulary["term"])
             totals = (
-                np.bincount(row, vocabulary[name].to_numpy()[position], len(texts))
+                np.bincount(row, vocabulary[name].to_numpy()[position] * count, len(texts))
                 for name in names
             )
             columns = [pa.array(total, pa.float64()) for total in totals]
@@ -75,14 +87,12 @@ class TermLookup:
         @F.arrow_udf(self._match_type)
         def match_terms(texts: pa.Array) -> pa.Array:
             vocabulary = shared.value
-            width = max(vocabulary.num_rows, 1)
-            row, position = find_feature_terms(texts, vocabulary["term"])
-            cells, counts = np.unique(row * width + position, return_counts=True)
-            found = vocabulary.take(cells % width)
-            found = found.append_column("n_occurrences", pa.array(counts, pa.int32()))
+            row, position, count = count_feature_terms(texts, vocabulary["term"])
+            found = vocabulary.take(position)
+            found = found.append_column("n_occurrences", pa.array(count, pa.int32()))
             columns = [column.combine_chunks() for column in found.columns]
             return pa.ListArray.from_arrays(
-                pa.array(np.searchsorted(cells, np.arange(len(texts) + 1) * width), pa.int32()),
+                pa.array(np.searchsorted(row, np.arange(len(texts) + 1)), pa.int32()),
                 pa.StructArray.from_arrays(columns, found.column_names),
                 mask=texts.is_null(),
             )
@@ -91,8 +101,6 @@ class TermLookup:
 
     def _join_matches(self, rows: DataFrame, text: str, output: str) -> DataFrame:
         """Match each distinct text once. A group is one text's terms, so its size is bounded."""
-        if rows.isStreaming:
-            raise ValueError("this vocabulary is too large to broadcast; score in foreachBatch")
         keyed = rows.withColumn("_digest", F.sha2(text, 256))
         counts = (
             keyed.select("_digest", text)
@@ -103,13 +111,13 @@ class TermLookup:
         )
         match = F.struct(*self._vocabulary.columns, "n_occurrences")
         matches = (
-            balanced_join(counts, self._vocabulary, "term")
+            lookup_join(counts, self._vocabulary, "term")
             .groupBy("_digest")
             .agg(F.sort_array(F.collect_list(match)).alias(output))
         )
         or_none = F.coalesce(output, F.array().cast(self._match_type))
         return (
-            balanced_join(keyed, matches, "_digest", "left")
+            lookup_join(keyed, matches, "_digest", "left")
             .withColumn(output, F.when(F.isnotnull(text), or_none))
             .drop("_digest")
         )

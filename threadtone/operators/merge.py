@@ -1,80 +1,72 @@
-"""Upsert a new crawl into a stored table, keeping the latest fetch of each id."""
+"""Upsert a new crawl into a stored table, keeping the latest fetch of each id.
+
+The later fetch wins, then the greater values in column order, with nulls lowest. As that order is
+total, the winner never depends on the order of arrival. A stored row beats a crawled row of the
+same time, so merging a crawl twice changes nothing.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.plans.key_filter import split_by_keys
+from threadtone.plans.key_filter import narrow_to_keys, split_by_keys, without_keys
 from threadtone.plans.sizing import fits_broadcast
 
 KEY = "id"
 FETCH_TIME = "retrieved_on"
 
 
-def fetch_rank(columns: Sequence[str], *tie_breakers: str) -> Column:
-    """A row as a struct that is greater for the better fetch.
+def latest_fetches(rows: DataFrame) -> DataFrame:
+    """The best fetch of each non-null id.
 
-    The later fetch wins, then ``tie_breakers``, then the greater values in column order, with
-    nulls lowest. As the order is total, the winner never depends on the order of arrival, and
-    ``max`` can discard the losers in every task before the shuffle.
+    Of a large table, only the rows whose id is repeated are shuffled whole. The others have no
+    rival, and pass straight from the scan to the output.
     """
-    content = (name for name in columns if name not in (KEY, FETCH_TIME))
-    return F.struct(FETCH_TIME, *tie_breakers, *content)
+    rows = rows.where(F.isnotnull(KEY))
+    if fits_broadcast(rows):
+        return _pick_winners(rows)
+    repeated = rows.groupBy(KEY).count().where(F.col("count") > 1)
+    contested, alone = split_by_keys(rows, repeated, KEY)
+    return _pick_winners(contested).unionByName(alone)
 
 
-def latest_fetches(rows: DataFrame) -> DataFrame:
-    """The best fetch of each non-null id, of a table or of a stream."""
+def find_changes(stored: DataFrame, crawl: DataFrame, remember: Sequence[str] = ()) -> DataFrame:
+    """The crawl's winning rows, with ``change``: ``inserted`` or ``updated``.
+
+    ``stored`` has one row per id. Only its ids and fetch times decide, so its text is not read.
+    For each name in ``remember``, ``old_<name>`` holds the replaced row's value.
+    """
+    olds = [f"old_{name}" for name in remember]
+    # A struct ranks a null time lowest, and is itself null only where nothing is stored.
+    fetched = F.struct(FETCH_TIME)
+    known = stored.select(KEY, fetched, *remember).toDF(KEY, "stored_time", *olds)
+    is_new = F.isnull("stored_time")
+    change = F.when(is_new, "inserted").otherwise("updated")
     return (
-        rows.where(F.isnotnull(KEY))
-        .groupBy(KEY)
-        .agg(F.max(fetch_rank(rows.columns)).alias("best"))
-        .select(KEY, "best.*")
-        .select(*rows.columns)
+        latest_fetches(crawl)
+        .join(narrow_to_keys(known, crawl, KEY), KEY, "left")
+        .where(is_new | (fetched > F.col("stored_time")))
+        .select(*crawl.columns, change.alias("change"), *olds)
     )
 
 
-def merge_fetches(stored: DataFrame, crawl: DataFrame, remember: Sequence[str] = ()) -> DataFrame:
-    """The best fetch of each id, with ``change``: ``inserted``, ``updated`` or ``kept``.
+def merge_fetches(stored: DataFrame, crawl: DataFrame) -> DataFrame:
+    """The best fetch of each non-null id in two tables, either of which may repeat ids."""
+    changes = find_changes(stored.groupBy(KEY).agg(F.max(FETCH_TIME).alias(FETCH_TIME)), crawl)
+    # What is left of the crawl is newer than every stored row of its id.
+    return latest_fetches(stored.unionByName(changes.drop("change")))
 
-    A stored row beats a crawled row of the same time, so merging a crawl twice changes nothing.
-    For each name in ``remember``, ``old_<name>`` holds the best stored row's value.
 
-    Of a large table, only the rows whose id is crawled or repeated are shuffled. The others have
-    no rival, and pass straight from the scan to the output.
-    """
-    stored = stored.where(F.isnotnull(KEY))
-    if fits_broadcast(stored):
-        return _pick_winners(stored, crawl, remember)
-    repeated = stored.groupBy(KEY).count().where(F.col("count") > 1)
-    contested, alone = split_by_keys(stored, crawl.select(KEY).union(repeated.select(KEY)), KEY)
-    olds = {f"old_{name}": F.col(name) for name in remember}
-    kept = alone.withColumns({"change": F.lit("kept"), **olds})
-    return _pick_winners(contested, crawl, remember).unionByName(kept)
-
-
-def _pick_winners(stored: DataFrame, crawl: DataFrame, remember: Sequence[str]) -> DataFrame:
-    columns, is_stored = stored.columns, F.col("is_stored")
-    candidates = stored.withColumn("is_stored", F.lit(True)).unionByName(
-        crawl.select(*columns, F.lit(False).alias("is_stored"))
-    )
-    rank = fetch_rank(columns, "is_stored")
-    change = (
-        F.when(F.col("best.is_stored"), "kept")
-        .when(F.col("was_stored"), "updated")
-        .otherwise("inserted")
-    )
-    return (
-        candidates.where(F.isnotnull(KEY))
-        .groupBy(KEY)
-        .agg(
-            F.max(rank).alias("best"),
-            F.max(is_stored).alias("was_stored"),
-            F.max(F.when(is_stored, rank)).alias("old"),
-        )
-        .select(
-            *(KEY if name == KEY else f"best.{name}" for name in columns),
-            change.alias("change"),
-            *(F.col(f"old.{name}").alias(f"old_{name}") for name in remember),
-        )
-    )
+def with_changes(merged: DataFrame, changes: DataFrame) -> DataFrame:
+    """A merged table with the columns of its :func:`find_changes`; the other rows are ``kept``."""
+    olds = {f"old_{name}": F.col(name) for name in merged.columns}
+    kept = without_keys(merged, changes, KEY).withColumns({"change": F.lit("kept"), **olds})
+    return changes.union(kept.select(*changes.columns))
+
+
+def _pick_winners(rows: DataFrame) -> DataFrame:
+    """``max`` over a struct discards the losers in every task, before the shuffle."""
+    content = (name for name in rows.columns if name not in (KEY, FETCH_TIME))
+    best = rows.groupBy(KEY).agg(F.max(F.struct(FETCH_TIME, *content)).alias("best"))
+    return best.select(KEY, "best.*").select(*rows.columns)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from threadtone.functions.batches import ngrams_by_order
 from threadtone.functions.dates import has_day, utc_month
 from threadtone.functions.text import ngram_slots, plain_text
-from threadtone.model import CLASSIFIERS
-from threadtone.operators.scoring import ScoredCorpus
+from threadtone.model import CLASSIFIERS, SentimentModel
+from threadtone.operators.pairing import story_links, with_story_copies
+from threadtone.operators.scoring import eligible_comments, score_texts, weigh_flags
 from threadtone.operators.vocabulary import term_occurrences
 from threadtone.plans.scratch import materialize
 from threadtone.plans.sizing import fill_cores
@@ -75,7 +76,11 @@ def coverage_by_month(comments: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def frequent_phrases(
-    corpus: ScoredCorpus, min_share: float = 0.001, error: float = 0.00025
+    comments: DataFrame,
+    stories: DataFrame,
+    model: SentimentModel,
+    min_share: float = 0.001,
+    error: float = 0.00025,
 ) -> DataFrame:
     """The bigrams and trigrams with at least ``min_share`` of those in flagged comments.
 
@@ -107,9 +112,11 @@ def frequent_phrases(
     # Unflagged comments lose their text rather than their row: Spark would push a filter on the
     # flags below the scoring step, and so score twice.
     is_flagged = F.col("is_positive") + F.col("is_negative") > 0
+    flagged_text = plain_text(F.when(is_flagged, F.col("body"))).alias("text")
+    texts = fill_cores(eligible_comments(comments).select("submission_id", "body"))
     counted = (
-        corpus.weighted(plain_text(F.when(is_flagged, F.col("body"))).alias("text"))
-        .select("text", "n_positive", "n_negative")
+        weigh_flags(score_texts(with_story_copies(texts, stories, story_links(comments)), model))
+        .select(flagged_text, "n_positive", "n_negative")
         .mapInArrow(count_batches, "classifier string, n int, ngram string, count bigint")
         .groupBy("classifier", "n", "ngram")
         .agg(F.sum("count").alias("estimated_count"))

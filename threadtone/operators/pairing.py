@@ -3,7 +3,7 @@
 Both joins are exact and inner. No key is unique, so repeats on either side multiply.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from threadtone.functions.fields import label_class, state_of, strip_prefix
 from threadtone.model import CLASSIFIERS
 from threadtone.plans.key_filter import narrow_to_keys, split_by_keys
+from threadtone.plans.scratch import materialize
 from threadtone.plans.sizing import fits_broadcast
-from threadtone.plans.skew import balanced_join
+from threadtone.plans.skew import balanced_join, lookup_join
 
 # The stances that raters record, and the one that the reports are about.
 TARGETS = ("labeldem", "labelgop", "labeldjt")
@@ -64,6 +65,27 @@ def named_stories(comments: DataFrame, stories: DataFrame) -> DataFrame:
     return narrow_to_keys(stories, story_links(comments).toDF("id"), "id")
 
 
+def with_story_copies(comments: DataFrame, stories: DataFrame, links: DataFrame) -> DataFrame:
+    """The :func:`comment_facts` that have a story, each with the number of its story's ``copies``.
+
+    This is for steps that need the number beside the text. Most stories have exactly one row, so
+    only the comments of missing and repeated ones go through a join. ``links`` holds the comments'
+    :func:`story_links`, from which those stories are found without reading any text.
+    """
+    key, copies = "submission_id", story_copies(story_facts(stories))
+    if fits_broadcast(copies):
+        return comments.join(F.broadcast(copies), key)
+    named = links.distinct().join(copies, key, "left").fillna(0, ["copies"])
+    irregular = materialize(named.where(F.col("copies") != 1), "irregular-stories")
+    doubtful, plain = split_by_keys(comments.where(F.isnotnull(key)), irregular, key)
+    return (
+        lookup_join(doubtful, irregular, key, "left", keys=links)
+        .unionByName(plain, allowMissingColumns=True)
+        .fillna(1, ["copies"])
+        .where(F.col("copies") > 0)
+    )
+
+
 def attach_stories(comments: DataFrame, stories: DataFrame) -> DataFrame:
     """One row per comment row and row of its story, with the story's title and score."""
     own = ["comment_id", "submission_id", "body", "created_time", "com_state", "c_score"]
@@ -81,7 +103,11 @@ def class_label(classifier: str, target: str = MAIN_TARGET) -> Column:
 
 
 def attach_labels(
-    comments: DataFrame, labels: DataFrame, target: str = MAIN_TARGET, keep: Sequence[str] = ()
+    comments: DataFrame,
+    labels: DataFrame,
+    target: str = MAIN_TARGET,
+    keep: Sequence[str] = (),
+    join: Callable[[DataFrame, DataFrame, str], DataFrame] = balanced_join,
 ) -> DataFrame:
     """One row per rating and comment row, with the classes ``positive`` and ``negative``.
 
@@ -91,7 +117,7 @@ def attach_labels(
     if not fits_broadcast(labels):
         # Few comments are labelled; the text of the others should not go through a shuffle.
         comments, _ = split_by_keys(comments, labels, "id")
-    paired = balanced_join(comments.select("id", "body", *keep), labels, "id")
+    paired = join(comments.select("id", "body", *keep), labels, "id")
     return paired.withColumns({name: class_label(name, target) for name in CLASSIFIERS})
 
 
@@ -103,7 +129,7 @@ def labeled_examples(comments: DataFrame, labels: DataFrame, keep: Sequence[str]
     """
     classes = (label_class(F.col(target)).cast("string").alias(target) for target in TARGETS)
     ratings = labels.groupBy("input_id", *classes).agg(F.count("*").alias("copies"))
-    return attach_labels(comments, ratings, keep=keep).where(F.isnotnull("body"))
+    return attach_labels(comments, ratings, keep=keep, join=lookup_join).where(F.isnotnull("body"))
 
 
 def count_examples(condition: Column | None = None) -> Column:

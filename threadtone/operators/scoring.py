@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.functions.fields import flag, is_eligible, sigmoid
+from threadtone.functions.fields import flag, is_eligible, sigmoid, strip_prefix
 from threadtone.model import SentimentModel
 from threadtone.operators.lookup import TermLookup
 from threadtone.operators.pairing import comment_facts, story_copies, story_facts, story_links
-from threadtone.plans.skew import balanced_join
+from threadtone.plans.skew import balanced_join, lookup_join
 
 # Every report is derived from these three additive counts.
 COUNTS = ("n_comments", "n_positive", "n_negative")
@@ -93,6 +93,25 @@ def count_flags() -> list[Column]:
     ]
 
 
+def weigh_flags(scored: DataFrame, weight: str = "copies") -> DataFrame:
+    """Add the :data:`COUNTS` of scored rows that each count ``weight`` times."""
+    times = F.col(weight)
+    return scored.withColumns(
+        {
+            "n_comments": times,
+            "n_positive": times * F.col("is_positive"),
+            "n_negative": times * F.col("is_negative"),
+        }
+    )
+
+
+def count_versions(versions: DataFrame, model: SentimentModel) -> DataFrame:
+    """What each ``body`` adds to the :data:`COUNTS` of its story, or takes away if ``sign`` is -1."""
+    scored = score_texts(versions.where(is_eligible(F.col("body"))), model)
+    story = strip_prefix(F.col("link_id")).alias("submission_id")
+    return weigh_flags(scored, "sign").select(story, *COUNTS)
+
+
 def sum_counts() -> list[Column]:
     """The aggregates that add up :data:`COUNTS`."""
     return [F.sum(name).alias(name) for name in COUNTS]
@@ -130,7 +149,8 @@ class ScoredCorpus:
         """One row of :data:`SCORED_COLUMNS` per comment row and row of its story."""
         comments = self.comments.select(*(name for name in SCORED_COLUMNS if name != "s_score"))
         stories = self.stories.select("submission_id", "s_score")
-        return self._join(comments, stories).select(*SCORED_COLUMNS)
+        pairs = balanced_join(comments, stories, "submission_id", left_keys=self.links)
+        return pairs.select(*SCORED_COLUMNS)
 
     def tally(self, *by: Column | str, by_story: Sequence[str] = ()) -> DataFrame:
         """The :data:`COUNTS` of :meth:`rows` per story, comment keys and story columns.
@@ -146,24 +166,15 @@ class ScoredCorpus:
     def weighted(self, *columns: Column | str) -> DataFrame:
         """Each comment that has a story, with ``columns`` and its part of the :data:`COUNTS`."""
         comments = self.comments.select("submission_id", "is_positive", "is_negative", *columns)
-        copies = F.col("copies")
-        return self._join(comments, story_copies(self.stories)).withColumns(
-            {
-                "n_comments": copies,
-                "n_positive": copies * F.col("is_positive"),
-                "n_negative": copies * F.col("is_negative"),
-            }
-        )
+        stories = story_copies(self.stories)
+        return weigh_flags(lookup_join(comments, stories, "submission_id", keys=self.links))
 
     def where(self, condition: Column) -> "ScoredCorpus":
         """The corpus with only the comments that meet ``condition``."""
         return replace(self, comments=self.comments.where(condition))
 
-    def _join(self, comments: DataFrame, stories: DataFrame) -> DataFrame:
-        return balanced_join(comments, stories, "submission_id", left_keys=self.links)
-
 
 def score_corpus(comments: DataFrame, stories: DataFrame, model: SentimentModel) -> ScoredCorpus:
-    """Score the eligible comments of a table or a stream."""
+    """Score the eligible comments of a table or of a micro-batch."""
     scored = score_texts(eligible_comments(comments), model)
     return ScoredCorpus(scored, story_facts(stories), story_links(comments))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadtone.functions.fields import COMMENT_PREFIX, STORY_PREFIX, strip_prefix
 from threadtone.operators.scoring import ScoredCorpus, shares_by
 from threadtone.plans.scratch import materialize
-from threadtone.plans.skew import balanced_join
+from threadtone.plans.skew import lookup_join
 
 
 def reply_depths(comments: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def reply_depths(comments: DataFrame) -> DataFrame:
 def by_reply_depth(corpus: ScoredCorpus, depths: DataFrame) -> DataFrame:
     """Shares per depth of :func:`reply_depths`; comments without one form the null group."""
     counted = corpus.weighted("comment_id")
-    placed = balanced_join(counted, depths, "comment_id", "left", left_keys=corpus.comments)
+    placed = lookup_join(counted, depths, "comment_id", "left", keys=corpus.comments)
     return shares_by(placed, "depth")
 
 
@@ -68,7 +68,7 @@ def _jump(links: DataFrame) -> DataFrame:
     still_open = links.where(F.isnotnull("ancestor")).select(
         "comment_id", F.col("ancestor").alias("via"), "hops"
     )
-    moved = balanced_join(still_open, onward, "via")
+    moved = lookup_join(still_open, onward, "via")
     return moved.withColumn("hops", F.col("hops") + F.col("via_hops")).select(*links.columns)
 
 

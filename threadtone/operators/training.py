@@ -118,7 +118,7 @@ def fit_vectorizer(
     vocabulary = fit_vocabulary(
         fill_cores(examples), terms(F.col("body")), settings.min_examples, settings.max_terms
     )
-    return Vectorizer(vocabulary, settings.max_terms)
+    return Vectorizer(vocabulary)
 
 
 class TrainingSet:

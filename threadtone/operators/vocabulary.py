@@ -3,17 +3,18 @@
 ``examples`` is a result of :func:`~threadtone.operators.pairing.labeled_examples`.
 """
 
+import json
 from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadtone.functions.text import feature_terms
 from threadtone.model import CLASSIFIERS, per_classifier
-from threadtone.operators.lookup import TermLookup
+from threadtone.operators.lookup import TermLookup, collect_vocabulary
 from threadtone.operators.pairing import count_examples
-from threadtone.plans.scratch import materialize
+from threadtone.plans.scratch import cached, materialize
 from threadtone.plans.sizing import fits_broadcast
 
 MIN_EXAMPLES = 10
@@ -70,21 +71,32 @@ def fit_vocabulary(
     )
 
 
+def term_counter(spark: SparkSession, terms: Sequence[str], column: str) -> CountVectorizerModel:
+    """MLlib's stage that counts ``terms``, in that order, from ``column`` into ``features``."""
+    # One string crosses to the JVM at once, where ``from_vocabulary`` would go term by term.
+    jvm = spark._jvm
+    strings = jvm.com.fasterxml.jackson.databind.ObjectMapper().readValue(
+        json.dumps(list(terms)), jvm.java.lang.Class.forName("[Ljava.lang.String;")
+    )
+    counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(strings))
+    return counter.setInputCol(column).setOutputCol("features")
+
+
 class Vectorizer:
-    """Counts the terms of a fitted vocabulary, whose size is capped, into MLlib vectors.
+    """Counts the terms of a fitted vocabulary into MLlib vectors, in the order of ``term_index``.
 
-    ``terms`` gives the order of the dimensions, which is MLlib's own.
+    MLlib's learners need a dimension, so with ``pad_if_empty`` no vocabulary gives vectors of one 0.
     """
 
-    def __init__(self, vocabulary: DataFrame, max_terms: int = MAX_TERMS):
-        # Fitting on the chosen terms hands them over at once; a list would go term by term.
-        columns = {"inputCol": "_terms", "outputCol": "features"}
-        chosen = vocabulary.select(F.array("term").alias("_terms"))
-        self._counter = CountVectorizer(vocabSize=max_terms, **columns).fit(chosen)
-        self.terms: list[str] = list(self._counter.vocabulary)
-        self.size = max(len(self.terms), 1)
-        if not self.terms:
-            self._counter = CountVectorizerModel.from_vocabulary([IMPOSSIBLE_TERM], **columns)
+    def __init__(self, vocabulary: DataFrame, pad_if_empty: bool = True):
+        with cached(vocabulary.select("term_index", "term")) as indexed:
+            table = collect_vocabulary(indexed)
+        if table is None:
+            raise ValueError("this vocabulary is too large for MLlib, which holds it in memory")
+        self.terms: list[str] = table["term"].to_pylist()
+        dimensions = self.terms or [IMPOSSIBLE_TERM] * pad_if_empty
+        self.size = len(dimensions)
+        self._counter = term_counter(vocabulary.sparkSession, dimensions, "_terms")
 
     def with_features(self, rows: DataFrame, terms: Column) -> DataFrame:
         """Add ``features``, the raw counts of the vocabulary's terms in the array ``terms``."""
@@ -105,7 +117,8 @@ def count_vectors(rows: DataFrame, vocabulary: DataFrame, text: str = "body") ->
 
     ``n_nonzero`` is the number of entries and ``n_known`` the sum of their counts.
     """
-    lookup = TermLookup(vocabulary.select("term_index", "term"))
+    with cached(vocabulary.select("term_index", "term")) as indexed:
+        lookup = TermLookup(indexed)
     indices, counts = F.col("_matches.term_index"), F.col("_matches.n_occurrences")
     entries = F.zip_with(indices, counts, lambda index, count: F.concat(index, F.lit(":"), count))
     return lookup.with_matches(rows, text, "_matches").select(

@@ -33,6 +33,15 @@ def narrow_to_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return rows if fits_broadcast(rows) else split_by_keys(rows, keys, key)[0]
 
 
+def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is not in ``keys``. Only those that may be are shuffled to find out."""
+    keys = keys.select(key)
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "anti").select(*rows.columns)
+    doubtful, clear = split_by_keys(rows, keys, key)
+    return clear.unionByName(doubtful.join(keys, key, "anti"))
+
+
 def _mask(digest: Column) -> Column:
     places = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(BITS_PER_KEY))
     bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)

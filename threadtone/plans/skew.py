@@ -1,54 +1,28 @@
-"""Shuffles that stay balanced when one key holds a large share of the rows."""
+"""Shuffles that stay balanced when one key holds a large share of the rows.
+
+Salts come from a row's values and its partition, never from a random number or its place in the
+partition, so a retried task deals its rows exactly as the lost one did.
+"""
+
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadtone.plans.literals import small_table
 from threadtone.plans.sizing import fits_broadcast
 
 ROWS_PER_SLICE = 20_000
+# A key that gives fewer pairs than this is not worth splitting.
+PAIRS_PER_SLICE = 50_000
 # Slices are hashed to tasks, and a few per task even out the collisions.
 MAX_SLICES_PER_TASK = 4
 # Bounds the broadcast list of hot keys. A key beyond it has under 0.01% of the rows and simply
 # joins unsalted.
 MAX_HOT_KEYS = 10_000
-# A stream cannot be measured in advance, so each of its keys gets this many slices.
-STREAM_SLICES = 16
 SPLITS_PER_FILE = 8
 
 
-def balanced_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    how: str = "inner",
-    left_keys: DataFrame | None = None,
-    rows_per_slice: int = ROWS_PER_SLICE,
-) -> DataFrame:
-    """Return the rows of ``left.join(right, key, how)``; ``how`` is ``inner`` or ``left``.
-
-    ``right`` is broadcast if it is under the session's threshold. Otherwise the rows of each hot
-    key are dealt into slices, and only that key's partners are copied to every slice. Finding
-    the hot keys reads no more than each side's key and filter columns. Where even that is costly,
-    ``left_keys`` names a cheaper table to find the left side's hot keys in.
-
-    Inner joins slice both sides. Left joins slice the left one, since copying its rows would
-    repeat those without a partner.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError(f"unsupported join type {how!r}")
-    if fits_broadcast(right):
-        return left.join(F.broadcast(right), key, how)
-
-    hot_left = _hot_keys(left if left_keys is None else left_keys, key, rows_per_slice)
-    hot_right = _hot_keys(right, key, rows_per_slice)
-    salts = ["_left_salt"]
-    left, right = _deal(left, key, hot_left, salts[0]), _copy(right, key, hot_left, salts[0])
-    if how == "inner" and not left.isStreaming:
-        salts.append("_right_salt")
-        left, right = _copy(left, key, hot_right, salts[1]), _deal(right, key, hot_right, salts[1])
-    return left.join(right, [key, *salts], how).drop(*salts)
-
-
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
@@ -64,13 +38,63 @@ def lookup_join(
     the hot keys reads no more than the key and filter columns of ``rows``. Where even that is
     costly, ``keys`` names a cheaper table to find them in.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"unsupported join type {how!r}")
+    _check_join_type(how)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    hot = _hot_keys(rows if keys is None else keys, key, rows_per_slice)
-    dealt, copied = _deal(rows, key, hot, "_salt"), _copy(table, key, hot, "_salt")
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+    most = MAX_SLICES_PER_TASK * shuffle_tasks(rows)
+    needed = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(most))
+    hot = (
+        (rows if keys is None else keys)
+        .groupBy(F.xxhash64(key).alias("_hot_key"))
+        .count()
+        .where(F.col("count") > rows_per_slice)
+        .orderBy(F.desc("count"), "_hot_key")
+        .limit(MAX_HOT_KEYS)
+        .select("_hot_key", needed.alias("_slices"))
+    )
+    slices = F.coalesce("_slices", F.lit(1))
+    draw = F.when(slices > 1, F.xxhash64(F.spark_partition_id(), *rows.columns)).otherwise(0)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), _is_hot(key), "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    copied = salted(table, _count_to(slices))
+    return salted(rows, F.pmod(draw, slices)).join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def balanced_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str = "inner",
+    left_keys: DataFrame | None = None,
+    rows_per_slice: int = PAIRS_PER_SLICE,
+) -> DataFrame:
+    """The rows of ``left.join(right, key, how)``, where a key may repeat on both sides.
+
+    One job first counts the pairs that each key will give, from the key columns alone, or from
+    ``left_keys`` in place of ``left``. Ordinary keys join as usual. A hot key's pairs are cut into
+    a grid of slices, even if ``right`` is broadcast, since a small file can hold millions of copies
+    of a row. Exact copies travel as one row with a count, and are written out after the join.
+
+    Left joins slice only the left side, since copying its rows would repeat those with no partner.
+    """
+    _check_join_type(how)
+    grids = _hot_grids(left if left_keys is None else left_keys, right, key, how, rows_per_slice)
+    sent = F.broadcast if fits_broadcast(right) else lambda side: side
+    if not grids:
+        return left.join(sent(right), key, how)
+
+    schema = "_hot_key bigint, _left_slices bigint, _right_slices bigint"
+    hot = F.broadcast(small_table(left.sparkSession, grids, schema))
+    usual_left, usual_right = (side.join(hot, _is_hot(key), "anti") for side in (left, right))
+    usual = usual_left.join(sent(usual_right), key, how)
+    pairs = _on_grid(left, key, hot, "_left", "_right").join(
+        _on_grid(right, key, hot, "_right", "_left"), [key, "_left_salt", "_right_salt"], how
+    )
+    copies = F.col("_left_copies") * F.coalesce("_right_copies", F.lit(1))
+    return usual.union(_expand(_in_runs(pairs, copies), copies).select(*usual.columns))
 
 
 def gather_by(rows: DataFrame, column: str) -> DataFrame:
@@ -80,58 +104,87 @@ def gather_by(rows: DataFrame, column: str) -> DataFrame:
     and of a file however common a value is.
     """
     near = rows.withColumn("_near", F.floor(F.spark_partition_id() / SPLITS_PER_FILE))
-    return near.repartition(_shuffle_tasks(rows), column, "_near").drop("_near")
+    return near.repartition(shuffle_tasks(rows), column, "_near").drop("_near")
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Each row as often as its positive column ``count`` says, a slice at a time across tasks."""
-    total, step = F.col(count), F.lit(ROWS_PER_SLICE)
-    return (
-        rows.withColumn("_done", F.explode(F.sequence(F.lit(0), total - 1, step)))
-        .repartition(_shuffle_tasks(rows))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(total - F.col("_done"), step))))
-        .drop("_done", "_copy")
-    )
+    return _expand(_in_runs(rows, F.col(count)).repartition(shuffle_tasks(rows)), F.col(count))
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_keys(rows: DataFrame, key: str, rows_per_slice: int) -> DataFrame | None:
-    """The keys that need several slices, and how many; ``None`` for a stream."""
-    if rows.isStreaming:
-        return None
-    most = MAX_SLICES_PER_TASK * _shuffle_tasks(rows)
-    slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(most)).cast("int")
-    return (
-        rows.groupBy(F.col(key).alias("_hot_key"))
-        .count()
-        .where(F.col("count") > rows_per_slice)
-        .orderBy(F.desc("count"), "_hot_key")
-        .limit(MAX_HOT_KEYS)
-        .select("_hot_key", slices.alias("_slices"))
-    )
+def _check_join_type(how: str) -> None:
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type {how!r}")
 
 
-def _with_slices(rows: DataFrame, key: str, hot: DataFrame | None) -> tuple[DataFrame, Column]:
-    if hot is None:
-        return rows, F.lit(STREAM_SLICES)
-    marked = rows.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-    return marked, F.coalesce("_slices", F.lit(1))
+def _is_hot(key: str) -> Column:
+    """Hot keys are listed by hash, so the list's size does not depend on their length."""
+    return F.xxhash64(key) == F.col("_hot_key")
 
 
-def _deal(rows: DataFrame, key: str, hot: DataFrame | None, salt: str) -> DataFrame:
-    """Give each row one slice of its key.
+def _count_to(end: Column, step: int = 1) -> Column:
+    return F.explode(F.sequence(F.lit(0), end - 1, F.lit(step)))
 
-    The partition number is the same when a lost task is retried, unlike a random number, and it
-    separates exact copies, unlike a hash of the row.
-    """
-    marked, slices = _with_slices(rows, key, hot)
-    return marked.select(*rows.columns, F.pmod(F.spark_partition_id(), slices).alias(salt))
 
+def _in_runs(rows: DataFrame, total: Column) -> DataFrame:
+    return rows.withColumn("_done", _count_to(total, ROWS_PER_SLICE))
 
-def _copy(rows: DataFrame, key: str, hot: DataFrame | None, salt: str) -> DataFrame:
-    """Repeat each row for every slice of its key."""
-    marked, slices = _with_slices(rows, key, hot)
-    return marked.select(*rows.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias(salt))
+
+def _expand(runs: DataFrame, total: Column) -> DataFrame:
+    length = F.least(total - F.col("_done"), F.lit(ROWS_PER_SLICE))
+    return runs.withColumn("_copy", _count_to(length)).drop("_done", "_copy")
+
+
+def _hot_grids(
+    left: DataFrame, right: DataFrame, key: str, how: str, rows_per_slice: int
+) -> list[tuple[int, int, int]]:
+    """The hash of each key that gives too many pairs for one task, and its slices on each side."""
+    n_left, n_right = F.col("n_left"), F.col("n_right")
+    pairs = n_left.cast("double") * (F.greatest(n_right, F.lit(1)) if how == "left" else n_right)
+    busiest = (
+        left.select(F.xxhash64(key).alias("key"), F.lit(True).alias("is_left"))
+        .union(right.where(F.isnotnull(key)).select(F.xxhash64(key), F.lit(False)))
+        .groupBy("key")
+        .agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
+        .withColumn("pairs", pairs)
+        .where(F.col("pairs") > rows_per_slice)
+        .orderBy(F.desc("pairs"), "key")
+        .limit(MAX_HOT_KEYS)
+        .collect()
+    )
+    even_share = sum(row.pairs for row in busiest) / (MAX_SLICES_PER_TASK * shuffle_tasks(left))
+    grids = []
+    for row in busiest:
+        slices = math.ceil(row.pairs / max(rows_per_slice, even_share))
+        # This shape copies the fewest rows.
+        ideal = round(math.sqrt(slices * row.n_right / row.n_left)) if how == "inner" else 1
+        right_slices = min(max(ideal, 1), slices)
+        if slices > 1:
+            grids.append((row.key, math.ceil(slices / right_slices), right_slices))
+    return grids
+
+
+def _on_grid(rows: DataFrame, key: str, hot: DataFrame, side: str, other: str) -> DataFrame:
+    """Share each hot row's copies among its side's slices, and send it to all of the other's."""
+    slices, count, step = F.col(f"{side}_slices"), F.col("_count"), F.col("_step")
+    salt = F.pmod(F.pmod(F.xxhash64(*rows.columns), slices) + step, slices)
+    share = F.call_function("div", count - step + slices - 1, slices)
+    return (
+        rows.join(hot, _is_hot(key), "semi")
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias("_count"))
+        .join(hot, _is_hot(key))
+        .withColumn("_step", _count_to(F.least(count, slices)))
+        .select(
+            *rows.columns,
+            salt.alias(f"{side}_salt"),
+            share.alias(f"{side}_copies"),
+            _count_to(F.col(f"{other}_slices")).alias(f"{other}_salt"),
+        )
+        .repartition(shuffle_tasks(rows), key, "_left_salt", "_right_salt")
+    )

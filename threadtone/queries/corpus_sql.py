@@ -1,6 +1,14 @@
 """DuckDB statements of the results in :mod:`threadtone.queries.corpus`."""
 
-from threadtone.queries.shared_sql import EXAMPLES, LABELED, label_class, pairs, state_of, utc_day
+from threadtone.queries.shared_sql import (
+    EXAMPLES,
+    LABELED,
+    label_class,
+    label_number,
+    pairs,
+    state_of,
+    utc_day,
+)
 
 LABELED_COMMENTS = f"SELECT * FROM {LABELED}"
 
@@ -62,6 +70,7 @@ RATER_AGREEMENT = f"""
         FROM (SELECT input_id, unnest(['labeldem', 'labelgop', 'labeldjt']) AS target,
                   unnest([labeldem, labelgop, labeldjt]) AS label
               FROM labeled_data WHERE input_id IS NOT NULL)
+        WHERE {label_number("label")} IN (-1, 0, 1)
         QUALIFY siblings > 1
     ), observed AS (
         SELECT target, count(DISTINCT input_id) AS n_comments,

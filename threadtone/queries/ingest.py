@@ -8,12 +8,14 @@ from pyspark.sql.types import StructType
 
 from threadtone.forum import Forum
 from threadtone.jobs.cleaning import clean_corpus
-from threadtone.jobs.crawls import merge_dump
 from threadtone.operators import audits
+from threadtone.operators.merge import with_changes
+from threadtone.plans.concurrency import run_concurrently
 from threadtone.plans.scratch import scratch_dir
 from threadtone.schemas import COMMENTS, LABELS, STORIES
 from threadtone.sources import label_files
 from threadtone.sources.json_dumps import ingest_dump
+from threadtone.sources.latest_tables import LatestTable
 from threadtone.sources.line_archives import restore_csv_files, restore_json_dump
 from threadtone.sources.tables import StoredTable
 
@@ -68,18 +70,22 @@ def merge_submission_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merge(Forum(spark, data_dir), "submissions", "submission_lines", remember=["score"])
 
 
-def _ingest(forum: Forum, archive: str, schema: StructType) -> DataFrame:
+def _ingest(forum: Forum, archive: str, schema: StructType, compression: str = "bzip2") -> DataFrame:
     work = scratch_dir(forum.spark, "ingest")
-    dump = restore_json_dump(forum.read(archive), f"{work}/dump")
+    dump = restore_json_dump(forum.read(archive), f"{work}/dump", compression)
     return ingest_dump(dump, StoredTable(forum.spark, f"{work}/table", schema))
 
 
 def _merge(forum: Forum, name: str, archive: str, remember: Sequence[str] = ()) -> DataFrame:
     work, stored = scratch_dir(forum.spark, "merge"), forum.table(name)
-    copy = StoredTable(forum.spark, f"{work}/table", stored.schema)
-    copy.write(stored.read())
-    dump = restore_json_dump(forum.read(archive), f"{work}/dump", "none")
-    return merge_dump(copy, dump, f"{work}/crawl", remember)
+    copy = LatestTable(forum.spark, f"{work}/table", stored.schema)
+    crawl, _ = run_concurrently(
+        forum.spark,
+        lambda: _ingest(forum, archive, stored.schema, compression="none"),
+        lambda: copy.create(stored.read()),
+    )
+    changes = copy.merge(crawl, remember)
+    return with_changes(copy.read(), changes)
 
 
 def _by_source(comments: DataFrame, stories: DataFrame) -> DataFrame:

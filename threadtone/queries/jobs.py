@@ -1,18 +1,33 @@
 """Whole jobs run on a data folder, with their models and reports kept in a working folder."""
 
+from functools import reduce
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone.forum import Forum
+from threadtone.functions.text import feature_terms
+from threadtone.jobs import exports
 from threadtone.jobs.charts import prepare_charts
 from threadtone.jobs.crawls import StoryReportStore
+from threadtone.jobs.promotion import promote_if_better
+from threadtone.jobs.publishing import PUBLISHED_TABLES, publish_outputs
 from threadtone.jobs.sentiment import RAW_FOLDERS, run_sentiment_job, score_and_report
+from threadtone.model import CLASSIFIERS
+from threadtone.operators.evaluation import example_margins
+from threadtone.operators.reports import REPORT_KEYS
 from threadtone.operators.sampling import PREVIEW_FRACTION
 from threadtone.operators.scoring import sum_counts
-from threadtone.plans.concurrency import run_concurrently
-from threadtone.plans.scratch import scratch_dir
-from threadtone.sources.csv_files import write_csv
-from threadtone.sources.line_archives import restore_csv_files, restore_json_dump
+from threadtone.operators.training import stored_examples, train_models
+from threadtone.plans.concurrency import map_concurrently, run_concurrently
+from threadtone.plans.scratch import materialize, scratch_dir
+from threadtone.plans.sizing import fill_cores
+from threadtone.plans.skew import lookup_join
+from threadtone.schemas import BIGINT, DOUBLE, STRING, schema_of
+from threadtone.sources.csv_files import read_csv, write_csv
+from threadtone.sources.line_archives import restore_csv_parts, restore_json_dump
 from threadtone.sources.models import load_model, save_model
 
 
@@ -32,7 +47,7 @@ def sentiment_job_from_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lambda: restore_json_dump(forum.read("comment_lines"), raw["forum_comments"]),
         lambda: restore_json_dump(forum.read("submission_lines"), raw["submissions"]),
-        lambda: restore_csv_files(forum.read("label_lines"), raw["labeled_data"]),
+        lambda: restore_csv_parts(forum.read("label_lines"), raw["labeled_data"]),
     )
     return run_sentiment_job(spark, f"{work}/input", f"{work}/model", f"{work}/reports")
 
@@ -72,12 +87,12 @@ def refresh_story_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.refresh(comment_dump, story_dump)
 
 
-def model_save_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a model change: save, be refused, then replace on request.
 
     After each stage the corpus is scored with nothing but what the model folder holds.
     """
-    forum, path = Forum(spark, sf_dir), scratch_dir(spark, "model")
+    forum, path = Forum(spark, data_dir), scratch_dir(spark, "model")
 
     def score_from_folder(stage: str) -> DataFrame:
         model = load_model(spark, path)
@@ -102,6 +117,97 @@ def model_save_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return saved.union(refused).union(score_from_folder("replaced"))
 
 
+def publish_outputs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish tables and reports, then again with the crawl; give what a plain reader finds."""
+    forum, work = Forum(spark, data_dir), _workspace_with_model(spark, data_dir)
+    raw = {table: f"{work}/crawl/{folder}" for table, folder in RAW_FOLDERS.items()}
+
+    def publish(run: int, crawl_dir: str | None) -> DataFrame:
+        publish_outputs(spark, data_dir, f"{work}/model", f"{work}/published", crawl_dir)
+        found = _read_published(spark, f"{work}/published")
+        return materialize(found.select(F.lit(run).alias("run"), "*"), "published")
+
+    first, *_ = run_concurrently(
+        spark,
+        lambda: publish(1, None),
+        lambda: restore_json_dump(forum.read("comment_lines"), raw["forum_comments"], "none"),
+        lambda: restore_json_dump(forum.read("submission_lines"), raw["submissions"], "none"),
+    )
+    return first.union(publish(2, f"{work}/crawl"))
+
+
+def promote_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer a new model in place of each saved one; give the margins before and after."""
+    forum, work = Forum(spark, data_dir), scratch_dir(spark, "service")
+    examples = stored_examples(forum.comments, forum.labels)
+    (candidate,) = train_models(examples)
+
+    def offer(name: str) -> DataFrame:
+        incumbent, service_dir = forum.model(name), f"{work}/{name}"
+        save_model(incumbent, service_dir)
+        promoted = F.lit(promote_if_better(candidate, examples, service_dir)).alias("promoted")
+        models = {
+            "old_margin": incumbent,
+            "new_margin": candidate,
+            "served_margin": load_model(spark, service_dir),
+        }
+        margins = example_margins(examples, models)
+        return margins.select(F.lit(name).alias("incumbent"), "*", promoted)
+
+    return reduce(DataFrame.union, map_concurrently(spark, offer, ["previous", "current"]))
+
+
+def export_standard_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the current model as an MLlib pipeline, and score every body with that alone."""
+    forum, path = Forum(spark, data_dir), f"{scratch_dir(spark, 'export')}/pipeline"
+    exports.export_pipeline_model(forum.model(), path)
+    bodies = fill_cores(forum.comments.where(F.isnotnull("body")))
+    terms = bodies.select("id", feature_terms(F.col("body")).alias("terms"))
+    scored = PipelineModel.load(path).transform(terms)
+    return scored.select(
+        "id",
+        *(vector_to_array(f"{side}_raw")[1].alias(f"{side}_margin") for side in ("pos", "neg")),
+        *(F.col(f"is_{name}").cast("int") for name in CLASSIFIERS),
+    )
+
+
+def export_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the examples as MLlib vectors with their vocabulary; give every stored term count."""
+    forum, folder = Forum(spark, data_dir), scratch_dir(spark, "export")
+    exports.export_examples(stored_examples(forum.comments, forum.labels), folder)
+    vector = F.unwrap_udt("features")
+    cells = spark.read.parquet(f"{folder}/{exports.EXAMPLES_FOLDER}").select(
+        "id",
+        *CLASSIFIERS,
+        vector["size"].alias("n_features"),
+        F.inline_outer(F.arrays_zip(vector["indices"], vector["values"])).alias("term_index", "n"),
+    )
+    terms = spark.read.parquet(f"{folder}/{exports.VOCABULARY_FOLDER}").select("term_index", "term")
+    return lookup_join(cells, terms, "term_index", "left").select(
+        *cells.columns[:-1], "term", F.col("n").cast("int").alias("term_count")
+    )
+
+
+def _read_published(spark: SparkSession, folder: str) -> DataFrame:
+    """Each report's rows and each table's size, read by path and format alone."""
+
+    def table(name: str) -> DataFrame:
+        return spark.read.parquet(f"{folder}/{name}").agg(F.count("*").alias("n_rows"))
+
+    def report(name: str) -> DataFrame:
+        key = {REPORT_KEYS[name].name: STRING}
+        schema = schema_of(**key, n_comments=BIGINT, pos_prob=DOUBLE, neg_prob=DOUBLE)
+        rows = read_csv(spark, f"{folder}/{name}", schema)
+        return rows.toDF("group_key", "n_rows", "pos_prob", "neg_prob")
+
+    def output(name: str) -> DataFrame:
+        rows = report(name) if name in REPORT_KEYS else table(name)
+        return rows.select(F.lit(name).alias("output"), "*")
+
+    outputs = map_concurrently(spark, output, [*REPORT_KEYS, *PUBLISHED_TABLES])
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), outputs)
+
+
 def _workspace_with_model(spark: SparkSession, data_dir: str) -> str:
     """A new working folder whose ``model`` subfolder holds the catalog's current model."""
     work = scratch_dir(spark, "reports")

@@ -6,6 +6,7 @@ from threadtone.queries.shared_sql import (
     CLASSIFIERS,
     COMMENT_FIELDS,
     ELIGIBLE,
+    EXAMPLES,
     SCORED,
     SHARES,
     STORY_FIELDS,
@@ -14,17 +15,24 @@ from threadtone.queries.shared_sql import (
     pick,
     scored,
     text_scores,
+    tokenized,
 )
+from threadtone.queries.training_sql import FIT_VOCABULARY
 
-SCORE_AND_REPORT_JOB = f"""
+
+def _stacked_reports(rows: str) -> str:
+    return f"""
     SELECT report, group_key, {SHARES}
     FROM (SELECT is_positive, is_negative,
               unnest(['submission', 'day', 'state', 'comment_score', 'submission_score']) AS report,
               unnest([submission_id, CAST(date AS VARCHAR), state, CAST(c_score AS VARCHAR),
                       CAST(s_score AS VARCHAR)]) AS group_key
-          FROM {SCORED})
+          FROM {rows})
     WHERE report <> 'state' OR group_key <> 'not_state' GROUP BY ALL"""
 
+
+SCORE_AND_REPORT_JOB = _stacked_reports(SCORED)
+
 CHART_DATA_JOB = f"""
     SELECT report AS chart, group_key AS x, classifier AS series,
         {pick("pos_prob", "neg_prob")} AS y
@@ -65,3 +73,35 @@ MODEL_SAVE_LOAD = f"""
     LEFT JOIN (SELECT * FROM {pairs()} JOIN {text_scores("forum_comments")} USING (body)
                WHERE {ELIGIBLE}) USING (model_name)
     GROUP BY stage, model_name"""
+
+
+def _published(run: int, comments: str, stories: str) -> str:
+    return f"""
+    SELECT {run} AS run, report AS output, group_key, n_comments AS n_rows, pos_prob, neg_prob
+    FROM ({_stacked_reports(scored(comments, stories))})
+    UNION ALL SELECT {run}, 'comments', NULL, count(*), NULL, NULL FROM {comments}
+    UNION ALL SELECT {run}, 'submissions', NULL, count(*), NULL, NULL FROM {stories}"""
+
+
+PUBLISH_OUTPUTS_JOB = f"""
+    WITH merged_comments AS MATERIALIZED {MERGED_COMMENTS}
+    {_published(1, "forum_comments", "submissions")}
+    UNION ALL {_published(2, "merged_comments", MERGED_STORIES)}"""
+
+EXPORT_STANDARD_MODEL = f"""
+    SELECT id, pos_margin, neg_margin, is_positive, is_negative
+    FROM forum_comments JOIN {text_scores("forum_comments")} USING (body)
+    WHERE model_name = 'current'"""
+
+EXPORT_TRAINING_TABLE = f"""
+    WITH vocabulary AS MATERIALIZED ({FIT_VOCABULARY}), bags AS MATERIALIZED (
+        SELECT row_number() OVER () AS row_no, id, positive, negative, terms
+        FROM {tokenized(EXAMPLES)}
+    ), cells AS (
+        SELECT row_no, term_index, term, CAST(count(*) AS INT) AS term_count
+        FROM (SELECT row_no, unnest(terms) AS term FROM bags) JOIN vocabulary USING (term)
+        GROUP BY ALL
+    )
+    SELECT id, positive, negative, CAST((SELECT count(*) FROM vocabulary) AS INT) AS n_features,
+        term_index, term, term_count
+    FROM bags LEFT JOIN cells USING (row_no)"""

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadtone.forum import Forum
 from threadtone.operators import breakdowns, evaluation, reports, threads, trends
+from threadtone.operators.merge import latest_fetches
 from threadtone.operators.pairing import labeled_examples
+from threadtone.operators.scoring import score_corpus
 
 
 def sentiment_by_submission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +48,14 @@ def state_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_share_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's shares with 95% intervals, to tell real differences on the map from noise."""
-    return reports.share_intervals(sentiment_by_state(spark, data_dir), "state")
+    """Each state's shares with 95% intervals, to tell real differences on the map from noise.
+
+    A comment is one observation, however often it or its story was fetched.
+    """
+    forum = Forum(spark, data_dir)
+    stories = forum.stories.select("id").distinct()
+    corpus = score_corpus(latest_fetches(forum.comments), stories, forum.model())
+    return reports.share_intervals(reports.by_state(corpus), "state")
 
 
 def corrected_sentiment_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

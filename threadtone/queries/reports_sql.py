@@ -3,9 +3,11 @@
 from threadtone.queries.scoring_sql import CURRENT_OUTCOMES, FLAG, TITLE_SCORES, VERDICT
 from threadtone.queries.shared_sql import (
     CLASSIFIERS,
+    COMMENT_FIELDS,
     ELIGIBLE,
     SCORED,
     SHARES,
+    best_fetches,
     pick,
     scored,
     tokenized,
@@ -36,12 +38,17 @@ STATE_COMPARISON = f"""
     LEFT JOIN ({SENTIMENT_BY_STATE}) USING (state)
     WHERE state NOT IN ('District of Columbia', 'Puerto Rico')"""
 
+LATEST_SCORED = scored(
+    best_fetches("forum_comments", COMMENT_FIELDS), "(SELECT DISTINCT ON (id) * FROM submissions)"
+)
+
 STATE_SHARE_INTERVALS = f"""
     SELECT state, classifier, n_comments, share,
         (2 * share + k - sqrt(k * (k + 4 * share * (1 - share)))) / (2 + 2 * k) AS low,
         (2 * share + k + sqrt(k * (k + 4 * share * (1 - share)))) / (2 + 2 * k) AS high
     FROM (SELECT *, {pick("pos_prob", "neg_prob")} AS share, pow(1.96, 2) / n_comments AS k
-          FROM ({SENTIMENT_BY_STATE}), {CLASSIFIERS})"""
+          FROM (SELECT state, {SHARES} FROM {LATEST_SCORED} WHERE state <> 'not_state' GROUP BY 1),
+              {CLASSIFIERS})"""
 
 CORRECTED_SENTIMENT_BY_STATE = f"""
     WITH rates AS (

@@ -63,7 +63,7 @@ def explain_flagged_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.explain_flags(forum.comments, forum.stories, forum.model())
 
 
-def top_contributing_terms_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_driver_terms_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty terms that pushed each week most toward positive and toward negative."""
     forum = Forum(spark, data_dir)
     return diagnostics.top_terms_by_week(forum.comments, forum.stories, forum.model())
@@ -78,7 +78,8 @@ def vocabulary_coverage_by_month(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bigrams and trigrams that dominate positive and negative comments."""
-    return ngrams.frequent_phrases(Forum(spark, data_dir).scored())
+    forum = Forum(spark, data_dir)
+    return ngrams.frequent_phrases(forum.comments, forum.stories, forum.model())
 
 
 def approx_probability_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

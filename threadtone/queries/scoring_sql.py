@@ -102,7 +102,7 @@ EXPLAIN_FLAGGED_COMMENTS = f"""
     FROM (SELECT row_no, comment_id, classifier FROM bags, {CLASSIFIERS} WHERE {FLAG} = 1)
     LEFT JOIN strongest USING (row_no, classifier)"""
 
-TOP_CONTRIBUTING_TERMS_BY_WEEK = f"""
+TOP_DRIVER_TERMS_BY_WEEK = f"""
     WITH counted AS (
         SELECT week, term, pos_weight, neg_weight, count(*) AS n_occurrences
         FROM (SELECT date - CAST(isodow(date) - 1 AS INT) AS week, unnest(terms) AS term

@@ -46,10 +46,15 @@ def state_of(flair: str) -> str:
     return f"if({flair} IN {STATES}, {flair}, 'not_state')"
 
 
+def label_number(label: str) -> str:
+    """The number that a hand label spells, if any."""
+    number = rf"regexp_extract({label}, '^[\s\v]*([+-]?[0-9]+\.?[0-9]*)[\s\v]*$', 1)"
+    return f"try_cast({number} AS DECIMAL(38, 30))"
+
+
 def label_class(label: str) -> str:
     """1, -1 or 0 for a hand label."""
-    number = rf"regexp_extract({label}, '^[\s\v]*([+-]?[0-9]+\.?[0-9]*)[\s\v]*$', 1)"
-    return f"CASE try_cast({number} AS DECIMAL(38, 30)) WHEN 1 THEN 1 WHEN -1 THEN -1 ELSE 0 END"
+    return f"CASE {label_number(label)} WHEN 1 THEN 1 WHEN -1 THEN -1 ELSE 0 END"
 
 
 def tokenized(source: str, text: str = "body", url: str = GREEDY_URL) -> str:

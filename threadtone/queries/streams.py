@@ -69,22 +69,23 @@ def stream_first_day_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
-def stream_retrain_and_switch(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_retrain_and_switch(spark: SparkSession, data_dir: str, n_models: int = 2) -> DataFrame:
     """Each model trained as labels arrived: its examples, its test areas and what it flagged.
 
-    Here neither job stops. Labels carry no time, so they arrive in the order of a hash.
+    Labels and comments come in ``n_models`` lots, and neither job stops between them. Labels carry
+    no time, so they arrive in the order of a hash.
     """
     forum, work = Forum(spark, data_dir), scratch_dir(spark, "stream")
-    labels = Feed(forum.labels, f"{work}/labels", order=F.xxhash64("input_id"))
-    comments = Feed(forum.comments, f"{work}/comments")
+    labels = Feed(forum.labels, f"{work}/labels", F.xxhash64("input_id"), lots=n_models)
+    comments = Feed(forum.comments, f"{work}/comments", lots=n_models)
     trainer = Retrainer(spark, f"{work}/trainer", f"{work}/model")
     scorer = SwitchingScorer(spark, f"{work}/scorer", f"{work}/model")
     with ExitStack() as running:
-        training = trainer.start(labels.stream(), forum.comments, every=POLL_INTERVAL)
+        training = trainer.start(labels.stream(max_bytes=None), forum.comments, POLL_INTERVAL)
         running.callback(training.stop)
-        scoring = scorer.start(comments.stream(), forum.stories, every=POLL_INTERVAL)
+        scoring = scorer.start(comments.stream(), forum.stories, POLL_INTERVAL)
         running.callback(scoring.stop)
-        for lot in range(max(labels.lots, comments.lots)):
+        for lot in range(n_models):
             labels.deliver(lot)
             training.processAllAvailable()
             comments.deliver(lot)

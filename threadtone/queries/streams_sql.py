@@ -1,16 +1,9 @@
 """DuckDB statements of the final results in :mod:`threadtone.queries.streams`."""
 
 from threadtone.queries.ingest_sql import INGEST_COMMENT_DUMP
-from threadtone.queries.reports_sql import SENTIMENT_BY_DAY
+from threadtone.queries.reports_sql import LATEST_SCORED, SENTIMENT_BY_DAY
 from threadtone.queries.scoring_sql import SCORE_COMMENTS
-from threadtone.queries.shared_sql import (
-    COMMENT_FIELDS,
-    SCORED,
-    SHARES,
-    best_fetches,
-    scored,
-    utc_day,
-)
+from threadtone.queries.shared_sql import SCORED, SHARES, utc_day
 
 STREAM_INGEST_COMMENTS = f"SELECT *, {utc_day('created_utc')} AS date FROM ({INGEST_COMMENT_DUMP})"
 
@@ -18,11 +11,7 @@ STREAM_SCORE_COMMENTS = SCORE_COMMENTS
 
 STREAM_SENTIMENT_BY_DAY = SENTIMENT_BY_DAY
 
-_LATEST = scored(
-    best_fetches("forum_comments", COMMENT_FIELDS), "(SELECT DISTINCT ON (id) * FROM submissions)"
-)
-
-STREAM_LATEST_STORY_SENTIMENT = f"SELECT submission_id, {SHARES} FROM {_LATEST} GROUP BY ALL"
+STREAM_LATEST_STORY_SENTIMENT = f"SELECT submission_id, {SHARES} FROM {LATEST_SCORED} GROUP BY 1"
 
 STREAM_SLIDING_SENTIMENT = f"""
     SELECT (created_time // 3600 - hours_back) * 3600 AS window_start, {SHARES}

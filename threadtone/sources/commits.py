@@ -1,12 +1,12 @@
-"""All-or-nothing output folders.
+"""All-or-nothing versions of what only this library reads: models, and the state of streams.
 
 Each write goes to a new subfolder, and counts only once an empty marker file names it::
 
-    reports/commit=000000001-5be1c2d0/...    an earlier output
-    reports/commit=000000002-9f03aa41/...    a write that stopped halfway, ignored
-    reports/commit=000000002-c7d2e118/...    the current output
-    reports/_commits/000000001-5be1c2d0
-    reports/_commits/000000002-c7d2e118
+    model/commit=000000001-5be1c2d0/...    an earlier version
+    model/commit=000000002-9f03aa41/...    a write that stopped halfway, ignored
+    model/commit=000000002-c7d2e118/...    the current version
+    model/_commits/000000001-5be1c2d0
+    model/_commits/000000002-c7d2e118
 
 Nothing is renamed, overwritten or deleted, so a failed job never damages the last good output,
 readers are never disturbed, and object stores behave like HDFS. A folder takes one writer at a
@@ -63,10 +63,6 @@ class CommitLog:
         """Whether the write with this number finished."""
         return bool(self.commits([number]))
 
-    def has_attempts(self) -> bool:
-        """Whether any write was begun here, finished or not."""
-        return bool(self.root.names("commit=*"))
-
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[Location]:
         """Yield a new folder, and mark it finished if the block ends without an error."""
@@ -77,12 +73,6 @@ class CommitLog:
         yield self.root / f"commit={name}"
         (self._markers / name).write_text("")
 
-    def append_once(self, rows: DataFrame, number: int) -> None:
-        """Write ``rows`` as Parquet under ``number``, unless that write already finished."""
-        if not self.has(number):
-            with self.commit(number) as folder:
-                rows.write.parquet(folder.path)
-
     def read_all(self, schema: StructType | str, commits: list[Commit] | None = None) -> DataFrame:
         """The Parquet rows of the given finished writes, or of all of them."""
         spark = self.root.spark

@@ -1,22 +1,18 @@
 """Strict, typed reading of JSON-lines dumps, compressed or not.
 
-Spark's JSON reader turns objects into strings, accepts arrays and trailing text, and rejects
-quoted integers. So dumps are read as text and checked field by field against the declared schema,
-all with built-in expressions.
-
-A variant tells whether a line is well formed and which type each field has. No text is taken from
-it, because Spark decodes a variant's strings with the JVM's default character set.
+Dumps are read as text, and each line is decoded once and checked field by field against the
+declared schema; :mod:`threadtone.sources.json_records` says why Spark's JSON reader will not do.
 """
 
-from functools import reduce
-from operator import or_
-
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from threadtone.schemas import BIGINT, STRING, schema_of
+from threadtone.schemas import BIGINT, STRING
+from threadtone.sources.json_records import field_types, typed_records
 from threadtone.sources.tables import StoredTable
 
 
@@ -37,21 +33,14 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
-def with_record(lines: DataFrame) -> DataFrame:
-    """Add ``record``: the line as a variant if it is exactly one JSON object, otherwise null.
+def top_level_fields(line: Column) -> Column:
+    """Each ``field`` of a line with its ``json_type``; null unless the line is one JSON object."""
 
-    The parser ignores whatever follows the first value. The line is therefore parsed as the head
-    of an array whose second element, a hash of the line, is found only if nothing came between.
-    """
-    line = F.col("line_text")
-    seal = F.xxhash64(line).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]")))
-    is_one_object = line.rlike(r"^\s*\{") & (F.try_variant_get("_sealed", "$[1]", "string") == seal)
-    return (
-        lines.withColumn("_sealed", sealed)
-        .withColumn("record", F.when(is_one_object, F.variant_get("_sealed", "$[0]", "variant")))
-        .drop("_sealed")
-    )
+    @F.arrow_udf("array<struct<field: string, json_type: string>>")
+    def describe(lines: pa.Array) -> pa.Array:
+        return field_types(lines)
+
+    return describe(line)
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -61,22 +50,15 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     (``id`` is not a non-empty string) or ``bad_type`` (a field is present with the wrong type).
     Fields of the right type have their values on rejected lines too.
     """
-    kinds = {f"_kind_{name}": _kind(name) for name in schema.names}
-    texts = F.from_json("line_text", schema_of(**dict.fromkeys(schema.names, STRING)))
-    typed = (
-        with_record(lines)
-        .withColumns({**kinds, "_texts": texts})
-        .withColumns({field.name: _value(field, F.col(f"_kind_{field.name}")) for field in schema})
-    )
-    lost_a_value = reduce(
-        or_, ((F.col(f"_kind_{name}") != "VOID") & F.isnull(name) for name in schema.names)
-    )
-    reason = (
-        F.when(F.isnull("record"), "malformed")
-        .when(F.isnull("id") | (F.col("id") == ""), "no_id")
-        .when(lost_a_value, "bad_type")
-    )
-    return typed.select(*lines.columns, *schema.names, reason.alias("reason"))
+    if any(field.dataType not in (STRING, BIGINT) for field in schema):
+        raise TypeError("dumps hold only string and bigint columns")
+    fields = to_arrow_schema(schema)
+
+    @F.arrow_udf(StructType([*schema]).add("reason", STRING))
+    def decode_json(texts: pa.Array) -> pa.Array:
+        return typed_records(texts, fields)
+
+    return lines.withColumn("_record", decode_json("line_text")).select(*lines.columns, "_record.*")
 
 
 def parse_dump(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -87,18 +69,3 @@ def parse_dump(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def ingest_dump(dump_path: str, table: StoredTable, overwrite: bool = False) -> DataFrame:
     """Convert a dump to ``table``, quarantine its bad lines, and return the stored rows."""
     return table.ingest(parse_dump(table.spark, dump_path, table.schema), overwrite)
-
-
-def _kind(name: str) -> Column:
-    """The field's SQL type name: ``VOID`` for a JSON null, and null if it is absent."""
-    return F.schema_of_variant(F.variant_get("record", f"$.{name}", "variant"))
-
-
-def _value(field: StructField, kind: Column) -> Column:
-    text = F.col("_texts")[field.name]
-    if field.dataType == STRING:
-        return F.when(kind == "STRING", text)
-    if field.dataType == BIGINT:
-        is_integer = kind.isin("BIGINT", "STRING") & text.rlike(r"^-?[0-9]+\z")
-        return F.when(is_integer, text.try_cast("bigint"))
-    raise TypeError(f"{field.name}: dumps hold only string and bigint columns")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadtone.plans.skew import balanced_join
+from threadtone.plans.skew import lookup_join
 from threadtone.schemas import LABELS
 from threadtone.sources.json_dumps import is_blank
 from threadtone.sources.tables import StoredTable
@@ -53,7 +53,7 @@ def parse_label_files(spark: SparkSession, path: str, schema: StructType = LABEL
         for name in schema.names
     )
     return (
-        balanced_join(lines, headers, "source_file", "left")
+        lookup_join(lines, headers, "source_file", "left")
         .where(~F.col("position").eqNullSafe(F.col("header_position")))
         .withColumn("fields", _fields(F.col("line_text")))
         .select(*values, "source_file", "line_text", "reason")

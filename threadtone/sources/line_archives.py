@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.plans.sizing import fill_cores
+from threadtone.sources.json_dumps import is_blank
+from threadtone.sources.label_files import WELL_QUOTED_LINE
+
+LINES_PER_PART = 1_000_000
 
 
 def restore_json_dump(lines: DataFrame, path: str, compression: str = "bzip2") -> str:
@@ -18,14 +22,35 @@ def restore_json_dump(lines: DataFrame, path: str, compression: str = "bzip2") -
 def restore_csv_files(lines: DataFrame, path: str) -> str:
     """Write one file per ``file_name``, in ``line_id`` order, and return the folder's path.
 
-    A CSV line means nothing without its file's header, so each file has to stay in one piece.
+    One task writes each file. :func:`restore_csv_parts` has no such limit.
+    """
+    return _write_files(lines.withColumn("part", F.lit(0)), path)
+
+
+def restore_csv_parts(lines: DataFrame, path: str, lines_per_part: int = LINES_PER_PART) -> str:
+    """Write each file in parts of at most ``lines_per_part``, and return the folder's path.
+
+    A CSV line means nothing without its file's header, so every later part gets a copy of it.
     """
+    line, part = F.col("line_text"), F.call_function("div", F.col("line_id"), F.lit(lines_per_part))
+    numbered = lines.select("file_name", part.alias("part"), "line_id", "line_text")
+    headers = (
+        lines.where(~is_blank(line) & line.rlike(WELL_QUOTED_LINE))
+        .groupBy("file_name")
+        .agg(F.min(F.struct("line_id", "line_text")).alias("header"))
+    )
+    parts = numbered.select("file_name", "part").distinct()
+    copies = parts.join(headers, "file_name").select("file_name", "part", "header.*")
+    return _write_files(numbered.union(copies.where(F.col("part") > part)), path)
+
+
+def _write_files(lines: DataFrame, path: str) -> str:
     (
         lines.withColumn("file", F.url_encode("file_name"))
-        .repartition("file")
-        .sortWithinPartitions("file", "line_id")
-        .select("file", "line_text")
-        .write.partitionBy("file")
+        .repartition("file", "part")
+        .sortWithinPartitions("file", "part", "line_id")
+        .select("file", "part", "line_text")
+        .write.partitionBy("file", "part")
         .text(path)
     )
     return path

@@ -6,13 +6,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadtone.folders import Location
 from threadtone.operators.reports import REPORT_KEYS
 from threadtone.plans.concurrency import map_concurrently
 from threadtone.schemas import DOUBLE, STRING, schema_of
-from threadtone.sources.commits import CommitLog
 from threadtone.sources.csv_files import read_csv, write_csv
+from threadtone.sources.outputs import Outputs
 
 STACKED_FOLDER = "all_reports.parquet"
+SHARES = ("pos_prob", "neg_prob")
 # Days whose data is known to be wrong, which time series leave out.
 BAD_DAYS = (date(2018, 12, 31),)
 # Two-digit years from this one on lie in the twentieth century.
@@ -20,28 +22,32 @@ CENTURY_PIVOT = 69
 
 
 def write_reports(stacked: DataFrame, report_dir: str) -> DataFrame:
-    """Replace the reports in ``report_dir``, all at once, and return the stored stacked rows.
+    """Replace the CSV folder ``report_dir/<report>`` of each report, and return the stored rows.
 
     ``stacked`` is computed a single time, into Parquet; the CSV files are cut from that table.
     """
-    spark = stacked.sparkSession
-    with CommitLog(spark, report_dir).commit() as folder:
-        stored = (folder / STACKED_FOLDER).store(stacked)
+    folder = Location(stacked.sparkSession, report_dir)
+    with Outputs(folder).replacing(STACKED_FOLDER, *REPORT_KEYS) as staged:
+        export_reports((staged / STACKED_FOLDER).store(stacked), staged)
+    return (folder / STACKED_FOLDER).read_parquet(stacked.schema)
 
-        def export(report: str) -> None:
-            key = F.col("group_key").alias(REPORT_KEYS[report].name)
-            rows = stored.where(F.col("report") == report).select(key, "pos_prob", "neg_prob")
-            write_csv(rows, (folder / report).path)
 
-        map_concurrently(spark, export, REPORT_KEYS)
-    return stored
+def export_reports(stored: DataFrame, folder: Location, columns: Sequence[str] = SHARES) -> None:
+    """Write each report of a stored stack to a new CSV folder, with its key and ``columns``."""
+
+    def export(report: str) -> None:
+        key = F.col("group_key").alias(REPORT_KEYS[report].name)
+        rows = stored.where(F.col("report") == report).select(key, *columns)
+        write_csv(rows, (folder / report).path)
+
+    map_concurrently(folder.spark, export, REPORT_KEYS)
 
 
 def read_report(spark: SparkSession, report_dir: str, report: str) -> DataFrame:
     """One exported CSV report with its types: its key, ``pos_prob`` and ``neg_prob``."""
     key = REPORT_KEYS[report]
     schema = schema_of(**{key.name: key.dataType}, pos_prob=DOUBLE, neg_prob=DOUBLE)
-    return read_csv(spark, (CommitLog(spark, report_dir).current() / report).path, schema)
+    return read_csv(spark, f"{report_dir}/{report}", schema)
 
 
 def read_daily_series(

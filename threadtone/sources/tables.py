@@ -1,6 +1,6 @@
-"""Parquet tables that are replaced atomically and keep their rejected input beside them."""
+"""Plain Parquet tables that are replaced as a whole, and keep their rejected input beside them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,79 +8,63 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadtone.folders import Location
+from threadtone.plans.literals import small_table
 from threadtone.schemas import STRING, schema_of
-from threadtone.sources.commits import CommitLog
+from threadtone.sources.outputs import Outputs, history_of
 
 QUARANTINE = schema_of(source_file=STRING, line_text=STRING, reason=STRING)
-
-# The partition column that separates usable rows from rejected lines, and its two folders.
-PART = "part"
-ROWS_FOLDER = f"{PART}=rows"
-QUARANTINE_FOLDER = f"{PART}=quarantine"
-
-
-def route(parsed: DataFrame) -> DataFrame:
-    """Prepare parsed lines for one write, partitioned by ``part``, to table and quarantine.
-
-    ``parsed`` has the table's columns and those of :data:`QUARANTINE`; ``reason`` is null on
-    usable lines. A single write means that a dump is decompressed and parsed only once. Each
-    part leaves the other's columns null, which takes no room in Parquet.
-    """
-    usable = F.col("reason").isNull()
-    return parsed.select(
-        *(
-            F.when(~usable if name in QUARANTINE.names else usable, F.col(name)).alias(name)
-            for name in parsed.columns
-        ),
-        F.when(usable, "rows").otherwise("quarantine").alias(PART),
-    )
+SUCCESS_MARKER = "_SUCCESS"
 
 
 class StoredTable:
-    """A table at ``path``: the newest commit there, or plain Parquet written by another tool."""
+    """The Parquet file or folder at ``path``. Rejected lines go to ``<path>.quarantine``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.log = CommitLog(spark, path)
+        self._rows = Location(spark, path)
+        self._quarantine = self._rows.parent / f"{self._rows.name}.quarantine"
+        self._outputs = Outputs(self._rows.parent, history_of(self._rows))
 
     def exists(self) -> bool:
         """Whether there is anything at the table's path, finished or not."""
-        return self.log.root.exists()
+        if self._rows.exists():
+            return True
+        self._outputs.finish_replacing()
+        return self._rows.exists()
 
     def is_complete(self) -> bool:
         """Whether a write finished here. The leftovers of a stopped one do not count."""
-        root = self.log.root
-        return self.log.latest() is not None or root.is_file() or (root / "_SUCCESS").exists()
+        return self.exists() and (self._rows.is_file() or (self._rows / SUCCESS_MARKER).exists())
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        latest = self.log.latest()
-        if latest is None and self.log.has_attempts():
-            raise FileNotFoundError(f"no write to {self.path} has finished")
-        folder = latest.folder / ROWS_FOLDER if latest else self.log.root
-        return folder.read_parquet(self.schema).select(*self.schema.names)
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return self._rows.read_parquet(self.schema).select(*self.schema.names)
 
     def read_quarantine(self) -> DataFrame:
         """The lines that the last :meth:`ingest` rejected, with their file and reason."""
-        return (self.log.current() / QUARANTINE_FOLDER).read_parquet(QUARANTINE)
+        return self._quarantine.read_parquet(QUARANTINE)
 
-    def write(
-        self, rows: DataFrame, overwrite: bool = False, partition_by: Sequence[str] = ()
-    ) -> None:
+    def write(self, rows: DataFrame, overwrite: bool = False) -> None:
         """Store ``rows``. A complete table is replaced only if ``overwrite`` is set."""
         self._check_replaceable(overwrite)
-        with self.log.commit() as folder:
-            rows.write.partitionBy(*partition_by).parquet((folder / ROWS_FOLDER).path)
-            _ensure_parts(folder)
+        with self._outputs.replacing(self._rows.name) as staged:
+            rows.write.parquet((staged / self._rows.name).path)
 
     def ingest(self, parsed: DataFrame, overwrite: bool = False) -> DataFrame:
-        """Store the usable lines of ``parsed``, quarantine the others, and return the table."""
+        """Store the usable lines of ``parsed``, quarantine the others, and return the table.
+
+        ``parsed`` has the table's columns and those of :data:`QUARANTINE`; ``reason`` is null on
+        usable lines.
+        """
         self._check_replaceable(overwrite)
-        with self.log.commit() as folder:
-            route(parsed).write.partitionBy(PART).parquet(folder.path)
-            _ensure_parts(folder)
+        with self._outputs.replacing(self._quarantine.name, self._rows.name) as staged:
+            accepted, rejected = _write_apart(parsed, self.schema, staged / "parsed-lines")
+            (staged / self._quarantine.name).store(rejected)
+            accepted.move_to(staged / self._rows.name)
         return self.read()
 
     def _check_replaceable(self, overwrite: bool) -> None:
@@ -88,10 +72,29 @@ class StoredTable:
             raise FileExistsError(f"{self.path} already holds a table; ask to overwrite it")
 
 
-def _ensure_parts(folder: Location) -> None:
-    """Spark writes no folder for an empty partition, but both parts must be readable."""
-    (folder / ROWS_FOLDER).make_folder()
-    (folder / QUARANTINE_FOLDER).make_folder()
+def _write_apart(
+    parsed: DataFrame, schema: StructType, folder: Location
+) -> tuple[Location, DataFrame]:
+    """A finished table of the usable lines, and the rejected lines, from one pass over a dump.
+
+    The table must have no other columns, so a rejection passes through the write in one of its own.
+    """
+    carrier = next(field.name for field in schema if field.dataType == STRING)
+    order = ("reason", "source_file", "line_text")
+    usable, rejection = F.isnull("reason"), F.concat_ws("\n", *order)
+    routed = parsed.withColumn(carrier, F.when(usable, F.col(carrier)).otherwise(rejection))
+    routed = routed.select(*schema.names, usable.alias("usable"))
+    routed.write.parquet(folder.path, partitionBy="usable")
+
+    accepted, rejected = folder / "usable=true", folder / "usable=false"
+    if accepted.exists():
+        (accepted / SUCCESS_MARKER).write_text("")
+    else:
+        accepted.store(small_table(folder.spark, [], schema))
+    rejected.make_folder()
+    parts = F.split(carrier, "\n", len(order))
+    columns = (parts[order.index(name)].alias(name) for name in QUARANTINE.names)
+    return accepted, rejected.read_parquet(schema).select(*columns)
 
 
 class Loaded(NamedTuple):

@@ -1,62 +1,77 @@
-"""Streams that append to a table. Spark's file sink makes each batch count exactly once."""
+"""Streams that append to a table, in which each batch counts exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructType
 
 from threadtone.functions.dates import DAY, has_day, utc_day
 from threadtone.model import SentimentModel
-from threadtone.operators.scoring import SCORED_SCHEMA, count_flags, score_corpus, shares
+from threadtone.operators.pairing import named_stories, story_copies
+from threadtone.operators.scoring import (
+    COUNTS,
+    COUNTS_SCHEMA,
+    SCORED_SCHEMA,
+    count_flags,
+    score_corpus,
+    shares_by,
+)
+from threadtone.plans.concurrency import run_concurrently
+from threadtone.plans.key_filter import narrow_to_keys
 from threadtone.plans.skew import balanced_join, gather_by
 from threadtone.schemas import COMMENTS, STRING
 from threadtone.sources.json_dumps import parse_lines, read_lines
-from threadtone.sources.tables import PART, QUARANTINE, route
-from threadtone.streaming.runner import MAX_BYTES_PER_BATCH, start, start_stateful
+from threadtone.sources.tables import QUARANTINE
+from threadtone.streaming.live_tables import AppendedTable
+from threadtone.streaming.runner import MAX_BYTES_PER_BATCH, start
 
 
-class _Appender:
-    """A job that keeps its table and its progress under ``job_dir``."""
+class CommentIngest:
+    """Validate arriving dump files, and append their comments to one folder per UTC day.
 
-    schema: StructType | str
+    One file sink takes both the usable lines, under ``part=rows``, and the others, under
+    ``part=quarantine``. Each part leaves the other's columns null, which takes no room.
+    """
+
+    SCHEMA = StructType([*COMMENTS, *QUARANTINE]).add("part", STRING).add("date", DateType())
 
     def __init__(self, spark: SparkSession, job_dir: str):
         self.spark = spark
         self.job_dir = job_dir
         self.table_dir = f"{job_dir}/table"
 
-    def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.format("parquet").option("path", self.table_dir)
-
-    def _table(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.table_dir)
-
-
-class CommentIngest(_Appender):
-    """Validate arriving dump files, and append their comments to one folder per UTC day."""
-
-    schema = StructType([*COMMENTS, *QUARANTINE]).add(PART, STRING).add("date", DateType())
-
     def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
         """Follow the JSON-lines files in ``inbox``."""
         reader = self.spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-        routed = route(parse_lines(read_lines(reader, inbox), COMMENTS))
+        usable = F.isnull("reason")
+        routed = parse_lines(read_lines(reader, inbox), COMMENTS).select(
+            *(F.when(usable, F.col(name)).alias(name) for name in COMMENTS.names),
+            *(F.when(~usable, F.col(name)).alias(name) for name in QUARANTINE.names),
+            F.when(usable, "rows").otherwise("quarantine").alias("part"),
+        )
         dated = gather_by(routed.withColumn("date", utc_day(F.col("created_utc"))), "date")
-        return start(self._writer(dated).partitionBy(PART, "date"), self.job_dir, every)
+        writer = dated.writeStream.format("parquet").option("path", self.table_dir)
+        return start(writer.partitionBy("part", "date"), self.job_dir, every)
 
     def read(self) -> DataFrame:
         """The accepted comments, with their ``date``."""
-        return self._table().where(F.col(PART) == "rows").select(*COMMENTS.names, "date")
+        return self._part("rows").select(*COMMENTS.names, "date")
 
     def read_quarantine(self) -> DataFrame:
         """The rejected lines, with their file and reason."""
-        return self._table().where(F.col(PART) == "quarantine").select(*QUARANTINE.names)
+        return self._part("quarantine").select(*QUARANTINE.names)
+
+    def _part(self, name: str) -> DataFrame:
+        table = self.spark.read.schema(self.SCHEMA).parquet(self.table_dir)
+        return table.where(F.col("part") == name)
 
 
-class CommentScorer(_Appender):
-    """Score arriving comments against the stored stories. It keeps no state."""
+class CommentScorer:
+    """Score arriving comments against the stored stories that they name. It keeps no state."""
 
-    schema = SCORED_SCHEMA
+    def __init__(self, spark: SparkSession, job_dir: str):
+        self.job_dir = job_dir
+        self.table = AppendedTable(spark, f"{job_dir}/table", SCORED_SCHEMA)
 
     def start(
         self,
@@ -66,25 +81,35 @@ class CommentScorer(_Appender):
         every: str | None = None,
     ) -> StreamingQuery:
         """Follow the stream ``comments``."""
-        scored = score_corpus(comments, stories, model).rows()
-        return start(self._writer(scored), self.job_dir, every)
+
+        def score(batch: DataFrame, batch_id: int) -> None:
+            corpus = score_corpus(batch, named_stories(batch, stories), model)
+            self.table.append(corpus.rows(), batch_id)
+
+        return start(comments.writeStream.foreachBatch(score), self.job_dir, every)
 
     def read(self) -> DataFrame:
         """The scored comments so far."""
-        return self._table()
+        return self.table.read()
 
 
-class EarlyReaction(_Appender):
-    """Match streams of comments and stories, and keep the comments of each story's first day.
+class EarlyReaction:
+    """Match streams of comments and stories, and count the comments of each story's first day.
 
-    Either side may come arbitrarily late, so the join has no watermark and its state is never
-    dropped. Comments are scored first, which leaves only a key, a time and two flags to keep.
+    Either side may come arbitrarily late, so both are kept, as counts per story and second. A
+    batch joins only its own rows with the other side, and of that reads only the stretch of time
+    that they can match.
     """
 
-    schema = (
-        "submission_id string, story_time bigint, created_time bigint, "
-        "is_positive int, is_negative int"
-    )
+    def __init__(self, spark: SparkSession, job_dir: str):
+        self.spark = spark
+        self.job_dir = job_dir
+        story, counts = "submission_id string", f"created_time bigint, {COUNTS_SCHEMA}"
+        self.pairs = AppendedTable(spark, f"{job_dir}/table", f"{story}, story_time bigint, {counts}")
+        self._comments = AppendedTable(spark, f"{job_dir}/comments", f"{story}, {counts}")
+        self._stories = AppendedTable(
+            spark, f"{job_dir}/stories", f"{story}, story_time bigint, copies bigint"
+        )
 
     def start(
         self,
@@ -95,18 +120,40 @@ class EarlyReaction(_Appender):
         within_seconds: int = DAY,
     ) -> StreamingQuery:
         """Follow the streams ``comments`` and ``stories``."""
-        dated = has_day(F.col("created_utc"))
-        corpus = score_corpus(comments.where(dated), stories.where(dated), model)
-        pairs = balanced_join(
-            corpus.comments.select("submission_id", "created_time", "is_positive", "is_negative"),
-            corpus.stories.select("submission_id", "story_time"),
-            "submission_id",
+        is_story, key = F.col("is_story"), "submission_id"
+        arrivals = comments.withColumn("is_story", F.lit(False)).unionByName(
+            stories.select("id", "created_utc", F.lit(True).alias("is_story")),
+            allowMissingColumns=True,
         )
-        age = F.col("created_time") - F.col("story_time")
-        writer = self._writer(pairs.where((age >= 0) & (age < within_seconds)))
-        return start_stateful(self.spark, writer, self.job_dir, every, large_state=True)
+
+        def match(new: DataFrame, new_time: str, others: DataFrame, other_time: str) -> DataFrame:
+            first, last = new.agg(F.min(new_time), F.max(new_time)).collect()[0]
+            reach = (first or 0) - within_seconds, (last or 0) + within_seconds
+            others = narrow_to_keys(others.where(F.col(other_time).between(*reach)), new, key)
+            age = F.col("created_time") - F.col("story_time")
+            counts = ((F.col(name) * F.col("copies")).alias(name) for name in COUNTS)
+            pairs = balanced_join(others, new, key).where((age >= 0) & (age < within_seconds))
+            return pairs.select(key, "story_time", "created_time", *counts)
+
+        def update(batch: DataFrame, batch_id: int) -> None:
+            corpus = score_corpus(batch.where(~is_story), batch.where(is_story), model)
+            counted = corpus.comments.groupBy(key, "created_time").agg(*count_flags())
+            new_comments, new_stories = run_concurrently(
+                self.spark,
+                lambda: self._comments.append(counted, batch_id),
+                lambda: self._stories.append(story_copies(corpus.stories, ["story_time"]), batch_id),
+            )
+            earlier_comments = self._comments.read(before=batch_id)
+            of_comments, of_stories = run_concurrently(
+                self.spark,
+                lambda: match(new_comments, "created_time", self._stories.read(), "story_time"),
+                lambda: match(new_stories, "story_time", earlier_comments, "created_time"),
+            )
+            self.pairs.append(of_comments.union(of_stories), batch_id)
+
+        dated = arrivals.where(has_day(F.col("created_utc")))
+        return start(dated.writeStream.foreachBatch(update), self.job_dir, every)
 
     def read(self) -> DataFrame:
         """Each story's shares among the pairs matched so far."""
-        counted = self._table().groupBy("submission_id").agg(*count_flags())
-        return counted.select("submission_id", *shares())
+        return shares_by(self.pairs.read(), "submission_id")

@@ -1,14 +1,42 @@
-"""A keyed Parquet table that micro-batches can update exactly once."""
+"""Parquet tables to which each micro-batch is applied exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from threadtone.folders import Location
 from threadtone.plans.key_filter import narrow_to_keys
+from threadtone.plans.literals import small_table
+from threadtone.schemas import BIGINT
 from threadtone.sources.commits import CommitLog
+from threadtone.sources.outputs import Outputs, history_of
 
 SNAPSHOT_EVERY = 16
 
 
+class AppendedTable:
+    """Plain Parquet with one ``batch=`` folder per finished micro-batch."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+        self.folder = Location(spark, path)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows unless it has finished before, and return the stored ones."""
+        own = self.folder / f"batch={batch_id}"
+        if not own.exists():
+            with Outputs(self.folder, history_of(self.folder)).adding(own.name) as staged:
+                rows.write.parquet(staged.path)
+        return own.read_parquet(self.schema)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those of the batches before one."""
+        if not self.folder.exists():
+            return small_table(self.folder.spark, [], self.schema)
+        rows = self.folder.read_parquet(StructType([*self.schema]).add("batch", BIGINT))
+        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+
+
 class LiveTable:
     """Rows by ``key``. Each batch replaces all the rows of the keys that it touches.
 
@@ -35,16 +63,9 @@ class LiveTable:
             rows = rows.join(keys.select(self.key), self.key, "semi").select(*rows.columns)
         return (self._newest(rows) if len(needed) > 1 else rows).drop("batch_id")
 
-    def written_by(self, batch_id: int) -> DataFrame:
-        """The rows that a finished batch changed."""
-        rows = self.log.read_all(self.schema, self.log.commits([batch_id]))
-        return rows.where(F.col("batch_id") == batch_id).drop("batch_id")
-
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply one batch. Pass it to ``foreachBatch``, or call it once for every batch."""
+        """Apply one batch. Call it once for every batch, even an empty one."""
         if self.log.has(batch_id):
-            # The stream's own state is saved only when the batch is computed.
-            changes.write.format("noop").mode("append").save()
             return
         rows = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:

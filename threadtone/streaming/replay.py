@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadtone.folders import Location
-from threadtone.plans.sizing import estimated_bytes, fill_cores
-from threadtone.streaming.runner import MAX_BYTES_PER_BATCH, await_all, read_arrivals
+from threadtone.plans.sizing import fill_cores
+from threadtone.streaming.runner import MAX_BYTES_PER_BATCH, await_end, read_arrivals
+
+DEFAULT_LOTS = 2
 
 
 class Feed:
-    """All the rows of a table, delivered to ``inbox`` in lots of about one micro-batch each.
+    """All the rows of a table, delivered to ``inbox`` in ``lots`` of about equal size.
 
-    Lots follow the integer ``order``, by default the fetch time, with nulls first. A ``text``
-    feed delivers the column ``line_text``.
+    Lots follow the number ``order``, by default the fetch time, with nulls first. Rows that tie
+    across several lots are shared among them. One pass over the table writes all lots, and a
+    delivery only moves a folder. A ``text`` feed delivers the column ``line_text``.
     """
 
     def __init__(
@@ -25,44 +28,45 @@ class Feed:
         inbox: str,
         order: Column | None = None,
         file_format: str = "parquet",
-        min_lots: int = 2,
+        lots: int = DEFAULT_LOTS,
     ):
-        self.rows = rows
+        if lots < 1:
+            raise ValueError("a feed needs at least one lot")
+        self.schema = rows.schema
+        self.lots = lots
         self.inbox = Location(rows.sparkSession, inbox)
-        self.order = F.col("retrieved_on") if order is None else order
-        self.file_format = file_format
-        lots = max(min_lots, math.ceil(estimated_bytes(rows) / MAX_BYTES_PER_BATCH))
-        cuts = rows.select(self.order.alias("order")).approxQuantile(
-            "order", [lot / lots for lot in range(1, lots)], 0.05 / lots
-        )
-        self._cuts = [F.lit(min(int(cut), 2**63 - 1)) for cut in cuts]
-        self.lots = len(cuts) + 1
+        self._waiting = self.inbox.parent / f"{self.inbox.name}.waiting"
+        lot = _lot_of(rows, F.col("retrieved_on") if order is None else order, lots)
+        columns = ["line_text"] if file_format == "text" else rows.columns
+        numbered = fill_cores(rows).select(*columns, lot.alias("lot"))
+        numbered.write.save(self._waiting.path, file_format, partitionBy="lot")
         self.inbox.make_folder()
 
     def deliver(self, lot: int) -> None:
-        """Add one lot's files to the inbox, hidden from the stream until all are written."""
-        if lot >= self.lots:
-            return
-        rows = self.rows
-        if lot > 0:
-            rows = rows.where(self.order > self._cuts[lot - 1])
-        if lot < len(self._cuts):
-            rows = rows.where(self.order.isNull() | (self.order <= self._cuts[lot]))
-        columns = ["line_text"] if self.file_format == "text" else rows.columns
-        hidden = self.inbox / f"_lot-{lot}"
-        fill_cores(rows).select(*columns).write.format(self.file_format).save(hidden.path)
-        hidden.rename(f"lot-{lot}")
+        """Add all of one lot's files to the inbox at once."""
+        files = self._waiting / f"lot={lot}"
+        if files.exists():
+            files.move_to(self.inbox / f"lot-{lot}")
 
-    def stream(self) -> DataFrame:
-        """The rows of a Parquet feed as a stream. A lot is one batch, which keeps their order."""
-        return read_arrivals(self.inbox.spark, self.inbox.path, self.rows.schema, max_bytes=None)
+    def stream(self, max_bytes: int | None = MAX_BYTES_PER_BATCH) -> DataFrame:
+        """The rows of a Parquet feed as a stream. Without ``max_bytes``, a lot is one batch."""
+        return read_arrivals(self.inbox.spark, self.inbox.path, self.schema, max_bytes)
 
 
-def replay(
-    feeds: Sequence[Feed], start_job: Callable[[], StreamingQuery | list[StreamingQuery]]
-) -> None:
+def replay(feeds: Sequence[Feed], start_job: Callable[[], StreamingQuery]) -> None:
     """Deliver the feeds lot by lot. After each lot the job resumes, catches up and stops."""
     for lot in range(max(feed.lots for feed in feeds)):
         for feed in feeds:
             feed.deliver(lot)
-        await_all(start_job())
+        await_end(start_job())
+
+
+def _lot_of(rows: DataFrame, order: Column, lots: int) -> Column:
+    value = F.coalesce(order.cast("double"), F.lit(-math.inf))
+    shares = [(lot + 1) / lots for lot in range(lots)]
+    ends = rows.select(value.alias("value")).approxQuantile("value", shares, 0.05 / lots)
+    ends = F.lit(ends).cast("array<double>")
+    before = F.size(F.filter(ends, lambda end: end < value))
+    tied = F.greatest(F.size(F.filter(ends, lambda end: end == value)), F.lit(1))
+    # Each task writes its own rows, so even a retry that numbers them differently loses none.
+    return F.least(before + F.monotonically_increasing_id() % tied, F.lit(lots - 1))

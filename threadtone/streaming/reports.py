@@ -4,32 +4,36 @@ Each job keeps its tables and its progress under one ``job_dir``. ``start`` take
 comments, the stored stories and a model; ``read`` gives the report as of the last batch.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+from abc import ABC, abstractmethod
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadtone.functions.dates import DAY, HOUR, LAST_SECOND, has_day, utc_day
-from threadtone.functions.fields import is_eligible, strip_prefix
 from threadtone.model import SentimentModel
-from threadtone.operators.merge import latest_fetches
 from threadtone.operators.pairing import named_stories, story_copies
 from threadtone.operators.scoring import (
     COUNTS,
     COUNTS_SCHEMA,
     count_flags,
+    count_versions,
     score_corpus,
-    score_texts,
     shares,
     sum_counts,
 )
+from threadtone.plans.concurrency import run_concurrently
 from threadtone.plans.key_filter import narrow_to_keys
 from threadtone.plans.scratch import cached
 from threadtone.schemas import COMMENTS
-from threadtone.streaming.live_tables import LiveTable
+from threadtone.streaming.live_tables import AppendedTable, LiveTable
 from threadtone.streaming.runner import start, start_stateful
+from threadtone.streaming.versions import version_changes
 
 
-class _LiveReport:
+class _LiveReport(ABC):
     """A job with a :class:`LiveTable` of counts by ``key``."""
 
     key: str
@@ -41,17 +45,6 @@ class _LiveReport:
         schema = f"{self.key_schema}, {COUNTS_SCHEMA}"
         self.report = LiveTable(spark, f"{job_dir}/report", schema, self.key)
 
-    def read(self) -> DataFrame:
-        """The report as of the last finished batch."""
-        counted = self.report.read()
-        return counted.select(*(name for name in counted.columns if name not in COUNTS), *shares())
-
-
-class DailySentiment(_LiveReport):
-    """Shares per UTC day. Each batch adds its counts to the stored days, however old they are."""
-
-    key, key_schema = "date", "date date"
-
     def start(
         self,
         comments: DataFrame,
@@ -60,28 +53,48 @@ class DailySentiment(_LiveReport):
         every: str | None = None,
     ) -> StreamingQuery:
         """Follow the stream ``comments``."""
-        day = utc_day(F.col("created_time")).alias("date")
-
-        def update(batch: DataFrame, batch_id: int) -> None:
-            counted = score_corpus(batch, named_stories(batch, stories), model).tally(day)
-            changed_days = (
-                counted.select("date", *COUNTS, F.lit(True).alias("is_new"))
-                .unionByName(self.report.read(before=batch_id), allowMissingColumns=True)
-                .groupBy("date")
-                .agg(*sum_counts(), F.max("is_new").alias("is_changed"))
-                .where("is_changed")
-                .drop("is_changed")
-            )
-            self.report.upsert(changed_days, batch_id)
-
+        update = partial(self._update, stories=stories, model=model)
         return start(comments.writeStream.foreachBatch(update), self.job_dir, every)
 
+    def read(self) -> DataFrame:
+        """The report as of the last finished batch."""
+        return self.report.read().select(self.key, *shares())
+
+    @abstractmethod
+    def _update(
+        self, batch: DataFrame, batch_id: int, stories: DataFrame, model: SentimentModel
+    ) -> None:
+        """Apply one batch to the stored report."""
+
+    def _add_counts(self, counted: DataFrame, batch_id: int) -> None:
+        """Add a batch's counts to those stored under the same keys, which the calendar bounds."""
+        changed = (
+            counted.select(self.key, *COUNTS, F.lit(True).alias("is_new"))
+            .unionByName(self.report.read(before=batch_id), allowMissingColumns=True)
+            .groupBy(self.key)
+            .agg(*sum_counts(), F.max("is_new").alias("is_changed"))
+            .where("is_changed")
+        )
+        self.report.upsert(changed.drop("is_changed"), batch_id)
+
+
+class DailySentiment(_LiveReport):
+    """Shares per UTC day. Each batch adds its counts to the stored days, however old they are."""
+
+    key, key_schema = "date", "date date"
+
+    def _update(
+        self, batch: DataFrame, batch_id: int, stories: DataFrame, model: SentimentModel
+    ) -> None:
+        corpus = score_corpus(batch, named_stories(batch, stories), model)
+        self._add_counts(corpus.tally(utc_day(F.col("created_time")).alias("date")), batch_id)
+
 
 class SlidingSentiment(_LiveReport):
-    """Shares over sliding windows, for the comments that were fetched in time.
+    """Shares over sliding windows, for the comments that were fetched within ``max_delay``.
 
-    Comments must arrive in order of ``retrieved_on``. One that was fetched within ``max_delay``
-    then cannot be behind the watermark, so closed windows leave the state without any loss.
+    Lateness is judged by a row's own two times, not by a watermark, and each batch adds its counts
+    to the stored windows. So neither the order of arrival nor the size of a batch loses a row.
     """
 
     key, key_schema = "window_start", "window_start bigint"
@@ -96,117 +109,115 @@ class SlidingSentiment(_LiveReport):
     ):
         super().__init__(spark, job_dir)
         self.length, self.slide, self.max_delay = length, slide, max_delay
-        self._side_dir = f"{job_dir}/set_aside"
+        self._set_aside = AppendedTable(spark, f"{job_dir}/set_aside", COMMENTS)
 
-    def start(
-        self,
-        comments: DataFrame,
-        stories: DataFrame,
-        model: SentimentModel,
-        every: str | None = None,
-    ) -> list[StreamingQuery]:
-        """Follow the stream ``comments`` with two queries: the windows and the side table."""
+    def read_set_aside(self) -> DataFrame:
+        """The comments that were fetched too late, or whose times make no sense."""
+        return self._set_aside.read()
+
+    def _update(
+        self, batch: DataFrame, batch_id: int, stories: DataFrame, model: SentimentModel
+    ) -> None:
         written, fetched = F.col("created_utc"), F.col("retrieved_on")
         on_time = (
             written.between(0, LAST_SECOND)
             & fetched.between(0, LAST_SECOND)
             & F.try_subtract(fetched, written).between(0, self.max_delay)
         )
-        window = F.window("written", f"{self.length} seconds", f"{self.slide} seconds")
-        counted = (
-            score_corpus(comments.where(on_time), stories, model)
-            .weighted(F.timestamp_seconds("created_time").alias("written"))
-            .withWatermark("written", f"{self.max_delay} seconds")
-            .groupBy(window)
-            .agg(*sum_counts())
-            .select(F.unix_seconds("window.start").alias("window_start"), *COUNTS)
+        timely, others = batch.where(on_time), batch.where(~on_time.eqNullSafe(True))
+        # All comments of one slot lie in the same windows, so they are counted together first.
+        time = F.col("created_time")
+        slot = F.timestamp_seconds(time - time % math.gcd(self.length, self.slide)).alias("slot")
+        windows = (
+            score_corpus(timely, named_stories(timely, stories), model)
+            .tally(slot)
+            .select(F.window("slot", f"{self.length} seconds", f"{self.slide} seconds"), *COUNTS)
+            .withColumn("window_start", F.unix_seconds("window.start"))
+        )
+        run_concurrently(
+            self.spark,
+            lambda: self._add_counts(windows, batch_id),
+            lambda: self._set_aside.append(others, batch_id),
         )
-        windows = counted.writeStream.outputMode("update").foreachBatch(self.report.upsert)
-        others = comments.where(~on_time.eqNullSafe(True)).writeStream.format("parquet")
-        return [
-            start_stateful(self.spark, windows, self.job_dir, every),
-            start(others.option("path", f"{self._side_dir}/table"), self._side_dir, every),
-        ]
-
-    def read_set_aside(self) -> DataFrame:
-        """The comments that were fetched too late, or whose times make no sense."""
-        return self.spark.read.schema(COMMENTS).parquet(f"{self._side_dir}/table")
 
 
 class StoryBursts(_LiveReport):
     """Bursts of discussion: a story's comments with no pause longer than ``gap`` seconds.
 
     Spark's session windows must either drop late rows or emit every session in every batch. Here
-    a batch is merged with the stored bursts of just the stories it touches, so a comment of any
-    age can extend a burst or join two.
+    bursts are stored by story and day, and a batch is merged with those of just the days it
+    touches, so a comment of any age can extend a burst or join two. Reading joins the few bursts
+    that run over midnight.
     """
 
-    key, key_schema = "submission_id", "submission_id string, first_time bigint, last_time bigint"
+    key = "story_day"
+    key_schema = "story_day struct<id: string, day: bigint>, first_time bigint, last_time bigint"
 
     def __init__(self, spark: SparkSession, job_dir: str, gap: int = HOUR // 2):
         super().__init__(spark, job_dir)
         self.gap = gap
 
-    def start(
-        self,
-        comments: DataFrame,
-        stories: DataFrame,
-        model: SentimentModel,
-        every: str | None = None,
-    ) -> StreamingQuery:
-        """Follow the stream ``comments``."""
+    def read(self) -> DataFrame:
+        """The bursts as of the last finished batch, open ones included."""
+        midnight = F.col("story_day.day") * DAY
+        within_day = (F.col("first_time") - self.gap >= midnight) & (
+            F.col("last_time") + self.gap < midnight + DAY
+        )
+        stored = self.report.read().withColumn("submission_id", F.col("story_day.id"))
+        joined = merge_spans(stored.where(~within_day), "submission_id", self.gap)
+        bursts = joined.union(stored.where(within_day).select(*joined.columns))
+        return bursts.select("submission_id", "first_time", "last_time", *shares())
+
+    def _update(
+        self, batch: DataFrame, batch_id: int, stories: DataFrame, model: SentimentModel
+    ) -> None:
         time = F.col("created_time")
-        extent = F.min(time).alias("first_time"), F.max(time).alias("last_time")
-
-        def update(batch: DataFrame, batch_id: int) -> None:
-            corpus = score_corpus(batch, named_stories(batch, stories), model).where(has_day(time))
-            # Comments in one gap-long slot always share a burst. Counting them first leaves a
-            # story, however busy, at most one row per slot.
-            spans = (
-                corpus.comments.groupBy("submission_id", F.floor(time / self.gap))
-                .agg(*extent, *count_flags())
-                .join(story_copies(corpus.stories), "submission_id")
-                .withColumns({name: F.col(name) * F.col("copies") for name in COUNTS})
-                .select("submission_id", "first_time", "last_time", *COUNTS)
+        corpus = score_corpus(batch, named_stories(batch, stories), model).where(has_day(time))
+        # Comments in one gap-long slot always share a burst. Counting them first leaves a story,
+        # however busy, at most one row per slot.
+        slot = F.floor(time / DAY).alias("day"), F.floor(time / self.gap)
+        spans = (
+            corpus.comments.groupBy("submission_id", *slot)
+            .agg(*_extent(time, time), *count_flags())
+            .join(story_copies(corpus.stories), "submission_id")
+            .select(
+                F.struct(F.col("submission_id").alias("id"), "day").alias(self.key),
+                "first_time",
+                "last_time",
+                *((F.col(name) * F.col("copies")).alias(name) for name in COUNTS),
             )
-            with cached(spans):
-                stored = self.report.read(before=batch_id, keys=spans)
-                self.report.upsert(merge_spans(spans.union(stored), self.gap), batch_id)
-
-        return start(comments.writeStream.foreachBatch(update), self.job_dir, every)
+        )
+        with cached(spans):
+            stored = self.report.read(before=batch_id, keys=spans)
+            self.report.upsert(merge_spans(spans.union(stored), self.key, self.gap), batch_id)
 
 
-def merge_spans(spans: DataFrame, gap: int) -> DataFrame:
-    """Unite each story's time spans that overlap or lie at most ``gap`` apart, adding counts."""
-    in_order = Window.partitionBy("submission_id").orderBy("first_time")
+def merge_spans(spans: DataFrame, key: str, gap: int) -> DataFrame:
+    """Unite each key's time spans that overlap or lie at most ``gap`` apart, adding counts."""
+    in_order = Window.partitionBy(key).orderBy("first_time")
     reach = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("after_pause", F.col("first_time") - reach > gap)
         .withColumn("burst", F.count_if("after_pause").over(in_order))
-        .groupBy("submission_id", "burst")
-        .agg(
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-            *sum_counts(),
-        )
+        .groupBy(key, "burst")
+        .agg(*_extent(F.col("first_time"), F.col("last_time")), *sum_counts())
         .drop("burst")
     )
 
 
+def _extent(first: Column, last: Column) -> list[Column]:
+    return [F.min(first).alias("first_time"), F.max(last).alias("last_time")]
+
+
 class LatestStorySentiment(_LiveReport):
     """Shares per story in which each comment counts once, through its best fetch so far.
 
-    The stream's state picks the best fetch of each id. A narrow ledger remembers what each id
-    last added to which story, so that a newer fetch can withdraw exactly that.
+    The stream's state gives the versions that a batch adds and withdraws, and only those are
+    scored. A job folder must therefore stay with one model.
     """
 
     key, key_schema = "submission_id", "submission_id string, has_story boolean"
 
-    def __init__(self, spark: SparkSession, job_dir: str):
-        super().__init__(spark, job_dir)
-        schema = f"id string, submission_id string, {COUNTS_SCHEMA}"
-        self.ledger = LiveTable(spark, f"{job_dir}/ledger", schema, "id")
-
     def start(
         self,
         comments: DataFrame,
@@ -215,35 +226,25 @@ class LatestStorySentiment(_LiveReport):
         every: str | None = None,
     ) -> StreamingQuery:
         """Follow the stream ``comments``."""
-        body = F.col("body")
-        best = latest_fetches(comments).withColumn("body", F.when(is_eligible(body), body))
-        entries = score_texts(best, model).select(
-            "id",
-            strip_prefix(F.col("link_id")).alias("submission_id"),
-            body.isNotNull().cast("bigint").alias("n_comments"),
-            F.zeroifnull("is_positive").cast("bigint").alias("n_positive"),
-            F.zeroifnull("is_negative").cast("bigint").alias("n_negative"),
-        )
-        known = stories.select(F.col("id").alias("submission_id"), F.lit(True).alias("has_story"))
-
-        def update(batch: DataFrame, batch_id: int) -> None:
-            self.ledger.upsert(batch, batch_id)
-            added = self.ledger.written_by(batch_id)
-            withdrawn = self.ledger.read(before=batch_id, keys=added).withColumns(
-                {name: -F.col(name) for name in COUNTS}
-            )
-            linked = added.union(withdrawn).where(F.isnotnull("submission_id"))
-            differences = linked.groupBy("submission_id").agg(*sum_counts())
-            with cached(differences):
-                stored = self.report.read(before=batch_id, keys=differences).drop("has_story")
-                totals = differences.union(stored).groupBy("submission_id").agg(*sum_counts())
-                touched = narrow_to_keys(known, differences, "submission_id").distinct()
-                self.report.upsert(totals.join(touched, "submission_id", "left"), batch_id)
-
-        writer = entries.writeStream.outputMode("update").foreachBatch(update)
-        return start_stateful(self.spark, writer, self.job_dir, every, large_state=True)
+        versions = version_changes(comments).writeStream.outputMode("update")
+        writer = versions.foreachBatch(partial(self._update, stories=stories, model=model))
+        return start_stateful(self.spark, writer, self.job_dir, every)
 
     def read(self) -> DataFrame:
         """The known stories that have a counted comment, as of the last finished batch."""
         listed = self.report.read().where(F.col("has_story") & (F.col("n_comments") > 0))
         return listed.select("submission_id", *shares())
+
+    def _update(
+        self, batch: DataFrame, batch_id: int, stories: DataFrame, model: SentimentModel
+    ) -> None:
+        known = stories.select(F.col("id").alias(self.key), F.lit(True).alias("has_story"))
+        with cached(batch):
+            # The state advances only when its batch is computed, so a replayed one is as well.
+            batch.count()
+            linked = count_versions(batch, model).where(F.isnotnull(self.key))
+            with cached(linked.groupBy(self.key).agg(*sum_counts())) as differences:
+                stored = self.report.read(before=batch_id, keys=differences).drop("has_story")
+                totals = differences.union(stored).groupBy(self.key).agg(*sum_counts())
+                touched = narrow_to_keys(known, differences, self.key).distinct()
+                self.report.upsert(totals.join(touched, self.key, "left"), batch_id)

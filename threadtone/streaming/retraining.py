@@ -18,6 +18,7 @@ from threadtone.plans.literals import small_table
 from threadtone.schemas import LABELS
 from threadtone.sources.commits import CommitLog
 from threadtone.sources.models import has_model, load_model, model_history, save_model
+from threadtone.streaming.live_tables import AppendedTable
 from threadtone.streaming.runner import start
 
 
@@ -28,7 +29,7 @@ class Retrainer:
         self.spark = spark
         self.job_dir = job_dir
         self.model_dir = model_dir
-        self._labels = CommitLog(spark, f"{job_dir}/labels")
+        self._labels = AppendedTable(spark, f"{job_dir}/labels", LABELS)
 
     def start(
         self,
@@ -42,10 +43,10 @@ class Retrainer:
 
         def retrain(batch: DataFrame, batch_id: int) -> None:
             name = f"{target}_{batch_id + 1:04d}"
-            self._labels.append_once(batch, batch_id)
+            self._labels.append(batch, batch_id)
             if self._published_name() == name:
                 return
-            examples = stored_examples(comments, self._labels.read_all(LABELS))
+            examples = stored_examples(comments, self._labels.read())
             (model,) = train_models(examples, [target], settings)
             save_model(replace(model, name=name), self.model_dir, overwrite=True)
 
@@ -64,7 +65,8 @@ class SwitchingScorer:
         self.spark = spark
         self.job_dir = job_dir
         self.model_dir = model_dir
-        self._scored = CommitLog(spark, f"{job_dir}/table")
+        schema = f"{SCORED_SCHEMA}, model_name string"
+        self._scored = AppendedTable(spark, f"{job_dir}/table", schema)
         self._model: SentimentModel | None = None
         self._model_folder: str | None = None
 
@@ -76,13 +78,13 @@ class SwitchingScorer:
         def score(batch: DataFrame, batch_id: int) -> None:
             model = self._newest_model()
             rows = score_corpus(batch, named_stories(batch, stories), model).rows()
-            self._scored.append_once(rows.withColumn("model_name", F.lit(model.name)), batch_id)
+            self._scored.append(rows.withColumn("model_name", F.lit(model.name)), batch_id)
 
         return start(comments.writeStream.foreachBatch(score), self.job_dir, every)
 
     def read(self) -> DataFrame:
         """The scored comments so far, each with its ``model_name``."""
-        return self._scored.read_all(f"{SCORED_SCHEMA}, model_name string")
+        return self._scored.read()
 
     def summary(self) -> DataFrame:
         """For every published model: what it learnt from, how good it is, and what it flagged."""

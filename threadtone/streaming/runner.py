@@ -10,13 +10,11 @@ MAX_BYTES_PER_BATCH = 64 << 30
 MIN_CLUSTER_PARTITIONS = 200
 
 # Spark keeps state on the executors' heaps unless it is told to use RocksDB.
-LARGE_STATE_SETTINGS = {
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # One store per partition of a stream-stream join, instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -41,13 +39,9 @@ def start(writer: DataStreamWriter, job_dir: str, every: str | None) -> Streamin
 
 
 def start_stateful(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    job_dir: str,
-    every: str | None,
-    large_state: bool = False,
+    spark: SparkSession, writer: DataStreamWriter, job_dir: str, every: str | None
 ) -> StreamingQuery:
-    """:func:`start` a query that keeps state; on disk if ``large_state`` says that it will grow.
+    """:func:`start` a query that keeps a growing state, on disk.
 
     State keeps the partitions of its first run, so it gets one for every core of the cluster. A
     query copies the session's settings when it starts, and they are changed only for that moment.
@@ -55,9 +49,8 @@ def start_stateful(
     """
     context = spark.sparkContext
     fewest = 1 if context.master.startswith("local") else MIN_CLUSTER_PARTITIONS
-    settings = {"spark.sql.shuffle.partitions": str(max(context.defaultParallelism, fewest))}
-    if large_state:
-        settings |= LARGE_STATE_SETTINGS
+    partitions = str(max(context.defaultParallelism, fewest))
+    settings = {"spark.sql.shuffle.partitions": partitions, **STATE_SETTINGS}
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     try:
         for key in unset:
@@ -68,12 +61,9 @@ def start_stateful(
             spark.conf.unset(key)
 
 
-def await_all(started: StreamingQuery | list[StreamingQuery]) -> None:
-    """Wait until a job's queries have ended. If one fails, stop the others and raise."""
-    queries = started if isinstance(started, list) else [started]
+def await_end(query: StreamingQuery) -> None:
+    """Wait until a query has ended, and raise if it failed. An interrupt stops it."""
     try:
-        while not all([query.awaitTermination(timeout=1) for query in queries]):
-            continue
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
