@@ -11,12 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from threadtone.llm.batches import each_text, slices
 from threadtone.llm.documents import with_fields, with_results, working_copy
-from threadtone.llm.pii.label_model import (
-    SpanClassifier,
-    estimate_reliabilities,
-    posteriors,
-    train_weights,
-)
+from threadtone.llm.pii.label_model import SpanClassifier, estimate_reliabilities, train_classifier
 from threadtone.llm.pii.labelers import LABELERS, N_FEATURES, features_of, in_context, votes_on
 from threadtone.llm.pii.patterns import KINDS, Span, find_spans
 from threadtone.llm.sharing import share_model
@@ -52,19 +47,13 @@ def fit_classifier(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> SpanCla
     sample = (
         examples.join(counts, "votes")
         .where(draw < max(max_examples // max(len(patterns), 1), 1))
-        .orderBy(draw, "features")
+        .orderBy(draw, "features", "votes")
         .limit(max_examples)
         .toArrow()
     )
     features = sample["features"].combine_chunks()
-    weights = train_weights(
-        pc.list_parent_indices(features).to_numpy(),
-        features.flatten().to_numpy(),
-        posteriors(_votes(sample), reliabilities),
-        N_FEATURES,
-    )
-    names = (labeler.__name__ for labeler in LABELERS)
-    return SpanClassifier(weights, dict(zip(names, reliabilities.tolist())))
+    rows, values = pc.list_parent_indices(features).to_numpy(), features.flatten().to_numpy()
+    return train_classifier(reliabilities, _votes(sample), rows, values, N_FEATURES)
 
 
 def find_personal_data(
@@ -112,19 +101,17 @@ def redact_personal_data(found: DataFrame) -> DataFrame:
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts in (batch["text"][rows] for batch in batches for rows in slices(batch["text"])):
-        examples = {}
+        examples = []
         for text in each_text(texts):
             certain, candidates = find_spans(text)
-            for span in certain + candidates:
-                votes, features = _describe(text, span)
-                examples[tuple(features)] = votes
-        yield pa.record_batch([list(examples.values()), list(examples)], EXAMPLES)
+            examples += (_describe(text, span) for span in certain + candidates)
+        if examples:
+            yield pa.record_batch(list(zip(*examples)), EXAMPLES)
 
 
 def _describe(text: str, span: Span) -> tuple[list[int], list[int]]:
     candidate = in_context(text, span)
-    votes = votes_on(candidate)
-    return votes, features_of(candidate, votes)
+    return votes_on(candidate), features_of(candidate)
 
 
 def _votes(examples: pa.Table) -> np.ndarray:
@@ -135,8 +122,8 @@ def _detect(text: str, classifier: SpanClassifier, min_probability: float) -> li
     certain, candidates = find_spans(text)
     learned = []
     for span in sorted(candidates):
-        probability = classifier.probability(_describe(text, span)[1])
-        if probability < min_probability:
+        probability = classifier.probability(*_describe(text, span))
+        if probability <= min_probability:
             continue
         kind, start, end = span
         if learned and learned[-1][0] == kind and start < learned[-1][2]:

@@ -4,9 +4,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# The probability that a candidate on which no labeler votes is personal data.
-PRIOR = 0.25
-PRIOR_LOG_ODDS = float(np.log(PRIOR / (1 - PRIOR)))
+# The probability that a candidate on which no labeler votes is personal data. The others start
+# from even odds: most labelers vote one way only, and any bias would slowly discredit one side.
+UNVOTED_PROBABILITY = 0.25
 # A labeler starts with this reliability, as if from this many checked votes.
 ASSUMED_RELIABILITY = 0.85
 ASSUMED_VOTES = 20
@@ -14,7 +14,7 @@ ASSUMED_VOTES = 20
 RELIABILITY_RANGE = (0.55, 0.99)
 MAX_EM_ROUNDS = 200
 
-PENALTY = 0.02
+PENALTY = 1.0
 TRAINING_STEPS = 150
 STEP_SIZE = 0.3
 
@@ -24,9 +24,19 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
+def log_odds_of(probability: np.ndarray | float) -> np.ndarray:
+    """The inverse of :func:`sigmoid`. Of a labeler's reliability, it is the weight of a vote."""
+    return np.log(probability / (1 - probability))
+
+
+def prior_log_odds(votes: np.ndarray) -> np.ndarray:
+    """The log-odds for each row of votes before they are weighed."""
+    return np.where(np.any(votes, axis=-1), 0.0, log_odds_of(UNVOTED_PROBABILITY))
+
+
 def posteriors(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
     """The probability of personal data for each row of votes, if labelers err independently."""
-    return sigmoid(PRIOR_LOG_ODDS + votes @ np.log(reliabilities / (1 - reliabilities)))
+    return sigmoid(prior_log_odds(votes) + votes @ log_odds_of(reliabilities))
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -50,34 +60,48 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return reliabilities
 
 
-def train_weights(
-    rows: np.ndarray, features: np.ndarray, targets: np.ndarray, n_features: int
-) -> np.ndarray:
-    """L2 logistic regression on soft ``targets``, by AdaGrad.
+@dataclass(frozen=True, eq=False)
+class SpanClassifier:
+    """A logistic regression on a span's votes and hashed features.
 
-    Example ``rows[i]`` has feature ``features[i]``. The intercept stays at :data:`PRIOR`, so a
-    span unlike any example is not personal data.
+    ``reliabilities`` are those of the labelers whose votes it learnt from.
     """
-    used, columns = np.unique(features, return_inverse=True)
-    weights, history = np.zeros(len(used)), np.ones(len(used))
-    for _ in range(TRAINING_STEPS):
-        margins = PRIOR_LOG_ODDS + np.bincount(rows, weights[columns], len(targets))
-        errors = sigmoid(margins) - targets
-        gradient = np.bincount(columns, errors[rows], len(used)) + PENALTY * weights
-        history += gradient**2
-        weights -= STEP_SIZE * gradient / np.sqrt(history)
-    dense = np.zeros(n_features, np.float32)
-    dense[used] = weights
-    return dense
 
+    reliabilities: np.ndarray
+    by_vote: np.ndarray
+    by_feature: np.ndarray
 
-@dataclass(frozen=True, eq=False)
-class SpanClassifier:
-    """A weight per hashed feature, and the reliability that each labeler was found to have."""
+    def probability(self, votes: list[int], features: list[int]) -> float:
+        """The probability that such a span is personal data."""
+        evidence = self.by_vote @ votes + self.by_feature[features].sum()
+        return float(sigmoid(prior_log_odds(votes) + evidence))
 
-    weights: np.ndarray
-    reliabilities: dict[str, float]
 
-    def probability(self, features: list[int]) -> float:
-        """The probability that a span with these features is personal data."""
-        return float(sigmoid(PRIOR_LOG_ODDS + self.weights[features].sum()))
+def train_classifier(
+    reliabilities: np.ndarray,
+    votes: np.ndarray,
+    rows: np.ndarray,
+    features: np.ndarray,
+    n_features: int,
+) -> SpanClassifier:
+    """Fit the likelier label of each row of ``votes``, by AdaGrad; without a vote, the prior.
+
+    Example ``rows[i]`` has feature ``features[i]``. An L2 penalty draws the weights towards the
+    plain weighted vote, which therefore decides on a span unlike any example.
+    """
+    likely = posteriors(votes, reliabilities)
+    targets = np.where(votes.any(axis=1), likely > 0.5, likely)
+    used, columns = np.unique(features, return_inverse=True)
+    start = np.append(log_odds_of(reliabilities), np.zeros(len(used)))
+    weights, history = start.copy(), np.ones(len(start))
+    by_vote, by_column = np.split(weights, [votes.shape[1]])
+    for _ in range(TRAINING_STEPS):
+        evidence = votes @ by_vote + np.bincount(rows, by_column[columns], len(targets))
+        errors = sigmoid(prior_log_odds(votes) + evidence) - targets
+        gradient = np.append(errors @ votes, np.bincount(columns, errors[rows], len(used)))
+        gradient += PENALTY * (weights - start)
+        history += gradient**2
+        weights -= STEP_SIZE * gradient / np.sqrt(history)
+    by_feature = np.zeros(n_features, np.float32)
+    by_feature[used] = by_column
+    return SpanClassifier(reliabilities, by_vote, by_feature)

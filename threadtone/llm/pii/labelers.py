@@ -31,7 +31,7 @@ TELLING_FORMS = {
     "mailbox": re.compile(r".+"),
     "telephone": re.compile(r"(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"),
     "ssn": re.compile(r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}"),
-    "secret": re.compile(r"(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])[\w+/=-]{20,}"),
+    "secret": re.compile(r"AKIA[0-9A-Z]{16}|[a-z]{2,4}_(?:live_)?[A-Za-z0-9]{24,}"),
 }
 # Forms that are seldom what their candidate pattern took them for.
 PLAIN_FORMS = {
@@ -81,6 +81,8 @@ def well_formed(span: Candidate) -> int:
         code = span.value.replace(" ", "")
         number = "".join(str(int(character, 36)) for character in code[4:] + code[:4])
         return YES if int(number) % 97 == 1 else NO
+    if span.kind == "secret":
+        return NO if span.value.isalpha() else ABSTAIN
     if span.kind == "host":
         try:
             return NO if ipaddress.IPv6Address(span.value).is_reserved else YES
@@ -93,12 +95,13 @@ def given_name(span: Candidate) -> int:
     """Gazetteer: whether a full name begins with a known given name."""
     if span.kind != "name" or len(span.words) < 2:
         return ABSTAIN
-    return YES if span.words[0] in GIVEN_NAMES else NO
+    return YES if span.words[0] in GIVEN_NAMES and impersonal_name(span) == ABSTAIN else NO
 
 
 def family_name(span: Candidate) -> int:
     """Gazetteer: yes for a name that ends with a known family name."""
-    return YES if span.kind == "name" and span.words[-1] in FAMILY_NAMES else ABSTAIN
+    ends_name = span.kind == "name" and impersonal_name(span) == ABSTAIN
+    return YES if ends_name and span.words[-1] in FAMILY_NAMES else ABSTAIN
 
 
 def impersonal_name(span: Candidate) -> int:
@@ -149,11 +152,10 @@ def votes_on(span: Candidate) -> list[int]:
     return [labeler(span) for labeler in LABELERS]
 
 
-def features_of(span: Candidate, votes: list[int]) -> list[int]:
-    """Hashed features: the votes, and the shape and surroundings that no labeler looks at."""
+def features_of(span: Candidate) -> list[int]:
+    """Hashed features of the shape and the surroundings, beyond what any labeler looks at."""
     shape = re.sub(r"(.)\1+", r"\1", LETTERS.sub("a", re.sub("[0-9]", "9", span.value)))
     names = [
-        *(f"{labeler} votes {vote}" for labeler, vote in enumerate(votes) if vote),
         f"{span.kind} shaped {shape}",
         f"{span.kind} sized {len(span.value).bit_length()}",
         *(f"{span.kind} from {word}" for word in span.words[:1]),
