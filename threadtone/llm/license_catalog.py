@@ -127,6 +127,8 @@ COMMONS_LICENSES = (
 COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
 
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+# The BSD licences open alike, so that paragraph alone does not tell which one follows.
+SOME_BSD = "LicenseRef-BSD"
 
 
 def known_texts() -> list[KnownText]:
@@ -140,7 +142,11 @@ def known_texts() -> list[KnownText]:
         "MPL-2.0": [MOZILLA_HEADER],
         "Unlicense": [UNLICENSE_DEDICATION],
     }
-    catalog = [KnownText(RIGHTS_RESERVED, "proprietary", "All rights reserved."), *_gnu_headers()]
+    catalog = [
+        KnownText(RIGHTS_RESERVED, "proprietary", "All rights reserved."),
+        KnownText(SOME_BSD, "permissive", _opening(BSD_CONDITIONS)),
+        *_gnu_headers(),
+    ]
     for license_id, category, names in _licenses():
         titles = [name if "License" in name else f"{name} License" for name in names]
         headings = ["", *titles, *(f"The {title} ({license_id})" for title in titles)]

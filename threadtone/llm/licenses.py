@@ -50,7 +50,9 @@ EQUIVALENT_SPELLINGS = {
 
 def canonical_lines(text: Column) -> Column:
     """A text reduced to lower-case letters, digits and line feeds, without copyright lines."""
-    plain = F.regexp_replace(F.lower(text), IGNORED_AT_LINE_START, "")
+    # The root collation makes lower-casing independent of the JVM's locale.
+    lowered = F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+    plain = F.regexp_replace(lowered, IGNORED_AT_LINE_START, "")
     for spelling, standard in EQUIVALENT_SPELLINGS.items():
         plain = F.replace(plain, F.lit(spelling), F.lit(standard))
     return F.regexp_replace(plain, NEITHER_LETTER_NOR_DIGIT, "")
