@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadtone.plans.key_filter import without_keys
 from threadtone.plans.sizing import fill_cores
 
 DOCUMENT_COLUMNS = ("doc_id", "text")
@@ -56,6 +57,12 @@ def with_key(work: DataFrame) -> DataFrame:
     return work.withColumns({"order_id": order_id, "version": F.hash("text")})
 
 
+def without_documents(work: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows whose :data:`KEY` is not in ``listed``. Hardly any of their texts is shuffled."""
+    key = F.struct(*KEY).alias("key")
+    return without_keys(work.select("*", key), listed.select(key), "key").drop("key")
+
+
 def with_fields(work: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a costly ``struct``, computed once even if a later filter reads them."""
     # Spark copies a projected expression into each filter on it, but never a generator's.

@@ -120,24 +120,26 @@ class LatentSpace:
 
 
 def fit_latent_space(
-    passages: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, rank: int, seed: int = 0
+    passages: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, rank: int, floor: float = 1.0
 ) -> LatentSpace:
     """The top ``rank`` directions of the TF-IDF matrix of a stored table of passages.
 
     A row has its ``terms`` and a ``weight``, which becomes the length of its vector; the matrix
-    has the columns ``vocabulary``. This is subspace iteration from a random start (Halko, Martinsson
-    and Tropp, 2011). The matrix stays on the executors, which multiply it with the current basis.
-    Directions are scaled by their inverse singular values, so that none dominates a cosine.
+    has the columns ``vocabulary``. This is subspace iteration from a random start (Halko et al.,
+    2011). The matrix stays on the executors, which multiply it with the current basis.
+
+    Directions are divided by their singular values, so that none dominates a cosine, but by no
+    less than ``floor``: the weakest are what tells two near copies apart, and must stay weak.
     """
     rows = np.zeros(N_TERMS + 1, np.int32)
     rows[vocabulary] = np.arange(1, len(vocabulary) + 1)
-    image = np.random.default_rng(seed).standard_normal((len(vocabulary) + 1, rank + OVERSAMPLING))
+    image = np.random.default_rng(0).standard_normal((len(vocabulary) + 1, rank + OVERSAMPLING))
     for _ in range(SVD_PASSES):
         basis = np.linalg.qr(image)[0].astype(np.float32)
         image = _gram_product(passages, rows, idf, basis)
     squares, rotation = np.linalg.eigh(basis.T.astype(np.float64) @ image)
     top = np.flatnonzero(squares > 1e-5 * squares.max())[-rank:]
-    vectors = basis @ rotation[:, top] / np.sqrt(squares[top])
+    vectors = basis @ rotation[:, top] / np.maximum(np.sqrt(squares[top]), floor)
     return LatentSpace(rows, (vectors * np.append(0, idf[vocabulary])[:, None]).astype(np.float32))
 
 

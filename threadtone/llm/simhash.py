@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 from threadtone.llm.batches import each_bytes
 from threadtone.llm.byte_index import close_pairs
 from threadtone.llm.components import connected_components
-from threadtone.llm.documents import KEY, with_key, with_results, working_copy
+from threadtone.llm.documents import KEY, with_key, with_results, without_documents, working_copy
 from threadtone.plans.scratch import materialize
 from threadtone.plans.skew import lookup_join
 
@@ -65,10 +65,10 @@ def drop_near_duplicates(
     leads = (F.col("leader.order_id") == F.col("order_id")) & (
         F.col("leader.version") == F.col("version")
     )
-    # Only the exceptions are listed, so that most corpora are filtered without a shuffle.
+    # Only the exceptions are listed, so that most texts need not be shuffled.
     rows = _with_leaders(work, shingle_words, max_distance).groupBy(*KEY, leads.alias("leads"))
     others = materialize(rows.count().where(~F.col("leads") | (F.col("count") > 1)), "duplicates")
-    kept = work.join(others, KEY, "anti")
+    kept = without_documents(work, others)
     repeated = others.where("leads")
     if not repeated.isEmpty():
         kept = kept.unionByName(work.join(repeated, KEY, "semi").dropDuplicates(KEY))
