@@ -25,53 +25,62 @@ POSITION = np.dtype("<i4")
 Hasher = Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
-def repeated_positions(
+def repeated_runs(
     rows: DataFrame, hasher: Hasher, record: np.dtype, most_records: int, include_first: bool
 ) -> DataFrame:
-    """Per document, the ``positions`` whose hash also occurs at an earlier place.
+    """Per document, the ``runs`` of positions whose hash also occurs at an earlier place.
 
     A ``record`` has a ``digest``, perhaps more hash bits as ``check``, a ``position``, and then the
     fields that identify and order documents; these are the result's other columns. With
-    ``include_first``, the earliest place of a repeated hash is given too. Read ``positions`` with
-    :func:`unpack_positions`. ``most_records`` is an upper estimate that sizes the buckets.
+    ``include_first``, the earliest place of a repeated hash is given too. Read ``runs`` with
+    :func:`unpack_runs`. ``most_records`` is an upper estimate that sizes the buckets.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(tasks, math.ceil(most_records / RECORDS_PER_BUCKET))
     document = _document_fields(record)
+    place = np.dtype([(name, record[name]) for name in ("position", *document)])
+
+    def by_document(records: np.ndarray) -> pa.RecordBatch:
+        records = records[np.argsort(records[document[0]], kind="stable")]
+        return _blocks(records, mix(records[document[0]].astype(np.uint64)), buckets, True)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records, hashes in (found for batch in batches for found in hasher(batch)):
             firsts, repeats = _sift(records, include_first)
             yield _blocks(records[firsts], hashes[firsts] >> np.uint64(32), buckets, False)
-            settled = records[repeats]
-            yield _blocks(settled, mix(settled[document[0]].astype(np.uint64)), buckets, True)
+            yield by_document(records[repeats])
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.empty(0, record)
         for batch in batches:
             is_settled = batch["is_settled"].to_numpy(zero_copy_only=False)
-            settled, new = (
-                np.frombuffer(b"".join(batch["records"].filter(chosen).to_pylist()), record)
-                for chosen in (is_settled, ~is_settled)
-            )
-            records = np.concatenate([known, new])
+            records = np.concatenate([known, _unpack(batch.filter(~is_settled), record)])
             firsts, repeats = _sift(records, include_first)
             known = records[firsts]
-            yield _by_document(np.concatenate([settled, records[repeats]]))
+            found = np.concatenate([_unpack(batch.filter(is_settled), record), records[repeats]])
+            yield by_document(found[list(place.names)].astype(place))
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_runs(_unpack(batch, place)) for batch in batches)
 
     columns = ", ".join(f"{name} {_sql_type(record[name])}" for name in document)
+    # What a slice settles itself depends on its rows, so a retried task must cut the same slices.
     return (
-        rows.mapInArrow(scatter, BLOCKS_SCHEMA)
+        rows.sortWithinPartitions(document[0])
+        .mapInArrow(scatter, BLOCKS_SCHEMA)
+        .repartitionById(buckets, "bucket")
+        .mapInArrow(compare, BLOCKS_SCHEMA)
         .repartitionById(buckets, "bucket")
-        .mapInArrow(gather, f"{columns}, positions binary")
+        .mapInArrow(summarise, f"{columns}, runs binary")
         .groupBy(*document)
-        .agg(F.collect_set("positions").alias("positions"))
+        .agg(F.collect_set("runs").alias("runs"))
     )
 
 
-def unpack_positions(positions: pa.Array) -> Iterator[np.ndarray]:
-    """Each row's positions, unordered and perhaps repeated; none for a null."""
-    return (np.frombuffer(b"".join(blocks or []), POSITION) for blocks in positions.to_pylist())
+def unpack_runs(runs: pa.Array) -> Iterator[np.ndarray]:
+    """Each row's runs as pairs of first and last position, in any order; none for a null."""
+    for blocks in runs.to_pylist():
+        yield np.frombuffer(b"".join(blocks or []), POSITION).reshape(-1, 2)
 
 
 def _document_fields(record: np.dtype) -> tuple[str, ...]:
@@ -120,12 +129,18 @@ def _blocks(records: np.ndarray, hashes: np.ndarray, buckets: int, settled: bool
     )
 
 
-def _by_document(records: np.ndarray) -> pa.RecordBatch:
-    document = _document_fields(records.dtype)
-    records = records[np.lexsort([records[field] for field in document])]
-    starts = np.flatnonzero(_differs(records, document))
-    columns = {field: records[field][starts] for field in document}
-    return pa.record_batch({**columns, "positions": _pack(records["position"], starts)})
+def _runs(places: np.ndarray) -> pa.RecordBatch:
+    document = _document_fields(places.dtype)
+    places = places[np.lexsort([places[field] for field in places.dtype.names])]
+    positions, is_new = places["position"], _differs(places, document)
+    opens = is_new | (np.diff(positions, prepend=0) > 1)
+    runs = np.column_stack([positions[opens], positions[np.roll(opens, -1)]]).ravel()
+    columns = {field: places[field][is_new] for field in document}
+    return pa.record_batch({**columns, "runs": _pack(runs, 2 * np.flatnonzero(is_new[opens]))})
+
+
+def _unpack(blocks: pa.RecordBatch, layout: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(blocks["records"].to_numpy(zero_copy_only=False)), layout)
 
 
 def _pack(values: np.ndarray, starts: np.ndarray) -> pa.Array:

@@ -29,7 +29,7 @@ from threadtone.llm.batches import (
     word_spans,
 )
 from threadtone.llm.documents import KEY, with_fields, with_key, with_results, working_copy
-from threadtone.llm.repeats import POSITION, repeated_positions, unpack_positions
+from threadtone.llm.repeats import POSITION, repeated_runs, unpack_runs
 
 WINDOW_WORDS = 20
 # Shorter anchors would repeat by chance too often to clear much text.
@@ -92,14 +92,14 @@ class Anchoring:
             yield _records(ANCHOR, batch, rows, digest=hashes, position=positions), hashes
 
     def extensions(self, whole: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The :data:`WINDOW` records of all windows that hold an anchor at ``positions``."""
+        """The :data:`WINDOW` records of all windows that hold an anchor of ``runs``."""
         size = self.window_words
         for batch in (whole[rows] for rows in slices(whole["text"])):
-            words, anchors = hash_words(batch["text"]), list(unpack_positions(batch["positions"]))
+            words, anchors = hash_words(batch["text"]), list(unpack_runs(batch["runs"]))
             rows = np.repeat(np.arange(len(batch)), [len(found) for found in anchors])
-            anchors = words.bounds[rows] + np.concatenate(anchors)
-            first = np.maximum(anchors - self.period + 1, words.bounds[rows])
-            last = np.minimum(anchors, words.bounds[rows + 1] - size)
+            first, last = words.bounds[rows] + np.concatenate(anchors).T
+            first = np.maximum(first - self.period + 1, words.bounds[rows])
+            last = np.minimum(last, words.bounds[rows + 1] - size)
             fits = first <= last
             starts = np.flatnonzero(covered(len(words.hashes), first[fits], last[fits] + 1))
             rows = words.rows[starts]
@@ -132,24 +132,22 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     n_words = (work.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_WORD
     n_anchors = n_words * len(DIFFERENCE_COVERS[anchoring.period]) // anchoring.period
 
-    anchored = repeated_positions(
+    anchored = repeated_runs(
         work.select("order_id", "text"), anchoring.anchors, ANCHOR, n_anchors, include_first=True
     )
     # Both joins are left joins of the same columns on the same key, so that Spark shuffles the
     # texts only once.
     suspects = work.join(anchored, "order_id", "left").withColumn(
-        "text", F.when(F.isnotnull("positions"), F.col("text"))
+        "text", F.when(F.isnotnull("runs"), F.col("text"))
     )
-    repeated = repeated_positions(
-        suspects, anchoring.extensions, WINDOW, n_words, include_first=False
-    )
-    by_version = F.map_from_entries(F.collect_list(F.struct("version", "positions")))
+    repeated = repeated_runs(suspects, anchoring.extensions, WINDOW, n_words, include_first=False)
+    by_version = F.map_from_entries(F.collect_list(F.struct("version", "runs")))
     repeated = repeated.groupBy("order_id").agg(by_version.alias("repeated"))
 
     @F.arrow_udf(from_arrow_type(CUT))
-    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
         def cut_slice(rows: slice) -> pa.Array:
-            found = zip(each_bytes(texts[rows]), unpack_positions(starts[rows]))
+            found = zip(each_bytes(texts[rows]), unpack_runs(runs[rows]))
             return pa.array([_cut_windows(*pair, window_words) for pair in found], CUT)
 
         return pa.concat_arrays([cut_slice(rows) for rows in slices(texts)])
@@ -179,11 +177,11 @@ def _records(
     return records
 
 
-def _cut_windows(text: bytes, windows: np.ndarray, size: int) -> tuple[bytes, int, int]:
+def _cut_windows(text: bytes, runs: np.ndarray, size: int) -> tuple[bytes, int, int]:
     starts, _ = word_spans(text)
-    if not len(windows):
+    if not len(runs):
         return text, len(starts), 0
-    removed = covered(len(starts), windows, windows + size)
+    removed = covered(len(starts), runs[:, 0], runs[:, 1] + size)
     edges = np.flatnonzero(np.diff(removed, prepend=False, append=False))
     cuts = [0, *np.append(starts, len(text))[edges].tolist(), len(text)]
     kept = (text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
