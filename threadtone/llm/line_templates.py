@@ -76,7 +76,8 @@ def drop_template_lines(
         return F.array_join(F.transform(kept, lambda line: lines[line]), "\n")
 
     cleaned = F.when(F.isnotnull("dropped"), bind(F.split("text", "\n"), others))
-    work = work.join(materialize(dropped, "dropped-lines"), KEY, "left").withColumns(
+    # Most pages have boilerplate, so this table grows with the corpus and is never broadcast.
+    work = work.join(dropped.hint("merge"), KEY, "left").withColumns(
         {
             "text": F.coalesce(cleaned, "text"),
             "n_removed_lines": F.zeroifnull(F.array_size("dropped")).cast("bigint"),
@@ -156,8 +157,10 @@ def _generalise(lines: DataFrame, rules: TemplateRules) -> DataFrame:
         .agg(F.sum("n_texts").alias("support"))
         .where(F.col("support") >= rules.min_documents)
     )
+    common = materialize(common, "common-fields")
+    likely, _ = split_by_keys(fields.drop("n_texts"), common, "field")
     supported = (
-        lookup_join(fields.drop("n_texts"), common, "field")
+        lookup_join(likely, common, "field")
         .groupBy("pattern_id")
         .agg(F.sort_array(F.collect_list(F.struct("support", "pos")), asc=False).alias("ranked"))
     )
