@@ -33,7 +33,8 @@ def test_records_move_only_to_or_from_the_shard_that_changes(spark, after, chang
 def test_slots_are_gapless_on_odd_rows(spark, no_broadcast):
     rows = [(n, "text") for n in range(300)] + [(None, str(n)) for n in range(150)]
     rows += [(7, "text"), (8, None), (9, ""), (10, "long " * 200_000)]
-    assigned = assign_shards(with_clashes(documents(spark, rows), "shard"), 3, tie_breakers=["text"])
+    docs = with_clashes(documents(spark, rows), "shard")
+    assigned = assign_shards(docs, 3, tie_breakers=["text"])
     found, slots = without_clashes(assigned), defaultdict(list)
     for row in found:
         slots[row["shard"]].append(row["slot"])
@@ -43,6 +44,13 @@ def test_slots_are_gapless_on_odd_rows(spark, no_broadcast):
     assert "Python" not in plan_of(assigned)
 
 
+def test_one_key_on_most_rows_is_numbered_by_many_tasks(spark, no_broadcast):
+    assigned = assign_shards(spark.range(60_000).select(F.lit(None).cast("int").alias("doc_id")), 4)
+    tasks = assigned.groupBy(F.spark_partition_id()).agg(F.collect_list("slot")).collect()
+    assert sorted(slot for _, slots in tasks for slot in slots) == list(range(60_000))
+    assert max(len(slots) for _, slots in tasks) < 15_000
+
+
 def test_places_depend_on_neither_partitions_nor_the_keys_type(spark, configure):
     first = assign_shards(spark.range(0, 500, numPartitions=1), 4, "id").collect()
     configure("spark.sql.shuffle.partitions", "37")

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtone.llm.documents import bind, with_results, working_copy
+from threadtone.plans.scratch import materialize
+from threadtone.plans.skew import lookup_join, shuffle_tasks
 
 # A double holds a uniform draw of this many bits, and the half step that keeps it from 0 and 1.
 DRAW_BITS = 52
@@ -19,6 +21,7 @@ DRAW_BITS = 52
 RANGES_PER_TASK = 16
 # Bounds the broadcast table of range offsets.
 MAX_RANGES = 1 << 20
+MAX_TIED_ROWS = 10_000
 
 
 def rendezvous_shard(key: Column, shards: int | Sequence[float], seed: int = 0) -> Column:
@@ -58,22 +61,21 @@ def assign_shards(
 
     Slots are gapless and follow a hash of the key, which shuffles each shard repeatably. A shard is
     numbered in many ranges side by side, so that it never passes through one task. ``rows`` is read
-    twice, the first time only for ``key`` and ``tie_breakers``.
+    in full once, and twice more for ``key`` and ``tie_breakers`` alone.
 
     Rows with equal or null keys share a shard and get different slots. ``tie_breakers`` are the
-    columns that order such rows and spread them over tasks; rows equal in those too come in any
-    order. Texts, empty or long, play no part. Other columns pass through unless a result has their
-    name, and an empty table gives an empty result.
+    columns that order such rows; rows equal in those too come in any order. Texts, empty or long,
+    play no part. Other columns pass through unless a result has their name, and an empty table
+    gives an empty result.
     """
-    n_shards = len(_weights(shards))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    range_bits = max(min(RANGES_PER_TASK * tasks, MAX_RANGES) // n_shards, 1).bit_length()
+    n_ranges = min(RANGES_PER_TASK * shuffle_tasks(rows), MAX_RANGES)
+    range_bits = max(n_ranges // len(_weights(shards)), 1).bit_length()
     order = F.xxhash64(F.col(key).cast("string"), *tie_breakers, F.lit(seed))
-    work = working_copy(rows, [key, *tie_breakers]).withColumns(
+    work = _scatter_crowds(working_copy(rows, [key, *tie_breakers]).withColumn("_order", order))
+    work = work.withColumns(
         {
             "_shard": rendezvous_shard(F.col(key), shards, seed),
-            "_order": order,
-            "_range": F.shiftright(order, 64 - range_bits),
+            "_range": F.shiftright("_order", 64 - range_bits),
         }
     )
     ranges = ["_shard", "_range"]
@@ -99,6 +101,18 @@ def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -
     in_order.write.partitionBy("shard", "block").parquet(path)
 
 
+def _scatter_crowds(work: DataFrame) -> DataFrame:
+    """Where a great many rows share one ``_order``, give each of them its own."""
+    crowds = work.groupBy("_order").agg(F.count("*").alias("_size"))
+    crowds = materialize(crowds.where(F.col("_size") > MAX_TIED_ROWS), "crowds")
+    if crowds.isEmpty():
+        return work
+    own = F.when(F.isnotnull("_size"), F.xxhash64(F.monotonically_increasing_id()))
+    marked = lookup_join(work, crowds, "_order", "left")
+    # Stored, so that counting and numbering see the same draws even if a task is run again.
+    return materialize(marked.withColumn("_order", F.coalesce(own, "_order")), "scattered")
+
+
 def _weights(shards: int | Sequence[float]) -> list[float]:
     weights = [1.0] * shards if isinstance(shards, int) else [float(weight) for weight in shards]
     if not any(weights) or not all(0 <= weight < math.inf for weight in weights):
