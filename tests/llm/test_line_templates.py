@@ -52,13 +52,14 @@ def test_random_lines_match_brute_force(spark, no_broadcast):
     rng = random.Random(0)
 
     def line() -> str:
-        tokens = rng.choices(["a", "b", "c", "d", "7", "x@y"], [20, 4, 2, 1, 1, 1], k=rng.randrange(9))
+        tokens = rng.choices([*"abcd7", "x@y"], [20, 4, 2, 1, 1, 1], k=rng.randrange(9))
         return rng.choice([" ", "\t "]).join(tokens)
 
     texts = ["\n".join(line() for _ in range(4)) for _ in range(150)]
     expected = drop_by_brute_force(texts, 4)
     assert 0.2 < sum(map(len, expected)) / sum(map(len, texts)) < 0.9
-    cleaned = drop_template_lines(documents(spark, enumerate(texts)), TemplateRules(min_documents=4))
+    docs = documents(spark, enumerate(texts))
+    cleaned = drop_template_lines(docs, TemplateRules(min_documents=4))
     assert_rows(cleaned.select("doc_id", "text"), enumerate(expected))
 
 

@@ -60,8 +60,8 @@ def test_every_token_of_odd_documents_is_packed_once_without_gaps(spark, no_broa
         ids = np.array(ids_of(text), "<u4")
         for number, end in enumerate(range(len(ids), 0, -64)[::-1]):
             piece = ids[max(end - 64, 0) : end]
-            checksum = zlib.crc32(piece)
-            expected.append((doc_id, number, end - len(piece), len(piece), checksum, piece.tobytes()))
+            place = (doc_id, number, end - len(piece), len(piece))
+            expected.append((*place, zlib.crc32(piece), piece.tobytes()))
     assert_rows([(*piece[:5], bytes(piece.token_ids)) for piece in pieces], expected)
 
     sequences = defaultdict(list)

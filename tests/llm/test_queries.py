@@ -31,9 +31,10 @@ def test_simhash_groups_match_brute_force(spark, sample_forum, docs):
 
 def test_verdicts_agree_with_the_quality_labels(spark, sample_forum):
     labels = queries.read_table(spark, sample_forum, "labels")
-    rows = queries.quality_verdicts(spark, sample_forum).join(labels, "doc_id").collect()
+    verdicts = queries.quality_verdicts(spark, sample_forum).where("n_words >= 50")
+    rows = verdicts.join(labels, "doc_id").collect()
     for quality in (0, 1):
-        right = [row.kept == quality for row in rows if row.quality == quality and row.n_words >= 50]
+        right = [row.kept == quality for row in rows if row.quality == quality]
         assert sum(right) >= 0.98 * len(right) > 0
 
 

@@ -14,7 +14,8 @@ from threadtone.plans.literals import small_table
 
 
 @pytest.mark.parametrize(
-    "text", ["", " \n", "One", "one  TWO", "a\x0bb\tc d", "É é\xa0x y", "a b c " * 9, prose(0, 70_000)],
+    "text",
+    ["", " \n", "One", "one  TWO", "a\x0bb\tc d", "É é\xa0x y", "a b c " * 9, prose(0, 70_000)],
     ids=range(8),
 )
 def test_fingerprints_follow_the_majority_of_the_shingle_hashes(text):

@@ -26,7 +26,7 @@ from threadtone.llm.documents import working_copy
 from threadtone.llm.tokenizing import load_tokenizer, share_tokenizer
 from threadtone.plans.running_totals import with_running_totals
 from threadtone.plans.scratch import materialize
-from threadtone.plans.skew import lookup_join
+from threadtone.plans.skew import lookup_join, shuffle_tasks
 
 TURN_COLUMNS = ("conv_id", "turn", "role", "text")
 PART_BYTES = 1 << 20
@@ -178,7 +178,7 @@ def format_conversations(
             yield {**row, "text": text, "token_ids": ids, "loss_mask": mask}
 
     # Encoding costs far more per byte than Spark assumes when it merges small partitions.
-    tasks = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(turns)
     return (
         _numbered_parts(turns, part_bytes)
         .repartition(tasks, "conv_id", "part")

@@ -7,7 +7,7 @@ Lines whose template recurs across documents are dropped. The tree is that of Dr
 by position instead, so the result does not depend on order and no leaf has to fit in a task.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -179,7 +179,7 @@ def _template(tokens: Column, rules: TemplateRules) -> Column:
     fixed = F.filter(ranked, lambda field: 2 * field["support"] > bar)["pos"]
     variable = F.array_except(F.sequence(F.lit(0), size - 1), fixed)
 
-    def placed(positions: Column, token) -> Column:
+    def placed(positions: Column, token: Callable[[Column], Column]) -> Column:
         return F.transform(positions, lambda n: F.struct(n.alias("pos"), token(n).alias("token")))
 
     both = F.concat(placed(fixed, lambda n: tokens[n]), placed(variable, lambda _: F.lit(WILDCARD)))

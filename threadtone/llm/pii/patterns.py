@@ -34,7 +34,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 CAPITALISED = r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,30}"
 SPELLED_DOT = r"(?:\.| ?[\[(]dot[\])] ?| dot )"
 
-# Candidates by kind: what a line must contain to have one, and the pattern, whose group is the span.
+# Candidates by kind: what a line must hold to have one, and a pattern whose group is the span.
 CANDIDATES = {
     "mailbox": (
         r"[\[(]at[\])]",
@@ -114,7 +114,8 @@ def find_spans(text: str) -> tuple[list[Span], list[Span]]:
             certain += (Span(kind, *found.span()) for found in matches if is_valid(found[0]))
         for kind, (hint, pattern) in LINE_CANDIDATES.items():
             if hint.search(text, *line):
-                candidates += (Span(kind, *found.span(1)) for found in pattern.finditer(text, *line))
+                matches = pattern.finditer(text, *line)
+                candidates += (Span(kind, *found.span(1)) for found in matches)
     if certain and candidates:
         taken = bytearray(len(text))
         for _, start, end in certain:

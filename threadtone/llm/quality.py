@@ -3,6 +3,7 @@
 Everything here is a built-in Spark expression over one row, so the operator needs no shuffle.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -65,8 +66,8 @@ def failed_rule(line: Column, rules: QualityRules = QualityRules()) -> Column:
         return F.when(line.rlike(hint), F.regexp_count(line, F.lit(pattern))).otherwise(0)
 
     def verdict(size: Column) -> Column:
-        separators = count(MENU_SEPARATOR, ANY_MENU_SEPARATOR)
-        is_menu = bind(separators, lambda n: (n > 0) & (size <= (n + 1) * rules.max_menu_item_chars))
+        items = count(MENU_SEPARATOR, ANY_MENU_SEPARATOR) + 1
+        is_menu = bind(items, lambda n: (n > 1) & (size <= n * rules.max_menu_item_chars))
         is_label = line.rlike(rf"(?iU)^\W*+{_any_of(MENU_LABELS)}\W*+$")
         has_phrase = line.rlike(rf"(?iu)\b{_any_of(rules.boilerplate_phrases)}")
         is_noisy = count(NOISE, ANY_NOISE) > size * rules.max_noise_share
@@ -177,7 +178,7 @@ def _count_repeat_words(words: Column) -> Column:
     return F.size(F.array_distinct(places))
 
 
-def _sharing(entries: Column, leading_part) -> Column:
+def _sharing(entries: Column, leading_part: Callable[[Column], Column]) -> Column:
     """The entries whose ``leading_part`` another entry has too."""
 
     def with_equal_neighbour(ordered: Column) -> Column:

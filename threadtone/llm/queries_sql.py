@@ -10,8 +10,8 @@ REPEATED_PASSAGE_REMOVALS = r"""
         WINDOW ahead AS (
             PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
     ), repeats AS (
-        SELECT doc_id, word, place,
-            size = 20 AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS seen
+        SELECT doc_id, word, place, size = 20
+            AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS seen
         FROM windows
     ), judged AS (
         SELECT *, bool_or(seen) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS cut

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.llm.batches import mix, starts_run
+from threadtone.plans.skew import shuffle_tasks
 
 # What a task compares at once. It also keeps short hashes selective, whatever the corpus size.
 RECORDS_PER_BUCKET = 1 << 20
@@ -35,7 +36,7 @@ def repeated_runs(
     ``include_first``, the earliest place of a repeated hash is given too. Read ``runs`` with
     :func:`unpack_runs`. ``most_records`` is an upper estimate that sizes the buckets.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows)
     buckets = max(tasks, math.ceil(most_records / RECORDS_PER_BUCKET))
     document = _document_fields(record)
     place = np.dtype([(name, record[name]) for name in ("position", *document)])
