@@ -223,7 +223,8 @@ def test_frequent_phrases_shuffle_only_the_text_under_irregular_stories(
 
 def test_a_merge_shuffles_no_uncontested_text(mostly_regular):
     stored, _ = mostly_regular
-    crawl = materialize(stored.where("created_utc < 5").withColumn("retrieved_on", F.lit(9)), "test")
+    refetched = stored.where("created_utc < 5").withColumn("retrieved_on", F.lit(9))
+    crawl = materialize(refetched, "test")
     assert shuffled_texts(merge.find_changes(stored, crawl)) == 5
     assert shuffled_texts(without_keys(stored, crawl, "id")) == 5
     assert shuffled_texts(merge.latest_fetches(stored.union(crawl))) == 10

@@ -127,7 +127,7 @@ def test_sliding_counts_depend_on_neither_file_order_nor_batch_size(spark, tmp_p
         streams.stream_first_day_reaction,
     ],
 )
-def test_no_batch_copies_a_story_that_is_not_hot(spark, odd_forum, no_broadcast, monkeypatch, query):
+def test_no_batch_copies_an_ordinary_story(spark, odd_forum, no_broadcast, monkeypatch, query):
     plans, write = [], DataFrameWriter.parquet
 
     def record(writer: DataFrameWriter, path: str) -> None:

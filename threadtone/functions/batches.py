@@ -52,7 +52,7 @@ def find_feature_terms(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np
 
 
 def count_feature_terms(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, ...]:
-    """Row number, position in ``terms`` and count of each known term of each text, in that order."""
+    """Row number, position in ``terms`` and count of each known term of each text, sorted."""
     rows, positions = find_feature_terms(texts, terms)
     cells, counts = np.unique(rows << 32 | positions, return_counts=True)
     return cells >> 32, cells & 0xFFFFFFFF, counts

@@ -106,7 +106,7 @@ def weigh_flags(scored: DataFrame, weight: str = "copies") -> DataFrame:
 
 
 def count_versions(versions: DataFrame, model: SentimentModel) -> DataFrame:
-    """What each ``body`` adds to the :data:`COUNTS` of its story, or takes away if ``sign`` is -1."""
+    """What each ``body`` adds to its story's :data:`COUNTS`, or takes away if ``sign`` is -1."""
     scored = score_texts(versions.where(is_eligible(F.col("body"))), model)
     story = strip_prefix(F.col("link_id")).alias("submission_id")
     return weigh_flags(scored, "sign").select(story, *COUNTS)

@@ -85,7 +85,7 @@ def term_counter(spark: SparkSession, terms: Sequence[str], column: str) -> Coun
 class Vectorizer:
     """Counts the terms of a fitted vocabulary into MLlib vectors, in the order of ``term_index``.
 
-    MLlib's learners need a dimension, so with ``pad_if_empty`` no vocabulary gives vectors of one 0.
+    MLlib's learners need a dimension, so ``pad_if_empty`` gives an empty vocabulary a blank one.
     """
 
     def __init__(self, vocabulary: DataFrame, pad_if_empty: bool = True):

@@ -34,7 +34,7 @@ def narrow_to_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is not in ``keys``. Only those that may be are shuffled to find out."""
+    """The rows whose ``key`` is not in ``keys``. Only the doubtful ones are shuffled."""
     keys = keys.select(key)
     if fits_broadcast(keys):
         return rows.join(F.broadcast(keys), key, "anti").select(*rows.columns)

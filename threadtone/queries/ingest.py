@@ -70,9 +70,9 @@ def merge_submission_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merge(Forum(spark, data_dir), "submissions", "submission_lines", remember=["score"])
 
 
-def _ingest(forum: Forum, archive: str, schema: StructType, compression: str = "bzip2") -> DataFrame:
+def _ingest(forum: Forum, archive: str, schema: StructType, codec: str = "bzip2") -> DataFrame:
     work = scratch_dir(forum.spark, "ingest")
-    dump = restore_json_dump(forum.read(archive), f"{work}/dump", compression)
+    dump = restore_json_dump(forum.read(archive), f"{work}/dump", codec)
     return ingest_dump(dump, StoredTable(forum.spark, f"{work}/table", schema))
 
 
@@ -81,7 +81,7 @@ def _merge(forum: Forum, name: str, archive: str, remember: Sequence[str] = ())
     copy = LatestTable(forum.spark, f"{work}/table", stored.schema)
     crawl, _ = run_concurrently(
         forum.spark,
-        lambda: _ingest(forum, archive, stored.schema, compression="none"),
+        lambda: _ingest(forum, archive, stored.schema, codec="none"),
         lambda: copy.create(stored.read()),
     )
     changes = copy.merge(crawl, remember)

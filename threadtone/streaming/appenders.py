@@ -104,12 +104,11 @@ class EarlyReaction:
     def __init__(self, spark: SparkSession, job_dir: str):
         self.spark = spark
         self.job_dir = job_dir
-        story, counts = "submission_id string", f"created_time bigint, {COUNTS_SCHEMA}"
-        self.pairs = AppendedTable(spark, f"{job_dir}/table", f"{story}, story_time bigint, {counts}")
-        self._comments = AppendedTable(spark, f"{job_dir}/comments", f"{story}, {counts}")
-        self._stories = AppendedTable(
-            spark, f"{job_dir}/stories", f"{story}, story_time bigint, copies bigint"
-        )
+        key, counts = "submission_id string", f"created_time bigint, {COUNTS_SCHEMA}"
+        story = f"{key}, story_time bigint"
+        self.pairs = AppendedTable(spark, f"{job_dir}/table", f"{story}, {counts}")
+        self._comments = AppendedTable(spark, f"{job_dir}/comments", f"{key}, {counts}")
+        self._stories = AppendedTable(spark, f"{job_dir}/stories", f"{story}, copies bigint")
 
     def start(
         self,
@@ -138,10 +137,11 @@ class EarlyReaction:
         def update(batch: DataFrame, batch_id: int) -> None:
             corpus = score_corpus(batch.where(~is_story), batch.where(is_story), model)
             counted = corpus.comments.groupBy(key, "created_time").agg(*count_flags())
+            copies = story_copies(corpus.stories, ["story_time"])
             new_comments, new_stories = run_concurrently(
                 self.spark,
                 lambda: self._comments.append(counted, batch_id),
-                lambda: self._stories.append(story_copies(corpus.stories, ["story_time"]), batch_id),
+                lambda: self._stories.append(copies, batch_id),
             )
             earlier_comments = self._comments.read(before=batch_id)
             of_comments, of_stories = run_concurrently(
