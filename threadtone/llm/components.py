@@ -19,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Roots themselves have no row. Two steps alternate until every component is a star: each task
     replaces the edges that it sees by stars, and each edge skips to its parent's parent. Paths
-    shrink by half or more in a round, and the number of edges never grows.
+    shrink by half or more in a pass, and the number of edges never grows.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))

@@ -1,6 +1,7 @@
 """Train the span classifier on a corpus without hand labels, and apply it."""
 
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from threadtone.llm.batches import each_text, slices
+from threadtone.llm.batches import each_text
 from threadtone.llm.documents import with_fields, with_results, working_copy
 from threadtone.llm.pii.label_model import SpanClassifier, estimate_reliabilities, train_classifier
 from threadtone.llm.pii.labelers import LABELERS, N_FEATURES, features_of, in_context, votes_on
@@ -19,6 +20,7 @@ from threadtone.plans.scratch import materialize
 
 MAX_EXAMPLES = 50_000
 MIN_PROBABILITY = 0.5
+EXAMPLES_PER_BATCH = 10_000
 
 EXAMPLES = pa.schema({"votes": pa.list_(pa.int8()), "features": pa.list_(pa.int32())})
 SPANS = pa.list_(
@@ -100,13 +102,10 @@ def redact_personal_data(found: DataFrame) -> DataFrame:
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in (batch["text"][rows] for batch in batches for rows in slices(batch["text"])):
-        examples = []
-        for text in each_text(texts):
-            certain, candidates = find_spans(text)
-            examples += (_describe(text, span) for span in certain + candidates)
-        if examples:
-            yield pa.record_batch(list(zip(*examples)), EXAMPLES)
+    texts = (text for batch in batches for text in each_text(batch["text"]))
+    examples = (_describe(text, span) for text in texts for span in chain(*find_spans(text)))
+    while some := list(islice(examples, EXAMPLES_PER_BATCH)):
+        yield pa.record_batch(list(zip(*some)), EXAMPLES)
 
 
 def _describe(text: str, span: Span) -> tuple[list[int], list[int]]:

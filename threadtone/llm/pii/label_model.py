@@ -12,7 +12,7 @@ ASSUMED_RELIABILITY = 0.85
 ASSUMED_VOTES = 20
 # No labeler is taken to be worse than chance, and none to be beyond doubt.
 RELIABILITY_RANGE = (0.55, 0.99)
-MAX_EM_ROUNDS = 200
+MAX_EM_STEPS = 200
 
 PENALTY = 1.0
 TRAINING_STEPS = 150
@@ -43,14 +43,14 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """How often each labeler is right when it votes, by expectation-maximisation.
 
     A row of ``votes`` holds 1, -1 or 0 per labeler, and stands for its ``counts`` of spans. The
-    rounds alternate between the likely labels given the reliabilities and the reverse (Dawid and
+    steps alternate between the likely labels given the reliabilities and the reverse (Dawid and
     Skene, 1979). A lone vote says nothing about its labeler, so such rows are left out.
     """
     compared = np.count_nonzero(votes, axis=1) > 1
     votes, counts = votes[compared], counts[compared]
     cast = counts @ (votes != 0) + ASSUMED_VOTES
     reliabilities = np.full(votes.shape[1], ASSUMED_RELIABILITY)
-    for _ in range(MAX_EM_ROUNDS):
+    for _ in range(MAX_EM_STEPS):
         personal = posteriors(votes, reliabilities)[:, None]
         right = counts @ ((votes > 0) * personal + (votes < 0) * (1 - personal))
         updated = np.clip((right + ASSUMED_RELIABILITY * ASSUMED_VOTES) / cast, *RELIABILITY_RANGE)

@@ -68,7 +68,7 @@ def telling_form(span: Candidate) -> int:
 
 
 def plain_form(span: Candidate) -> int:
-    """Regex: no for ordinary words, code and round numbers."""
+    """Regex: no for ordinary words, code and numbers such as 1000000."""
     form = PLAIN_FORMS.get(span.kind)
     return NO if form and form.fullmatch(span.value) else ABSTAIN
 
