@@ -8,16 +8,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from threadtone.forum import TABLES
-
 SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The column names and types, and the rows, of a DuckDB statement over a data folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = database.execute(statement)
         kinds = [(name, str(kind)) for name, kind, *_ in result.description]
         columns = [(name, SPARK_TYPE_NAMES.get(kind, kind.lower())) for name, kind in kinds]

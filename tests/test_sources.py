@@ -54,6 +54,7 @@ def test_no_size_or_depth_makes_a_line_malformed(spark, tmp_path):
         f'"extra": {nested(50_000)}': None,
         f'"extra": "{"x" * 21_000_000}"': None,
         '"extra": {"x": 1, "x": 2}': None,
+        '"title": "half a pair: \\ud83d"': None,
         f'"score": "{"0" * 5000}7"': None,
         f'"score": {"9" * 5000}': "bad_type",
         f'"title": {nested(50_000)}': "bad_type",

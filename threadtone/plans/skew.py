@@ -53,7 +53,8 @@ def lookup_join(
         .select("_hot_key", needed.alias("_slices"))
     )
     slices = F.coalesce("_slices", F.lit(1))
-    draw = F.when(slices > 1, F.xxhash64(F.spark_partition_id(), *rows.columns)).otherwise(0)
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    draw = F.when(slices > 1, F.xxhash64(F.spark_partition_id(), *hashable)).otherwise(0)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot), _is_hot(key), "left")

@@ -10,15 +10,16 @@ import json
 import re
 import sys
 from collections.abc import Iterator
+from itertools import repeat
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Tasks carry these functions with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 QUOTED_INTEGER = re.compile(r"(-?)0*([0-9]{1,19})")
-BIGINT_RANGE = range(-(2**63), 2**63)
 STRING_OR_BRACKET = re.compile(r'("[^"\\]*(?:\\.[^"\\]*)*"?|[\[\]{}])')
 # The JSON type of each kind of decoded value; objects are decoded as tuples of pairs.
 JSON_TYPES = {
@@ -36,20 +37,18 @@ def typed_records(lines: pa.Array, fields: pa.Schema) -> pa.StructArray:
     """The string and bigint ``fields`` of each line, and the ``reason`` if it is not usable."""
     records = list(_objects(lines))
     reasons = ["malformed" if record is None else None for record in records]
-    columns = {}
+    records, columns = [record or {} for record in records], {}
     for field in fields:
-        convert = _as_integer if field.type == pa.int64() else _as_text
-        raw = [record.get(field.name) if record else None for record in records]
-        values = list(map(convert, raw))
+        values = list(map(dict.get, records, repeat(field.name)))
+        column = columns[field.name] = (_integers if field.type == pa.int64() else _texts)(values)
         if field.name == "id":
-            failed, reason = [n for n, value in enumerate(values) if not value], "no_id"
+            failed, reason = _places(pc.equal(column.fill_null(""), "")), "no_id"
         else:
-            missing = (n for n, value in enumerate(values) if value is None)
-            failed, reason = [n for n in missing if raw[n] is not None], "bad_type"
+            failed = [number for number in _places(column.is_null()) if values[number] is not None]
+            reason = "bad_type"
         for number in failed:
             if reasons[number] in (None, "bad_type"):
                 reasons[number] = reason
-        columns[field.name] = pa.array(values, field.type)
     columns["reason"] = pa.array(reasons, pa.string())
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
@@ -58,7 +57,7 @@ def field_types(lines: pa.Array) -> pa.ListArray:
     """Each line's distinct top-level ``field`` and ``json_type``; null unless it is an object."""
 
     def describe(pairs: tuple) -> list[tuple]:
-        return list({(_as_text(name), JSON_TYPES[type(value).__name__]) for name, value in pairs})
+        return list({(_encoded(name), JSON_TYPES[type(value).__name__]) for name, value in pairs})
 
     objects = _objects(lines, object_pairs_hook=tuple)
     entry = pa.struct({"field": pa.string(), "json_type": pa.string()})
@@ -70,9 +69,10 @@ def _objects(lines: pa.Array, **hooks) -> Iterator[dict | tuple | None]:
     usual = json.JSONDecoder(parse_constant=_refuse, **hooks)
     patient = json.JSONDecoder(parse_constant=_refuse, parse_int=_any_integer, **hooks)
     for raw in lines.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False):
-        line = raw.decode(errors="replace")
+        line = raw.strip(b" \t\r\n").decode("utf-8", "replace")
         try:
-            value = usual.decode(line)
+            value, end = usual.raw_decode(line)
+            value = value if end == len(line) else None
         except json.JSONDecodeError:
             value = None
         except (ValueError, RecursionError):
@@ -106,11 +106,29 @@ def _any_integer(digits: str) -> int | float:
     return int(digits) if len(digits) <= 20 else float(digits)
 
 
-def _as_text(value: object) -> bytes | None:
-    return value.encode(errors="replace") if type(value) is str else None
+def _places(chosen: pa.BooleanArray) -> list[int]:
+    return pc.indices_nonzero(chosen).to_numpy().tolist()
 
 
-def _as_integer(value: object) -> int | None:
-    if type(value) is str and (quoted := QUOTED_INTEGER.fullmatch(value)):
-        value = int(quoted[1] + quoted[2])
-    return value if type(value) is int and value in BIGINT_RANGE else None
+def _encoded(text: str) -> bytes:
+    """An escape can spell half a surrogate pair, which UTF-8 cannot hold; it becomes ``?``."""
+    return text.encode(errors="replace")
+
+
+def _texts(values: list) -> pa.Array:
+    texts = [value if type(value) is str else None for value in values]
+    try:
+        return pa.array(texts, pa.string())
+    except UnicodeEncodeError:
+        return pa.array([text and _encoded(text) for text in texts], pa.string())
+
+
+def _integers(values: list) -> pa.Array:
+    numbers = [_unquoted(value) if type(value) is str else value for value in values]
+    valid = [n if type(n) is int and -(2**63) <= n < 2**63 else None for n in numbers]
+    return pa.array(valid, pa.int64())
+
+
+def _unquoted(text: str) -> int | None:
+    found = QUOTED_INTEGER.fullmatch(text)
+    return found and int(found[1] + found[2])
