@@ -6,6 +6,7 @@ from statistics import fmean, stdev
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from tests import brute_force
 from tests.builders import comment, comments_of, good_or_bad_model, texts_of
 from tests.comparison import assert_rows, sql_rows
 from threadtone.forum import Forum
+from threadtone.jobs.exports import export_examples
 from threadtone.model import CLASSIFIERS
 from threadtone.operators import experiments
 from threadtone.operators.reports import standard_reports
@@ -206,6 +208,12 @@ def test_without_a_vocabulary_only_the_base_odds_are_learnt(spark):
     assert_rows(experiments.converged_odds_ratios(examples), expected)
 
 
+def test_without_a_vocabulary_the_exported_vectors_have_no_dimension(spark, tmp_path):
+    export_examples(examples_of(spark, ("a", "1"), ("b", "-1")), str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / "examples"))
+    assert_rows(stored, [("c0", 1, 0, SparseVector(0, [])), ("c1", 0, 1, SparseVector(0, []))])
+
+
 def test_a_model_without_examples_flags_nothing(spark):
     (model,) = train_models(examples_of(spark), settings=QUICK)
     flags = score_texts(texts_of(spark, ["good"]), model).select("is_positive", "is_negative")

@@ -78,8 +78,8 @@ def term_counter(spark: SparkSession, terms: Sequence[str], column: str) -> Coun
     strings = jvm.com.fasterxml.jackson.databind.ObjectMapper().readValue(
         json.dumps(list(terms)), jvm.java.lang.Class.forName("[Ljava.lang.String;")
     )
-    counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(strings))
-    return counter.setInputCol(column).setOutputCol("features")
+    counter = jvm.org.apache.spark.ml.feature.CountVectorizerModel("term_counter", strings)
+    return CountVectorizerModel(counter).setInputCol(column).setOutputCol("features")
 
 
 class Vectorizer:
