@@ -1,6 +1,6 @@
 """Each operator with its usual settings over a data folder, as a function of (spark, data_dir).
 
-These return counts and digests in place of texts, so that runs are cheap to store and compare.
+Most return counts and digests in place of texts, so that runs are cheap to store and compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,14 +38,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def template_line_removals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many boilerplate lines each document loses, and the length and digest of the rest."""
-    kept = F.coalesce("text", F.lit(""))
-    return drop_template_lines(_texts(spark, data_dir)).select(
-        "doc_id",
-        "n_removed_lines",
-        F.length(kept).cast("bigint").alias("kept_chars"),
-        F.sha2(kept, 256).alias("kept_sha256"),
-    )
+    """Each document's text without its boilerplate lines, and how many of those it had."""
+    return drop_template_lines(_texts(spark, data_dir))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
