@@ -7,6 +7,7 @@ import pytest
 from tests.comparison import assert_rows, shuffled_texts
 from tests.llm import brute_force
 from tests.llm.builders import documents, prose, with_clashes, without_clashes
+from threadtone.llm import repeats
 from threadtone.llm.substrings import DIFFERENCE_COVERS, remove_repeated_passages
 from threadtone.plans.scratch import materialize
 
@@ -17,7 +18,8 @@ def test_every_residue_is_a_difference_of_the_cover(period, cover):
 
 
 @pytest.mark.parametrize("size", [3, 20, 50])
-def test_passages_are_found_at_every_alignment(spark, no_broadcast, configure, size):
+def test_passages_are_found_at_every_alignment(spark, no_broadcast, configure, monkeypatch, size):
+    monkeypatch.setattr(repeats, "RECORDS_PER_BUCKET", 300)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
     rng, texts = random.Random(size), []
     for number in range(13 * 13):
@@ -26,7 +28,8 @@ def test_passages_are_found_at_every_alignment(spark, no_broadcast, configure, s
         for side, shift in enumerate(divmod(number, 13)):
             texts.append(" ".join([*(f"{number}.{side}.{n}" for n in range(shift)), passage]))
     texts += [" ".join(rng.choices("ab", [9, 1], k=rng.randrange(150))) for _ in range(40)]
-    texts += ["one two " * 100, *[prose(-1, 60)] * 150]
+    texts += ["one two " * 100, *[prose(-1, 60)] * 50]
+    texts += [f"{number} {prose(-2, 60)}" for number in range(150)]
     rng.shuffle(texts)
     docs = dict(enumerate(texts, -20))
     cleaned = remove_repeated_passages(documents(spark, docs), size).collect()
@@ -53,6 +56,11 @@ def test_odd_rows_keep_their_other_words_and_white_space(spark):
     assert_rows(found, [(doc_id, *result) for doc_id, _, *result in rows])
 
 
+def test_of_two_texts_under_one_id_exactly_one_keeps_their_passage(spark):
+    docs = documents(spark, [(1, f"{prose(0, 20)} {ending}") for ending in ("a", "b")])
+    assert_rows(remove_repeated_passages(docs).select("n_removed"), [(0,), (20,)])
+
+
 def test_the_texts_are_shuffled_once(spark, no_broadcast):
     docs = materialize(documents(spark, {n: prose(n % 5) for n in range(30)}), "test")
     assert shuffled_texts(remove_repeated_passages(docs)) == 30

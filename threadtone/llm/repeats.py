@@ -8,6 +8,7 @@ passage that a third of the corpus shares adds little to its bucket.
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ def repeated_runs(
     :func:`unpack_runs`. ``most_records`` is an upper estimate that sizes the buckets.
     """
     tasks = shuffle_tasks(rows)
-    buckets = max(tasks, math.ceil(most_records / RECORDS_PER_BUCKET))
+    buckets = tasks * max(math.ceil(most_records / RECORDS_PER_BUCKET / tasks), 1)
     document = _document_fields(record)
     place = np.dtype([(name, record[name]) for name in ("position", *document)])
 
@@ -52,8 +53,10 @@ def repeated_runs(
             yield by_document(records[repeats])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.empty(0, record)
-        for batch in batches:
+        current = None
+        for bucket, batch in _by_bucket(batches):
+            if bucket != current:
+                current, known = bucket, np.empty(0, record)
             is_settled = batch["is_settled"].to_numpy(zero_copy_only=False)
             records = np.concatenate([known, _unpack(batch.filter(~is_settled), record)])
             firsts, repeats = _sift(records, include_first)
@@ -62,16 +65,19 @@ def repeated_runs(
             yield by_document(found[list(place.names)].astype(place))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_runs(_unpack(batch, place)) for batch in batches)
+        return (_runs(_unpack(batch, place)) for _, batch in _by_bucket(batches))
+
+    def exchange(blocks: DataFrame) -> DataFrame:
+        return blocks.repartitionById(tasks, F.col("bucket") % tasks).sortWithinPartitions("bucket")
 
     columns = ", ".join(f"{name} {_sql_type(record[name])}" for name in document)
     # What a slice settles itself depends on its rows, so a retried task must cut the same slices.
     return (
         rows.sortWithinPartitions(document[0])
         .mapInArrow(scatter, BLOCKS_SCHEMA)
-        .repartitionById(buckets, "bucket")
+        .transform(exchange)
         .mapInArrow(compare, BLOCKS_SCHEMA)
-        .repartitionById(buckets, "bucket")
+        .transform(exchange)
         .mapInArrow(summarise, f"{columns}, runs binary")
         .groupBy(*document)
         .agg(F.collect_set("runs").alias("runs"))
@@ -84,6 +90,14 @@ def unpack_runs(runs: pa.Array) -> Iterator[np.ndarray]:
         yield np.frombuffer(b"".join(blocks or []), POSITION).reshape(-1, 2)
 
 
+def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cut sorted batches of blocks wherever the bucket changes."""
+    for batch in batches:
+        buckets = batch["bucket"].to_numpy()
+        edges = [*np.flatnonzero(starts_run(buckets)), len(batch)]
+        yield from ((buckets[start], batch[start:end]) for start, end in pairwise(edges))
+
+
 def _document_fields(record: np.dtype) -> tuple[str, ...]:
     return record.names[record.names.index("position") + 1 :]
 
@@ -107,14 +121,12 @@ def _sift(records: np.ndarray, include_first: bool) -> tuple[np.ndarray, np.ndar
     shared = shared[np.lexsort([records[field][shared] for field in reversed(hashed + place)])]
     ranked = records[shared]
     is_first = _differs(ranked, hashed)
-    # A repeated row gives the same record twice, and that is not an earlier place.
-    is_later = ~is_first & _differs(ranked, place)
-    if include_first:
-        group = np.cumsum(is_first)
-        is_later |= is_first & np.isin(group, group[is_later])
     earliest = np.ones(len(records), bool)
     earliest[shared[~is_first]] = False
-    return earliest, shared[is_later]
+    if include_first:
+        return earliest, shared[~(is_first & np.roll(is_first, -1))]
+    # A repeated row gives the same record twice, and that is not an earlier place.
+    return earliest, shared[~is_first & _differs(ranked, place)]
 
 
 def _blocks(records: np.ndarray, hashes: np.ndarray, buckets: int, settled: bool) -> pa.RecordBatch:
