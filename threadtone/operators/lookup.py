@@ -23,10 +23,10 @@ def collect_vocabulary(
 
     A term can be a whole text, so both rows and bytes are measured before any row is fetched.
     """
-    n_terms, n_bytes = vocabulary.agg(F.count("*"), F.sum(F.octet_length("term"))).collect()[0]
-    if n_terms > max_terms or (n_bytes or 0) > MAX_BROADCAST_BYTES:
-        return None
-    return vocabulary.toArrow().sort_by(vocabulary.columns[0])
+    n_bytes = F.zeroifnull(F.sum(F.octet_length("term")))
+    fits = vocabulary.agg((F.count("*") <= max_terms) & (n_bytes <= MAX_BROADCAST_BYTES))
+    table = vocabulary.where(fits.scalar()).toArrow()
+    return table.sort_by(vocabulary.columns[0]) if len(table) or fits.first()[0] else None
 
 
 class TermLookup:

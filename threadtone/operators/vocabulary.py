@@ -14,7 +14,7 @@ from threadtone.functions.text import feature_terms
 from threadtone.model import CLASSIFIERS, per_classifier
 from threadtone.operators.lookup import TermLookup, collect_vocabulary
 from threadtone.operators.pairing import count_examples
-from threadtone.plans.scratch import cached, materialize
+from threadtone.plans.scratch import materialize
 from threadtone.plans.sizing import fits_broadcast
 
 MIN_EXAMPLES = 10
@@ -89,8 +89,7 @@ class Vectorizer:
     """
 
     def __init__(self, vocabulary: DataFrame, pad_if_empty: bool = True):
-        with cached(vocabulary.select("term_index", "term")) as indexed:
-            table = collect_vocabulary(indexed)
+        table = collect_vocabulary(vocabulary.select("term_index", "term"))
         if table is None:
             raise ValueError("this vocabulary is too large for MLlib, which holds it in memory")
         self.terms: list[str] = table["term"].to_pylist()
@@ -117,8 +116,7 @@ def count_vectors(rows: DataFrame, vocabulary: DataFrame, text: str = "body") ->
 
     ``n_nonzero`` is the number of entries and ``n_known`` the sum of their counts.
     """
-    with cached(vocabulary.select("term_index", "term")) as indexed:
-        lookup = TermLookup(indexed)
+    lookup = TermLookup(vocabulary.select("term_index", "term"))
     indices, counts = F.col("_matches.term_index"), F.col("_matches.n_occurrences")
     entries = F.zip_with(indices, counts, lambda index, count: F.concat(index, F.lit(":"), count))
     return lookup.with_matches(rows, text, "_matches").select(

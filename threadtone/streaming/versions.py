@@ -18,14 +18,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 RANKED = ("retrieved_on", "body", "link_id")
 FETCHES_SCHEMA = "id string, retrieved_on string, body string, link_id string"
 VERSIONS_SCHEMA = "body string, link_id string, sign int"
+# An entry of the state holds up to 36 ** 2 ids in base 36.
+VARYING_CHARACTERS = 2
 
 
 def version_changes(comments: DataFrame) -> DataFrame:
     """From a stream of fetches, the ``body`` and ``link_id`` of each version that starts or stops
     being its comment's best, with ``sign`` 1 or -1.
 
-    A batch touches only the state of its own ids. Ids that differ in just their last character
-    share an entry: forums number comments consecutively, so far fewer entries are looked up. The
+    A batch touches only the state of its own ids. Ids that differ in just their last characters
+    share an entry: forums number comments in rising order, so far fewer entries are looked up. The
     state has to keep each best body, compressed, because it decides a tie in time.
     """
     # As text, a time survives pandas, which would turn integers with nulls into floats.
@@ -34,7 +36,7 @@ def version_changes(comments: DataFrame) -> DataFrame:
     )
     return (
         fetches.mapInPandas(_drop_losers, FETCHES_SCHEMA)
-        .withColumn("neighbours", F.left("id", F.length("id") - 1))
+        .withColumn("neighbours", F.left("id", F.length("id") - VARYING_CHARACTERS))
         .groupBy("neighbours")
         .applyInPandasWithState(_update, VERSIONS_SCHEMA, "best binary", "update", "NoTimeout")
     )
