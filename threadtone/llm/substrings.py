@@ -30,6 +30,8 @@ from threadtone.llm.batches import (
 )
 from threadtone.llm.documents import KEY, with_fields, with_key, with_results, working_copy
 from threadtone.llm.repeats import POSITION, repeated_runs, unpack_runs
+from threadtone.plans.scratch import materialize
+from threadtone.plans.skew import lookup_join
 
 WINDOW_WORDS = 20
 # Shorter anchors would repeat by chance too often to clear much text.
@@ -128,16 +130,15 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     anchoring = Anchoring(window_words)
-    work = with_key(working_copy(docs))
-    n_words = (work.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_WORD
+    work, n_bytes = _mark_copies(with_key(working_copy(docs)))
+    n_words = n_bytes // BYTES_PER_WORD
     n_anchors = n_words * len(DIFFERENCE_COVERS[anchoring.period]) // anchoring.period
 
-    anchored = repeated_runs(
-        work.select("order_id", "text"), anchoring.anchors, ANCHOR, n_anchors, include_first=True
-    )
-    # Both joins are left joins of the same columns on the same key, so that Spark shuffles the
-    # texts only once.
-    suspects = work.join(anchored, "order_id", "left").withColumn(
+    # All joins are left joins of the same columns on the same key, and unwanted texts are blanked
+    # rather than filtered, so that Spark shuffles the texts only once.
+    originals = work.withColumn("text", F.when(~F.col("is_copy"), F.col("text")))
+    anchored = repeated_runs(originals, anchoring.anchors, ANCHOR, n_anchors, include_first=True)
+    suspects = originals.join(anchored, "order_id", "left").withColumn(
         "text", F.when(F.isnotnull("runs"), F.col("text"))
     )
     repeated = repeated_runs(suspects, anchoring.extensions, WINDOW, n_words, include_first=False)
@@ -145,19 +146,42 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     repeated = repeated.groupBy("order_id").agg(by_version.alias("repeated"))
 
     @F.arrow_udf(from_arrow_type(CUT))
-    def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, runs: pa.Array, is_copy: pa.Array) -> pa.Array:
         def cut_slice(rows: slice) -> pa.Array:
-            found = zip(each_bytes(texts[rows]), unpack_runs(runs[rows]))
-            return pa.array([_cut_windows(*pair, window_words) for pair in found], CUT)
+            found = zip(each_bytes(texts[rows]), unpack_runs(runs[rows]), is_copy[rows].tolist())
+            return pa.array([_cut_windows(*row, window_words) for row in found], CUT)
 
         return pa.concat_arrays([cut_slice(rows) for rows in slices(texts)])
 
     work = work.join(repeated, "order_id", "left")
-    work = with_fields(work, cut("text", F.col("repeated")[F.col("version")]))
+    work = with_fields(work, cut("text", F.col("repeated")[F.col("version")], "is_copy"))
     work = work.withColumn("text", F.when(F.isnotnull("text"), F.col("remaining").cast("string")))
     return with_results(docs, work, ["n_words", "n_removed"])
 
 
+def _mark_copies(work: DataFrame) -> tuple[DataFrame, int]:
+    """Add ``is_copy`` for a text that a smaller id has too, and give the bytes of the others.
+
+    Every window of such a copy has an earlier one, so the copy needs no search.
+    """
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    size = F.octet_length("text").alias("size")
+    digests = materialize(work.select(*KEY, digest, size), "digests")
+    texts = digests.groupBy("digest", "size").agg(
+        F.min("order_id").alias("first"), F.max("order_id").alias("last")
+    )
+    texts = materialize(texts, "distinct-texts")
+    copies = (
+        lookup_join(digests, texts.where(F.col("first") < F.col("last")).drop("size"), "digest")
+        .where(F.col("order_id") > F.col("first"))
+        .groupBy("order_id")
+        .agg(F.collect_set("version").alias("copied"))
+    )
+    is_copy = F.coalesce(F.array_contains("copied", F.col("version")), F.lit(False))
+    marked = work.join(copies.hint("merge"), "order_id", "left").withColumn("is_copy", is_copy)
+    return marked.drop("copied"), texts.agg(F.sum("size")).first()[0] or 0
+
+
 def _hash_runs(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     """A hash of the ``size`` words from each start: a sum with an odd factor for each offset."""
     factors = mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
@@ -177,8 +201,10 @@ def _records(
     return records
 
 
-def _cut_windows(text: bytes, runs: np.ndarray, size: int) -> tuple[bytes, int, int]:
+def _cut_windows(text: bytes, runs: np.ndarray, is_copy: bool, size: int) -> tuple[bytes, int, int]:
     starts, _ = word_spans(text)
+    if is_copy and len(starts) >= size:
+        runs = np.array([[0, len(starts) - size]])
     if not len(runs):
         return text, len(starts), 0
     removed = covered(len(starts), runs[:, 0], runs[:, 1] + size)
