@@ -23,8 +23,8 @@ from threadtone.llm.tokenizing import id_encoder, share_tokenizer
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
-# Documents are packed in independent groups of about this many. A group leaves about one sequence
-# partly empty, out of thousands.
+# Documents are packed in groups of about this many, one to a task. A group leaves about one
+# sequence partly empty, out of thousands.
 DOCUMENTS_PER_GROUP = 16_384
 # A sequence's id is its group, followed by this many bits for its number in the group.
 SEQUENCE_BITS = 32
@@ -122,9 +122,9 @@ def pack_documents(
     )
     placed = StructType([*pieces.schema]).add("sequence_id", LongType()).add("offset", LongType())
     return (
-        pieces.withColumn("group", F.pmod(F.xxhash64(*identity), F.lit(groups)))
-        .repartition("group")
-        .sortWithinPartitions("group", F.desc("length"), *identity)
+        pieces.withColumn("group", F.pmod(F.xxhash64(*identity), F.lit(groups)).cast("int"))
+        .repartitionById(groups, "group")
+        .sortWithinPartitions(F.desc("length"), *identity)
         .mapInArrow(lambda batches: _place(batches, capacity), placed)
         .select(*(name for name in placed.names if name not in payload), *payload)
     )
@@ -151,13 +151,11 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _place(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
-    """Pack a stream of pieces that is sorted by group."""
-    current = None
+    """Pack the pieces of one group as they stream by."""
+    packer = SumOfSquaresPacker(capacity)
     for batch in batches:
         sequences, offsets = [], []
         for group, length in zip(batch["group"].to_pylist(), batch["length"].to_pylist()):
-            if group != current:
-                current, packer = group, SumOfSquaresPacker(capacity)
             sequence, offset = packer.place(length)
             sequences.append(group << SEQUENCE_BITS | sequence)
             offsets.append(offset)
