@@ -11,10 +11,11 @@ from tokenizers import Tokenizer
 
 from tests.llm import brute_force
 from threadtone.llm import batches
-from threadtone.llm.tokenizing import DEFAULT_TOKENIZER, id_encoder
+from threadtone.llm.tokenizing import DEFAULT_TOKENIZER, Encoder
 
 FRAGMENTS = [
     *" \t\n\r\x0b\x1c\x85\xa0\x00 　.'1aBéß中😀", "  ", "'ll", "12345678", "abcdefgh",
+    "<|turn|>", "<|endoftext|>",
 ]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join)
 
@@ -37,12 +38,16 @@ def test_slices_cover_a_batch_without_cutting_a_text(monkeypatch):
 
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
-def test_the_encoder_gives_the_tokenizers_own_ids(name):
-    definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-    encode, tokenizer = id_encoder(definition), Tokenizer.from_str(definition)
+def test_the_encoder_gives_the_tokenizers_own_ids_and_offsets(name):
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], name)))
+    tokenizer.add_special_tokens(["<|turn|>"])
+    encoder = Encoder(tokenizer)
 
     def agrees(text: str) -> None:
-        assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        expected = tokenizer.encode(text, add_special_tokens=False)
+        ids, spans = encoder.ids_and_spans(text)
+        assert ids.tolist() == encoder.ids(text).tolist() == expected.ids
+        assert list(map(tuple, spans.tolist())) == expected.offsets
 
     settings(database=None, deadline=None, max_examples=500)(given(TEXTS)(agrees))()
     every_token = tokenizer.decode(list(range(49_000)))

@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from threadtone.llm.batches import slices
 from threadtone.llm.documents import working_copy
-from threadtone.llm.tokenizing import load_tokenizer, share_tokenizer
+from threadtone.llm.tokenizing import Encoder, load_tokenizer, share_tokenizer
 from threadtone.plans.running_totals import with_running_totals
 from threadtone.plans.scratch import materialize
 from threadtone.plans.skew import lookup_join, shuffle_tasks
@@ -167,22 +167,22 @@ def format_conversations(
         tokenizer = chat_tokenizer(shared.value, template)
         special = (t.content for t in tokenizer.get_added_tokens_decoder().values() if t.special)
         writer = replace(template, reserved=(*template.reserved, *special))
+        encoder = Encoder(tokenizer)
         for row in _rows(batches):
             said = [(turn["role"], turn["text"]) for turn in row.pop("turns")]
             text, spans = writer.render(said)
             spans = spans[[role in loss_roles for role, _ in said]]
             spans[:, 1] += len(template.turn_end) if learn_turn_end else 0
-            encoding = tokenizer.encode(text, add_special_tokens=False)
-            mask = mask_spans(np.array(encoding.offsets), spans)
-            ids = np.array(encoding.ids, np.int32)
-            yield {**row, "text": text, "token_ids": ids, "loss_mask": mask}
+            ids, token_spans = encoder.ids_and_spans(text)
+            mask = mask_spans(token_spans, spans)
+            yield {**row, "text": text, "token_ids": ids.astype(np.int32), "loss_mask": mask}
 
     # Encoding costs far more per byte than Spark assumes when it merges small partitions.
-    tasks = shuffle_tasks(turns)
     return (
         _numbered_parts(turns, part_bytes)
-        .repartition(tasks, "conv_id", "part")
-        .groupBy("conv_id", "part", "is_whole")
+        .withColumn("example", F.xxhash64("conv_id", "part"))
+        .repartition(shuffle_tasks(turns), "example")
+        .groupBy("example", "conv_id", "part", "is_whole")
         .agg(F.sort_array(F.collect_list("said")).alias("turns"))
         .mapInArrow(lambda rows: _batches(examples(rows), FORMATTED), from_arrow_schema(FORMATTED))
     )

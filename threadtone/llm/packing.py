@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StructType
 
 from threadtone.llm.batches import each_text, slices
 from threadtone.llm.documents import DOCUMENT_COLUMNS, working_copy
-from threadtone.llm.tokenizing import id_encoder, share_tokenizer
+from threadtone.llm.tokenizing import Encoder, load_tokenizer, share_tokenizer
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
@@ -101,11 +101,11 @@ def pack_documents(
     shared = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = None
+        encoder = None
         for batch in (whole[rows] for whole in batches for rows in slices(whole["text"])):
-            encode, pieces = encode or id_encoder(shared.value), []
+            encoder, pieces = encoder or Encoder(load_tokenizer(shared.value)), []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), each_text(batch["text"])):
-                ids = np.append(encode(text), separator_id).astype("<u4")
+                ids = np.append(encoder.ids(text), separator_id).astype("<u4")
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 for piece, (start, end) in enumerate(zip([0, *ends], ends)):
                     pieces.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))

@@ -2,8 +2,9 @@
 
 import json
 import os
-from collections.abc import Callable
 from contextlib import suppress
+from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -43,35 +44,63 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def id_encoder(definition: str) -> Callable[[str], np.ndarray]:
-    """A function from a text to the ids that the tokenizer gives it, adding no special tokens.
+class Encoder:
+    """Gives the ids that a tokenizer gives a text when it adds no special tokens.
 
-    Plain byte-level BPE runs on ``tiktoken``, which tracks no offsets and so gives the same ids
-    four times as fast. Other tokenizers, and texts that hold an added token, take the usual way.
+    Plain byte-level BPE runs on ``tiktoken``, which finds the same ids four times as fast; the
+    tokens' lengths then give their offsets. Other tokenizers take the usual way.
     """
-    tokenizer = load_tokenizer(definition)
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    ranked = _as_ranks(json.loads(definition))
 
-    def encode(text: str) -> np.ndarray:
-        if ranked is not None and not any(token in text for token in added):
-            # Its matcher gives up on a run of a million spaces.
-            with suppress(ValueError):
-                return ranked.encode_to_numpy(text, disallowed_special=())
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._ranked = _as_ranks(json.loads(tokenizer.to_str()))
+
+    def ids(self, text: str) -> np.ndarray:
+        """The token ids of a text."""
+        ids = self._ranked_ids(text)
+        return self._usual(text)[0] if ids is None else ids
+
+    def ids_and_spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids, and the start and end of the code points that each token touches."""
+        ids = self._ranked_ids(text)
+        if ids is None:
+            return self._usual(text)
+        continues = np.frombuffer(text.encode(), np.uint8) & 0xC0 == 0x80
+        character_at, sizes = np.cumsum(~continues) - 1, self._token_bytes[ids]
+        ends = np.cumsum(sizes)
+        return ids, np.column_stack([character_at[ends - sizes], character_at[ends - 1] + 1])
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        ranked, sizes = self._ranked, np.zeros(self._ranked.n_vocab, np.int64)
+        for token in [*ranked.token_byte_values(), *map(str.encode, ranked.special_tokens_set)]:
+            sizes[ranked.encode_single_token(token)] = len(token)
+        return sizes
+
+    def _ranked_ids(self, text: str) -> np.ndarray | None:
+        # The matcher gives up on a run of a million spaces.
+        with suppress(ValueError):
+            return self._ranked and self._ranked.encode_to_numpy(text, allowed_special="all")
+        return None
 
-    return encode
+    def _usual(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        encoding = self._tokenizer.encode(text, add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32), np.array(encoding.offsets).reshape(-1, 2)
 
 
 def _as_ranks(definition: dict) -> tiktoken.Encoding | None:
     """The same encoder by ranks, if it is plain byte-level BPE whose ids follow its merges."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    options = ("single_word", "lstrip", "rstrip")
+    added = {token["content"]: token["id"] for token in definition["added_tokens"]}
     plain = (
         (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel")
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or definition["normalizer"])
         and not any(map(model.get, extras))
+        and not any(token[name] for token in definition["added_tokens"] for name in options)
+        and not any(longer.startswith(token) for token, longer in pairwise(sorted(added)))
     )
     if not plain:
         return None
@@ -84,5 +113,5 @@ def _as_ranks(definition: dict) -> tiktoken.Encoding | None:
         return None
     ranks = {token.translate(byte_of).encode("latin-1"): n for token, n in zip(tokens, ids)}
     return tiktoken.Encoding(
-        "byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+        "byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=added
     )
