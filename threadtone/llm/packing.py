@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import LongType, StructType
 
 from threadtone.llm.batches import each_text, slices
 from threadtone.llm.documents import DOCUMENT_COLUMNS, working_copy
@@ -111,22 +110,29 @@ def pack_documents(
                     pieces.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))
             yield pa.record_batch(list(zip(*pieces)), PIECES)
 
+    @F.arrow_udf("sequence_id bigint, offset bigint")
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        packer = SumOfSquaresPacker(capacity)
+        for group, lengths in batches:
+            sequences, offsets = np.array([packer.place(n) for n in lengths.to_pylist()]).T
+            ids = group.to_numpy().astype(np.int64) << SEQUENCE_BITS | sequences
+            yield pa.StructArray.from_arrays([ids, offsets], ["sequence_id", "offset"])
+
     identity = ["doc_id", "piece", "ids_crc32"]
     groups = max(math.ceil(docs.count() / documents_per_group), 1)
-    payload = ["token_ids"] if keep_ids else []
-    pieces = (
+    # A place depends on the rows before it. Declaring that keeps Spark from moving the sort or a
+    # filter past it, and only the lengths go to Python, not the ids.
+    return (
         working_copy(docs)
         .select(*DOCUMENT_COLUMNS)
         .mapInArrow(cut, from_arrow_schema(PIECES))
-        .select(*PIECES.names[:-1], F.crc32("token_ids").alias("ids_crc32"), *payload)
-    )
-    placed = StructType([*pieces.schema]).add("sequence_id", LongType()).add("offset", LongType())
-    return (
-        pieces.withColumn("group", F.pmod(F.xxhash64(*identity), F.lit(groups)).cast("int"))
+        .withColumn("ids_crc32", F.crc32("token_ids"))
+        .withColumn("group", F.pmod(F.xxhash64(*identity), F.lit(groups)).cast("int"))
+        .drop(*([] if keep_ids else ["token_ids"]))
         .repartitionById(groups, "group")
         .sortWithinPartitions(F.desc("length"), *identity)
-        .mapInArrow(lambda batches: _place(batches, capacity), placed)
-        .select(*(name for name in placed.names if name not in payload), *payload)
+        .withColumn("place", place.asNondeterministic()("group", "length"))
+        .select(*PIECES.names[:-1], "ids_crc32", "place.*", *(["token_ids"] if keep_ids else []))
     )
 
 
@@ -148,19 +154,3 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             F.col("pieces.length").alias("lengths"),
         )
     )
-
-
-def _place(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
-    """Pack the pieces of one group as they stream by."""
-    packer = SumOfSquaresPacker(capacity)
-    for batch in batches:
-        sequences, offsets = [], []
-        for group, length in zip(batch["group"].to_pylist(), batch["length"].to_pylist()):
-            sequence, offset = packer.place(length)
-            sequences.append(group << SEQUENCE_BITS | sequence)
-            offsets.append(offset)
-        yield (
-            batch.drop_columns(["group"])
-            .append_column("sequence_id", pa.array(sequences, pa.int64()))
-            .append_column("offset", pa.array(offsets, pa.int64()))
-        )
