@@ -41,7 +41,7 @@ def test_slices_cover_a_batch_without_cutting_a_text(monkeypatch):
 def test_the_encoder_gives_the_tokenizers_own_ids_and_offsets(name):
     tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], name)))
     tokenizer.add_special_tokens(["<|turn|>"])
-    encoder = Encoder(tokenizer)
+    encoder = Encoder(tokenizer.to_str())
 
     def agrees(text: str) -> None:
         expected = tokenizer.encode(text, add_special_tokens=False)

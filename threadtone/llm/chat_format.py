@@ -167,7 +167,7 @@ def format_conversations(
         tokenizer = chat_tokenizer(shared.value, template)
         special = (t.content for t in tokenizer.get_added_tokens_decoder().values() if t.special)
         writer = replace(template, reserved=(*template.reserved, *special))
-        encoder = Encoder(tokenizer)
+        encoder = Encoder(tokenizer.to_str())
         for row in _rows(batches):
             said = [(turn["role"], turn["text"]) for turn in row.pop("turns")]
             text, spans = writer.render(said)

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from threadtone.llm.batches import each_text, slices
 from threadtone.llm.documents import DOCUMENT_COLUMNS, working_copy
-from threadtone.llm.tokenizing import Encoder, load_tokenizer, share_tokenizer
+from threadtone.llm.tokenizing import Encoder, share_tokenizer
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
@@ -102,7 +102,7 @@ def pack_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in (whole[rows] for whole in batches for rows in slices(whole["text"])):
-            encoder, pieces = encoder or Encoder(load_tokenizer(shared.value)), []
+            encoder, pieces = encoder or Encoder(shared.value), []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), each_text(batch["text"])):
                 ids = np.append(encoder.ids(text), separator_id).astype("<u4")
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)

@@ -45,15 +45,15 @@ def load_tokenizer(definition: str) -> Tokenizer:
 
 
 class Encoder:
-    """Gives the ids that a tokenizer gives a text when it adds no special tokens.
+    """Gives the ids that the tokenizer of a JSON ``definition`` gives, adding no special tokens.
 
     Plain byte-level BPE runs on ``tiktoken``, which finds the same ids four times as fast; the
     tokens' lengths then give their offsets. Other tokenizers take the usual way.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._ranked = _as_ranks(json.loads(tokenizer.to_str()))
+    def __init__(self, definition: str):
+        self._definition = definition
+        self._ranked = _as_ranks(json.loads(definition))
 
     def ids(self, text: str) -> np.ndarray:
         """The token ids of a text."""
@@ -70,6 +70,10 @@ class Encoder:
         ends = np.cumsum(sizes)
         return ids, np.column_stack([character_at[ends - sizes], character_at[ends - 1] + 1])
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return load_tokenizer(self._definition)
+
     @cached_property
     def _token_bytes(self) -> np.ndarray:
         ranked, sizes = self._ranked, np.zeros(self._ranked.n_vocab, np.int64)
