@@ -15,7 +15,7 @@ from threadtone.llm.chat_format import (
     format_conversations,
     mask_spans,
 )
-from threadtone.llm.tokenizing import share_tokenizer
+from threadtone.llm.tokenizing import read_definition
 from threadtone.plans.literals import small_table
 
 TEMPLATE = ChatTemplate()
@@ -57,8 +57,8 @@ def expected_audit(rows: list[tuple]) -> list[tuple]:
 
 
 @pytest.fixture(scope="module")
-def tokenizer(spark):
-    return chat_tokenizer(share_tokenizer(spark).value, TEMPLATE)
+def tokenizer():
+    return chat_tokenizer(read_definition(), TEMPLATE)
 
 
 @settings(database=None, deadline=None)

@@ -12,12 +12,12 @@ import pytest
 from tests.comparison import assert_rows
 from tests.llm.builders import documents, prose, with_clashes
 from threadtone.llm.packing import SumOfSquaresPacker, assemble_sequences, pack_documents
-from threadtone.llm.tokenizing import load_tokenizer, share_tokenizer
+from threadtone.llm.tokenizing import load_tokenizer, read_definition
 
 
 @pytest.fixture(scope="module")
-def ids_of(spark):
-    tokenizer = load_tokenizer(share_tokenizer(spark).value)
+def ids_of():
+    tokenizer = load_tokenizer(read_definition())
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 

@@ -23,7 +23,8 @@ from tokenizers import Tokenizer
 
 from threadtone.llm.batches import slices
 from threadtone.llm.documents import working_copy
-from threadtone.llm.tokenizing import Encoder, load_tokenizer, share_tokenizer
+from threadtone.llm.sharing import share_model
+from threadtone.llm.tokenizing import Encoder, load_tokenizer, read_definition
 from threadtone.plans.running_totals import with_running_totals
 from threadtone.plans.scratch import materialize
 from threadtone.plans.skew import lookup_join, shuffle_tasks
@@ -161,19 +162,18 @@ def format_conversations(
     repeated rows are all kept. Rows without a ``conv_id`` form one conversation. No text is cut
     short. Other columns are ignored, and an empty table gives an empty result.
     """
-    shared = share_tokenizer(turns.sparkSession, tokenizer_path)
+    tokenizer = chat_tokenizer(read_definition(tokenizer_path), template)
+    special = (t.content for t in tokenizer.get_added_tokens_decoder().values() if t.special)
+    writer = replace(template, reserved=(*template.reserved, *special))
+    encoder = share_model(turns.sparkSession, Encoder(tokenizer.to_str()))
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        tokenizer = chat_tokenizer(shared.value, template)
-        special = (t.content for t in tokenizer.get_added_tokens_decoder().values() if t.special)
-        writer = replace(template, reserved=(*template.reserved, *special))
-        encoder = Encoder(tokenizer.to_str())
         for row in _rows(batches):
             said = [(turn["role"], turn["text"]) for turn in row.pop("turns")]
             text, spans = writer.render(said)
             spans = spans[[role in loss_roles for role, _ in said]]
             spans[:, 1] += len(template.turn_end) if learn_turn_end else 0
-            ids, token_spans = encoder.ids_and_spans(text)
+            ids, token_spans = encoder.value.ids_and_spans(text)
             mask = mask_spans(token_spans, spans)
             yield {**row, "text": text, "token_ids": ids.astype(np.int32), "loss_mask": mask}
 
@@ -197,13 +197,14 @@ def audit_conversations(
     rendered text. ``loss_sha256`` and ``loss_chars`` cover the decoded, unescaped tokens under the
     mask. Equal digests of the source prove that formatting lost nothing and masked the right text.
     """
-    shared = share_tokenizer(formatted.sparkSession, tokenizer_path)
+    definition = read_definition(tokenizer_path)
+    shared = share_model(formatted.sparkSession, chat_tokenizer(definition, template))
 
     def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        tokenizer = chat_tokenizer(shared.value, template)
         for row in _rows(_masked_ids(batches)):
             said = template.parse(row["text"])
-            loss = template.unescape(tokenizer.decode(row["loss_ids"], skip_special_tokens=False))
+            masked = shared.value.decode(row["loss_ids"], skip_special_tokens=False)
+            loss = template.unescape(masked)
             texts = ("".join(f"{role}\n{text}\n" for role, text in said), loss)
             counts = (len(said), len(loss), len(row["text"]), row["n_tokens"], len(row["loss_ids"]))
             found = dict(zip(AUDIT_COUNTS, counts), conv_id=row["conv_id"], part=row["part"])

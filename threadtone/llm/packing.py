@@ -18,7 +18,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from threadtone.llm.batches import each_text, slices
 from threadtone.llm.documents import DOCUMENT_COLUMNS, working_copy
-from threadtone.llm.tokenizing import Encoder, share_tokenizer
+from threadtone.llm.sharing import share_model
+from threadtone.llm.tokenizing import Encoder, read_definition
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
@@ -97,14 +98,13 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("a sequence needs room for a token")
-    shared = share_tokenizer(docs.sparkSession, tokenizer_path)
+    shared = share_model(docs.sparkSession, Encoder(read_definition(tokenizer_path)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in (whole[rows] for whole in batches for rows in slices(whole["text"])):
-            encoder, pieces = encoder or Encoder(shared.value), []
+            pieces = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), each_text(batch["text"])):
-                ids = np.append(encoder.ids(text), separator_id).astype("<u4")
+                ids = np.append(shared.value.ids(text), separator_id).astype("<u4")
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 for piece, (start, end) in enumerate(zip([0, *ends], ends)):
                     pieces.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))

@@ -1,4 +1,4 @@
-"""Send a tokenizer file to the executors, and encode texts with it quickly."""
+"""Read a tokenizer file, and encode texts with it quickly."""
 
 import json
 import os
@@ -9,12 +9,9 @@ from pathlib import Path
 
 import numpy as np
 import tiktoken
-from pyspark import Broadcast
-from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-MAX_TOKENIZER_BYTES = 64 << 20
 
 # How byte-level BPE splits a text before merging. The group lets the plain branches run as one
 # automaton.
@@ -25,15 +22,13 @@ BYTE_LEVEL_SPLIT = (
 VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 
-def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Broadcast the JSON of a ``tokenizers`` file, so that only the launcher needs the file.
+def read_definition(path: str | None = None) -> str:
+    """The JSON of a ``tokenizers`` file. Only the machine that launches a job needs the file.
 
     ``path`` defaults to :data:`DEFAULT_TOKENIZER` in the folder that ``TOKENIZER_DIR`` names.
     """
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    if file.stat().st_size > MAX_TOKENIZER_BYTES:
-        raise ValueError(f"{file} is too large to broadcast")
-    return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
+    return file.read_text(encoding="utf-8")
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
@@ -49,11 +44,13 @@ class Encoder:
 
     Plain byte-level BPE runs on ``tiktoken``, which finds the same ids four times as fast; the
     tokens' lengths then give their offsets. Other tokenizers take the usual way.
+
+    Its tables are built on first use. A new encoder is therefore small enough to broadcast, and a
+    worker builds the tables once for all its tasks.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._ranked = _as_ranks(json.loads(definition))
 
     def ids(self, text: str) -> np.ndarray:
         """The token ids of a text."""
@@ -70,6 +67,10 @@ class Encoder:
         ends = np.cumsum(sizes)
         return ids, np.column_stack([character_at[ends - sizes], character_at[ends - 1] + 1])
 
+    @cached_property
+    def _ranked(self) -> tiktoken.Encoding | None:
+        return _as_ranks(json.loads(self._definition))
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         return load_tokenizer(self._definition)
