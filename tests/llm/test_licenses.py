@@ -1,6 +1,9 @@
 """Licence lookup. The copyright holders and the surrounding texts are made up for the tests."""
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from tests.comparison import assert_rows
 from tests.llm.builders import documents, prose, with_clashes, without_clashes
@@ -9,6 +12,15 @@ from threadtone.llm.license_catalog import KnownText
 from threadtone.llm.licenses import scan_licenses
 
 BSD = "\n\n".join([catalog.BSD_CONDITIONS, catalog.BSD_NO_ENDORSEMENT, catalog.BSD_DISCLAIMER])
+# Where Debian and its derivatives keep the published texts, and the licence in each file.
+PUBLISHED = Path("/usr/share/common-licenses")
+PUBLISHED_FILES = {
+    "Apache-2.0": "Apache-2.0", "Artistic": "Artistic-1.0-Perl", "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2-only", "GFDL-1.3": "GFDL-1.3-only", "GPL-1": "GPL-1.0-only",
+    "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only", "LGPL-2": "LGPL-2.0-only",
+    "LGPL-2.1": "LGPL-2.1-only", "LGPL-3": "LGPL-3.0-only", "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
 
 
 def test_wordings_are_known_through_their_variants_but_not_when_changed(spark):
@@ -18,6 +30,8 @@ def test_wordings_are_known_through_their_variants_but_not_when_changed(spark):
     whole = {
         f"MIT License\r\n\r\nCopyright © 2021 Ida Example\r\n\r\n{british}": "MIT",
         textwrap.fill(catalog.ISC.upper(), 23): "ISC",
+        catalog.ISC.replace("and/or", "and"): "ISC",
+        catalog.ISC.replace(catalog.ISC_CONDITION, ""): "0BSD",
         f"(c) 1999, Example Ltd.\nAll rights reserved.\n\n{bulleted}": "BSD-3-Clause",
     }
     within = {
@@ -43,6 +57,20 @@ def test_wordings_are_known_through_their_variants_but_not_when_changed(spark):
     assert_rows(scan_licenses(documents(spark, enumerate(texts))).drop("doc_id"), expected)
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="this system has no published licence texts")
+def test_long_licences_are_known_in_full_with_or_without_their_appendix(spark):
+    expected = {}
+    for name, license_id in PUBLISHED_FILES.items():
+        text = (PUBLISHED / name).read_text(encoding="utf-8")
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        restyled = "Copyright 2021 Ida Example\r\n" + text.upper().replace("\n", "\r\n")
+        expected |= dict.fromkeys([text, terms, restyled], [license_id])
+        expected[f"{text}\nNot for commercial use."] = None
+    scanned = scan_licenses(documents(spark, enumerate(expected)))
+    found = scanned.selectExpr("doc_id", "if(is_license_text, licenses, NULL)").collect()
+    assert dict(found) == dict(enumerate(expected.values()))
+
+
 def test_odd_rows_with_a_catalog_of_ones_own(spark):
     own = [KnownText("House", "restricted", "For our own use."), KnownText("X", "copyleft", "...")]
     marked, clean = [(1, "for our OWN use")] * 2 + [(None, "For our own use")], [(1, "other")]

@@ -17,6 +17,15 @@ class KnownText:
     text: str
 
 
+@dataclass(frozen=True)
+class KnownDigest:
+    """A :class:`KnownText` given by its :func:`~threadtone.llm.licenses.canonical_digest`."""
+
+    license_id: str
+    category: str
+    digest: str
+
+
 # The published wording of short licences, and of the headers that long ones prescribe.
 MIT = """\
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -46,6 +55,10 @@ WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
 NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
+ISC_CONDITION = """\
+, provided that the above copyright notice and this permission notice appear
+in all copies"""
+
 BSD_CONDITIONS = """\
 Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met:
@@ -93,6 +106,56 @@ This {work} is free software: you can redistribute it and/or modify it under the
 
 UNLICENSE_DEDICATION = "This is free and unencumbered software released into the public domain."
 
+# The canonical digests of long licences as published, by identifier and category. A second digest
+# is that of the text up to "END OF TERMS AND CONDITIONS", without the advice on how to apply it.
+LONG_LICENSES = {
+    ("Apache-2.0", "permissive"): (
+        "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8",
+        "108472c690cd6c30d0f89b9d8902ac6eae5a43c1cf01710dc5389b04dada733a",
+    ),
+    ("Artistic-1.0-Perl", "copyleft"): (
+        "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c",
+    ),
+    ("CC0-1.0", "public_domain"): (
+        "982e930b05041091f8768f9064644a6f44c73c335d341fef43dacb909b81004a",
+    ),
+    ("GFDL-1.2-only", "copyleft"): (
+        "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9",
+    ),
+    ("GFDL-1.3-only", "copyleft"): (
+        "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103",
+    ),
+    ("GPL-1.0-only", "copyleft"): (
+        "415e1cbe182c8e01d8eef529a7989e725e12684f9996e71989919c2c294624d8",
+        "a55397f8727ae7acc389584246534d95bed1ac7c8d39baeafa4eccdb4c20637b",
+    ),
+    ("GPL-2.0-only", "copyleft"): (
+        "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae",
+        "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017",
+    ),
+    ("GPL-3.0-only", "copyleft"): (
+        "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e",
+        "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903",
+    ),
+    ("LGPL-2.0-only", "copyleft"): (
+        "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4",
+        "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674",
+    ),
+    ("LGPL-2.1-only", "copyleft"): (
+        "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+        "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
+    ),
+    ("LGPL-3.0-only", "copyleft"): (
+        "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",
+    ),
+    ("MPL-1.1", "copyleft"): (
+        "4f5b1f698b043ceeef2571345293dbfb84bd53d5d3ce0401781310653bc7d08c",
+    ),
+    ("MPL-2.0", "copyleft"): (
+        "86def89f6c27e0d338c450dcb879a9cb010f8115eadfcaf3b374f338af6f9723",
+    ),
+}
+
 # The parts from which one-line notices are put together.
 SUBJECTS = ("", "This work is", "This project is", "This file is", "This software is", "Text is")
 VERBS = ("licensed", "released", "distributed", "available")
@@ -104,6 +167,7 @@ NAMED_LICENSES = {
     "Unlicense": ("public_domain",),
     "MIT": ("permissive",),
     "ISC": ("permissive",),
+    "0BSD": ("permissive", "Zero-Clause BSD"),
     "BSD-2-Clause": ("permissive", "2-Clause BSD", "Simplified BSD"),
     "BSD-3-Clause": ("permissive", "3-Clause BSD", "New BSD"),
     "Apache-2.0": ("permissive", "Apache License 2.0", "Apache License, Version 2.0"),
@@ -131,11 +195,13 @@ RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 SOME_BSD = "LicenseRef-BSD"
 
 
-def known_texts() -> list[KnownText]:
-    """The built-in catalog: whole texts with and without a title, and one-line notices."""
+def known_texts() -> list[KnownText | KnownDigest]:
+    """The built-in catalog: long licences, short ones with and without a title, and notices."""
+    early_isc = ISC.replace("and/or", "and")
     bodies = {
         "MIT": [MIT, _opening(MIT)],
-        "ISC": [ISC, _opening(ISC)],
+        "ISC": [ISC, _opening(ISC), early_isc, _opening(early_isc)],
+        "0BSD": [ISC.replace(ISC_CONDITION, "")],
         "BSD-2-Clause": [f"{BSD_CONDITIONS}\n{BSD_DISCLAIMER}"],
         "BSD-3-Clause": [f"{BSD_CONDITIONS}\n{BSD_NO_ENDORSEMENT}\n{BSD_DISCLAIMER}"],
         "Apache-2.0": [APACHE_HEADER, _opening(APACHE_HEADER)],
@@ -146,6 +212,7 @@ def known_texts() -> list[KnownText]:
         KnownText(RIGHTS_RESERVED, "proprietary", "All rights reserved."),
         KnownText(SOME_BSD, "permissive", _opening(BSD_CONDITIONS)),
         *_gnu_headers(),
+        *(KnownDigest(*terms, one) for terms, digests in LONG_LICENSES.items() for one in digests),
     ]
     for license_id, category, names in _licenses():
         titles = [name if "License" in name else f"{name} License" for name in names]

@@ -8,16 +8,17 @@ matches. Everything here is a built-in Spark expression.
 """
 
 from collections.abc import Sequence
-from dataclasses import astuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone.llm.documents import KEY, bind, with_key, with_results, working_copy
-from threadtone.llm.license_catalog import CATEGORIES, KnownText, known_texts
+from threadtone.llm.license_catalog import CATEGORIES, KnownDigest, KnownText, known_texts
 from threadtone.plans.literals import small_table
 from threadtone.plans.scratch import materialize
 
+Catalog = Sequence[KnownText | KnownDigest]
+
 # Bounds the broadcast table of digests.
 MAX_KNOWN_TEXTS = 500_000
 
@@ -58,7 +59,12 @@ def canonical_lines(text: Column) -> Column:
     return F.regexp_replace(plain, NEITHER_LETTER_NOR_DIGIT, "")
 
 
-def scan_licenses(docs: DataFrame, catalog: Sequence[KnownText] | None = None) -> DataFrame:
+def canonical_digest(text: Column) -> Column:
+    """The SHA-256, in hexadecimal, under which an entire text is looked up."""
+    return _digest(canonical_lines(text))
+
+
+def scan_licenses(docs: DataFrame, catalog: Catalog | None = None) -> DataFrame:
     """Add the sorted ``licenses`` of each text, ``license_category`` and ``is_license_text``.
 
     The category is that of the most restrictive licence found, or null if there is none.
@@ -104,12 +110,18 @@ def _digests(canonical: Column) -> Column:
     return F.transform(F.array_distinct(units), _digest)
 
 
-def _known_digests(spark: SparkSession, catalog: Sequence[KnownText]) -> DataFrame:
+def _known_digests(spark: SparkSession, catalog: Catalog) -> DataFrame:
     if len(catalog) > MAX_KNOWN_TEXTS:
         raise ValueError(f"a catalog holds at most {MAX_KNOWN_TEXTS} texts")
-    rows = ((name, CATEGORIES.index(kind), text) for name, kind, text in map(astuple, catalog))
+
+    def row(known: KnownText | KnownDigest) -> tuple:
+        wording = (known.text, None) if isinstance(known, KnownText) else (None, known.digest)
+        return known.license_id, CATEGORIES.index(known.category), *wording
+
+    schema = "license_id string, strictness int, text string, digest string"
     return (
-        small_table(spark, rows, "license_id string, strictness int, text string")
-        .select("license_id", "strictness", _digest(canonical_lines(F.col("text"))).alias("digest"))
+        small_table(spark, map(row, catalog), schema)
+        .withColumn("digest", F.coalesce("digest", canonical_digest(F.col("text"))))
+        .drop("text")
         .where(F.col("digest") != _digest(F.lit("")))
     )
