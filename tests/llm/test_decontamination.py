@@ -169,3 +169,37 @@ def test_odd_documents_and_items(spark):
 def test_either_table_may_be_empty(spark):
     assert_rows(drop_leaks(documents(spark, {1: "text"}), benchmark_of(spark)), [(1, "text")])
     assert_rows(flag_leaks(documents(spark, {}), benchmark_of(spark, (1, prose(1), None))), [])
+
+
+def test_the_space_is_fitted_on_every_passage_of_every_document(spark, monkeypatch):
+    sizes, gram_product = [], latent_space._gram_product
+
+    def record(*arguments):
+        found = gram_product(*arguments)
+        sizes.append(found[1])
+        return found
+
+    monkeypatch.setattr(latent_space, "_gram_product", record)
+    texts = [prose(n, 100) for n in range(3000)]
+    benchmark = benchmark_of(spark, (1, prose(-1, 30), None))
+    find_leaks(documents(spark, enumerate(texts)), benchmark)
+    assert sizes[-1] == len(cut_passages(plain_words(pa.array(texts))).rows) == 18_000
+
+
+def test_a_space_fitted_with_a_corpus_matches_an_exact_one(spark):
+    rng, words = random.Random(0), [f"word{n}" for n in range(60)]
+    texts = [" ".join(rng.choices(words[n % 5 * 10 :], k=n)) for n in range(200)]
+    terms = cut_passages(plain_words(pa.array(texts))).terms
+    corpus = documents(spark, enumerate(texts)).select("text").repartition(3)
+    idf, _ = inverse_frequencies(corpus)
+    vocabulary, own = np.unique(terms)[:-1], terms[::4]
+    items = small_table(spark, zip(own.tolist()), "terms array<int>")
+    # At this rank the basis spans the vocabulary, so nothing is approximated.
+    space = latent_space.fit_latent_space(items, vocabulary, idf, 50, corpus)
+
+    matrix = (terms[:, :, None] == vocabulary).sum(axis=1) * idf[vocabulary]
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    both = np.vstack([matrix[::4], matrix * np.sqrt(len(own) / len(terms))])
+    _, values, directions = np.linalg.svd(both, full_matrices=False)
+    exact = directions[:50].T / np.maximum(values[:50], 1) * idf[vocabulary, None]
+    assert space.vectors[1:] @ space.vectors[1:].T == pytest.approx(exact @ exact.T, abs=1e-6)

@@ -1,8 +1,9 @@
 """Find the documents that hold a benchmark item, copied or paraphrased.
 
-Documents and items are cut into overlapping passages and embedded in a latent semantic space. Every
-passage of the corpus is searched by cosine against the items' passages, where it is read, so no
-text is shuffled. Candidates are sifted in bulk, and the few that remain are checked word by word.
+Documents and items are cut into overlapping passages and embedded in a latent semantic space that
+is fitted on all of them. Every passage of the corpus is searched by cosine against the items'
+passages, where it is read, so no text is shuffled. Candidates are sifted in bulk, and the few that
+remain are checked word by word.
 """
 
 import math
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from threadtone.llm.batches import Words, mix, slices
+from threadtone.llm.batches import Words, slices
 from threadtone.llm.documents import KEY, with_key, with_results, without_documents, working_copy
 from threadtone.llm.excerpts import EXCERPT_WORDS, SLACK_WORDS, Excerpts, cut_excerpts
 from threadtone.llm.latent_space import (
@@ -36,11 +37,10 @@ from threadtone.llm.sharing import share_model
 from threadtone.plans.literals import small_table
 from threadtone.plans.scratch import materialize
 
-# Items are broadcast in blocks of about this much text, and each block takes one scan.
+# Items are broadcast in blocks of about this much text, and each block takes two scans.
 BLOCK_BYTES = 2 << 20
 # Besides the items' own terms, the space has this many of the corpus's commonest.
 COMMON_TERMS = 4096
-FIT_PASSAGES_PER_DOCUMENT = 4
 FIT_PASSAGES_PER_TASK = 2048
 # An item without an answer is taken as a cloze: these last words are its answer.
 CLOZE_WORDS = 3
@@ -66,9 +66,6 @@ class LeakRules:
     """How candidates are retrieved, and what makes one a leak."""
 
     rank: int = 128
-    # The space is fitted on all items and on passages of at most this many documents. Term weights
-    # come from all documents, and all are searched.
-    fit_documents: int = 2048
     # A candidate's cosine, discounted by as much as its vector is shorter than the item's.
     min_cosine: float = 0.175
     # A leak shares a subsequence of this many words with the item, so a shorter item has none.
@@ -227,11 +224,12 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
 
 def prepare_benchmark(
-    items: Sequence[Row], sample: DataFrame, idf: np.ndarray, rules: LeakRules
+    items: Sequence[Row], corpus: DataFrame, idf: np.ndarray, rules: LeakRules
 ) -> Benchmark | None:
-    """Fit a space to ``items`` and a stored ``sample`` of passages; ``None`` if they have no words.
+    """Fit a space to ``items`` and to every ``text``, or passage of ``terms``, of a ``corpus``.
 
-    The items weigh as much as the sample, however few they are, so the space tells them apart.
+    The items weigh as much as the corpus, however few they are, so the space tells them apart.
+    Gives ``None`` if they have no words.
     """
     words = plain_words(pa.array([item.text for item in items], pa.string()))
     answers = plain_words(pa.array([item.answer for item in items], pa.string()))
@@ -239,15 +237,11 @@ def prepare_benchmark(
     terms = passages.terms
     if not len(terms):
         return None
-    n_sampled = sample.count()
-    weight = math.sqrt(max(n_sampled / len(terms), 1))
-    own = sample.sparkSession.createDataFrame(_passage_table(terms))
-    both = own.withColumn("weight", F.lit(weight)).union(sample.withColumn("weight", F.lit(1.0)))
-    tasks = math.ceil((n_sampled + len(terms)) / FIT_PASSAGES_PER_TASK)
+    own = corpus.sparkSession.createDataFrame(_passage_table(terms))
+    stored = materialize(own.repartition(math.ceil(len(terms) / FIT_PASSAGES_PER_TASK)), "passages")
     common = np.argsort(idf[:N_TERMS], kind="stable")[:COMMON_TERMS]
     vocabulary = np.union1d(terms[terms != PADDING], common)
-    stored = materialize(both.repartition(tasks), "passages")
-    space = fit_latent_space(stored, vocabulary, idf, rules.rank, floor=weight)
+    space = fit_latent_space(stored, vocabulary, idf, rules.rank, corpus)
     ids, excerpts = [item.item_id for item in items], cut_excerpts(words, passages, idf)
     queries = passages.rows, passages.starts, *space.embed(passages), excerpts
     return Benchmark(ids, words, answers, *queries, space, idf, rules)
@@ -260,8 +254,8 @@ def _runs(words: list[int], size: int) -> set[tuple[int, ...]]:
 def _leaks(work: DataFrame, benchmark: DataFrame, rules: LeakRules, block_bytes: int) -> DataFrame:
     spark, schema = work.sparkSession, from_arrow_schema(LEAKS)
     corpus = work.select(*KEY, "doc_id", F.make_valid_utf8("text").alias("text"))
-    idf, n_documents = inverse_frequencies(corpus)
-    sample = materialize(_sample_passages(corpus, n_documents, rules.fit_documents), "sample")
+    texts = corpus.select("text")
+    idf, _ = inverse_frequencies(texts)
 
     def search_for(block: Benchmark) -> DataFrame:
         shared = share_model(spark, block)
@@ -276,7 +270,7 @@ def _leaks(work: DataFrame, benchmark: DataFrame, rules: LeakRules, block_bytes:
         shared.destroy()
         return found
 
-    blocks = (prepare_benchmark(b, sample, idf, rules) for b in _blocks(benchmark, block_bytes))
+    blocks = (prepare_benchmark(b, texts, idf, rules) for b in _blocks(benchmark, block_bytes))
     found = [search_for(block) for block in blocks if block is not None]
     return reduce(DataFrame.union, found or [small_table(spark, [], schema)])
 
@@ -304,21 +298,6 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
         yield block
 
 
-def _sample_passages(corpus: DataFrame, n_documents: int, most: int) -> DataFrame:
-    """A few passages from each of at most ``most`` documents, all chosen by hash."""
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (batch["text"][rows] for batch in batches for rows in slices(batch["text"])):
-            passages = cut_passages(plain_words(texts))
-            order = np.lexsort([mix(passages.starts.astype(np.uint64) + 1), passages.rows])
-            chosen = order[passages.starts < FIT_PASSAGES_PER_DOCUMENT * STRIDE]
-            yield from _passage_table(passages.terms[chosen]).to_batches()
-
-    draw = F.pmod(F.xxhash64(*KEY), F.lit(max(n_documents, 1)))
-    drawn = corpus.where(draw < most).orderBy(draw, *KEY).limit(most)
-    return drawn.select("text").mapInArrow(choose, "terms array<int>")
-
-
 def _passage_table(terms: np.ndarray) -> pa.Table:
     offsets = np.arange(len(terms) + 1, dtype=np.int32) * PASSAGE_WORDS
     return pa.table({"terms": pa.ListArray.from_arrays(offsets, terms.ravel())})

@@ -28,8 +28,11 @@ UNSPACED = r"[\x{3040}-\x{30ff}\x{3400}-\x{9fff}]"
 # Directions beyond the rank, and passes over the passages, that make the SVD accurate.
 OVERSAMPLING = 16
 SVD_PASSES = 3
-PASSAGES_AT_ONCE = 1024
+PASSAGES_AT_ONCE = 8192
+VECTORS_AT_ONCE = 512
+WIDTH_STEP = 1.25
 TERMS_PER_BLOCK = 1024
+TASKS_PER_SUM = 64
 
 
 def plain_words(texts: pa.Array) -> Words:
@@ -120,71 +123,157 @@ class LatentSpace:
 
 
 def fit_latent_space(
-    passages: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, rank: int, floor: float = 1.0
+    passages: DataFrame,
+    vocabulary: np.ndarray,
+    idf: np.ndarray,
+    rank: int,
+    corpus: DataFrame | None = None,
 ) -> LatentSpace:
-    """The top ``rank`` directions of the TF-IDF matrix of a stored table of passages.
+    """The top ``rank`` directions of the TF-IDF matrix of stored ``passages`` and a ``corpus``.
 
-    A row has its ``terms`` and a ``weight``, which becomes the length of its vector; the matrix
-    has the columns ``vocabulary``. This is subspace iteration from a random start (Halko et al.,
-    2011). The matrix stays on the executors, which multiply it with the current basis.
+    Either table has the ``terms`` of one passage per row, or a ``text`` to be cut into passages.
+    The matrix has the columns ``vocabulary`` and a row for every passage. Rows have length 1, but
+    those of a larger corpus are shortened until it weighs as much as ``passages``.
+
+    Subspace iteration over ``passages`` finds a basis, and the whole matrix is approximated from
+    its product with that basis (Nyström's method; Halko et al., 2011). So the corpus is read once,
+    and the matrix stays on the executors.
 
     Directions are divided by their singular values, so that none dominates a cosine, but by no
-    less than ``floor``: the weakest are what tells two near copies apart, and must stay weak.
+    less than 1: the weakest are what tells two near copies apart, and must stay weak.
     """
     rows = np.zeros(N_TERMS + 1, np.int32)
     rows[vocabulary] = np.arange(1, len(vocabulary) + 1)
-    image = np.random.default_rng(0).standard_normal((len(vocabulary) + 1, rank + OVERSAMPLING))
+    noise = np.random.default_rng(0).standard_normal((len(vocabulary) + 1, rank + OVERSAMPLING))
+    image = noise
     for _ in range(SVD_PASSES):
-        basis = np.linalg.qr(image)[0].astype(np.float32)
-        image = _gram_product(passages, rows, idf, basis)
-    squares, rotation = np.linalg.eigh(basis.T.astype(np.float64) @ image)
-    top = np.flatnonzero(squares > 1e-5 * squares.max())[-rank:]
-    vectors = basis @ rotation[:, top] / np.maximum(np.sqrt(squares[top]), floor)
+        # Where a few passages leave room in the basis, random directions fill it.
+        basis = np.linalg.qr(image + 1e-5 * noise[:, : image.shape[1]])[0].astype(np.float32)
+        image, n_passages = _gram_product(passages, rows, idf, basis)
+    if corpus is not None:
+        product, n_in_corpus = _gram_product(corpus, rows, idf, basis)
+        image += product * (n_passages / max(n_in_corpus, n_passages))
+    squares, rotation = _strong_directions(basis.T @ image)
+    factor = image @ (rotation / np.sqrt(squares))
+    squares, rotation = _strong_directions(factor.T @ factor)
+    values = np.sqrt(squares[-rank:])
+    vectors = factor @ (rotation[:, -rank:] / (values * np.maximum(values, 1)))
     return LatentSpace(rows, (vectors * np.append(0, idf[vocabulary])[:, None]).astype(np.float32))
 
 
+def _strong_directions(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eigenvalues that are more than rounding error, ascending, and their eigenvectors."""
+    values, vectors = np.linalg.eigh(symmetric)
+    strong = values > 1e-5 * values.max()
+    return values[strong], vectors[:, strong]
+
+
 def _gram_product(
     passages: DataFrame, rows: np.ndarray, idf: np.ndarray, basis: np.ndarray
-) -> np.ndarray:
-    """``A.T @ A @ basis`` for the TF-IDF matrix ``A``, summed by Spark in blocks of terms."""
+) -> tuple[np.ndarray, int]:
+    """``A.T @ A @ basis`` for the TF-IDF matrix ``A``, summed by Spark in blocks; and its rows."""
     shared = passages.sparkSession.sparkContext.broadcast((rows, idf, basis))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row_of, weight_of, directions = shared.value
-            total = np.zeros_like(directions)
-            for start in range(0, len(batch), PASSAGES_AT_ONCE):
-                some = batch.slice(start, PASSAGES_AT_ONCE)
-                terms = some["terms"].flatten().to_numpy().reshape(-1, PASSAGE_WORDS)
-                values = _unit_rows(terms, weight_of) * some["weight"].to_numpy()[:, None]
-                _add_product(total, row_of[terms], values.astype(np.float32), directions)
-            starts = range(0, len(total), TERMS_PER_BLOCK)
-            blocks = [total[start : start + TERMS_PER_BLOCK].tobytes() for start in starts]
-            yield pa.record_batch({"start": starts, "values": blocks})
+        row_of, weight_of, directions = shared.value
+        total, n_passages = np.zeros_like(directions), 0
+        for some in (some for batch in batches for some in _passages_of(batch)):
+            for start in range(0, len(some.first), PASSAGES_AT_ONCE):
+                first = some.first[start : start + PASSAGES_AT_ONCE]
+                strides = some.strides[first[0] : first[-1] + 2]
+                _add_product(total, strides, first - first[0], row_of, weight_of, directions)
+            n_passages += len(some.first)
+        starts = range(0, len(total), TERMS_PER_BLOCK)
+        blocks = [total[start : start + TERMS_PER_BLOCK].tobytes() for start in starts]
+        yield pa.record_batch({"start": starts, "values": blocks, "n": [n_passages] * len(starts)})
 
     def add_up(parts: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(part, np.float32) for part in sorted(parts["values"].to_pylist()))
-        return pa.table({"start": parts["start"][:1], "values": [total.tobytes()]})
-
-    schema = "start bigint, values binary"
-    blocks = passages.mapInArrow(multiply, schema).groupBy("start").applyInArrow(add_up, schema)
-    values = blocks.toArrow().sort_by("start")["values"].to_pylist()
+        sums = {"values": [total.tobytes()], "n": [pc.sum(parts["n"]).as_py()]}
+        return pa.table({"start": parts["start"][:1], **sums})
+
+    schema = "start bigint, values binary, n bigint"
+    # Sums are taken in two levels, so that no group holds a block of every task.
+    team = F.floor(F.spark_partition_id() / TASKS_PER_SUM)
+    parts = passages.mapInArrow(multiply, schema).withColumn("team", team)
+    parts = parts.groupBy("start", "team").applyInArrow(add_up, schema)
+    blocks = parts.groupBy("start").applyInArrow(add_up, schema).toArrow().sort_by("start")
     shared.destroy()
-    return np.frombuffer(b"".join(values), np.float32).reshape(basis.shape)
+    if not len(blocks):
+        return np.zeros(basis.shape), 0
+    product = np.frombuffer(b"".join(blocks["values"].to_pylist()), np.float32)
+    return product.reshape(basis.shape).astype(np.float64), blocks["n"][0].as_py()
+
 
+def _passages_of(batch: pa.RecordBatch) -> Iterator[Passages]:
+    if "text" in batch.column_names:
+        texts = batch["text"]
+        yield from (cut_passages(plain_words(texts[rows])) for rows in slices(texts))
+    else:
+        rows, terms = np.arange(len(batch)), batch["terms"].flatten().to_numpy()
+        yield Passages(terms.reshape(-1, STRIDE), 2 * rows, rows, np.zeros_like(rows))
 
-def _unit_rows(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """The weight of each occurrence, scaled so that a passage's TF-IDF vector has length 1."""
-    weights, frequency = idf[terms], (terms[:, :, None] == terms[:, None, :]).sum(axis=2)
-    return weights / np.sqrt((frequency * weights**2).sum(axis=1, keepdims=True))
+
+def _squared_lengths(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The squared length of each passage's TF-IDF vector."""
+    terms = np.sort(terms, axis=1).T.copy()
+    # A count's square is the sum of that many odd numbers.
+    odd = np.ones(terms.shape, np.uint8)
+    for place in range(1, len(terms)):
+        odd[place] += (terms[place] == terms[place - 1]) * (odd[place - 1] + 1)
+    return (odd * idf.take(terms) ** 2).sum(axis=0)
 
 
 def _add_product(
-    total: np.ndarray, columns: np.ndarray, values: np.ndarray, basis: np.ndarray
+    total: np.ndarray,
+    terms: np.ndarray,
+    first: np.ndarray,
+    rows: np.ndarray,
+    idf: np.ndarray,
+    basis: np.ndarray,
+) -> None:
+    """Add the product for the passages that begin at the rows ``first`` of the strides ``terms``.
+
+    A stride is handled once for the two passages that share it.
+    """
+    columns, values = rows.take(terms), idf.take(terms)
+    scale = np.zeros((len(terms) - 1, 1), np.float32)
+    scale[first, 0] = 1 / _squared_lengths(np.hstack([terms[first], terms[first + 1]]), idf)
+    strides = _weighted_sums(basis, columns, values)
+    projected = strides[:-1] + strides[1:]
+    projected *= scale
+    strides[0], strides[-1] = projected[0], projected[-1]
+    np.add(projected[:-1], projected[1:], out=strides[1:-1])
+
+    # Unknown terms share column 0, each with its own weight.
+    total[0] += (values * (columns == 0)).sum(axis=1) @ strides
+    places = np.flatnonzero(columns)
+    cells = np.sort(columns.ravel()[places].astype(np.int64) << 32 | places)
+    owners, places = cells >> 32, cells & 0xFFFFFFFF
+    _add_by_owner(total, owners, strides, places // STRIDE, values.ravel()[places])
+
+
+def _add_by_owner(
+    total: np.ndarray, owners: np.ndarray, vectors: np.ndarray, rows: np.ndarray, values: np.ndarray
 ) -> None:
-    projected = np.einsum("pw,pwk->pk", values, basis[columns])
-    order = np.argsort(columns, axis=None)
-    sorted_columns = columns.ravel()[order]
-    starts = np.flatnonzero(starts_run(sorted_columns))
-    parts = projected[order // PASSAGE_WORDS] * values.ravel()[order, None]
-    total[sorted_columns[starts]] += np.add.reduceat(parts, starts)
+    """Add each ``values[i] * vectors[rows[i]]`` to ``total[owners[i]]``; ``owners`` is sorted."""
+    starts = np.flatnonzero(starts_run(owners))
+    counts = np.diff(starts, append=len(owners))
+    # Owners with about as many entries are padded to one width, and summed as one matrix.
+    widths = np.ceil(WIDTH_STEP ** np.ceil(np.log(counts) / np.log(WIDTH_STEP))).astype(np.int64)
+    for width in np.unique(widths):
+        alike, steps = widths == width, np.arange(width)
+        places = starts[alike, None] + steps
+        padded = values.take(places, mode="clip") * (steps < counts[alike, None])
+        sums = _weighted_sums(vectors, rows.take(places, mode="clip"), padded)
+        total[owners[starts[alike]]] += sums
+
+
+def _weighted_sums(vectors: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """``values[i] @ vectors[rows[i]]`` for each ``i``, in steps that fit the processor's cache."""
+    sums = np.empty((len(rows), 1, vectors.shape[1]), np.float32)
+    step = max(VECTORS_AT_ONCE // rows.shape[1], 1)
+    for start in range(0, len(rows), step):
+        some = slice(start, start + step)
+        np.matmul(values[some, None], vectors.take(rows[some], axis=0), out=sums[some])
+    return sums[:, 0]
