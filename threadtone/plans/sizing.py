@@ -11,6 +11,8 @@ MIN_TASK_BYTES = 64 << 10
 # A solver starts all its tasks again in every iteration, so they should be fewer and larger.
 MIN_SOLVER_TASK_BYTES = 4 << 20
 MAX_SOLVER_TASK_BYTES = 128 << 20
+# A table of a text's different terms is some sixty times the size of the compressed text.
+TERM_TASK_BYTES = 4 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -39,6 +41,18 @@ def fill_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(min(cores, math.ceil(size / MIN_TASK_BYTES)))
 
 
+def term_partitions(texts: DataFrame) -> int:
+    """How many partitions keep a grouping by the terms of ``texts`` small in every task.
+
+    Only stored tables count, since the estimate for a join or an RDD can be of any size.
+    """
+    session = texts.sparkSession._jsparkSession.sessionState().conf()
+    tables = texts._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(tables.apply(n).stats().sizeInBytes()) for n in range(tables.size()))
+    known = sum(size for size in sizes if size < session.defaultSizeInBytes())
+    return max(session.defaultNumShufflePartitions(), math.ceil(known / TERM_TASK_BYTES))
+
+
 def solver_partitions(stored: DataFrame) -> int:
     """How many partitions suit an iterative fit on data derived from the table ``stored``."""
     size = estimated_bytes(stored)

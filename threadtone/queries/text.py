@@ -6,21 +6,52 @@ from pyspark.sql import functions as F
 from threadtone.forum import Forum
 from threadtone.functions import text
 from threadtone.operators import ngrams
-from threadtone.plans.sizing import fill_cores
+from threadtone.plans.sizing import fill_cores, term_partitions
 
+# A story with more text than this is counted in slices.
+SLICE_BYTES = 256 << 10
+
+# Texts are dealt by story before they are cut into terms, which are many times larger. Only the
+# terms of sliced stories are shuffled, as ``shared_term``, to be counted once across their slices.
 TERMS_PER_STORY = """
-WITH bags AS (
-    SELECT strip_prefix(link_id) AS submission_id, feature_terms(body) AS terms
+WITH kept AS (
+    SELECT strip_prefix(link_id) AS submission_id, body
     FROM comments
-    WHERE body NOT LIKE '&gt;%' AND body NOT LIKE '%/s%'
-), per_term AS (
-    SELECT submission_id, count_if(place = 0) AS n_comments, count(*) AS n_terms
-    FROM bags LATERAL VIEW OUTER posexplode(terms) AS place, term
-    GROUP BY submission_id, term
+    WHERE link_id IS NOT NULL AND body NOT LIKE '&gt;%' AND body NOT LIKE '%/s%'
+), large AS (
+    SELECT submission_id, ceil(sum(octet_length(body) + 1) / {slice_bytes}) AS slices
+    FROM kept
+    GROUP BY submission_id
+    HAVING slices > 1
+), sliced AS (
+    SELECT /*+ BROADCAST(large) */ submission_id, body,
+           pmod(xxhash64(spark_partition_id(), body), slices) AS slice
+    FROM kept LEFT JOIN large USING (submission_id)
+), texts AS (
+    SELECT submission_id, slice, body, count(*) AS repeats
+    FROM (SELECT /*+ REPARTITION({tasks}, submission_id, slice) */ * FROM sliced)
+    GROUP BY submission_id, slice, body
+), bags AS (
+    SELECT submission_id, slice, repeats, feature_terms(body) AS terms FROM texts
+), per_slice AS (
+    SELECT submission_id, slice, sum(repeats) AS n_comments, sum(repeats * size(terms)) AS n_terms,
+           array_distinct(flatten(collect_list(terms))) AS terms
+    FROM bags
+    GROUP BY submission_id, slice
+), parts AS (
+    SELECT submission_id, shared_term, if(place = 0, n_comments, 0) AS n_comments,
+           if(place = 0, n_terms, 0) AS n_terms, n_distinct_terms
+    FROM (SELECT *, if(slice IS NULL, size(terms), 1) AS n_distinct_terms FROM per_slice)
+    LATERAL VIEW OUTER posexplode(if(slice IS NULL, array(''), terms)) AS place, shared_term
+), merged AS (
+    SELECT submission_id, sum(n_comments) AS n_comments, sum(n_terms) AS n_terms,
+           max(n_distinct_terms) AS n_distinct_terms
+    FROM (SELECT /*+ REPARTITION({tasks}, submission_id, shared_term) */ * FROM parts)
+    GROUP BY submission_id, shared_term
 ), per_story AS (
     SELECT submission_id, sum(n_comments) AS n_comments, sum(n_terms) AS n_terms,
-           count(*) AS n_distinct_terms
-    FROM per_term
+           sum(n_distinct_terms) AS n_distinct_terms
+    FROM merged
     GROUP BY submission_id
 )
 SELECT submission_id, n_comments * copies AS n_comments, n_terms * copies AS n_terms,
@@ -110,5 +141,7 @@ def approx_distinct_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_views_and_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and variety of each story's feature terms, answered from SQL text."""
-    Forum(spark, data_dir).register_views()
-    return spark.sql(TERMS_PER_STORY)
+    forum = Forum(spark, data_dir)
+    forum.register_views()
+    tasks = term_partitions(forum.comments)
+    return spark.sql(TERMS_PER_STORY.format(tasks=tasks, slice_bytes=SLICE_BYTES))
