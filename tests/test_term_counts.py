@@ -1,10 +1,11 @@
 """Counts of terms stay exact while tasks stay small. All comments are made up for the tests."""
 
 import random
+import re
 
 import pytest
 
-from tests.comparison import assert_matches_sql, shuffled_columns
+from tests.comparison import assert_matches_sql, plan_of, shuffled_columns
 from tests.odd_forum import saved_catalog, write_tables
 from threadtone.plans import sizing
 from threadtone.queries import text, text_sql
@@ -40,3 +41,14 @@ def test_only_the_terms_of_sliced_stories_are_shuffled(spark, wordy_forum, monke
     answer = text.sql_views_and_functions(spark, wordy_forum)
     assert_matches_sql(answer, wordy_forum, text_sql.SQL_VIEWS_AND_FUNCTIONS)
     assert 1000 < largest_shuffle(answer) < 3000
+
+
+def widest_shuffle(rows) -> int:
+    return max(map(int, re.findall(r"Exchange .*, (\d+)\), [A-Z]", plan_of(rows))))
+
+
+def test_ngrams_are_counted_in_as_many_buckets_as_the_corpus_needs(spark, wordy_forum, monkeypatch):
+    monkeypatch.setattr(sizing, "TERM_TASK_BYTES", 2000)
+    counts = text.ngram_counts(spark, wordy_forum)
+    assert widest_shuffle(counts) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_matches_sql(counts, wordy_forum, text_sql.NGRAM_COUNTS)

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,11 +12,11 @@ from threadtone.functions.batches import ngrams_by_order
 from threadtone.functions.dates import has_day, utc_month
 from threadtone.functions.text import ngram_slots, plain_text
 from threadtone.model import CLASSIFIERS, SentimentModel
+from threadtone.operators.ngram_buckets import add_up, ngram_buckets
 from threadtone.operators.pairing import story_links, with_story_copies
 from threadtone.operators.scoring import eligible_comments, score_texts, weigh_flags
-from threadtone.operators.vocabulary import term_occurrences
 from threadtone.plans.scratch import materialize
-from threadtone.plans.sizing import fill_cores
+from threadtone.plans.sizing import fill_cores, term_partitions
 
 # Sketches of 2**15 registers have a standard error of about 0.6%.
 SKETCH_BITS = 15
@@ -24,11 +25,15 @@ PHRASE_ORDERS = (2, 3)
 
 def count_ngrams(comments: DataFrame, min_comments: int = 10) -> DataFrame:
     """Exact counts of the n-grams found in at least ``min_comments`` comment rows."""
-    return (
-        term_occurrences(_slots_by_order(comments), F.col("slots"), ["n"])
-        .groupBy("n", F.col("term").alias("ngram"))
-        .agg(F.count_if("is_first").alias("n_comments"), F.count("*").alias("n_occurrences"))
-        .where(F.col("n_comments") >= min_comments)
+
+    def recurring(bucket: pa.Table) -> pa.Table:
+        found = add_up(bucket).drop_columns("month")
+        found = found.filter(pc.greater_equal(found["n_comments"], min_comments))
+        return found.set_column(1, "ngram", found["ngram"].cast(pa.string()))
+
+    texts = _plain_texts(comments, month=F.lit(None).cast("date"))
+    return ngram_buckets(texts, term_partitions(comments)).applyInArrow(
+        recurring, "n int, ngram string, n_comments bigint, n_occurrences bigint"
     )
 
 
@@ -133,6 +138,11 @@ def frequent_phrases(
     )
 
 
+def _plain_texts(comments: DataFrame, month: Column) -> DataFrame:
+    text = plain_text(F.col("body"))
+    return fill_cores(comments).select(text.alias("text"), month.alias("month"))
+
+
 def _slots_by_order(comments: DataFrame, *keep: Column) -> DataFrame:
     """Three rows per comment with a body: ``n`` and that order's ``slots``."""
     rows = fill_cores(comments).select("body", *keep)
