@@ -8,7 +8,7 @@ import pytest
 from tests.comparison import assert_matches_sql, plan_of, shuffled_columns
 from tests.odd_forum import saved_catalog, write_tables
 from threadtone.plans import sizing
-from threadtone.queries import text, text_sql
+from threadtone.queries import scoring, scoring_sql, text, text_sql
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +52,11 @@ def test_ngrams_are_counted_in_as_many_buckets_as_the_corpus_needs(spark, wordy_
     counts = text.ngram_counts(spark, wordy_forum)
     assert widest_shuffle(counts) > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert_matches_sql(counts, wordy_forum, text_sql.NGRAM_COUNTS)
+
+
+def test_coverage_adds_up_over_batches_and_buckets(spark, wordy_forum, monkeypatch, configure):
+    monkeypatch.setattr(sizing, "TERM_TASK_BYTES", 2000)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    coverage = scoring.vocabulary_coverage_by_month(spark, wordy_forum)
+    assert widest_shuffle(coverage) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_matches_sql(coverage, wordy_forum, scoring_sql.VOCABULARY_COVERAGE_BY_MONTH)

@@ -12,7 +12,7 @@ from threadtone.functions.batches import ngrams_by_order
 from threadtone.functions.dates import has_day, utc_month
 from threadtone.functions.text import ngram_slots, plain_text
 from threadtone.model import CLASSIFIERS, SentimentModel
-from threadtone.operators.ngram_buckets import add_up, ngram_buckets
+from threadtone.operators.ngram_buckets import add_up, ngram_buckets, term_buckets
 from threadtone.operators.pairing import story_links, with_story_copies
 from threadtone.operators.scoring import eligible_comments, score_texts, weigh_flags
 from threadtone.plans.scratch import materialize
@@ -62,20 +62,36 @@ def distinct_ngrams_by_month(comments: DataFrame) -> DataFrame:
 
 def coverage_by_month(comments: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The share of each month's n-grams that a vocabulary knows, and the commonest it does not."""
-    occurrences, is_known = F.col("count"), F.isnotnull("term")
+
+    def summarise(bucket: pa.Table, terms: pa.Table) -> pa.Table:
+        keys, counts = ["month", "n", "is_known"], add_up(bucket)
+        counts = counts.append_column("is_known", pc.is_in(counts["ngram"], terms["term"]))
+        alike = counts.group_by([*keys, "n_occurrences"], use_threads=False)
+        found = alike.aggregate([("ngram", "min"), ("ngram", "count")])
+        smallest = found["ngram_min"].cast(pa.string())
+        return found.drop_columns("ngram_min").append_column("ngram", smallest)
+
+    n_buckets = term_partitions(comments)
+    texts = _plain_texts(comments, utc_month(F.col("created_utc")))
+    each, is_known = F.col("n_occurrences"), F.col("is_known")
+    occurrences = each * F.col("ngram_count")
     total = F.sum(occurrences)
     known = F.sum(F.when(is_known, occurrences).otherwise(0))
+    # Equally frequent n-grams leave their bucket as one row, with the smallest of them.
     return (
-        _monthly_ngrams(comments)
-        .groupBy("month", "n", "ngram")
-        .count()
-        .join(vocabulary.select("term"), F.col("ngram") == F.col("term"), "left")
+        ngram_buckets(texts, n_buckets)
+        .cogroup(term_buckets(vocabulary, n_buckets))
+        .applyInArrow(
+            summarise,
+            "month date, n int, is_known boolean, n_occurrences bigint, ngram_count bigint, "
+            "ngram string",
+        )
         .groupBy("month", "n")
         .agg(
             total.alias("n_occurrences"),
             known.alias("n_known"),
             (known / total).alias("coverage"),
-            F.min(F.when(~is_known, F.struct(-occurrences, "ngram")))["ngram"].alias("top_unknown"),
+            F.min(F.when(~is_known, F.struct(-each, "ngram")))["ngram"].alias("top_unknown"),
         )
     )
 
