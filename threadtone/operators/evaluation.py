@@ -35,10 +35,7 @@ def roc_auc(
     if test_half_only:
         folds = (F.when(F.col("classifier") == c, fold_of(F.col("id"), c)) for c in CLASSIFIERS)
         outcomes = outcomes.where(F.coalesce(*folds).isNull())
-    zeros_beaten = F.col("zeros_total") - F.col("zeros_before") - F.col("zeros") / 2
-    steps = _roc_steps(outcomes, groups).select(
-        *groups, "ones", "zeros", (F.col("ones") * zeros_beaten).alias("wins")
-    )
+    steps = _wins(outcomes, groups)
     # These rows count nothing, but give every classifier a result even without examples.
     every_classifier = small_table(
         examples.sparkSession,
@@ -57,6 +54,12 @@ def roc_auc(
     )
 
 
+def areas_by(outcomes: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The exact ``auc`` of each group of rows with ``margin``, ``label`` and ``copies``."""
+    area = F.try_divide(F.sum("wins"), F.sum("ones").cast("double") * F.sum("zeros"))
+    return _wins(outcomes, groups).groupBy(*groups).agg(area.alias("auc"))
+
+
 def example_margins(examples: DataFrame, models: Mapping[str, SentimentModel]) -> DataFrame:
     """Label and half of each example per classifier, and a column of margins for each model."""
     margins = {
@@ -215,6 +218,14 @@ def _roc_steps(outcomes: DataFrame, groups: Sequence[str]) -> DataFrame:
     return with_running_totals(counted, groups, F.desc("margin"), ["ones", "zeros"])
 
 
+def _wins(outcomes: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per distinct margin, how many pairs of its ones with any zero are in the right order."""
+    zeros_beaten = F.col("zeros_total") - F.col("zeros_before") - F.col("zeros") / 2
+    return _roc_steps(outcomes, groups).select(
+        *groups, "ones", "zeros", (F.col("ones") * zeros_beaten).alias("wins")
+    )
+
+
 def _curve_point(taken: int) -> Column:
     """Where the curve stands before a step (0) or after it (1)."""
 

@@ -1,7 +1,8 @@
 """Train the positive and the negative classifier with MLlib's logistic regression.
 
 The corpus is scanned once, for the labelled comments. Their count vectors are cached, and all the
-fits of a cross-validation run on that cache side by side.
+fits of a cross-validation run on that cache side by side. Where their gradients would add up to a
+burden for the driver, the folds are left to :mod:`threadtone.operators.fold_fits`.
 """
 
 import math
@@ -19,16 +20,19 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.text import feature_terms
 from threadtone.model import CLASSIFIERS, NEGATIVE_THRESHOLD, POSITIVE_THRESHOLD, SentimentModel
+from threadtone.operators.fold_fits import FoldFit, held_out_areas
 from threadtone.operators.pairing import MAIN_TARGET, class_label, labeled_examples
 from threadtone.operators.sampling import FOLDS, fold_of
 from threadtone.operators.vocabulary import MAX_TERMS, MIN_EXAMPLES, Vectorizer, fit_vocabulary
-from threadtone.plans.concurrency import map_concurrently
+from threadtone.plans.concurrency import map_concurrently, run_concurrently
 from threadtone.plans.scratch import cut_lineage, materialize
 from threadtone.plans.sizing import fill_cores, solver_partitions
 from threadtone.schemas import WEIGHTS
 
 # The fold number of the test half. Holding it out means fitting on the whole training half.
 TEST_HALF = -1
+# MLlib fits the folds if it sends the driver at most this many gradient entries for all of them.
+MAX_COLLECTED_ENTRIES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -79,8 +83,8 @@ class Trial(NamedTuple):
 class Fit(NamedTuple):
     """A trial's outcome.
 
-    ``regression`` is ``None`` if there was nothing to fit, and ``auc`` if the held-out examples
-    lack a class.
+    ``regression`` is ``None`` if there was nothing to fit or if a fold's fit stayed on the
+    executors, and ``auc`` if the held-out examples lack a class.
     """
 
     trial: Trial
@@ -137,6 +141,7 @@ class TrainingSet:
         self.vocabulary = vocabulary
         self.tasks = tasks
         self.settings = settings
+        self.partitions = partitions
         columns = {}
         for task in tasks:
             fold = fold_of(F.col("id"), task.classifier, settings.folds, task.seed)
@@ -195,16 +200,12 @@ class TrainingSet:
         self, task: Task, folds: Sequence[int] | None, penalty: float, **params
     ) -> LogisticRegressionModel:
         """Fit the examples in ``folds``, or all of them. ``params`` go to MLlib's estimator."""
-        # MLlib's weighted variance has another divisor than the variance of repeated rows. The
-        # penalty is proportional to the variances, so rescaling it gives the same objective.
-        size, squares = self.count(task, folds), sum(c.squares for c in self._cells(task, folds))
-        rescaled = penalty * (size - squares / size) / max(size - 1, 1)
         rows = self.rows if folds is None else self.rows.where(F.col(task.fold_column).isin(folds))
         return LogisticRegression(
             labelCol=task.label_column,
             weightCol="copies",
             family="binomial",
-            regParam=max(rescaled, 0.0),
+            regParam=self._rescaled(task, folds, penalty),
             **params,
         ).fit(rows)
 
@@ -219,9 +220,12 @@ class TrainingSet:
         """
         penalties, folds = self.settings.penalties, range(self.settings.folds)
         # With a single penalty the winner is known, and its refit need not wait for the folds.
-        held_out = [TEST_HALF, *folds] if len(penalties) == 1 else folds
-        trials = [Trial(t, p, fold) for fold in held_out for t in self.tasks for p in penalties]
-        fits = dict(zip(trials, self.run(trials)))
+        known = [Trial(task, penalties[0]) for task in self.tasks if len(penalties) == 1]
+        trials = [Trial(t, p, fold) for fold in folds for t in self.tasks for p in penalties]
+        refitted, measured = run_concurrently(
+            self.spark, lambda: self.run(known), lambda: self._measure_folds(trials)
+        )
+        fits = {fit.trial: fit for fit in refitted + measured}
 
         def fold_fits(task: Task) -> dict[float, list[Fit]]:
             return {p: [fits[Trial(task, p, fold)] for fold in folds] for p in penalties}
@@ -257,9 +261,47 @@ class TrainingSet:
         own = (cell for cell in self._census if self.tasks[cell.task] == task)
         return [cell for cell in own if folds is None or cell.fold in folds]
 
+    def _divisor(self, task: Task, folds: Sequence[int] | None) -> float:
+        """What MLlib's weighted variance has in place of the number of examples less one."""
+        size = self.count(task, folds)
+        return size - sum(cell.squares for cell in self._cells(task, folds)) / size
+
+    def _rescaled(self, task: Task, folds: Sequence[int] | None, penalty: float) -> float:
+        """The penalty that gives MLlib's variances the objective of repeated rows."""
+        return max(penalty * self._divisor(task, folds) / max(self.count(task, folds) - 1, 1), 0.0)
+
+    def _learnt(self, trial: Trial) -> list[int]:
+        return [fold for fold in range(self.settings.folds) if fold != trial.held_out]
+
+    def _measure_folds(self, trials: Sequence[Trial]) -> list[Fit]:
+        """The fits of :meth:`run` in any order, for trials whose coefficients nobody needs."""
+        size, iterations = len(self.vocabulary), self.settings.max_iterations
+        if size * iterations * len(trials) <= MAX_COLLECTED_ENTRIES:
+            return self.run(trials)
+        fits, wanted = {}, {}
+        for trial in trials:
+            task, learnt, held_out = trial.task, self._learnt(trial), [trial.held_out]
+            sizes = self.count(task, learnt), self.count(task, held_out)
+            measurable = self.has_both_classes(task, held_out)
+            # Without both classes to learn from, all examples tie.
+            fits[trial] = Fit(trial, None, *sizes, auc=0.5 if measurable else None)
+            if measurable and self.has_both_classes(task, learnt):
+                wanted[trial] = FoldFit(
+                    task.label_column,
+                    task.fold_column,
+                    trial.held_out,
+                    self._rescaled(task, learnt, trial.penalty),
+                    n_examples=sizes[0],
+                    n_ones=self.count(task, learnt, [1]),
+                    divisor=self._divisor(task, learnt),
+                )
+        if wanted:
+            areas = held_out_areas(self.rows, [*wanted.values()], size, iterations, self.partitions)
+            fits |= {trial: fits[trial]._replace(auc=area) for trial, area in zip(wanted, areas)}
+        return list(fits.values())
+
     def _run(self, trial: Trial) -> Fit:
-        task, held_out = trial.task, [trial.held_out]
-        learnt = [fold for fold in range(self.settings.folds) if fold != trial.held_out]
+        task, learnt, held_out = trial.task, self._learnt(trial), [trial.held_out]
         sizes = self.count(task, learnt), self.count(task, held_out)
         measurable = self.has_both_classes(task, held_out)
         if sizes[0] == 0:
