@@ -31,6 +31,7 @@ WITH kept AS (
     SELECT submission_id, slice, body, count(*) AS repeats
     FROM (SELECT /*+ REPARTITION({tasks}, submission_id, slice) */ * FROM sliced)
     GROUP BY submission_id, slice, body
+    SORT BY submission_id, slice
 ), bags AS (
     SELECT submission_id, slice, repeats, feature_terms(body) AS terms FROM texts
 ), per_slice AS (
