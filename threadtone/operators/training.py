@@ -309,8 +309,8 @@ class TrainingSet:
 
         params = {"featuresCol": trial.features, "maxIter": self.settings.max_iterations}
         regression = self.fit(task, learnt, trial.penalty, **params)
-        if not measurable:
-            return Fit(trial, regression, *sizes, auc=None)
+        if not (measurable and self.has_both_classes(task, learnt)):
+            return Fit(trial, regression, *sizes, auc=0.5 if measurable else None)
         # The training summary holds the session, which cannot always be sent along with a task.
         regression._java_obj.setSummary(getattr(self.spark._jvm, "scala.Option").empty())
         exact_area = BinaryClassificationEvaluator(
