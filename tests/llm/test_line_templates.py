@@ -7,7 +7,9 @@ from collections import Counter, defaultdict
 from tests.comparison import assert_rows
 from tests.llm.brute_force import words_of
 from tests.llm.builders import documents, prose, with_clashes, without_clashes
+from threadtone.llm import line_templates
 from threadtone.llm.line_templates import TemplateRules, drop_template_lines, recurring_templates
+from threadtone.plans.skew import lookup_join
 
 NAMES = "Ada Ben Cleo Dan Eve Finn".split()
 
@@ -77,3 +79,16 @@ def test_the_first_text_keeps_a_shared_line_and_copies_count_once(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert_rows(drop_template_lines(documents(spark, {})), [])
+
+
+def test_prose_that_only_opens_alike_has_no_token_joined(spark, monkeypatch):
+    joined = {}
+
+    def record(rows, table, key):
+        joined[key] = rows.count()
+        return lookup_join(rows, table, key)
+
+    monkeypatch.setattr(line_templates, "lookup_join", record)
+    docs = documents(spark, {n: f"It was {prose(n, 20)}\nThanks for reading" for n in range(50)})
+    assert_rows(recurring_templates(docs), [("Thanks for reading", 50)])
+    assert joined["field"] == 3

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from threadtone.llm.batches import count_up, slices
 from threadtone.llm.documents import KEY, KEY_SCHEMA, bind, with_key, with_results, working_copy
-from threadtone.plans.key_filter import split_by_keys
+from threadtone.plans.key_filter import possible_key_counter, split_by_keys
 from threadtone.plans.scratch import materialize
 from threadtone.plans.skew import lookup_join
 
@@ -149,16 +149,22 @@ def _generalise(lines: DataFrame, rules: TemplateRules) -> DataFrame:
         F.count_distinct("text_hash").alias("n_texts")
     )
     patterns = materialize(patterns, "patterns")
-    fields = patterns.select("*", F.posexplode(F.split("pattern", " "))).select(
-        "pattern_id", "n_texts", "pos", F.xxhash64("pattern_id.leaf", "pos", "col").alias("field")
+    fields = F.transform(
+        F.split("pattern", " "), lambda token, pos: F.xxhash64("pattern_id.leaf", pos, token)
     )
     common = (
-        fields.groupBy("field")
+        patterns.select("n_texts", F.explode(fields).alias("field"))
+        .groupBy("field")
         .agg(F.sum("n_texts").alias("support"))
         .where(F.col("support") >= rules.min_documents)
     )
     common = materialize(common, "common-fields")
-    likely, _ = split_by_keys(fields.drop("n_texts"), common, "field")
+    # The fuller a leaf, the more of its prose shares a few tokens by chance. A pattern with too few
+    # common tokens for a template is set aside whole, before any token is joined.
+    n_common = possible_key_counter(common, "field")(fields)
+    patterns = patterns.where(n_common >= _n_fixed(F.size(F.split("pattern", " ")), rules))
+    patterns = materialize(patterns.drop("n_texts"), "likely-patterns")
+    likely = patterns.select("pattern_id", F.posexplode(fields).alias("pos", "field"))
     supported = (
         lookup_join(likely, common, "field")
         .groupBy("pattern_id")
@@ -172,10 +178,15 @@ def _generalise(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     )
 
 
+def _n_fixed(size: Column, rules: TemplateRules) -> Column:
+    """How many tokens the template of a line with ``size`` tokens must keep."""
+    needed = F.greatest(F.ceil(size * rules.similarity), F.lit(rules.min_fixed_tokens))
+    return F.least(needed, size).cast("int")
+
+
 def _template(tokens: Column, rules: TemplateRules) -> Column:
     size, ranked = F.size(tokens), F.col("ranked")
-    needed = F.greatest(F.ceil(size * rules.similarity), F.lit(rules.min_fixed_tokens))
-    bar = F.get(ranked, (F.least(needed, size) - 1).cast("int"))["support"]
+    bar = F.get(ranked, _n_fixed(size, rules) - 1)["support"]
     fixed = F.filter(ranked, lambda field: 2 * field["support"] > bar)["pos"]
     variable = F.array_except(F.sequence(F.lit(0), size - 1), fixed)
 

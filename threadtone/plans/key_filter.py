@@ -1,7 +1,10 @@
 """Keep the rows that cannot have a partner out of a shuffle."""
 
+from collections.abc import Callable
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +45,33 @@ def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return clear.unionByName(doubtful.join(keys, key, "anti"))
 
 
+def possible_key_counter(
+    keys: DataFrame, key: str, words: int = FILTER_WORDS
+) -> Callable[[Column], Column]:
+    """A function that counts the 64-bit hashes of an array that may be a ``key`` of ``keys``.
+
+    The count is never too low. The Bloom filter is probed within the row, so rows that need many
+    partners can be ruled out before their arrays are exploded and joined.
+    """
+    word = F.pmod(F.shiftright(key, 6 * BITS_PER_KEY), F.lit(words)).cast("int").alias("word")
+    filled = keys.groupBy(word).agg(F.bit_or(_mask(F.col(key))).alias("bits")).toArrow()
+    bloom = np.zeros(words, np.int64)
+    bloom[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    shared = keys.sparkSession.sparkContext.broadcast(bloom)
+
+    @F.arrow_udf("bigint")
+    def count_possible_keys(arrays: pa.Array) -> pa.Array:
+        digests = arrays.flatten().to_numpy()
+        bits = shared.value[(digests >> 6 * BITS_PER_KEY) % words]
+        found = np.ones(len(digests), np.int64)
+        for n in range(BITS_PER_KEY):
+            found &= bits >> (digests >> 6 * n & 63)
+        ends = np.cumsum(arrays.value_lengths().fill_null(0).to_numpy())
+        return pa.array(np.diff(np.append(0, np.cumsum(found))[ends], prepend=0))
+
+    return count_possible_keys
+
+
 def _mask(digest: Column) -> Column:
     places = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(BITS_PER_KEY))
     bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
