@@ -1,9 +1,11 @@
-"""Folds fitted on the executors have MLlib's areas. All comments are made up for the tests."""
+"""Fits on the executors have MLlib's weights and areas. All comments are made up for the tests."""
 
+import math
 import random
 
 import pytest
 from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
 from tests.builders import comment, comments_of
 from threadtone.operators import training
@@ -11,6 +13,9 @@ from threadtone.operators.training import TrainingSet, TrainingSettings, both_ta
 from threadtone.plans.literals import small_table
 from threadtone.schemas import LABELS
 
+# Short of convergence, two solvers agree only if they take the same steps.
+FEW_STEPS = TrainingSettings(folds=2, max_iterations=3, min_examples=3)
+
 
 def rated_examples(spark, size: int):
     """Comments whose words hint at their label; every third is rated three times."""
@@ -43,4 +48,28 @@ def test_large_grids_collect_only_the_refits_and_keep_their_areas(spark, monkeyp
         monkeypatch.setattr(training, "MAX_COLLECTED_ENTRIES", 0)
         monkeypatch.setattr(LogisticRegression, "fit", record)
         assert fold_areas(examples) == pytest.approx(expected, abs=1e-12)
-    assert len(collected) == 2
+    assert len(collected) == 0
+
+
+def refits_of(examples: TrainingSet) -> list[list]:
+    fits = (selection.refit for selection in examples.cross_validate().values())
+    return [[*fit[2:], fit.regression.intercept, *fit.regression.coefficients] for fit in fits]
+
+
+def test_refits_of_several_targets_keep_their_weights_and_collect_no_gradient(spark, monkeypatch):
+    rated = rated_examples(spark, 300).withColumn("labeldem", F.expr("string(-int(labeldjt))"))
+    tasks = [*both_tasks(), *both_tasks("labeldem")]
+    monkeypatch.setattr(training, "solver_partitions", lambda stored: 8)
+    with TrainingSet.from_examples(rated, tasks, FEW_STEPS) as examples:
+        expected = refits_of(examples)
+        monkeypatch.setattr(training, "MAX_COLLECTED_ENTRIES", 0)
+        monkeypatch.setattr(LogisticRegression, "fit", lambda *_: pytest.fail("MLlib took steps"))
+        assert refits_of(examples) == [pytest.approx(fit, abs=1e-10) for fit in expected]
+
+
+def test_a_large_refit_that_sees_one_class_predicts_that_class(spark, monkeypatch):
+    rated = rated_examples(spark, 30).withColumn("labeldjt", F.lit("1"))
+    monkeypatch.setattr(training, "MAX_COLLECTED_ENTRIES", 0)
+    (model,) = training.train_models(rated, settings=FEW_STEPS)
+    assert (model.pos_intercept, model.neg_intercept) == (math.inf, -math.inf)
+    assert model.test_aucs == (None, None)

@@ -2,7 +2,6 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +9,7 @@ from threadtone.folders import Location
 from threadtone.functions.text import feature_terms
 from threadtone.model import CLASSIFIERS, SentimentModel
 from threadtone.operators.lookup import collect_vocabulary
+from threadtone.operators.training import regression_of
 from threadtone.operators.vocabulary import (
     IMPOSSIBLE_TERM,
     Vectorizer,
@@ -40,16 +40,9 @@ def export_pipeline_model(model: SentimentModel, path: str, overwrite: bool = Fa
         raise ValueError("this vocabulary is too large for MLlib, which holds it in memory")
 
     def classifier(side: str, name: str) -> LogisticRegressionModel:
-        coefficients = DenseVector(weights[f"{side}_weight"].to_pylist() or [0.0])
-        # MLlib has no public way to make a model from known coefficients.
-        made = LogisticRegressionModel._new_java_obj(
-            "org.apache.spark.ml.classification.LogisticRegressionModel",
-            name,
-            coefficients,
-            float(getattr(model, f"{side}_intercept")),
-        )
+        coefficients = weights[f"{side}_weight"].to_pylist() or [0.0]
         return (
-            LogisticRegressionModel(made)
+            regression_of(name, coefficients, getattr(model, f"{side}_intercept"))
             .setRawPredictionCol(f"{side}_raw")
             .setProbabilityCol(f"{side}_probability")
             .setPredictionCol(f"is_{name}")

@@ -2,7 +2,8 @@
 
 MLlib sends the driver a gradient as long as the vocabulary in every step of every fit. Here one
 pass over blocks of examples serves all fits. The blocks' sums are grouped by fit, and that group's
-task takes the solver's next step, so the driver learns only whether any fit is unfinished.
+task takes the solver's next step, so the driver learns only whether any fit is unfinished, and at
+the end the coefficients of those that learnt from every fold.
 """
 
 import math
@@ -50,13 +51,26 @@ class FoldFit(NamedTuple):
     divisor: float
 
 
-def held_out_areas(
+class Solutions(NamedTuple):
+    """What became of each fit, by its number.
+
+    One that leaves out a fold has its exact area under the ROC curve on that fold. One with a
+    negative ``held_out`` has its point: the weights for raw counts and then the intercept.
+    """
+
+    areas: dict[int, float]
+    points: dict[int, np.ndarray]
+
+
+def fit_together(
     rows: DataFrame, fits: Sequence[FoldFit], size: int, max_iterations: int, partitions: int
-) -> list[float]:
-    """The exact area under the ROC curve of each fit, on the fold that it leaves out.
+) -> Solutions:
+    """Solve all ``fits`` in shared passes over ``rows``.
 
     ``rows`` has sparse ``features`` of this ``size``, ``copies``, and the columns that fits name.
     """
+    if not fits:
+        return Solutions({}, {})
     spark = rows.sparkSession
     tasks = list(dict.fromkeys(fit[:2] for fit in fits))
     per_task = math.ceil(partitions / len(tasks))
@@ -97,9 +111,11 @@ def held_out_areas(
             by_fit.applyInArrow(advance, STEPS).write.parquet(steps[-1])
             moving = stored(steps[-1]).where(~F.col("is_done"))
         fitted = stored(*steps).where("is_done")
-        margins = in_blocks(fitted).applyInArrow(outcomes, OUTCOMES)
+        is_refit = F.col("fit").isin([n for n, fit in enumerate(fits) if fit.held_out < 0])
+        margins = in_blocks(fitted.where(~is_refit)).applyInArrow(outcomes, OUTCOMES)
         areas = dict(areas_by(margins, ["fit"]).collect())
-    return [areas[number] for number in range(len(fits))]
+    refits = fitted.where(is_refit).select("fit", "point").collect()
+    return Solutions(areas, {number: np.frombuffer(point) for number, point in refits})
 
 
 def _in_blocks(rows: DataFrame, tasks: Sequence[tuple[str, str]], per_task: int) -> DataFrame:

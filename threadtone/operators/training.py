@@ -2,7 +2,7 @@
 
 The corpus is scanned once, for the labelled comments. Their count vectors are cached, and all the
 fits of a cross-validation run on that cache side by side. Where their gradients would add up to a
-burden for the driver, the folds are left to :mod:`threadtone.operators.fold_fits`.
+burden for the driver, folds and refits are left to :mod:`threadtone.operators.fold_fits`.
 """
 
 import math
@@ -15,23 +15,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from threadtone.functions.text import feature_terms
 from threadtone.model import CLASSIFIERS, NEGATIVE_THRESHOLD, POSITIVE_THRESHOLD, SentimentModel
-from threadtone.operators.fold_fits import FoldFit, held_out_areas
+from threadtone.operators.fold_fits import FoldFit, fit_together
 from threadtone.operators.pairing import MAIN_TARGET, class_label, labeled_examples
 from threadtone.operators.sampling import FOLDS, fold_of
 from threadtone.operators.vocabulary import MAX_TERMS, MIN_EXAMPLES, Vectorizer, fit_vocabulary
-from threadtone.plans.concurrency import map_concurrently, run_concurrently
+from threadtone.plans.concurrency import map_concurrently
 from threadtone.plans.scratch import cut_lineage, materialize
 from threadtone.plans.sizing import fill_cores, solver_partitions
 from threadtone.schemas import WEIGHTS
 
 # The fold number of the test half. Holding it out means fitting on the whole training half.
 TEST_HALF = -1
-# MLlib fits the folds if it sends the driver at most this many gradient entries for all of them.
+# MLlib cross-validates if it sends the driver at most this many gradient entries for all folds.
 MAX_COLLECTED_ENTRIES = 4 << 20
 
 
@@ -107,6 +108,18 @@ def mean_auc(fits: Sequence[Fit]) -> float | None:
     return fmean(areas) if areas else None
 
 
+def regression_of(name: str, weights: Sequence[float], intercept: float) -> LogisticRegressionModel:
+    """MLlib's model with these coefficients."""
+    # MLlib has no public way to make a model from known coefficients.
+    made = LogisticRegressionModel._new_java_obj(
+        "org.apache.spark.ml.classification.LogisticRegressionModel",
+        name,
+        DenseVector(weights),
+        float(intercept),
+    )
+    return LogisticRegressionModel(made)
+
+
 def stored_examples(comments: DataFrame, labels: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The labelled examples as a scratch table, so that no later step scans the corpus again."""
     # Without rebalancing, every split of the corpus would write a tiny file of its own.
@@ -222,17 +235,16 @@ class TrainingSet:
         # With a single penalty the winner is known, and its refit need not wait for the folds.
         known = [Trial(task, penalties[0]) for task in self.tasks if len(penalties) == 1]
         trials = [Trial(t, p, fold) for fold in folds for t in self.tasks for p in penalties]
-        refitted, measured = run_concurrently(
-            self.spark, lambda: self.run(known), lambda: self._measure_folds(trials)
-        )
-        fits = {fit.trial: fit for fit in refitted + measured}
+        entries = len(self.vocabulary) * self.settings.max_iterations * len(trials)
+        run = self.run if entries <= MAX_COLLECTED_ENTRIES else self._run_on_executors
+        fits = {fit.trial: fit for fit in run(known + trials)}
 
         def fold_fits(task: Task) -> dict[float, list[Fit]]:
             return {p: [fits[Trial(task, p, fold)] for fold in folds] for p in penalties}
 
         refits = [Trial(task, _best_penalty(fold_fits(task))) for task in self.tasks]
         pending = [trial for trial in refits if trial not in fits]
-        fits.update(zip(pending, self.run(pending)))
+        fits.update(zip(pending, run(pending)))
         return {trial.task: Selection(fold_fits(trial.task), fits[trial]) for trial in refits}
 
     def build_model(self, name: str, positive: Selection, negative: Selection) -> SentimentModel:
@@ -273,51 +285,69 @@ class TrainingSet:
     def _learnt(self, trial: Trial) -> list[int]:
         return [fold for fold in range(self.settings.folds) if fold != trial.held_out]
 
-    def _measure_folds(self, trials: Sequence[Trial]) -> list[Fit]:
-        """The fits of :meth:`run` in any order, for trials whose coefficients nobody needs."""
+    def _unfitted(self, trial: Trial) -> Fit:
+        """A trial's outcome if nothing is learnt, so that all examples tie."""
+        task, held_out = trial.task, [trial.held_out]
+        sizes = self.count(task, self._learnt(trial)), self.count(task, held_out)
+        return Fit(trial, None, *sizes, auc=0.5 if self.has_both_classes(task, held_out) else None)
+
+    def _fold_fit(self, trial: Trial) -> FoldFit:
+        task, learnt = trial.task, self._learnt(trial)
+        return FoldFit(
+            task.label_column,
+            task.fold_column,
+            trial.held_out,
+            self._rescaled(task, learnt, trial.penalty),
+            n_examples=self.count(task, learnt),
+            n_ones=self.count(task, learnt, [1]),
+            divisor=self._divisor(task, learnt),
+        )
+
+    def _run_on_executors(self, trials: Sequence[Trial]) -> list[Fit]:
+        """The fits of :meth:`run`. No gradient is collected, and only the refits' coefficients."""
+        wanted = [
+            trial
+            for trial in dict.fromkeys(trials)
+            if self.has_both_classes(trial.task, self._learnt(trial))
+            and (trial.held_out == TEST_HALF or self.has_both_classes(trial.task, [trial.held_out]))
+        ]
         size, iterations = len(self.vocabulary), self.settings.max_iterations
-        if size * iterations * len(trials) <= MAX_COLLECTED_ENTRIES:
-            return self.run(trials)
-        fits, wanted = {}, {}
-        for trial in trials:
-            task, learnt, held_out = trial.task, self._learnt(trial), [trial.held_out]
-            sizes = self.count(task, learnt), self.count(task, held_out)
-            measurable = self.has_both_classes(task, held_out)
-            # Without both classes to learn from, all examples tie.
-            fits[trial] = Fit(trial, None, *sizes, auc=0.5 if measurable else None)
-            if measurable and self.has_both_classes(task, learnt):
-                wanted[trial] = FoldFit(
-                    task.label_column,
-                    task.fold_column,
-                    trial.held_out,
-                    self._rescaled(task, learnt, trial.penalty),
-                    n_examples=sizes[0],
-                    n_ones=self.count(task, learnt, [1]),
-                    divisor=self._divisor(task, learnt),
-                )
-        if wanted:
-            areas = held_out_areas(self.rows, [*wanted.values()], size, iterations, self.partitions)
-            fits |= {trial: fits[trial]._replace(auc=area) for trial, area in zip(wanted, areas)}
-        return list(fits.values())
+        fits = [self._fold_fit(trial) for trial in wanted]
+        areas, points = fit_together(self.rows, fits, size, iterations, self.partitions)
+
+        def finish(trial: Trial) -> Fit:
+            fit, is_refit = self._unfitted(trial), trial.held_out == TEST_HALF
+            if trial not in wanted:
+                # MLlib predicts a lone class without taking a step.
+                return self._run(trial) if is_refit else fit
+            if not is_refit:
+                return fit._replace(auc=areas[wanted.index(trial)])
+            point = points[wanted.index(trial)]
+            regression = regression_of(trial.task.label_column, point[:-1], point[-1])
+            return self._measured(fit._replace(regression=regression))
+
+        return map_concurrently(self.spark, finish, trials)
 
     def _run(self, trial: Trial) -> Fit:
-        task, learnt, held_out = trial.task, self._learnt(trial), [trial.held_out]
-        sizes = self.count(task, learnt), self.count(task, held_out)
-        measurable = self.has_both_classes(task, held_out)
-        if sizes[0] == 0:
-            return Fit(trial, None, *sizes, auc=0.5 if measurable else None)
-
+        fit = self._unfitted(trial)
+        if fit.n_fitted == 0:
+            return fit
         params = {"featuresCol": trial.features, "maxIter": self.settings.max_iterations}
-        regression = self.fit(task, learnt, trial.penalty, **params)
-        if not (measurable and self.has_both_classes(task, learnt)):
-            return Fit(trial, regression, *sizes, auc=0.5 if measurable else None)
+        regression = self.fit(trial.task, self._learnt(trial), trial.penalty, **params)
+        return self._measured(fit._replace(regression=regression))
+
+    def _measured(self, fit: Fit) -> Fit:
+        """The fit with its regression's area, if it learnt from and is tested on both classes."""
+        task, held_out, regression = fit.trial.task, [fit.trial.held_out], fit.regression
+        if fit.auc is None or not self.has_both_classes(task, self._learnt(fit.trial)):
+            return fit
         # The training summary holds the session, which cannot always be sent along with a task.
         regression._java_obj.setSummary(getattr(self.spark._jvm, "scala.Option").empty())
         exact_area = BinaryClassificationEvaluator(
             labelCol=task.label_column, weightCol="copies", numBins=0
         )
         predictions = regression.transform(self.rows.where(F.col(task.fold_column).isin(held_out)))
-        return Fit(trial, regression, *sizes, auc=exact_area.evaluate(predictions))
+        return fit._replace(auc=exact_area.evaluate(predictions))
 
 
 def train_models(
