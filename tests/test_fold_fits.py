@@ -2,15 +2,17 @@
 
 import math
 import random
+from contextlib import contextmanager
 
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from tests.builders import comment, comments_of
-from threadtone.operators import training
+from threadtone.operators import fold_fits, training
 from threadtone.operators.training import TrainingSet, TrainingSettings, both_tasks, stored_examples
 from threadtone.plans.literals import small_table
+from threadtone.plans.scratch import cached
 from threadtone.schemas import LABELS
 
 # Short of convergence, two solvers agree only if they take the same steps.
@@ -73,3 +75,37 @@ def test_a_large_refit_that_sees_one_class_predicts_that_class(spark, monkeypatc
     (model,) = training.train_models(rated, settings=FEW_STEPS)
     assert (model.pos_intercept, model.neg_intercept) == (math.inf, -math.inf)
     assert model.test_aucs == (None, None)
+
+
+@pytest.fixture
+def block_bytes(monkeypatch) -> list[int]:
+    """The size of every block of examples, as the solver's tasks receive it."""
+    sizes = []
+
+    @contextmanager
+    def measure(rows):
+        with cached(rows) as blocks:
+            table = blocks.toArrow()
+            numbers = table["block"].to_numpy()
+            sizes.extend(table.filter(numbers == number).nbytes for number in set(numbers))
+            yield blocks
+
+    monkeypatch.setattr(fold_fits, "cached", measure)
+    return sizes
+
+
+def test_many_examples_get_more_and_compact_blocks_and_keep_their_weights(
+    spark, monkeypatch, configure, block_bytes
+):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "2500")
+    rated = rated_examples(spark, 9000)
+    with TrainingSet.from_examples(rated, both_tasks(), FEW_STEPS) as examples:
+        expected = refits_of(examples)
+        n_entries = sum(row.features.numNonzeros() for row in examples.rows.collect())
+        monkeypatch.setattr(training, "MAX_COLLECTED_ENTRIES", 0)
+        monkeypatch.setattr(fold_fits, "BLOCK_ENTRIES", n_entries // 5, raising=False)
+        monkeypatch.setattr(fold_fits, "EXAMPLES_AT_ONCE", 1000)
+        assert refits_of(examples) == [pytest.approx(fit, abs=1e-10) for fit in expected]
+    assert len(block_bytes) == 6
+    # Unpacked, an entry takes twelve bytes.
+    assert max(block_bytes) < 6 * fold_fits.BLOCK_ENTRIES

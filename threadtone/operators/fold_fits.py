@@ -27,8 +27,12 @@ from threadtone.plans.scratch import cached, scratch_dir
 # Tasks carry these functions with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A task holds its whole block compressed, and unpacks about this many examples at a time.
 EXAMPLES_AT_ONCE = 1 << 16
+# About the most term counts in a block. Each block adds a point and a gradient to every step.
+BLOCK_ENTRIES = 1 << 26
 
+PACKS = "block int, pack binary"
 # Vectors are packed doubles. A point is the weights and then the intercept.
 SUMS = "fit bigint, step bigint, sums binary"
 STEPS = f"{SUMS}, point binary, is_done boolean"
@@ -73,7 +77,7 @@ def fit_together(
         return Solutions({}, {})
     spark = rows.sparkSession
     tasks = list(dict.fromkeys(fit[:2] for fit in fits))
-    per_task = math.ceil(partitions / len(tasks))
+    per_task = math.ceil(max(partitions / len(tasks), _most_entries(rows, tasks) / BLOCK_ENTRIES))
     n_blocks = per_task * len(tasks)
     first_block = F.lit([tasks.index(fit[:2]) * per_task for fit in fits])[F.col("fit").cast("int")]
     each_block = F.explode(F.sequence(first_block, first_block + per_task - 1)).alias("block")
@@ -82,16 +86,17 @@ def fit_together(
     def stored(*paths: str) -> DataFrame:
         return spark.read.schema(STEPS).parquet(*paths)
 
-    def sums(examples: pa.Table, points: pa.Table) -> pa.Table:
-        return _block_sums(examples, points, fits, size)
+    def sums(packs: pa.Table, points: pa.Table) -> pa.Table:
+        return _block_sums(packs, points, fits, size)
 
     def advance(history: pa.Table) -> pa.Table:
         return _next_step(history, fits, size, max_iterations)
 
-    def outcomes(examples: pa.Table, points: pa.Table) -> pa.Table:
-        return _held_out_margins(examples, points, fits)
+    def outcomes(packs: pa.Table, points: pa.Table) -> pa.Table:
+        return _held_out_margins(packs, points, fits)
 
-    dealt = _in_blocks(rows, tasks, per_task).repartitionById(n_blocks, "block")
+    packed = _in_blocks(rows, tasks, per_task).mapInArrow(_pack, PACKS)
+    dealt = packed.repartitionById(n_blocks, "block")
     with cached(dealt.sortWithinPartitions("block")) as blocks:
         # Only a filled cache tells the planner that the examples need no further shuffle.
         blocks.count()
@@ -118,6 +123,13 @@ def fit_together(
     return Solutions(areas, {number: np.frombuffer(point) for number, point in refits})
 
 
+def _most_entries(rows: DataFrame, tasks: Sequence[tuple[str, str]]) -> int:
+    """The number of term counts in the largest training half."""
+    entries = F.size(F.unwrap_udt("features")["indices"])
+    halves = (F.sum(F.when(F.col(fold) >= 0, entries)) for _, fold in tasks)
+    return max(rows.agg(*halves).first())
+
+
 def _in_blocks(rows: DataFrame, tasks: Sequence[tuple[str, str]], per_task: int) -> DataFrame:
     """The training half of each pair of label and fold column, in ``per_task`` blocks."""
     vector = F.unwrap_udt("features")
@@ -135,6 +147,29 @@ def _in_blocks(rows: DataFrame, tasks: Sequence[tuple[str, str]], per_task: int)
     return used.where(F.col("fold") >= 0)
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's part of each batch as one compressed Arrow stream."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for batch in batches:
+        for block in batch["block"].unique():
+            part, sink = batch.filter(pc.equal(batch["block"], block)), pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, part.schema, options=options) as stream:
+                stream.write_batch(part)
+            yield pa.record_batch({"block": [block], "pack": [sink.getvalue().to_pybytes()]})
+
+
+def _unpack(packs: pa.Table) -> Iterator[pa.Table]:
+    options, parts, n_examples = pa.ipc.IpcReadOptions(use_threads=False), [], 0
+    for pack in packs["pack"]:
+        parts.append(pa.ipc.open_stream(pack.as_buffer(), options=options).read_all())
+        n_examples += len(parts[-1])
+        if n_examples >= EXAMPLES_AT_ONCE:
+            yield pa.concat_tables(parts)
+            parts, n_examples = [], 0
+    if parts:
+        yield pa.concat_tables(parts)
+
+
 class _Examples:
     """Some examples of one fold, as the entries of a sparse matrix."""
 
@@ -161,23 +196,21 @@ class _Examples:
         return np.concatenate(parts)
 
 
-def _by_fold(examples: pa.Table) -> Iterator[_Examples]:
-    for start in range(0, len(examples), EXAMPLES_AT_ONCE):
-        for batch in examples.slice(start, EXAMPLES_AT_ONCE).combine_chunks().to_batches():
-            for fold in batch["fold"].unique():
-                yield _Examples(batch.filter(pc.equal(batch["fold"], fold)))
+def _by_fold(packs: pa.Table) -> Iterator[_Examples]:
+    for examples in _unpack(packs):
+        for fold in examples["fold"].unique():
+            own = examples.filter(pc.equal(examples["fold"], fold))
+            yield from map(_Examples, own.combine_chunks().to_batches())
 
 
 def _start(fit: FoldFit, size: int) -> np.ndarray:
     return np.append(np.zeros(size), math.log(fit.n_ones / (fit.n_examples - fit.n_ones)))
 
 
-def _block_sums(
-    examples: pa.Table, points: pa.Table, fits: Sequence[FoldFit], size: int
-) -> pa.Table:
+def _block_sums(packs: pa.Table, points: pa.Table, fits: Sequence[FoldFit], size: int) -> pa.Table:
     """A block's sums at each fit's point, without a step number. No point means the start."""
     asked, totals = points.to_pylist(), {}
-    for some in _by_fold(examples):
+    for some in _by_fold(packs):
         for row in asked:
             fit, is_first = fits[row["fit"]], row["point"] is None
             if some.fold != fit.held_out:
@@ -234,7 +267,7 @@ def _retrace(
     return for_raw_counts(point), False
 
 
-def _held_out_margins(examples: pa.Table, points: pa.Table, fits: Sequence[FoldFit]) -> pa.Table:
+def _held_out_margins(packs: pa.Table, points: pa.Table, fits: Sequence[FoldFit]) -> pa.Table:
     fitted = points.to_pylist()
     parts = [
         pa.table(
@@ -245,7 +278,7 @@ def _held_out_margins(examples: pa.Table, points: pa.Table, fits: Sequence[FoldF
                 "copies": some.copies,
             }
         )
-        for some in _by_fold(examples)
+        for some in _by_fold(packs)
         for row in fitted
         if some.fold == fits[row["fit"]].held_out
     ]
