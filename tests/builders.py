@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtone.model import SentimentModel
@@ -35,6 +36,26 @@ def texts_of(spark: SparkSession, texts: list[str | None]) -> DataFrame:
     return small_table(spark, [(text,) for text in texts], "body string").repartition(2)
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The rows as a table of unknown size, and a counter of every row that a scan of it reads."""
+    spark = rows.sparkSession
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(row: tuple) -> tuple:
+        reads.add(1)
+        return row
+
+    return spark.createDataFrame(rows.coalesce(2).rdd.map(read), rows.schema), reads
+
+
+def oddly_linked() -> tuple[list[dict], list[dict]]:
+    """Comments and stories with null, empty, repeated and missing keys. They give ten pairs."""
+    links = ["t3_s1", "t3_s1", "t1_s1", "t3_s2", "t3_", "x", "t3_missing", None]
+    comments = [comment("c", link_id=link) for link in links]
+    comments += [comment(None), comment("c", ""), comment("c", None), comment("c", "good /s")]
+    return comments, [*map(story, ["s1", "s2", "s2", "", "quiet", None]), story("s2", score=None)]
+
+
 def good_or_bad_model(spark: SparkSession, name: str = "simple") -> SentimentModel:
     """Flags a text as positive if it says "good", and as negative if it says "bad"."""
     weights = small_table(spark, [("good", 5.0, 0.0), ("bad", 0.0, 5.0)], WEIGHTS)

@@ -13,7 +13,9 @@ from tests.builders import (
     NEW_YEAR,
     comment,
     comments_of,
+    counting_reads,
     good_or_bad_model,
+    oddly_linked,
     stories_of,
     story,
     write_dump,
@@ -258,3 +260,28 @@ def test_a_stopped_backfill_resumes_where_its_record_ends(spark, tmp_path, monke
     finished = files_under(tmp_path)
     assert table.backfill(*inputs) == []
     assert files_under(tmp_path) == finished
+
+
+def test_a_backfill_reads_its_input_once_to_plan_and_once_a_month(spark, tmp_path, no_broadcast):
+    rows = [comment("c", created_utc=NEW_YEAR + month * 31 * DAY) for month in range(3)]
+    comments, comment_reads = counting_reads(comments_of(spark, *rows))
+    stories, story_reads = counting_reads(stories_of(spark, story("s1")))
+    table = MonthlyScores(spark, str(tmp_path / "scores"))
+    scans = 1 + len(table.backfill(comments, stories, good_or_bad_model(spark)))
+    assert table.read().count() == len(rows)
+    assert (comment_reads.value, story_reads.value) == (scans * len(rows), scans)
+
+
+def test_a_backfill_pairs_odd_keys_as_a_single_run_does(spark, tmp_path, no_broadcast):
+    rows, stories = oddly_linked()
+    undated = [row | {"created_utc": None} for row in rows]
+    unscored = [comment("c", link_id="t3_gone", created_utc=0), comment("c", None, created_utc=0)]
+    others = stories_of(spark, *stories), good_or_bad_model(spark)
+    table = MonthlyScores(spark, str(tmp_path / "scores"))
+    assert table.backfill(comments_of(spark), *others) == []
+
+    comments = comments_of(spark, *rows, *undated, *unscored)
+    pending = table.pending_months(comments, others[0])
+    assert table.backfill(comments, *others) == pending == [date(2019, 1, 1), None]
+    assert table.read().count() == 20
+    assert_rows(table.read().select(*SCORED_COLUMNS), score_corpus(comments, *others).rows())

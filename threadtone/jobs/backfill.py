Count a backfill's story links once per run, not per month

Symptom: resume_scoring_job scanned the comments four times and all stories twice for every month, and shuffled every scored row once the whole story table was too large to broadcast.
Evidence: on 0.08 GB (1,017,000 comments) it read 18,438,781 rows in 95 stages; each month built its key filter twice and shuffled about 7 MB of scores to meet 0.1 MB of stories.
Fix: one pass counts the comments by story and month; pending months, key filters and hot stories come from those counts, and a month's stories are stored so that the join sees their true size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1534 -> 1160 s, shuffle 0.16 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 6.00 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 122 -> 155 MB; at 6 GB of input CPU 5891 -> 3603 s, shuffle 3.52 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 42.09 -> 36.60 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 169 -> 155 MB; with hot keys, at 1 GB of input CPU 1548 -> 1205 s, shuffle 0.30 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 5.99 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 120 -> 160 MB.

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from threadtone.folders import Location
 from threadtone.functions.dates import DAY, has_day, utc_month
 from threadtone.model import SentimentModel
-from threadtone.operators.pairing import named_stories, story_copies, story_facts
-from threadtone.operators.scoring import SCORED_SCHEMA, eligible_comments, score_corpus
+from threadtone.operators.pairing import story_copies, story_facts
+from threadtone.operators.scoring import SCORED_SCHEMA, count_links, score_part
 from threadtone.plans.literals import small_table
+from threadtone.plans.scratch import scratch_dir
 from threadtone.sources.outputs import Outputs, history_of
 
 RECORD_FILE = "_month.json"
@@ -41,12 +42,15 @@ class MonthlyScores:
         records = (json.loads(file.read_text()) for file in files)
         return {r["month"] and date.fromisoformat(r["month"]): r["run"] for r in records}
 
-    def pending_months(self, comments: DataFrame, stories: DataFrame) -> list[Month]:
-        """The unfinished months that have comments to score, earliest first, ``None`` last."""
+    def pending_months(
+        self, comments: DataFrame, stories: DataFrame, link_counts: DataFrame | None = None
+    ) -> list[Month]:
+        """The unfinished months that have comments to score, earliest first, ``None`` last.
+
+        Given the comments' ``link_counts`` per ``month``, it reads those instead.
+        """
         months = (
-            eligible_comments(comments)
-            .select("submission_id", utc_month(F.col("created_time")).alias("month"))
-            .distinct()
+            (_count_monthly_links(comments) if link_counts is None else link_counts)
             .join(story_copies(story_facts(stories)), "submission_id")
             .select("month")
             .distinct()
@@ -73,17 +77,30 @@ class MonthlyScores:
         ``max_months`` ends the run early, to fit a maintenance window.
         """
         run = max(self.finished_months().values(), default=0) + 1
-        pending = self.pending_months(comments, stories)[:max_months]
+        link_counts = _store_by_month(_count_monthly_links(comments))
+        pending = self.pending_months(comments, stories, link_counts)[:max_months]
         for month in pending:
-            own = comments.where(_in_month(month))
-            rows = score_corpus(own, named_stories(own, stories), model).rows()
             name = month and month.isoformat()
+            own_counts = link_counts.where(F.col("month").eqNullSafe(F.lit(name).cast("date")))
+            rows = score_part(comments.where(_in_month(month)), own_counts, stories, model)
             with self.outputs.adding(f"month={name or NULL_PARTITION}") as staged:
                 rows.withColumn("written_by_run", F.lit(run)).write.parquet(staged.path)
                 (staged / RECORD_FILE).write_text(json.dumps({"month": name, "run": run}))
         return pending
 
 
+def _count_monthly_links(comments: DataFrame) -> DataFrame:
+    return count_links(comments, utc_month(F.col("created_time")).alias("month"))
+
+
+def _store_by_month(link_counts: DataFrame) -> DataFrame:
+    """One pass over the comments serves every month, each of which reads only its own folder."""
+    spark = link_counts.sparkSession
+    folder = Location(spark, scratch_dir(spark, "link-counts"))
+    link_counts.write.parquet(folder.path, partitionBy="month")
+    return folder.read_parquet(link_counts.schema)
+
+
 def _in_month(month: Month) -> Column:
     """Select a month's comments by a plain range, which lets Parquet skip other row groups."""
     time = F.col("created_utc")

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from threadtone.functions.fields import flag, is_eligible, sigmoid, strip_prefix
 from threadtone.model import SentimentModel
 from threadtone.operators.lookup import TermLookup
-from threadtone.operators.pairing import comment_facts, story_copies, story_facts, story_links
+from threadtone.operators.pairing import (
+    comment_facts,
+    named_stories,
+    story_copies,
+    story_facts,
+    story_links,
+)
+from threadtone.plans.scratch import materialize
+from threadtone.plans.sizing import fits_broadcast
 from threadtone.plans.skew import balanced_join, lookup_join
 
 # Every report is derived from these three additive counts.
@@ -84,6 +92,12 @@ def eligible_comments(comments: DataFrame) -> DataFrame:
     return comment_facts(comments.where(is_eligible(F.col("body"))))
 
 
+def count_links(comments: DataFrame, *by: Column) -> DataFrame:
+    """The ``count`` of :func:`eligible_comments` per ``link_id`` and ``by``, with the story key."""
+    counted = eligible_comments(comments).groupBy("link_id", *by).count()
+    return counted.withColumn("submission_id", strip_prefix(F.col("link_id")))
+
+
 def count_flags() -> list[Column]:
     """The aggregates that turn scored rows into :data:`COUNTS`."""
     return [
@@ -145,11 +159,16 @@ class ScoredCorpus:
     stories: DataFrame
     links: DataFrame | None = None
 
-    def rows(self) -> DataFrame:
-        """One row of :data:`SCORED_COLUMNS` per comment row and row of its story."""
+    def rows(self, link_counts: DataFrame | None = None) -> DataFrame:
+        """One row of :data:`SCORED_COLUMNS` per comment row and row of its story.
+
+        Given the comments' :func:`count_links`, hot stories are found without another scan.
+        """
         comments = self.comments.select(*(name for name in SCORED_COLUMNS if name != "s_score"))
         stories = self.stories.select("submission_id", "s_score")
-        pairs = balanced_join(comments, stories, "submission_id", left_keys=self.links)
+        pairs = balanced_join(
+            comments, stories, "submission_id", left_keys=self.links, left_counts=link_counts
+        )
         return pairs.select(*SCORED_COLUMNS)
 
     def tally(self, *by: Column | str, by_story: Sequence[str] = ()) -> DataFrame:
@@ -178,3 +197,18 @@ def score_corpus(comments: DataFrame, stories: DataFrame, model: SentimentModel)
     """Score the eligible comments of a table or of a micro-batch."""
     scored = score_texts(eligible_comments(comments), model)
     return ScoredCorpus(scored, story_facts(stories), story_links(comments))
+
+
+def score_part(
+    comments: DataFrame, link_counts: DataFrame, stories: DataFrame, model: SentimentModel
+) -> DataFrame:
+    """The :meth:`ScoredCorpus.rows` of a small part of the corpus, given its :func:`count_links`.
+
+    The counts tell which stories are needed and which are hot, so the comments are read only to
+    be scored. A large story table is read once: the needed rows are stored, and their true size
+    decides whether the scored rows have to be shuffled.
+    """
+    named = named_stories(link_counts, stories).select("id", "score")
+    if not fits_broadcast(stories):
+        named = materialize(named, "named-stories")
+    return score_corpus(comments, named, model).rows(link_counts)

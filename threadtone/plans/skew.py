@@ -71,6 +71,7 @@ def balanced_join(
     how: str = "inner",
     left_keys: DataFrame | None = None,
     rows_per_slice: int = PAIRS_PER_SLICE,
+    left_counts: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of ``left.join(right, key, how)``, where a key may repeat on both sides.
 
@@ -79,10 +80,14 @@ def balanced_join(
     a grid of slices, even if ``right`` is broadcast, since a small file can hold millions of copies
     of a row. Exact copies travel as one row with a count, and are written out after the join.
 
+    A caller that already has the ``count`` of left rows per key passes it as ``left_counts``.
     Left joins slice only the left side, since copying its rows would repeat those with no partner.
     """
     _check_join_type(how)
-    grids = _hot_grids(left if left_keys is None else left_keys, right, key, how, rows_per_slice)
+    if left_counts is None:
+        keys = left if left_keys is None else left_keys
+        left_counts = keys.select(key, F.lit(1).alias("count"))
+    grids = _hot_grids(left_counts, right, key, how, rows_per_slice)
     sent = F.broadcast if fits_broadcast(right) else lambda side: side
     if not grids:
         return left.join(sent(right), key, how)
@@ -142,23 +147,24 @@ def _expand(runs: DataFrame, total: Column) -> DataFrame:
 
 
 def _hot_grids(
-    left: DataFrame, right: DataFrame, key: str, how: str, rows_per_slice: int
+    left_counts: DataFrame, right: DataFrame, key: str, how: str, rows_per_slice: int
 ) -> list[tuple[int, int, int]]:
     """The hash of each key that gives too many pairs for one task, and its slices on each side."""
     n_left, n_right = F.col("n_left"), F.col("n_right")
     pairs = n_left.cast("double") * (F.greatest(n_right, F.lit(1)) if how == "left" else n_right)
     busiest = (
-        left.select(F.xxhash64(key).alias("key"), F.lit(True).alias("is_left"))
-        .union(right.where(F.isnotnull(key)).select(F.xxhash64(key), F.lit(False)))
+        left_counts.select(F.xxhash64(key), "count", F.lit(0))
+        .union(right.where(F.isnotnull(key)).select(F.xxhash64(key), F.lit(0), F.lit(1)))
+        .toDF("key", "n_left", "n_right")
         .groupBy("key")
-        .agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
+        .agg(F.sum(n_left).alias("n_left"), F.sum(n_right).alias("n_right"))
         .withColumn("pairs", pairs)
         .where(F.col("pairs") > rows_per_slice)
         .orderBy(F.desc("pairs"), "key")
         .limit(MAX_HOT_KEYS)
         .collect()
     )
-    even_share = sum(row.pairs for row in busiest) / (MAX_SLICES_PER_TASK * shuffle_tasks(left))
+    even_share = sum(row.pairs for row in busiest) / (MAX_SLICES_PER_TASK * shuffle_tasks(right))
     grids = []
     for row in busiest:
         slices = math.ceil(row.pairs / max(rows_per_slice, even_share))
