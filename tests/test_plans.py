@@ -77,6 +77,21 @@ def test_a_hot_key_is_spread_over_tasks(spark, configure, no_broadcast, hot_side
     assert max(sizes) < sum(sizes) / 8
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hot_key_does_not_make_a_join_compute_rows_twice(spark, no_broadcast, how):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def costly(value):
+        computed.add(1)
+        return value
+
+    left, right = materialize(skewed(spark, "a", 600), "test"), skewed(spark, "b", 90)
+    joined = balanced_join(left.withColumn("a", costly("a")), right, "key", how, rows_per_slice=10)
+    assert_rows(joined, left.join(right, "key", how))
+    assert 0 < computed.value <= 600
+
+
 def test_a_side_is_broadcast_only_under_the_threshold(spark, configure):
     left, right = skewed(spark, "a"), spark.range(1000).toDF("key")
     assert "SortMergeJoin" not in plan_of(balanced_join(left, right, "key"))

Score each comment once when a story is hot

Symptom: stream_score_comments scored a whole micro-batch twice as soon as one story in it gave over 50,000 pairs; a backfill does the same to a month.
Evidence: on 0.08 GB, 1,370,000 rows went through the scorer for 914,041 results; the hot branch scored the whole batch to keep 47,570 rows, because its semi join ran after the scoring.
Fix: balanced_join parts hot and other rows with a filter on the bounded list of hot keys, which Spark applies before the scoring.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 933 -> 706 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 7.24 -> 4.83 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4403 -> 2648 s, shuffle 2.83 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 43.52 -> 28.97 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 984 -> 735 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 7.22 -> 4.81 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -94,11 +94,12 @@ def balanced_join(
 
     schema = "_hot_key bigint, _left_slices bigint, _right_slices bigint"
     hot = F.broadcast(small_table(left.sparkSession, grids, schema))
-    usual_left, usual_right = (side.join(hot, _is_hot(key), "anti") for side in (left, right))
-    usual = usual_left.join(sent(usual_right), key, how)
-    pairs = _on_grid(left, key, hot, "_left", "_right").join(
-        _on_grid(right, key, hot, "_right", "_left"), [key, "_left_salt", "_right_salt"], how
-    )
+    # Unlike a join, a filter runs before costly columns, so each branch computes only its own rows.
+    on_grid = F.xxhash64(key).isin([hot_key for hot_key, *_ in grids])
+    usual = left.where(~on_grid).join(sent(right.where(~on_grid)), key, how)
+    hot_left = _on_grid(left.where(on_grid), key, hot, "_left", "_right")
+    hot_right = _on_grid(right.where(on_grid), key, hot, "_right", "_left")
+    pairs = hot_left.join(hot_right, [key, "_left_salt", "_right_salt"], how)
     copies = F.col("_left_copies") * F.coalesce("_right_copies", F.lit(1))
     return usual.union(_expand(_in_runs(pairs, copies), copies).select(*usual.columns))
 
@@ -182,8 +183,7 @@ def _on_grid(rows: DataFrame, key: str, hot: DataFrame, side: str, other: str) -
     salt = F.pmod(F.pmod(F.xxhash64(*rows.columns), slices) + step, slices)
     share = F.call_function("div", count - step + slices - 1, slices)
     return (
-        rows.join(hot, _is_hot(key), "semi")
-        .groupBy(*rows.columns)
+        rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("_count"))
         .join(hot, _is_hot(key))
         .withColumn("_step", _count_to(F.least(count, slices)))
