@@ -12,7 +12,9 @@ from tests.builders import (
     NEW_YEAR,
     comment,
     comments_of,
+    counting_reads,
     good_or_bad_model,
+    oddly_linked,
     stories_of,
     story,
     write_dump,
@@ -20,6 +22,7 @@ from tests.builders import (
 from tests.comparison import assert_rows, plan_of, sql_rows
 from threadtone.functions.dates import DAY, HOUR
 from threadtone.operators import lookup
+from threadtone.operators.scoring import score_corpus
 from threadtone.plans.literals import small_table
 from threadtone.queries import streams
 from threadtone.queries.shared_sql import EXAMPLES, SCORED
@@ -87,6 +90,29 @@ def test_the_scorer_keeps_repeats_but_adds_none(follow, either_vocabulary):
     assert_rows(job.read().select("comment_id"), [("c1",), ("c1",), ("c2",), ("c2",)])
 
 
+def test_the_scorer_reads_a_batch_twice_and_the_stories_once(spark, tmp_path, no_broadcast):
+    job, inbox = CommentScorer(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
+    comments_of(spark, comment("c1"), comment("c2"), comment("c3")).write.parquet(inbox)
+    stories, story_reads = counting_reads(stories_of(spark, story("s1")))
+    query = job.start(read_arrivals(spark, inbox, COMMENTS), stories, good_or_bad_model(spark))
+    await_end(query)
+    assert job.read().count() == 3
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 2 * 3
+    assert story_reads.value == 1
+
+
+def test_the_scorer_pairs_odd_and_hot_keys_as_a_single_run_does(spark, tmp_path, no_broadcast):
+    job, inbox = CommentScorer(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
+    odd, stories = oddly_linked()
+    hot = [comment(f"c{n % 50}", link_id="t3_hot") for n in range(260)]
+    others = stories_of(spark, *stories, *[story("hot")] * 200), good_or_bad_model(spark)
+    for lot in ([comment("c", None)], odd + hot):
+        comments_of(spark, *lot).write.mode("append").parquet(inbox)
+        await_end(job.start(read_arrivals(spark, inbox, COMMENTS), *others))
+    assert job.read().count() == 10 + 260 * 200
+    assert_rows(job.read(), score_corpus(spark.read.parquet(inbox), *others).rows())
+
+
 def test_a_late_comment_revises_its_own_day(follow):
     undated = comment("c", created_utc=None)
     job = follow(DailySentiment, [at(0), at(400 * DAY), undated], [at(5, "bad"), undated])

Count a micro-batch's story links once

Symptom: stream_score_comments read each micro-batch four or five times, with all its columns, and the story table two or three times per batch.
Evidence: on 0.08 GB its two batches were scanned 10 times; the key filter was built twice per batch, and 39 MB of scores were shuffled to meet 0.4 MB of stories.
Fix: when the stories are too large to broadcast, one pass counts the batch by story; the key filter and the hot stories come from those counts, and the named stories are stored so that the join sees their true size.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 933 -> 706 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 7.24 -> 4.83 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4403 -> 2648 s, shuffle 2.83 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 43.52 -> 28.97 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 984 -> 735 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 7.22 -> 4.81 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -13,11 +13,15 @@ from threadtone.operators.scoring import (
     COUNTS_SCHEMA,
     SCORED_SCHEMA,
     count_flags,
+    count_links,
     score_corpus,
+    score_part,
     shares_by,
 )
 from threadtone.plans.concurrency import run_concurrently
 from threadtone.plans.key_filter import narrow_to_keys
+from threadtone.plans.scratch import materialize
+from threadtone.plans.sizing import fits_broadcast
 from threadtone.plans.skew import balanced_join, gather_by
 from threadtone.schemas import COMMENTS, STRING
 from threadtone.sources.json_dumps import parse_lines, read_lines
@@ -83,8 +87,13 @@ class CommentScorer:
         """Follow the stream ``comments``."""
 
         def score(batch: DataFrame, batch_id: int) -> None:
-            corpus = score_corpus(batch, named_stories(batch, stories), model)
-            self.table.append(corpus.rows(), batch_id)
+            if fits_broadcast(stories):
+                # So few stories need no key filter, and stored counts would save no scan.
+                rows = score_corpus(batch, named_stories(batch, stories), model).rows()
+            else:
+                link_counts = materialize(count_links(batch), "link-counts")
+                rows = score_part(batch, link_counts, stories, model)
+            self.table.append(rows, batch_id)
 
         return start(comments.writeStream.foreachBatch(score), self.job_dir, every)
 
