@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.builders import good_or_bad_model
+from tests.builders import NEW_YEAR, comment, comments_of, counting_reads, good_or_bad_model
 from tests.comparison import assert_rows, plan_of, shuffled_texts
 from tests.odd_forum import saved_catalog, write_tables
 from threadtone.folders import Location
@@ -245,6 +245,33 @@ def test_a_merge_shuffles_no_uncontested_text(mostly_regular):
     assert shuffled_texts(merge.latest_fetches(stored.union(crawl))) == 10
 
 
+def test_merging_two_tables_finds_repeats_once_and_shuffles_no_new_text(spark, no_broadcast):
+    old = (comment(f"c{n}") for n in range(100))
+    later = (comment(f"c{n}", retrieved_on=NEW_YEAR + 1) for n in range(99, 149))
+    stored, stored_reads = counting_reads(comments_of(spark, *old))
+    crawl, crawl_reads = counting_reads(comments_of(spark, *later))
+    assert shuffled_texts(merge.merge_fetches(stored, crawl)) == 3
+    assert (stored_reads.value, crawl_reads.value) == (3 * 100, 4 * 50)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_merging_two_tables_settles_ties_nulls_and_repeats(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+
+    def merged(*tables: list[tuple]) -> DataFrame:
+        schema = "id string, body string, retrieved_on bigint"
+        return merge.merge_fetches(*(small_table(spark, rows, schema) for rows in tables))
+
+    kept = [("alone", None, None), ("tied", "a", 1), ("untimed", "a", None), ("twice", "a", 3)]
+    replaced = [("twice", "a", 3), ("twice", "z", 1), ("", "z", 1), ("timed", "z", None)]
+    taken = [("", None, 2), ("timed", "", 0), ("new", "a", None), ("new twice", "b", None)]
+    stale = [("tied", "z", 1), ("untimed", "z", None), ("twice", "z", 2), ("new twice", "a", None)]
+    keyless = [(None, "a", 1)]
+    assert_rows(merged(kept + replaced + keyless, taken + stale + keyless), kept + taken)
+    assert_rows(merged(kept + keyless, []), kept)
+    assert_rows(merged([], taken + keyless), taken)
+
+
 def test_a_dump_line_is_parsed_once(spark, tmp_path, configure):
     configure("spark.sql.debug.maxToStringFields", "1000")
     plan = plan_of(parse_dump(spark, str(tmp_path), COMMENTS))

@@ -11,31 +11,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.plans.key_filter import narrow_to_keys, split_by_keys, without_keys
+from threadtone.plans.scratch import materialize
 from threadtone.plans.sizing import fits_broadcast
 
 KEY = "id"
 FETCH_TIME = "retrieved_on"
 
 
-def latest_fetches(rows: DataFrame) -> DataFrame:
+def latest_fetches(rows: DataFrame, all_contested: bool = False) -> DataFrame:
     """The best fetch of each non-null id.
 
     Of a large table, only the rows whose id is repeated are shuffled whole. The others have no
-    rival, and pass straight from the scan to the output.
+    rival, and pass straight from the scan to the output. ``all_contested`` saves the search for
+    them, where the caller has already set them aside; it never changes the result.
     """
     rows = rows.where(F.isnotnull(KEY))
-    if fits_broadcast(rows):
+    if all_contested or fits_broadcast(rows):
         return _pick_winners(rows)
     repeated = rows.groupBy(KEY).count().where(F.col("count") > 1)
     contested, alone = split_by_keys(rows, repeated, KEY)
     return _pick_winners(contested).unionByName(alone)
 
 
-def find_changes(stored: DataFrame, crawl: DataFrame, remember: Sequence[str] = ()) -> DataFrame:
+def find_changes(
+    stored: DataFrame, crawl: DataFrame, remember: Sequence[str] = (), all_contested: bool = False
+) -> DataFrame:
     """The crawl's winning rows, with ``change``: ``inserted`` or ``updated``.
 
     ``stored`` has one row per id. Only its ids and fetch times decide, so its text is not read.
     For each name in ``remember``, ``old_<name>`` holds the replaced row's value.
+    ``all_contested`` is passed on to :func:`latest_fetches`.
     """
     olds = [f"old_{name}" for name in remember]
     # A struct ranks a null time lowest, and is itself null only where nothing is stored.
@@ -44,7 +49,7 @@ def find_changes(stored: DataFrame, crawl: DataFrame, remember: Sequence[str] =
     is_new = F.isnull("stored_time")
     change = F.when(is_new, "inserted").otherwise("updated")
     return (
-        latest_fetches(crawl)
+        latest_fetches(crawl, all_contested)
         .join(narrow_to_keys(known, crawl, KEY), KEY, "left")
         .where(is_new | (fetched > F.col("stored_time")))
         .select(*crawl.columns, change.alias("change"), *olds)
@@ -52,10 +57,19 @@ def find_changes(stored: DataFrame, crawl: DataFrame, remember: Sequence[str] =
 
 
 def merge_fetches(stored: DataFrame, crawl: DataFrame) -> DataFrame:
-    """The best fetch of each non-null id in two tables, either of which may repeat ids."""
-    changes = find_changes(stored.groupBy(KEY).agg(F.max(FETCH_TIME).alias(FETCH_TIME)), crawl)
+    """The best fetch of each non-null id in two tables, either of which may repeat ids.
+
+    One job first finds the repeated ids of both tables together, without reading any text. Only
+    their rows are shuffled; the others pass straight from the scan to the output.
+    """
+    stored, crawl = (rows.where(F.isnotnull(KEY)) for rows in (stored, crawl))
+    repeated = materialize(_repeated_ids(stored, crawl), "repeated-ids")
+    contested, untouched = split_by_keys(stored, repeated, KEY)
+    refetched, new = split_by_keys(crawl, repeated, KEY)
+    changes = find_changes(repeated.where("is_stored"), refetched, all_contested=True)
     # What is left of the crawl is newer than every stored row of its id.
-    return latest_fetches(stored.unionByName(changes.drop("change")))
+    winners = latest_fetches(contested.unionByName(changes.drop("change")), all_contested=True)
+    return winners.unionByName(untouched).unionByName(new)
 
 
 def with_changes(merged: DataFrame, changes: DataFrame) -> DataFrame:
@@ -65,6 +79,21 @@ def with_changes(merged: DataFrame, changes: DataFrame) -> DataFrame:
     return changes.union(kept.select(*changes.columns))
 
 
+def _repeated_ids(stored: DataFrame, crawl: DataFrame) -> DataFrame:
+    """Each id with several rows in both tables together, and its latest time if it is stored."""
+    return (
+        stored.select(KEY, FETCH_TIME, F.lit(True).alias("is_stored"))
+        .unionByName(crawl.select(KEY), allowMissingColumns=True)
+        .groupBy(KEY)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.max(FETCH_TIME).alias(FETCH_TIME),
+            F.bool_or("is_stored").alias("is_stored"),
+        )
+        .where(F.col("n_rows") > 1)
+    )
+
+
 def _pick_winners(rows: DataFrame) -> DataFrame:
     """``max`` over a struct discards the losers in every task, before the shuffle."""
     content = (name for name in rows.columns if name not in (KEY, FETCH_TIME))
