Narrow a micro-batch's stories inside its join again

Symptom: stream_score_comments stored each batch's stories, which left a second scratch table per batch and took the key filter out of the join's plan.
Evidence: the test of that plan's shape failed, and the stored table saved only 58,253 of 5.3 million rows read on 0.08 GB.
Fix: the stream stores only the batch's counts per story, and builds the join's key filter from them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 933 -> 706 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 7.24 -> 4.83 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4403 -> 2648 s, shuffle 2.83 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 43.52 -> 28.97 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 984 -> 735 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 7.22 -> 4.81 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -15,7 +15,6 @@ from threadtone.operators.scoring import (
     count_flags,
     count_links,
     score_corpus,
-    score_part,
     shares_by,
 )
 from threadtone.plans.concurrency import run_concurrently
@@ -92,7 +91,8 @@ class CommentScorer:
                 rows = score_corpus(batch, named_stories(batch, stories), model).rows()
             else:
                 link_counts = materialize(count_links(batch), "link-counts")
-                rows = score_part(batch, link_counts, stories, model)
+                named = named_stories(link_counts, stories)
+                rows = score_corpus(batch, named, model).rows(link_counts)
             self.table.append(rows, batch_id)
 
         return start(comments.writeStream.foreachBatch(score), self.job_dir, every)
